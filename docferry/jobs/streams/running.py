@@ -1,0 +1,13 @@
+"""How the ready-made jobs run their streams."""
+
+from __future__ import annotations
+
+from typing import Any
+
+from docferry.sources.files import FileStore
+from docferry.streaming.sinks import UNTIL_CAUGHT_UP
+
+
+def catching_up(store: FileStore, index: str) -> dict[str, Any]:
+    """Settings for a load that saves its progress beside its index and stops once all input is in."""
+    return {"checkpoint": store.progress_folder(index, "stream"), "trigger": UNTIL_CAUGHT_UP}
