@@ -6,10 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    FloatType,
+    MapType,
+    StructType,
+    TimestampType,
+)
 
 from docferry.functions.schemas import field
-from docferry.functions.temporal import utc_wall_clock
+from docferry.functions.temporal import epoch_millis, utc_wall_clock
 
 # The name under which an index reports where a document lives; no document may hold it.
 RESERVED_FIELD = "_index"
@@ -50,6 +58,24 @@ def fingerprint(columns: Sequence[str], bits: int = 512) -> Column:
     return F.sha2(json_document(sorted(columns)), bits)
 
 
+def document_digest(schema: StructType) -> Column:
+    """A 128-bit fingerprint that is equal when ``fingerprint`` is, at a fraction of its cost.
+
+    It skips the JSON text wherever a value can be hashed as it is. Use it to match rows within one
+    job; it is not meant to be stored or to withstand an attacker.
+    """
+    parts = []
+    for one in sorted(schema, key=lambda one: one.name):
+        value = epoch_millis(field(one.name), one.dataType)
+        if isinstance(one.dataType, StructType | ArrayType | MapType):
+            value = F.to_json(value, JSON_OPTIONS)
+        elif isinstance(one.dataType, DoubleType | FloatType):
+            # Spark hashes 0.0 and -0.0 alike, but their JSON differs.
+            parts.append(F.when(value == 0, value.cast("string")))
+        parts += [value.isNull(), value]
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])
+
+
 def value_hash(value: Column, data_type: DataType) -> Column:
     """A fast 64-bit hash that is equal whenever Spark would group two values together.
 

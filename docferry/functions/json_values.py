@@ -1,7 +1,7 @@
 """Reading JSON whose fields come, go and change kind.
 
-Text is parsed once into a variant. The accessors then return a value only if it has the kind that
-was asked for, and null otherwise, so a number is never mistaken for text or the other way.
+Text is parsed once, into a map from top-level name to variant. The accessors return a value only if
+it has the kind that was asked for, and null otherwise, so a number is never mistaken for text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.schemas import computed_once
+
 # Spark's names for the types inside a variant, and the JSON kind of each. A number is a long if it
 # is written without fraction or exponent and fits 64 bits.
 KINDS = {
@@ -22,25 +24,20 @@ KINDS = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant column ``name``: null unless ``text`` is exactly one complete JSON value.
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``name``, the fields of ``text``; null unless that is exactly one complete JSON object.
 
-    Spark's parser stops after the first value and overlooks whatever follows. So the text is
-    parsed as the head of an array, which must end in the text's own hash.
+    Spark's parser stops after the first value and overlooks whatever follows. So the text is parsed
+    as the head of an array, which must go on with an object named after the text's own hash.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    # A generator keeps later filters from being pushed below the parse and repeating it.
-    parsed = rows.withColumn(name, F.explode(F.array(sealed)))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return parsed.withColumn(name, F.explode(F.array(F.when(is_whole, member(F.col(name), "$[0]")))))
-
-
-def member(value: Column, path: str) -> Column:
-    """The value at a path such as ``$.hits.total``. Names are matched exactly."""
-    return F.try_variant_get(value, path, "variant")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]'))
+    parsed = F.from_json(sealed, "array<map<string,variant>>", STRICT_JSON)
+    is_whole = F.map_contains_key(F.get(name, 1), seal)
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, F.when(is_whole, F.get(name, 0)))
 
 
 def kind(value: Column) -> Column:
@@ -49,38 +46,55 @@ def kind(value: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*KINDS.items()))), type_name)
 
 
-def string_at(value: Column, path: str = "$") -> Column:
-    return _typed(value, path, "STRING")
+def member(value: Column, path: str) -> Column:
+    """The value at a path such as ``$.total.value``. Names are matched exactly."""
+    return F.try_variant_get(value, path, "variant")
+
 
+def is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
-def long_at(value: Column, path: str = "$") -> Column:
-    return _typed(value, path, "BIGINT")
 
+def as_string(value: Column) -> Column:
+    return _typed(value, "STRING")
 
-def boolean_at(value: Column, path: str = "$") -> Column:
-    return _typed(value, path, "BOOLEAN")
 
+def as_long(value: Column) -> Column:
+    return _typed(value, "BIGINT")
 
-def number_at(value: Column, path: str = "$") -> Column:
-    is_number = kind(member(value, path)).isin("long", "double")
-    return F.when(is_number, F.try_variant_get(value, path, "double"))
 
+def as_boolean(value: Column) -> Column:
+    return _typed(value, "BOOLEAN")
 
-def array_at(value: Column, path: str = "$") -> Column:
-    """The elements of a JSON array, as variants."""
+
+def as_number(value: Column) -> Column:
+    return F.when(kind(value).isin("long", "double"), value.try_cast("double"))
+
+
+def elements(value: Column, path: str = "$") -> Column:
+    """The elements of the JSON array at ``path``, as variants."""
     return F.try_variant_get(value, path, "array<variant>")
 
 
-def object_at(value: Column, path: str = "$") -> Column:
-    """The fields of a JSON object, as a map from name to variant."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+def object_elements(value: Column) -> Column:
+    """The elements of a JSON array as maps from name to variant; null for any that is no object."""
+    return F.try_variant_get(value, "$", "array<map<string,variant>>")
+
+
+def element_fields(value: Column, path: str, *names: str) -> Column:
+    """Only the named fields of each element of the array at ``path``; the rest is never copied."""
+    fields = ", ".join(f"`{name}`: variant" for name in names)
+    return F.try_variant_get(value, path, f"array<struct<{fields}>>")
+
+
+def array_length(value: Column, path: str = "$") -> Column:
+    return F.array_size(element_fields(value, path))
 
 
-def strings_in(elements: Column) -> Column:
+def strings_in(values: Column) -> Column:
     """The strings among an array of variants, in order."""
-    return F.filter(F.transform(elements, lambda item: string_at(item)), F.isnotnull)
+    return F.array_compact(F.transform(values, as_string))
 
 
-def _typed(value: Column, path: str, type_name: str) -> Column:
-    has_type = F.schema_of_variant(member(value, path)) == type_name
-    return F.when(has_type, F.try_variant_get(value, path, type_name))
+def _typed(value: Column, type_name: str) -> Column:
+    return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))

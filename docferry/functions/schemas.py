@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
 
 from docferry.errors import FieldConflictError
 
@@ -21,6 +21,15 @@ def field(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def computed_once(value: Column) -> Column:
+    """Mark a costly column, for ``withColumn``, so that filters on it do not compute it again.
+
+    Spark pushes a filter below a projection by copying the expression into it. It does not do so
+    with a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(value))
+
+
 def text_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Select text fields by name; one that no document has is null throughout."""
     absent = F.lit(None).cast("string")
@@ -28,7 +37,10 @@ def text_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def merge_types(stored: DataType, new: DataType, path: str = "") -> DataType:
-    """The type that holds both: structs gain fields at any depth, and all else must agree."""
+    """The type that holds both: structs gain fields at any depth, and all else must agree.
+
+    A top-level field that has only ever been an untyped null takes the first type it is given.
+    """
     match stored, new:
         case StructType(), StructType():
             return _merge_structs(stored, new, path)
@@ -49,6 +61,9 @@ def _merge_structs(stored: StructType, new: StructType, path: str) -> StructType
     merged: dict[str, StructField] = {}
     for one in [*stored, *new]:
         first = merged.get(one.name.lower(), one)
-        data_type = merge_types(first.dataType, one.dataType, f"{path}.{one.name}".lstrip("."))
+        if not path and NullType() in (first.dataType, one.dataType):
+            data_type = one.dataType if first.dataType == NullType() else first.dataType
+        else:
+            data_type = merge_types(first.dataType, one.dataType, f"{path}.{one.name}".lstrip("."))
         merged[one.name.lower()] = StructField(first.name, data_type, metadata=first.metadata)
     return StructType(list(merged.values()))

@@ -51,7 +51,9 @@ def epoch_millis(value: Column, data_type: DataType) -> Column:
         case TimestampType():
             return F.unix_millis(value)
         case TimestampNTZType():
-            micros = F.timestamp_diff("MICROSECOND", F.expr(WALL_CLOCK_EPOCH), value)
+            # A cast, or timestampdiff, would read the clock in the session's time zone.
+            elapsed = value - F.expr(WALL_CLOCK_EPOCH)
+            micros = F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND"))
             return F.unix_millis(F.timestamp_micros(micros))
         case ArrayType():
             return F.transform(value, lambda item: epoch_millis(item, data_type.elementType))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import array_at, long_at, string_at, strings_in
+from docferry.functions.json_values import as_long, as_string, elements, member, strings_in
 from docferry.functions.text_types import parse_instant
 from docferry.jobs.workspace import read_table
 from docferry.operators.dumps import (
@@ -41,20 +41,18 @@ def multi_index_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     and the client as a host name or an object. Whatever fits none of these is null.
     """
     log = F.col(DOCUMENT)
-    status_number, status_text = long_at(log, "$.status"), string_at(log, "$.status")
-    lone_tag = string_at(log, "$.tags")
+    written_time = parse_instant(as_string(log["ts"]), LOG_TIME_FORMAT)
+    code, digits = as_long(log["status"]), as_string(log["status"])
+    status = F.when(code.between(0, 999), code).when(digits.rlike(r"\A[0-9]{1,3}\z"), digits.cast("long"))
+    lone_tag = F.nullif(strings_in(F.array(log["tags"])), F.array())
     logs = read_fields(
         matching_indexes(read_table(spark, data_dir, "index_docs"), LOG_INDEXES),
-        ts_ms=F.coalesce(
-            long_at(log, "$.ts"), F.unix_millis(parse_instant(string_at(log, "$.ts"), LOG_TIME_FORMAT))
-        ),
-        log_level=string_at(log, "$.level"),
-        service=string_at(log, "$.service"),
-        status=F.when(status_number.between(0, 999), status_number.try_cast("int")).when(
-            status_text.rlike(r"\A[0-9]{1,3}\z"), status_text.try_cast("int")
-        ),
-        tags=F.coalesce(strings_in(array_at(log, "$.tags")), F.when(lone_tag.isNotNull(), F.array(lone_tag))),
-        client_host=F.coalesce(string_at(log, "$.client"), string_at(log, "$.client.host")),
+        ts_ms=F.coalesce(as_long(log["ts"]), F.unix_millis(written_time)),
+        log_level=as_string(log["level"]),
+        service=as_string(log["service"]),
+        status=status.cast("int"),
+        tags=F.coalesce(strings_in(elements(log["tags"])), lone_tag),
+        client_host=F.coalesce(as_string(log["client"]), as_string(member(log["client"], "$.host"))),
     )
     publish(logs, "logs")
     return spark.table("logs")

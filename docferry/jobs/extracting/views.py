@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +72,15 @@ def index_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return selected.withColumn("records", F.lit(result.report["records"]).cast("bigint"))
 
 
-def persist_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def persist_count(
+    spark: SparkSession, data_dir: str, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+) -> DataFrame:
     """Read the change feed once into the cache, and split it over three indexes from there."""
     store = open_store(spark, data_dir)
     operation = F.col("op_type")
     target = F.when(operation.isin("index", "update"), "written").when(operation == "delete", "deleted")
     indexes = ("written", "deleted", "other")
-    result = extract(store, "doc_changes", "changes", persist=True)
+    result = extract(store, "doc_changes", "changes", persist=True, storage_level=storage_level)
     try:
         was_cached = spark.catalog.isCached("changes")
         for index in indexes:

@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.schemas import computed_once
 from docferry.functions.text_types import read_specification
 from docferry.jobs.workspace import BREED_FIELDS, open_store
 from docferry.operators.quarantine import REASON, load_or_quarantine, rejection_reason, type_columns
@@ -48,7 +49,8 @@ def typed_string_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines that have five fields, and return those that a reader would pad or cut."""
     store = open_store(spark, data_dir)
-    lines = data_lines(store.read("breed_lines")).withColumn("n_fields", field_count(F.col("line_text")))
+    n_fields = computed_once(field_count(F.col("line_text")))
+    lines = data_lines(store.read("breed_lines")).withColumn("n_fields", n_fields)
     surplus = F.col("n_fields") - len(BREED_FIELDS)
     reason = F.when(surplus < 0, "too_few").when(surplus > 0, "too_many")
 

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import string_at
+from docferry.functions.json_values import as_string
 from docferry.jobs.workspace import RECORD_FIELDS, open_store
 from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields
 from docferry.operators.export import EXPORT_MONTH, export_by_month
@@ -86,7 +86,7 @@ def category_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, data_dir)
     dump = matching_indexes(extract(store, "index_docs", "dump").rows, "catalog-*")
     product = F.col(DOCUMENT)
-    products = read_fields(dump, title=string_at(product, "$.title"), category=string_at(product, "$.category"))
+    products = read_fields(dump, title=as_string(product["title"]), category=as_string(product["category"]))
     predicted = predict_labels(materialize(products), "document_id", "title", "category")
     scored, quality = observed(predicted, accuracy=held_out_accuracy("category"))
     load(store, scored, "catalog-filled")

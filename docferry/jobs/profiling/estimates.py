@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.functions.temporal import temporal_to_millis
-from docferry.jobs.reconciling.comparisons import source_and_index
-from docferry.jobs.workspace import read_table
+from docferry.jobs.workspace import read_table, source_and_index
 from docferry.operators import profile
 
 # Halfway between a share that must be reported, 0.8%, and one that must not be, 0.4%.

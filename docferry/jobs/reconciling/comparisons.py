@@ -6,21 +6,15 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docferry.functions.documents import drop_reserved, fingerprint
+from docferry.functions.documents import fingerprint
 from docferry.functions.temporal import temporal_to_millis
-from docferry.jobs.workspace import open_store, read_table, view_of
+from docferry.jobs.workspace import open_store, read_table, source_and_index, view_of
 from docferry.operators import reconcile
 from docferry.operators.load import load
 from docferry.operators.stage import logger
 from docferry.session import report_table
 
 
-def source_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The source without the column that no index can hold, and the index."""
-    source = drop_reserved(read_table(spark, data_dir, "source_rows"))
-    return source, read_table(spark, data_dir, "index_rows")
-
-
 def load_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for a fresh load and for the existing index whether each equals the source.
 

@@ -73,10 +73,9 @@ def stream_enrich_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = open_store(spark, data_dir)
     tenants = extract(store, "tenants", "tenants").rows.select("tenant_id", "tenant_name", "plan_name")
-    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
-    enriched = enrich(changes, tenants, "tenant_id", found_as="tenant_known").select(
-        "change_id", "doc_id", "tenant_id", "arrived_ts", "tenant_name", "plan_name", "tenant_known"
-    )
+    columns = ["change_id", "doc_id", "tenant_id", "arrived_ts"]
+    changes = replay_table(spark, table_path(data_dir, "doc_changes"), columns)
+    enriched = enrich(changes, tenants, "tenant_id", found_as="tenant_known")
     load(store, view_of(enriched, "enriched_stream"), "changes", **catching_up(store, "changes")).wait()
     return store.read("changes")
 

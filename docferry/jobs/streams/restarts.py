@@ -18,11 +18,12 @@ from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 from docferry.streaming.sources import LandingFolder
 
 FIRST_STOP = datetime(2025, 4, 1, tzinfo=UTC)
+LATER_DELIVERY = datetime(2025, 6, 1, tzinfo=UTC)
 
 
-def _deliveries(rows: DataFrame, arrival: str) -> list[DataFrame]:
-    """What has arrived by the first stop, and the rest."""
-    is_early = F.col(arrival) < instant(FIRST_STOP)
+def _deliveries(rows: DataFrame, arrival: str, cut: datetime = FIRST_STOP) -> list[DataFrame]:
+    """What has arrived before ``cut``, and the rest."""
+    is_early = F.col(arrival) < instant(cut)
     return [rows.where(is_early), rows.where(~is_early)]
 
 
@@ -65,7 +66,9 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = store.read("doc_changes")
     index = UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS))
     landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
-    for arrivals in _deliveries(feed, "arrived_ts"):
-        landing.deliver(arrivals)
-        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
+    before_stop, after_stop = _deliveries(feed, "arrived_ts")
+    for backlog in ([before_stop], _deliveries(after_stop, "arrived_ts", LATER_DELIVERY)):
+        for arrivals in backlog:
+            landing.deliver(arrivals)
+        index.follow(landing.stream(batches=3), **catching_up(store, index.name)).wait()
     return index.documents()

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from docferry.jobs.streams.running import catching_up
 from docferry.jobs.workspace import open_store, table_path, view_of
+from docferry.operators.distribute import partition_count
 from docferry.operators.load import load
+from docferry.sources.files import FileStore
 from docferry.sources.store import OutputMode
 from docferry.streaming.change_log import KeyedIndex
 from docferry.streaming.rollups import hourly_totals, lateness
@@ -21,21 +23,21 @@ ALLOWED_DELAY = timedelta(hours=1)
 def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per tenant. They are few, so each trigger replaces all of them."""
     store = open_store(spark, data_dir)
-    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
+    columns = ["tenant_id", "op_type", "event_ts"]
+    changes = replay_table(spark, table_path(data_dir, "doc_changes"), columns)
     totals = changes.groupBy("tenant_id").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.col("op_type") == "delete").alias("n_deletes"),
         F.max("event_ts").alias("last_event_ts"),
     )
-    view, index = view_of(totals, "tenant_totals"), "tenant-totals"
-    load(store, view, index, output_mode=OutputMode.COMPLETE, **catching_up(store, index)).wait()
-    return store.read(index)
+    return _keep_complete(store, view_of(totals, "tenant_totals"), "tenant-totals")
 
 
 def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals per document. They are many, so each trigger writes only those it touched."""
     store = open_store(spark, data_dir)
-    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
+    columns = ["doc_id", "doc_version", "integer_datum", "arrived_ts"]
+    changes = replay_table(spark, table_path(data_dir, "doc_changes"), columns)
     totals = changes.groupBy("doc_id").agg(
         F.count("*").alias("n_rows"),
         F.max("doc_version").alias("max_version"),
@@ -49,6 +51,7 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
         index.name,
         output_mode=OutputMode.UPDATE,
         each_batch=index.compact_if_due,
+        state_partitions=_state_partitions(spark, partition_count(store.read("doc_changes"))),
         **catching_up(store, index.name),
     ).wait()
     return index.documents()
@@ -69,9 +72,30 @@ def stream_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.sum("integer_datum").alias("integer_sum"),
     )
-    aside = load(store, judged.where("reason IS NOT NULL"), "set-aside", **catching_up(store, "set-aside"))
+    set_aside = view_of(judged.where("reason IS NOT NULL"), "changes_set_aside")
+    side_output = load(store, set_aside, "set-aside", **catching_up(store, "set-aside"))
     try:
-        load(store, totals, "hourly", output_mode=OutputMode.COMPLETE, **catching_up(store, "hourly")).wait()
+        return _keep_complete(store, view_of(totals, "hourly_totals"), "hourly-totals")
     finally:
-        aside.wait()
-    return store.read("hourly")
+        side_output.wait()
+
+
+def _keep_complete(store: FileStore, view: str, index: str) -> DataFrame:
+    load(
+        store,
+        view,
+        index,
+        output_mode=OutputMode.COMPLETE,
+        state_partitions=_state_partitions(store.spark),
+        **catching_up(store, index),
+    ).wait()
+    return store.read(index)
+
+
+def _state_partitions(spark: SparkSession, input_splits: int = 0) -> int:
+    """A state store per core, or per input split where state grows with the input.
+
+    Every store commits at every trigger, so more than that, up to the session's setting, is waste.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, input_splits)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

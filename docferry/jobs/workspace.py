@@ -1,20 +1,17 @@
-"""What the ready-made jobs share: their store, their tables and the SQL that states their result."""
+"""What the ready-made jobs share: their store, their tables and the fields of those tables."""
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.errors import StageError
+from docferry.functions.documents import drop_reserved
 from docferry.operators.extract import publish
 from docferry.session import scratch_folder
 from docferry.sources.files import FileStore
 
-Job = Callable[[SparkSession, str], DataFrame]
-
 # The fields of a typed record, in the order in which jobs return them.
 RECORD_FIELDS = (
     "doc_id",
@@ -48,6 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def source_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The source records without the column that no index can hold, and their mirror."""
+    source = drop_reserved(read_table(spark, data_dir, "source_rows"))
+    return source, read_table(spark, data_dir, "index_rows")
+
+
 def view_of(rows: DataFrame, name: str) -> str:
     """Publish ``rows`` as a view and return its name, ready to hand to a load."""
     publish(rows, name)
@@ -61,9 +64,3 @@ def failure_of(stage: Callable[[], object]) -> StageError | None:
     except StageError as error:
         return error
     return None
-
-
-def expected_sql(job: Job) -> str | None:
-    """The DuckDB query that states the result of ``job``, if any, over views named like the tables."""
-    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return statement.read_text(encoding="utf-8") if statement.exists() else None

@@ -11,11 +11,12 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import kind, object_at, with_json
+from docferry.functions.json_values import kind, with_json_object
 from docferry.operators.merge import latest_by_key
 
-# The parsed ``_source``, for the expressions handed to ``read_fields``.
+# The top-level fields of ``_source``, for the expressions handed to ``read_fields``.
 DOCUMENT = "document"
+DOCUMENT_KEY = ("index_name", "document_id")
 
 
 def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
@@ -24,23 +25,22 @@ def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
     return dump.where(F.col("_index").like(like))
 
 
+def parse_documents(dump: DataFrame) -> DataFrame:
+    """Name the key ``index_name, document_id`` and add ``DOCUMENT``. Copies are still there."""
+    keyed = dump.withColumnsRenamed(dict(zip(("_index", "_id"), DOCUMENT_KEY, strict=True)))
+    return with_json_object(keyed, "_source", DOCUMENT)
+
+
 def read_fields(dump: DataFrame, **fields: Column) -> DataFrame:
-    """One row per document: ``index_name, document_id`` and ``fields``, taken from ``DOCUMENT``."""
-    return (
-        with_json(dump, "_source", DOCUMENT)
-        .select(
-            F.col("_index").alias("index_name"),
-            F.col("_id").alias("document_id"),
-            *[value.alias(name) for name, value in fields.items()],
-        )
-        .distinct()
-    )
+    """One row per document: its key and ``fields``, which are expressions over ``DOCUMENT``."""
+    values = [value.alias(name) for name, value in fields.items()]
+    return parse_documents(dump).select(*DOCUMENT_KEY, *values).distinct()
 
 
 def field_kinds(dump: DataFrame) -> DataFrame:
     """``index_name, field_name, value_kind, n_docs`` for top-level fields; a null has no kind."""
     shape = F.transform(
-        F.map_entries(object_at(F.col(DOCUMENT))),
+        F.map_entries(DOCUMENT),
         lambda entry: F.struct(
             entry["key"].alias("field_name"), kind(entry["value"]).alias("value_kind")
         ),

@@ -1,7 +1,7 @@
 """Following links without a limit on depth: parents of documents, and indexes that feed indexes.
 
-Both operators double the distance they cover with each pass, so a chain of a million links takes
-about twenty. Each pass is written to shared storage. That keeps plans short, survives lost
+Both operators multiply the distance they cover with each pass, so a chain of a million links takes
+ten or twenty. Each pass is written to shared storage. That keeps plans short, survives lost
 executors, and leaves Spark free to broadcast a small side or to split a hub's skewed partition.
 """
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from docferry.functions.schemas import field
 from docferry.session import materialize, observed
 
+# The jumps of one pass share a single shuffle of all walks, while the open walks soon become few.
+JUMPS_PER_PASS = 3
+
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each ``node``: the ``root_id`` and ``depth`` of its chain of parents, and a ``status``.
@@ -26,8 +29,10 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     finished = [walks.where("status IS NOT NULL")]
     walking = walks.where("status IS NULL")
     while n_open:
-        n_before = n_open
-        walks, n_open = _save_walks(_jump(walking, reduce(DataFrame.union, finished, walking)))
+        n_before, known = n_open, reduce(DataFrame.union, finished, walking)
+        for _ in range(JUMPS_PER_PASS):
+            walking = _jump(walking, known)
+        walks, n_open = _save_walks(walking)
         finished.append(walks.where("status IS NOT NULL"))
         walking = walks.where("status IS NULL")
         # Any unfinished chain has a node just out of reach, which this pass would have finished.
@@ -55,7 +60,7 @@ def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each open walk by the walk of the node that it has reached."""
+    """Extend each walk by that of the node it has reached. One that has ended stays as it is."""
     ahead = walks.toDF("start", "reached_next", "depth_next", "status_next")
     return walking.join(ahead, F.col("reached") == F.col("start")).select(
         "node",

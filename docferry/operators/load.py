@@ -31,6 +31,7 @@ def load(
     checkpoint: str | None = None,
     trigger: Mapping[str, Any] | None = None,
     each_batch: BatchStep | None = None,
+    state_partitions: int | None = None,
     name: str | None = None,
     description: str | None = None,
 ) -> StageResult:
@@ -44,8 +45,9 @@ def load(
     ``label`` makes the load safe to repeat: a file store skips a label that it has seen.
 
     A stream follows ``output_mode`` and ``trigger``, and saves its progress at ``checkpoint``.
-    ``each_batch`` may reshape every micro-batch before it is written. The query is left running;
-    ``result.wait()`` waits for it.
+    ``each_batch`` may reshape every micro-batch before it is written. ``state_partitions`` sets how
+    many state stores its aggregates get, which a checkpoint fixes for good. The query is left
+    running; ``result.wait()`` waits for it.
     """
     report = _settings(source, index, params, name, description)
     report.update(
@@ -54,11 +56,10 @@ def load(
     query = None
     with running(report):
         save_mode, output_mode = SaveMode(save_mode), OutputMode(output_mode)
-        rows = _without_reserved(store, source, report)
+        rows = _documents(store, source, report)
         if rows.isStreaming:
             if num_partitions is not None or partition_by:
                 logger.warning("the stream into %s ignores its partition settings", index)
-            rows = store.as_stored(rows)
             query = start_load(
                 store,
                 rows,
@@ -68,10 +69,11 @@ def load(
                 checkpoint=checkpoint or _saved_progress(store, index, source),
                 trigger=trigger,
                 each_batch=each_batch,
+                state_partitions=state_partitions,
             )
         else:
             report["numPartitions"] = num_partitions
-            rows = store.as_stored(distribute(rows, num_partitions, partition_by))
+            rows = distribute(rows, num_partitions, partition_by)
             counted, counts = observed(
                 rows, records=F.count("*"), writers=F.max(F.spark_partition_id() + 1)
             )
@@ -79,7 +81,7 @@ def load(
                 counted, index, save_mode, params, partition_by=partition_by, label=label
             )
             if not written:
-                report["skipped"] = True
+                report.update(skipped=True, records=0)
             elif store.counts_records:
                 report["records"] = counts.get["records"]
                 report["numPartitions"] = num_partitions or counts.get["writers"] or 0
@@ -103,7 +105,7 @@ def load_routed(
     """
     report = _settings(source, [], params, name, description) | {"saveMode": save_mode.lower()}
     with running(report):
-        rows = store.as_stored(_without_reserved(store, source, report))
+        rows = _documents(store, source, report)
         counted, counts = observed(rows, records=F.count("*"))
         report["output"] = store.write_routed(counted, index, SaveMode(save_mode), params)
         report["records"] = counts.get["records"]
@@ -121,10 +123,10 @@ def _settings(
     return new_report(name, description, inputView=view, output=output, params=masked(params))
 
 
-def _without_reserved(store: IndexStore, source: str | DataFrame, report: Report) -> DataFrame:
+def _documents(store: IndexStore, source: str | DataFrame, report: Report) -> DataFrame:
     rows = store.spark.table(source) if isinstance(source, str) else source
     report["drop"] = {"Unsupported": [RESERVED_FIELD]} if RESERVED_FIELD in rows.columns else {}
-    return drop_reserved(rows)
+    return store.as_stored(drop_reserved(rows))
 
 
 def _saved_progress(store: IndexStore, index: str, source: str | DataFrame) -> str:

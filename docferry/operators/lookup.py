@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.documents import json_document
+from docferry.functions.schemas import field
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -23,4 +24,7 @@ def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 def enrich(rows: DataFrame, lookup: DataFrame, key: str, found_as: str) -> DataFrame:
     """Add the lookup's fields to every row; ``found_as`` says whether its ``key`` was there."""
     known = prepare_lookup(lookup.withColumn(found_as, F.lit(True)))
-    return rows.join(known, key, "left").withColumn(found_as, F.col(found_as).isNotNull())
+    added = [field(name) for name in lookup.columns if name != key]
+    return rows.join(known, key, "left").select(
+        *map(field, rows.columns), *added, field(found_as).isNotNull().alias(found_as)
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.documents import drop_reserved, fingerprint
-from docferry.functions.schemas import field, quoted
+from docferry.functions.schemas import field
 from docferry.operators.load import load
 from docferry.operators.stage import StageResult
 from docferry.sources.files import FileStore
@@ -113,18 +113,17 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
 
 
 def not_yet_stored(store: FileStore, rows: DataFrame, index: str, id_column: str) -> DataFrame:
-    """One copy of each row whose id the index lacks. Rows with the same id must be identical.
+    """One row for each id that the index lacks.
 
     Only the index's id column is read, and only within the range of the new ids, so files of older
-    ids are skipped when ids grow over time.
+    ids are skipped when ids grow over time. Copies collapse before the one shuffle, by id.
     """
-    fresh = rows.distinct()
+    fresh = rows.dropDuplicates([id_column])
     if not store.exists(index):
         return fresh
     lowest, highest = rows.agg(F.min(field(id_column)), F.max(field(id_column))).first()
-    known = store.read(index).where(field(id_column).between(lowest, highest))
-    known_ids = known.select(field(id_column).alias("_known_id"))
-    return fresh.join(known_ids, fresh[quoted(id_column)] == known_ids["_known_id"], "left_anti")
+    known = store.read(index).select(field(id_column)).where(field(id_column).between(lowest, highest))
+    return fresh.join(known, id_column, "left_anti").select(*map(field, rows.columns))
 
 
 def load_by_content(

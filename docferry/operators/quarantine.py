@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
-from docferry.functions.schemas import field
+from docferry.functions.schemas import computed_once, field
 from docferry.functions.text_types import ColumnSpec
 from docferry.operators.load import load
 from docferry.operators.stage import StageResult, failures_carry
@@ -63,11 +63,12 @@ def type_columns(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     Adds ``raw``, a struct of the original text, and ``bad_columns``, the sorted names of the invalid
     columns joined by commas, or null if there are none.
     """
-    raw = F.col("raw")
-    kept = rows.withColumn("raw", F.struct(*[field(spec.name) for spec in specs]))
-    typed = kept.withColumns({spec.name: spec.typed(spec.cleaned(field(spec.name))) for spec in specs})
+    typed = rows.withColumn("raw", F.struct(*[field(spec.name) for spec in specs]))
+    # One step per column also keeps the generated code small enough for the JVM to compile it.
+    for spec in specs:
+        typed = typed.withColumn(spec.name, computed_once(spec.typed(spec.cleaned(field(spec.name)))))
     bad = [
-        F.when(spec.is_bad(spec.cleaned(raw[spec.name]), field(spec.name)), spec.name)
+        F.when(spec.is_bad(spec.cleaned(F.col("raw")[spec.name]), field(spec.name)), spec.name)
         for spec in sorted(specs, key=lambda spec: spec.name)
     ]
     described = {spec.name: dict(spec.metadata) for spec in specs}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.errors import VerificationError
-from docferry.functions.documents import fingerprint, row_hash, value_hash
+from docferry.functions.documents import document_digest, row_hash, value_hash
 from docferry.functions.schemas import field
 from docferry.session import materialize, observed
 from docferry.sources.store import IndexStore
@@ -120,11 +120,13 @@ def unmatched_rows(source: DataFrame, index: DataFrame) -> Diff:
     shuffled to find the one-sided ones; the rows are then picked from a second scan, which Spark
     can do by broadcast while the differences are few.
     """
-    digest = F.unhex(fingerprint(source.columns, bits=256))
-    both = stacked(source, index).withColumn("_fingerprint", digest)
-    sides = both.groupBy("_fingerprint").agg((F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("_alone"))
+    both = stacked(source, index)
+    digest = document_digest(both.drop(IN_SOURCE).schema)
+    halves = {"_high": digest["high"], "_low": digest["low"]}
+    marked = both.withColumns(halves)
+    sides = marked.groupBy(*halves).agg((F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("_alone"))
     lonely, found = observed(sides.where("_alone").drop("_alone"), n=F.count("*"))
-    unmatched = both.join(materialize(lonely), "_fingerprint", "left_semi")
+    unmatched = marked.join(materialize(lonely), list(halves), "left_semi")
     rows = unmatched.select(side(F.col(IN_SOURCE)), *map(field, source.columns))
     return Diff(rows, is_equal=found.get["n"] == 0)
 

@@ -6,30 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.json_values import (
-    array_at,
-    boolean_at,
-    long_at,
-    number_at,
-    object_at,
-    string_at,
-    with_json,
+    array_length,
+    as_boolean,
+    as_long,
+    as_number,
+    as_string,
+    element_fields,
+    member,
+    with_json_object,
 )
 from docferry.functions.temporal import utc_month
 
-HITS = "$.hits.hits"
-
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add ``answer``, the parsed body, and ``n_hits``, null unless the body has a list of hits."""
-    parsed = with_json(responses, "body", "answer")
-    hits = array_at(F.col("answer"), HITS)
-    return parsed.withColumn("n_hits", F.array_size(hits))
+    """Add ``answer``, the body's fields, and ``n_hits``, null unless there is a list of hits."""
+    parsed = with_json_object(responses, "body", "answer")
+    return parsed.withColumn("n_hits", array_length(F.col("answer.hits"), "$.hits"))
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
     """The responses whose body is not one complete JSON object, unchanged."""
-    parsed = with_json(responses, "body", "answer")
-    return parsed.where(object_at(F.col("answer")).isNull()).drop("answer")
+    return parse_responses(responses).where(F.col("answer").isNull()).select(responses.columns)
 
 
 def hit_counts(responses: DataFrame) -> DataFrame:
@@ -40,19 +37,20 @@ def hit_counts(responses: DataFrame) -> DataFrame:
 
 def hit_rows(responses: DataFrame) -> DataFrame:
     """One row per hit, in the order returned, with the response's total number of matches."""
-    answer, hit = F.col("answer"), F.col("hit")
-    total = F.coalesce(long_at(answer, "$.hits.total"), long_at(answer, "$.hits.total.value"))
+    found, hit = F.col("answer.hits"), F.col("hit")
+    total = F.coalesce(as_long(member(found, "$.total")), as_long(member(found, "$.total.value")))
+    hits = element_fields(found, "$.hits", "_index", "_id", "_version", "_score")
     return (
-        with_json(responses, "body", "answer")
+        parse_responses(responses)
         .withColumn("total_hits", total)
-        .select("response_id", "total_hits", F.posexplode(array_at(answer, HITS)).alias("place", "hit"))
+        .select("response_id", "total_hits", F.posexplode(hits).alias("place", "hit"))
         .select(
             "response_id",
             (F.col("place") + 1).alias("hit_rank"),
-            string_at(hit, "$._index").alias("hit_index"),
-            string_at(hit, "$._id").alias("hit_id"),
-            long_at(hit, "$._version").alias("hit_version"),
-            number_at(hit, "$._score").alias("score"),
+            as_string(hit["_index"]).alias("hit_index"),
+            as_string(hit["_id"]).alias("hit_id"),
+            as_long(hit["_version"]).alias("hit_version"),
+            as_number(hit["_score"]).alias("score"),
             "total_hits",
         )
     )
@@ -61,7 +59,8 @@ def hit_rows(responses: DataFrame) -> DataFrame:
 def monthly_health(responses: DataFrame) -> DataFrame:
     """Per index and UTC month, how many searches failed, found nothing or were cut short."""
     answer, n_hits = F.col("answer"), F.col("n_hits")
-    is_incomplete = boolean_at(answer, "$.timed_out") | (number_at(answer, "$._shards.failed") > 0)
+    failed_shards = as_number(member(answer["_shards"], "$.failed"))
+    is_incomplete = as_boolean(answer["timed_out"]) | (failed_shards > 0)
     return (
         parse_responses(responses)
         .groupBy("index_name", utc_month(F.col("requested_ts")).alias("request_month"))
@@ -71,7 +70,7 @@ def monthly_health(responses: DataFrame) -> DataFrame:
             F.count_if(n_hits == 0).alias("n_empty"),
             F.count_if(n_hits.isNotNull() & is_incomplete).alias("n_incomplete"),
             F.avg(n_hits).alias("mean_hits"),
-            F.max(F.when(n_hits.isNotNull(), long_at(answer, "$.took"))).alias("max_took"),
+            F.max(F.when(n_hits.isNotNull(), as_long(answer["took"]))).alias("max_took"),
         )
     )
 

@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import object_at, strings_in
-from docferry.operators.dumps import DOCUMENT, read_fields
+from docferry.functions.json_values import strings_in
+from docferry.operators.dumps import DOCUMENT, DOCUMENT_KEY, parse_documents
 from docferry.session import materialize
 from docferry.sources.store import Params
 
@@ -19,7 +19,7 @@ K1, B = 1.2, 0.75
 
 
 def words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits in ``text``."""
+    """The lower-cased runs of letters, digits and combining marks in ``text``."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
@@ -58,20 +58,25 @@ def search(dump: DataFrame, params: Params) -> DataFrame:
 
 
 def _profiles(dump: DataFrame, terms: list[str], fields: str | None, required: int) -> DataFrame:
-    values = object_at(F.col(DOCUMENT))
+    document, text, counts = F.col(DOCUMENT), F.col("words"), F.col("counts")
     if fields:
-        names = [name.strip() for name in fields.split(",")]
-        values = F.map_filter(values, lambda name, _: name.isin(names))
-    text = words(F.concat_ws(" ", strings_in(F.map_values(values))))
-    counts = F.array(*[F.size(text) - F.size(F.array_remove(text, term)) for term in terms])
-    n_matched = F.size(F.array_intersect(F.lit(terms), text))
-    return read_fields(
-        dump,
-        length=F.size(text),
-        counts=counts,
-        n_terms_matched=n_matched,
-        doc_source=F.when(n_matched >= required, F.col("_source")),
+        values = F.array(*[document[name.strip()] for name in fields.split(",")])
+    else:
+        values = F.map_values(document)
+    occurrences = [F.size(text) - F.size(F.array_remove(text, term)) for term in terms]
+    counted = (
+        parse_documents(dump)
+        .withColumn("words", words(F.concat_ws(" ", strings_in(values))))
+        .withColumn("counts", F.array(*occurrences))
+        .withColumn("n_terms_matched", F.size(F.array_remove(counts, 0)))
     )
+    return counted.select(
+        *DOCUMENT_KEY,
+        F.size(text).alias("length"),
+        counts,
+        "n_terms_matched",
+        F.when(F.col("n_terms_matched") >= required, F.col("_source")).alias("doc_source"),
+    ).distinct()
 
 
 def _term_score(place: int) -> Column:

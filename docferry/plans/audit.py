@@ -8,46 +8,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.json_values import (
-    array_at,
-    boolean_at,
-    long_at,
-    object_at,
-    string_at,
-    with_json,
+    as_boolean,
+    as_long,
+    as_string,
+    element_fields,
+    elements,
+    is_string,
+    object_elements,
+    with_json_object,
 )
 from docferry.operators.graphs import shortest_paths
 from docferry.plans.rules import EXTRACT, INT_RANGE, LOAD, RULES, UNNAMED, Rule
 
 
-def _with_stages(jobs: DataFrame) -> DataFrame:
-    """``job_id, stages``; the array of stages is null for a definition that cannot be read."""
-    parsed = with_json(jobs, "definition", "job")
-    return parsed.select("job_id", array_at(F.col("job"), "$.stages").alias("stages"))
-
-
 def definition_errors(jobs: DataFrame) -> DataFrame:
     """One row per faulty key of each extract and load stage, and one per unreadable definition.
 
     Each definition is parsed once and checked where it lies; nothing is shuffled.
     """
     stage, is_unreadable = F.col("stage"), F.col("is_unreadable")
-    stages = _with_stages(jobs).select(
-        "job_id",
-        F.col("stages").isNull().alias("is_unreadable"),
-        F.posexplode_outer("stages").alias("stage_no", "stage"),
+    stages = (
+        with_json_object(jobs, "definition", "job")
+        .select("job_id", object_elements(F.col("job.stages")).alias("stages"))
+        .withColumn("is_unreadable", F.col("stages").isNull())
+        .select("job_id", "is_unreadable", F.posexplode_outer("stages").alias("stage_no", "stage"))
     )
     described = stages.withColumns(
         {
-            "stage_type": string_at(stage, "$.type"),
-            "stage_name": F.when(~is_unreadable, F.coalesce(string_at(stage, "$.name"), F.lit(UNNAMED))),
-            "keys": F.map_filter(object_at(stage), lambda _, value: ~F.is_variant_null(value)),
+            "stage_type": as_string(stage["type"]),
+            "keys": F.map_filter(stage, lambda _, value: ~F.is_variant_null(value)),
         }
     )
     faults = F.when(is_unreadable, F.array(_fault(F.lit(None).cast("string"), F.lit("unreadable"))))
     for stage_type in (EXTRACT, LOAD):
         is_of_type = F.col("stage_type") == stage_type
         faults = faults.when(is_of_type, _stage_faults(F.col("keys"), RULES[stage_type]))
-    return described.select("job_id", "stage_no", "stage_name", F.inline(faults))
+    name = F.when(~is_unreadable, F.coalesce(as_string(stage["name"]), F.lit(UNNAMED)))
+    return described.select("*", F.inline(faults)).select(
+        "job_id", "stage_no", name.alias("stage_name"), "config_key", "error_kind"
+    )
 
 
 def _fault(key: Column, kind: Column) -> Column:
@@ -74,29 +73,28 @@ def _error_kind(value: Column, rule: Rule) -> Column:
 def _follows(rule: Rule, value: Column) -> Column:
     match rule.holds:
         case "string":
-            text = string_at(value)
-            return text.isin(*rule.choices) if rule.choices else text.isNotNull()
+            return as_string(value).isin(*rule.choices) if rule.choices else is_string(value)
         case "int":
-            return long_at(value).between(INT_RANGE[0], INT_RANGE[-1])
+            return as_long(value).between(INT_RANGE[0], INT_RANGE[-1])
         case "boolean":
-            return boolean_at(value).isNotNull()
-    return F.forall(array_at(value), lambda item: string_at(item).isNotNull())
+            return as_boolean(value).isNotNull()
+    return F.forall(elements(value), is_string)
 
 
 def index_links(jobs: DataFrame) -> DataFrame:
     """``upstream_index, downstream_index`` for each index that a job reads and each that it writes."""
 
     def named(stage_type: str, key: str) -> Column:
-        of_type = F.filter("stages", lambda stage: string_at(stage, "$.type") == stage_type)
-        names = F.transform(of_type, lambda stage: string_at(stage, f"$.{key}"))
-        return F.array_distinct(F.array_compact(names))
+        def name(stage: Column) -> Column:
+            return F.when(as_string(stage["type"]) == stage_type, as_string(stage[key]))
+
+        return F.array_distinct(F.array_compact(F.transform("stages", name)))
 
     return (
-        _with_stages(jobs)
-        .withColumn("outputs", named(LOAD, "output"))
-        .select(F.explode(named(EXTRACT, "input")).alias("upstream_index"), "outputs")
-        .select("upstream_index", F.explode_outer("outputs").alias("downstream_index"))
-        .dropna()
+        with_json_object(jobs, "definition", "job")
+        .select(element_fields(F.col("job.stages"), "$", "type", "input", "output").alias("stages"))
+        .select("*", F.explode(named(EXTRACT, "input")).alias("upstream_index"))
+        .select("upstream_index", F.explode(named(LOAD, "output")).alias("downstream_index"))
     )
 
 

@@ -46,15 +46,12 @@ class ConnectorStore:
         partition_by: Sequence[str] = (),
         label: str | None = None,
     ) -> bool:
-        """Write through the connector. It keeps no labels; document ids make its loads repeatable.
-
-        A connector does not tell whether ``Ignore`` skipped the write, so that counts as skipped.
-        """
+        """Leave the save mode to the connector. It keeps no labels; document ids do that job."""
         writer = rows.write.format(self.format).options(**self._options(params))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.mode(save_mode.lower()).save(index)
-        return save_mode != SaveMode.IGNORE
+        return True
 
     def start_stream(
         self, writer: DataStreamWriter, index: str, params: Params | None = None

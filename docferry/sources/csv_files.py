@@ -45,7 +45,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def field_count(line: Column) -> Column:
     """How many comma-separated fields a line has; commas inside quotes do not separate."""
-    return F.regexp_count(F.regexp_replace(line, QUOTED_FIELD, ""), F.lit(",")) + 1
+    bare = F.when(line.contains('"'), F.regexp_replace(line, QUOTED_FIELD, "")).otherwise(line)
+    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 
 def split_line(line: Column, columns: Sequence[str]) -> Column:

@@ -13,18 +13,18 @@ time per index is assumed.
 
 from __future__ import annotations
 
+import fnmatch
 import json
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
 from functools import reduce
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
 from docferry.errors import IndexExistsError, IndexNotFoundError
 from docferry.functions.schemas import merge_types
@@ -69,9 +69,10 @@ class FileStore:
         reader = self.spark.read.options(**(params or {}))
         if table := self._table(index):
             return reader.parquet(table)
-        current = {name: loads for name in self.matching(index) if (loads := self.current(name))}
-        if not current:
-            raise IndexNotFoundError(f"no index {index} under {self.root}")
+        current = {name: self.current(name) for name in self.matching(index)}
+        if not current or not all(current.values()):
+            absent = [name for name, loads in current.items() if not loads] or [index]
+            raise IndexNotFoundError(f"no index {', '.join(absent)} under {self.root}")
         if self.format in TYPED_FORMATS:
             fields = (self._fields(name, loads[-1]) for name, loads in current.items())
             reader = reader.schema(reduce(merge_types, fields))
@@ -104,8 +105,8 @@ class FileStore:
             return False
         fields = self._fields_after(index, save_mode, rows.schema)
         folder = uuid.uuid4().hex
-        writer = rows.write.format(self.format).options(**(params or {}))
-        writer.save(str(self._home(index) / folder), partitionBy=list(subfolders) or None)
+        target = str(self._home(index) / folder)
+        self._writer(rows, params).save(target, partitionBy=list(subfolders) or None)
         self._publish(index, save_mode, folder, fields, label)
         return True
 
@@ -124,8 +125,7 @@ class FileStore:
         staging = SharedPath(self.spark, self.root) / "_routed" / folder
         unsafe = F.raise_error(F.concat_ws(" ", F.lit("not a usable index name:"), index))
         route = F.when(index.rlike(rf"\A{SAFE_NAME}\z"), index).otherwise(unsafe)
-        writer = rows.withColumn(ROUTE, route).write.format(self.format).options(**(params or {}))
-        writer.save(str(staging), partitionBy=ROUTE)
+        self._writer(rows.withColumn(ROUTE, route), params).save(str(staging), partitionBy=ROUTE)
 
         routes = [name.partition("=")[2] for name in staging.names() if name.startswith(ROUTE)]
         accepted = [name for name in routes if self._accepts(name, save_mode)]
@@ -140,15 +140,13 @@ class FileStore:
 
     def matching(self, pattern: str) -> list[str]:
         """The index names that a comma-separated list of names and ``*`` patterns stands for."""
-        wanted = pattern.split(",")
-        names = {name for name in wanted if "*" not in name}
-        if "*" in pattern:
-            present = SharedPath(self.spark, self.root).names()
-            names.update(
-                name
-                for name in present
-                if re.fullmatch(SAFE_NAME, name) and any(fnmatchcase(name, one) for one in wanted)
-            )
+        names = set()
+        for wanted in pattern.split(","):
+            if "*" not in wanted:
+                names.add(wanted)
+                continue
+            present = fnmatch.filter(SharedPath(self.spark, self.root).names(), wanted)
+            names.update(name for name in present if re.fullmatch(SAFE_NAME, name) and self.history(name))
         return sorted(names)
 
     def history(self, index: str) -> list[Load]:
@@ -177,6 +175,12 @@ class FileStore:
         """Where a stream into ``index`` saves its progress unless it is told otherwise."""
         return str(self._home(index) / "_progress" / stream)
 
+    def _writer(self, rows: DataFrame, params: Params | None) -> DataFrameWriter:
+        """Untyped null columns stay out of the files, which leaves their type to a later load."""
+        untyped = [one.name for one in rows.schema if one.dataType == NullType()]
+        typed = rows.drop(*untyped) if untyped else rows
+        return typed.write.format(self.format).options(**(params or {}))
+
     def _accepts(self, index: str, save_mode: SaveMode) -> bool:
         if self._table(index):
             raise IndexExistsError(f"{index} is a read-only table in {self.tables}")
@@ -219,12 +223,12 @@ class FileStore:
 
 def index_of_document() -> Column:
     """For rows read from a ``FileStore``, the name of the index that each came from."""
-    return F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-3))
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)
 
 
 def writer_of_document() -> Column:
     """For rows read from a ``FileStore``, the number of the write task that stored each."""
-    return F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int")
+    return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
 def _safe(name: str) -> str:

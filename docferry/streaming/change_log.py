@@ -14,6 +14,8 @@ from docferry.operators.stage import StageResult
 from docferry.sources.files import FileStore
 from docferry.streaming.sinks import REVISION
 
+MAX_LOADS = 64
+
 
 @dataclass(frozen=True)
 class KeyedIndex:
@@ -28,7 +30,7 @@ class KeyedIndex:
     name: str
     keys: Sequence[str]
     order: Sequence[str] = (REVISION,)
-    max_loads: int = 64
+    max_loads: int = MAX_LOADS
 
     def documents(self) -> DataFrame:
         return self._winners(self.store.read(self.name)).drop(REVISION)
@@ -62,10 +64,11 @@ class UpsertIndex:
     store: FileStore
     name: str
     feed: ChangeFeed
+    max_loads: int = MAX_LOADS
 
     @property
     def _log(self) -> KeyedIndex:
-        return KeyedIndex(self.store, self.name, [self.feed.key], self.feed.order)
+        return KeyedIndex(self.store, self.name, [self.feed.key], self.feed.order, self.max_loads)
 
     def follow(self, changes: DataFrame, **settings: Any) -> StageResult:
         """Start merging a stream of changes; ``settings`` are those of ``load``."""

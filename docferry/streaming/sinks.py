@@ -27,6 +27,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,14 +41,18 @@ def start_load(
     checkpoint: str,
     trigger: Mapping[str, Any] | None = None,
     each_batch: BatchStep | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing ``rows`` to ``index``: on a connector's own sink, or else batch by batch."""
     spark = store.spark
     writer = rows.writeStream.outputMode(output_mode.lower()).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
-    unset = {key: value for key, value in STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # A query copies the session's settings as it starts, so they need not outlast this block.
+    with session_settings(spark, settings):
         if isinstance(store, ConnectorStore) and each_batch is None:
             return store.start_stream(writer, index, params)
         sink = BatchSink(store, index, output_mode, params, each_batch)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from docferry.functions.schemas import field
 from docferry.session import scratch_folder
 
 
@@ -23,27 +25,33 @@ class LandingFolder:
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The files that are there or arrive later, each read once."""
+    def stream(self, batches: int | None = None) -> DataFrame:
+        """The files that are there or arrive later, each read once.
+
+        ``batches`` limits the size of a micro-batch to that fraction of the files there now.
+        """
         reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if batches is not None:
+            n_files = len(self.spark.read.schema(self.schema).parquet(self.path).inputFiles())
+            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
         return reader.parquet(self.path)
 
 
-def replay_table(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
-    """Stream a stored Parquet table in about ``batches`` micro-batches.
+def replay_table(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, batches: int = 3
+) -> DataFrame:
+    """Stream a stored Parquet table, or some of its ``columns``, in about ``batches`` batches.
 
     A table with enough files is streamed where it lies. One with fewer is first cut into more
     files in scratch space, without a shuffle, since a file is the least that a batch can hold.
     """
     table = spark.read.parquet(path)
-    schema, n_files = table.schema, len(table.inputFiles())
-    if n_files < max(batches, 2):
+    if columns is not None:
+        table = table.select(*map(field, columns))
+    if len(table.inputFiles()) < max(batches, 2):
         path = f"{scratch_folder(spark, 'replay')}/rows"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return LandingFolder(spark, path, schema).stream(math.ceil(n_files / batches))
+    return LandingFolder(spark, path, table.schema).stream(batches)
 
 
 def counter_stream(spark: SparkSession, rows_per_batch: int) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from docferry.jobs.workspace import Job, expected_sql
+from docferry.jobs.catalog import Job, expected_sql
 
 
 def comparable(value: Any) -> Any:
