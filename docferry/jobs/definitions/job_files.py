@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.jobs.workspace import open_store, read_table
-from docferry.plans.audit import definition_errors, lineage
+from docferry.plans.audit import definition_errors, lineage, overwrite_conflicts, unpublished_views
 from docferry.plans.runner import run_job
 
 MIRROR_JOB = Path(__file__).with_name("mirror_job.json")
@@ -29,6 +29,16 @@ def stage_definition_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return definition_errors(read_table(spark, data_dir, "job_files"))
 
 
+def job_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that would fail in some environment because their view is not published there."""
+    return unpublished_views(read_table(spark, data_dir, "job_files"))
+
+
+def job_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indexes in which one job's overwrite would wipe out what other jobs load."""
+    return overwrite_conflicts(read_table(spark, data_dir, "job_files"))
+
+
 def index_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which indexes are fed from which, and over how many jobs: what to reload after a change."""
     return lineage(read_table(spark, data_dir, "job_files"))

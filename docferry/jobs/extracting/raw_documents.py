@@ -45,16 +45,16 @@ def multi_index_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     code, digits = as_long(log["status"]), as_string(log["status"])
     status = F.when(code.between(0, 999), code).when(digits.rlike(r"\A[0-9]{1,3}\z"), digits.cast("long"))
     lone_tag = F.nullif(strings_in(F.array(log["tags"])), F.array())
-    logs = read_fields(
-        matching_indexes(read_table(spark, data_dir, "index_docs"), LOG_INDEXES),
-        ts_ms=F.coalesce(as_long(log["ts"]), F.unix_millis(written_time)),
-        log_level=as_string(log["level"]),
-        service=as_string(log["service"]),
-        status=status.cast("int"),
-        tags=F.coalesce(strings_in(elements(log["tags"])), lone_tag),
-        client_host=F.coalesce(as_string(log["client"]), as_string(member(log["client"], "$.host"))),
-    )
-    publish(logs, "logs")
+    fields = {
+        "ts_ms": F.coalesce(as_long(log["ts"]), F.unix_millis(written_time)),
+        "log_level": as_string(log["level"]),
+        "service": as_string(log["service"]),
+        "status": status.cast("int"),
+        "tags": F.coalesce(strings_in(elements(log["tags"])), lone_tag),
+        "client_host": F.coalesce(as_string(log["client"]), as_string(member(log["client"], "$.host"))),
+    }
+    dump = matching_indexes(read_table(spark, data_dir, "index_docs"), LOG_INDEXES)
+    publish(read_fields(dump, fields), "logs")
     return spark.table("logs")
 
 

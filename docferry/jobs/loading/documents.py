@@ -42,15 +42,16 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load one document per order, holding its customer's name and its lines in sorted order."""
     store = open_store(spark, data_dir)
-    orders = store.read("orders").selectExpr("o_orderkey AS order_id", "o_orderdate AS order_ts", "o_custkey")
-    names = store.read("customer").selectExpr("c_custkey AS o_custkey", "c_name AS customer_name")
+    orders = (
+        store.read("orders")
+        .join(store.read("customer"), F.col("o_custkey") == F.col("c_custkey"), "left")
+        .selectExpr("o_orderkey AS order_id", "o_orderdate AS order_ts", "c_name AS customer_name")
+    )
     lines = store.read("lineitem").selectExpr(
         "l_orderkey AS order_id", "l_linenumber AS line_no", "l_partkey AS part_id", "l_shipdate AS ship_ts"
     )
     # Lines are converted before they are nested, so that they are sorted as they will be stored.
     nested = nest(orders, store.as_stored(lines), "order_id", "order_lines")
-    order_documents = nested.join(names, "o_custkey", "left").select(
-        "order_id", "order_ts", "customer_name", F.size("order_lines").alias("n_lines"), "order_lines"
-    )
+    order_documents = nested.select(*orders.columns, F.size("order_lines").alias("n_lines"), "order_lines")
     load(store, order_documents, "order-documents")
     return store.read("order-documents")

@@ -40,6 +40,15 @@ def write_repartition_n_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return placement.toDF(*keys, "n_docs", "n_slices", "slice_no")
 
 
+def write_split_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load changes grouped by tenant, but let a tenant that is too large for one writer use several."""
+    store, keys = open_store(spark, data_dir), ["tenant_id"]
+    changes = view_of(store.read("doc_changes"), "changes")
+    load(store, changes, "changes", partition_by=keys, split_hot_keys=True)
+    placement = key_placement(store.read("changes"), writer_of_document(), keys)
+    return placement.drop("partition_no").toDF(*keys, "n_docs", "n_slices")
+
+
 def option_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gzipped JSON and read it back as text, by params that neither stage knows about."""
     store = open_store(spark, data_dir, "json")

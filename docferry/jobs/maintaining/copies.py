@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from docferry.functions.json_values import as_string
 from docferry.jobs.workspace import RECORD_FIELDS, open_store
-from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields
+from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields, typed_documents
 from docferry.operators.export import EXPORT_MONTH, export_by_month
 from docferry.operators.extract import extract
 from docferry.operators.fill import held_out_accuracy, predict_labels
-from docferry.operators.load import load
+from docferry.operators.load import load, load_routed
 from docferry.operators.retention import mark_expired
 from docferry.operators.stage import logger
 from docferry.plans.runner import reindex
 from docferry.session import materialize, observed
+from docferry.sources.files import usable_index_name
+from docferry.sources.store import SaveMode
 
 RETENTION_DATE = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -78,6 +80,15 @@ def index_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.select(*RECORD_FIELDS, EXPORT_MONTH)
 
 
+def dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the catalog's generations from the raw dump as typed indexes, with no schema given."""
+    store = open_store(spark, data_dir)
+    documents = typed_documents(matching_indexes(store.read("index_docs"), "catalog-*"))
+    index = usable_index_name(F.col("index_name"))
+    result = load_routed(store, documents, index, save_mode=SaveMode.OVERWRITE)
+    return store.read("catalog-*") if result.report["output"] else result.rows
+
+
 def category_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's category from its title and load the result as a new index.
 
@@ -85,8 +96,7 @@ def category_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = open_store(spark, data_dir)
     dump = matching_indexes(extract(store, "index_docs", "dump").rows, "catalog-*")
-    product = F.col(DOCUMENT)
-    products = read_fields(dump, title=as_string(product["title"]), category=as_string(product["category"]))
+    products = read_fields(dump, {name: as_string(F.col(DOCUMENT)[name]) for name in ("title", "category")})
     predicted = predict_labels(materialize(products), "document_id", "title", "category")
     scored, quality = observed(predicted, accuracy=held_out_accuracy("category"))
     load(store, scored, "catalog-filled")

@@ -1,13 +1,14 @@
-"""Putting a drifted index right, always on a working copy of it."""
+"""Putting a drifted index right. The given index is never changed, only a working copy of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.jobs.workspace import RECORD_FIELDS, open_store
+from docferry.functions.temporal import temporal_to_millis
+from docferry.jobs.workspace import RECORD_FIELDS, open_store, source_and_index
 from docferry.operators.load import load
-from docferry.operators.repair import deduplicate_index, repair_index
+from docferry.operators.repair import corrections, deduplicate_index, repair_index
 
 
 def index_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +21,12 @@ def index_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes and deletes by id that would bring a live index back in line with its source."""
+    source, index = map(temporal_to_millis, source_and_index(spark, data_dir))
+    return corrections(source, index, "doc_id")
+
+
 def index_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite an index in place so that documents doubled by retries are held once."""
     store = open_store(spark, data_dir)

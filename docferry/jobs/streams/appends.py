@@ -16,6 +16,7 @@ from docferry.operators.extract import extract
 from docferry.operators.gaps import counter_gaps
 from docferry.operators.load import load
 from docferry.operators.lookup import enrich
+from docferry.operators.repair import compact_index
 from docferry.streaming.change_log import load_once_per_id
 from docferry.streaming.sources import counter_stream, replay_table
 
@@ -97,6 +98,16 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the many small loads that a stream leaves into one, and count what each run still has."""
+    store = open_store(spark, data_dir)
+    ticks = view_of(replay_table(spark, table_path(data_dir, "rate_ticks")), "tick_stream")
+    load(store, ticks, "ticks", **catching_up(store, "ticks")).wait()
+    compact_index(store, "ticks")
+    per_run = store.read("ticks").groupBy("run_id").agg(F.count("*").alias("n_docs"))
+    return per_run.withColumn("n_loads", F.lit(len(store.current("ticks"))))
+
+
 def stream_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of each counter stream that never reached the index."""
     ticks = open_store(spark, data_dir).read("rate_ticks")

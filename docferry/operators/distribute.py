@@ -7,24 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.schemas import quoted
+from docferry.functions.schemas import field
 from docferry.session import session_settings
 
 
 def distribute(
-    rows: DataFrame, num_partitions: int | None = None, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    num_partitions: int | None = None,
+    partition_by: Sequence[str] = (),
+    split_hot_keys: bool = False,
 ) -> DataFrame:
     """Shuffle only when asked: evenly for a count alone, or so that equal keys stay together.
 
     A key is a column or a path into a struct; an unknown one fails here. Keeping a key together
-    means that a hot key fills one partition, so check candidates with ``profile.hot_keys``.
+    means that a hot key fills one partition. With ``split_hot_keys`` Spark instead sizes partitions
+    as it runs, and cuts up those that are too large; ``num_partitions`` is then only a start.
     """
     if num_partitions is not None and num_partitions < 1:
         raise ValueError(f"the number of partitions must be at least 1, not {num_partitions}")
-    keys = [rows[quoted(name) if name in rows.columns else name] for name in partition_by]
-    if num_partitions is not None:
-        return rows.repartition(num_partitions, *keys)
-    return rows.repartition(*keys) if keys else rows
+    keys = [field(name) if name in rows.columns else F.col(name) for name in partition_by]
+    layout = keys if num_partitions is None else [num_partitions, *keys]
+    if split_hot_keys:
+        return rows.hint("rebalance", *layout)
+    return rows.repartition(*layout) if layout else rows
 
 
 def partition_count(rows: DataFrame) -> int:

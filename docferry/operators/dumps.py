@@ -7,16 +7,21 @@ row to the little they need and only then remove the copies, so raw documents ar
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.documents import RESERVED_FIELD
 from docferry.functions.json_values import kind, with_json_object
 from docferry.operators.merge import latest_by_key
 
 # The top-level fields of ``_source``, for the expressions handed to ``read_fields``.
 DOCUMENT = "document"
 DOCUMENT_KEY = ("index_name", "document_id")
+# The JSON kinds that are also names of Spark types.
+PLAIN_KINDS = ("boolean", "long", "double")
+MAX_COLUMNS = 200
 
 
 def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
@@ -31,7 +36,7 @@ def parse_documents(dump: DataFrame) -> DataFrame:
     return with_json_object(keyed, "_source", DOCUMENT)
 
 
-def read_fields(dump: DataFrame, **fields: Column) -> DataFrame:
+def read_fields(dump: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
     """One row per document: its key and ``fields``, which are expressions over ``DOCUMENT``."""
     values = [value.alias(name) for name, value in fields.items()]
     return parse_documents(dump).select(*DOCUMENT_KEY, *values).distinct()
@@ -46,7 +51,7 @@ def field_kinds(dump: DataFrame) -> DataFrame:
         ),
     )
     return (
-        read_fields(dump, shape=shape)
+        read_fields(dump, {"shape": shape})
         .select("index_name", F.inline_outer("shape"))
         .where(F.col("field_name").isNotNull())
         .groupBy("index_name", "field_name", "value_kind")
@@ -56,6 +61,10 @@ def field_kinds(dump: DataFrame) -> DataFrame:
 
 def discover_schemas(dump: DataFrame) -> DataFrame:
     """Every field of every index, however rare, with the one type that can hold all its values."""
+    return _field_types(field_kinds(dump), "index_name", "field_name")
+
+
+def _field_types(kinds_found: DataFrame, *keys: str) -> DataFrame:
     kinds = F.sort_array(F.collect_set("value_kind"))
     field_type = (
         F.when(F.size(kinds) == 0, "null")
@@ -64,11 +73,26 @@ def discover_schemas(dump: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     filled = F.when(F.col("value_kind").isNotNull(), F.col("n_docs")).otherwise(0)
-    return (
-        field_kinds(dump)
-        .groupBy("index_name", "field_name")
-        .agg(field_type.alias("field_type"), F.sum(filled).alias("n_filled"))
-    )
+    return kinds_found.groupBy(*keys).agg(field_type.alias("field_type"), F.sum(filled).alias("n_filled"))
+
+
+def typed_documents(dump: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """The documents as typed rows, under the one schema that fits all indexes of the dump.
+
+    The commonest fields become columns; arrays, objects and mixed kinds are kept as text. Fields
+    beyond ``max_columns``, and those whose name Spark could not tell from a commoner one, stay
+    together as a JSON object in ``other_fields``. A source that is no object is kept there as it is.
+    """
+    found = _field_types(field_kinds(dump), "field_name")
+    commonest = found.orderBy(F.desc("n_filled"), "field_name").limit(max_columns).collect()
+    document, taken, columns = F.col(DOCUMENT), {*DOCUMENT_KEY, "other_fields", RESERVED_FIELD, ""}, {}
+    for name, field_type, _ in commonest:
+        if name.lower() not in taken:
+            taken.add(name.lower())
+            columns[name] = document[name].cast(field_type if field_type in PLAIN_KINDS else "string")
+    rest = F.map_filter(document, lambda name, _: ~name.isin(list(columns)))
+    other_fields = F.when(document.isNull(), F.col("_source")).when(F.size(rest) > 0, F.to_json(rest))
+    return read_fields(dump, {**columns, "other_fields": other_fields})
 
 
 def type_conflicts(dump: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ def load(
     params: Params | None = None,
     num_partitions: int | None = None,
     partition_by: Sequence[str] = (),
+    split_hot_keys: bool = False,
     label: str | None = None,
     checkpoint: str | None = None,
     trigger: Mapping[str, Any] | None = None,
@@ -41,8 +42,9 @@ def load(
     milliseconds. ``params`` go to the writer unchanged. The result holds the rows as written.
 
     A batch follows ``save_mode``, **Overwrite unless told otherwise**, and is shuffled only for
-    ``num_partitions`` or ``partition_by``. Its ``records`` are counted while they are written. A
-    ``label`` makes the load safe to repeat: a file store skips a label that it has seen.
+    ``num_partitions``, ``partition_by`` or ``split_hot_keys``; see ``distribute``. Its ``records``
+    are counted while they are written. A ``label`` makes the load safe to repeat: a file store skips
+    a label that it has seen.
 
     A stream follows ``output_mode`` and ``trigger``, and saves its progress at ``checkpoint``.
     ``each_batch`` may reshape every micro-batch before it is written. ``state_partitions`` sets how
@@ -73,7 +75,7 @@ def load(
             )
         else:
             report["numPartitions"] = num_partitions
-            rows = distribute(rows, num_partitions, partition_by)
+            rows = distribute(rows, num_partitions, partition_by, split_hot_keys)
             counted, counts = observed(
                 rows, records=F.count("*"), writers=F.max(F.spark_partition_id() + 1)
             )

@@ -27,7 +27,8 @@ def nest(
     array = F.sort_array(F.collect_list(element)).alias(name)
 
     def nested(some_parents: DataFrame, their_children: DataFrame) -> DataFrame:
-        arrays = their_children.groupBy(field(key)).agg(array)
+        # Lists do not shrink when they are combined early, so the plain rows are shuffled instead.
+        arrays = their_children.repartition(field(key)).groupBy(field(key)).agg(array).hint("merge")
         return some_parents.join(arrays, key, "left").withColumn(name, F.coalesce(field(name), F.array()))
 
     sizes = children.where(field(key).isNotNull()).groupBy(field(key)).count()

@@ -1,4 +1,4 @@
-"""Bringing a drifted or doubled index back in order."""
+"""Bringing a drifted, doubled or fragmented index back in order."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ from docferry.errors import VerificationError
 from docferry.functions.documents import drop_reserved
 from docferry.functions.schemas import field, quoted
 from docferry.operators.load import load
-from docferry.operators.reconcile import checksum, count_copies
+from docferry.operators.merge import DELETE, WRITE
+from docferry.operators.reconcile import checksum, count_copies, keyed_differences
 from docferry.operators.stage import StageResult
+from docferry.session import materialize
 from docferry.sources.files import FileStore
 
 
@@ -59,6 +61,24 @@ def repair_index(store: FileStore, source: DataFrame, index: str, plan_index: st
     return plan
 
 
+def corrections(source: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """A feed of ``op_type`` and document that puts right an index which is written by ``key``.
+
+    This is the repair for a live cluster, where a rewrite is no option: every key that is missing,
+    changed or repeated is written again, and every key that the source lacks is deleted.
+    """
+    faulty = materialize(keyed_differences(source, index, key).select(field(key), "status"))
+    is_unexpected = F.col("status") == "unexpected"
+    writes = source.join(faulty.where(~is_unexpected), key, "left_semi")
+    deletes = faulty.where(is_unexpected).select(field(key), F.lit(DELETE).alias("op_type"))
+    return writes.select(F.lit(WRITE).alias("op_type"), "*").unionByName(deletes, allowMissingColumns=True)
+
+
+def compact_index(store: FileStore, index: str) -> StageResult:
+    """Fold all loads of an index, such as the batches of a stream, into one with files of even size."""
+    return load(store, store.read(index), index, split_hot_keys=True)
+
+
 def deduplicate_index(store: FileStore, index: str, count_as: str = "n_copies") -> StageResult:
     """Rewrite an index with each distinct document once, noting how often it was there.
 

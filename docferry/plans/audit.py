@@ -15,10 +15,13 @@ from docferry.functions.json_values import (
     elements,
     is_string,
     object_elements,
+    strings_in,
     with_json_object,
 )
+from docferry.functions.schemas import computed_once
 from docferry.operators.graphs import shortest_paths
 from docferry.plans.rules import EXTRACT, INT_RANGE, LOAD, RULES, UNNAMED, Rule
+from docferry.sources.store import SaveMode
 
 
 def definition_errors(jobs: DataFrame) -> DataFrame:
@@ -81,6 +84,64 @@ def _follows(rule: Rule, value: Column) -> Column:
     return F.forall(elements(value), is_string)
 
 
+def _scheduled_loads(jobs: DataFrame) -> DataFrame:
+    """A row per load and environment that it lists, with the ``stages`` of its job and its ``stage``."""
+    keys = ("type", "environments", "inputView", "outputView", "output", "saveMode")
+    stages = F.transform(
+        element_fields(F.col("job.stages"), "$", *keys),
+        lambda stage: F.struct(
+            strings_in(elements(stage["environments"])).alias("environments"),
+            *[as_string(stage[key]).alias(key) for key in keys if key != "environments"],
+        ),
+    )
+    return (
+        with_json_object(jobs, "definition", "job")
+        .select("job_id", computed_once(stages).alias("stages"))
+        .select("*", F.posexplode("stages").alias("stage_no", "stage"))
+        .where(F.col("stage.type") == LOAD)
+        .withColumn("environment", F.explode(F.array_distinct("stage.environments")))
+    )
+
+
+def unpublished_views(jobs: DataFrame) -> DataFrame:
+    """Loads whose view no earlier stage publishes in the same environment, so that they would fail."""
+    view, environment = F.col("stage.inputView"), F.col("environment")
+
+    def publishes(earlier: Column) -> Column:
+        runs = F.array_contains(earlier["environments"], environment)
+        return runs & (F.lower(earlier["outputView"]) == F.lower(view))
+
+    is_published = F.exists(F.slice("stages", 1, F.col("stage_no")), publishes)
+    return (
+        _scheduled_loads(jobs)
+        .where(view.isNotNull() & ~F.coalesce(is_published, F.lit(False)))
+        .select("job_id", "stage_no", "environment", view.alias("input_view"))
+    )
+
+
+def overwrite_conflicts(jobs: DataFrame) -> DataFrame:
+    """Indexes that several jobs load in one environment while at least one of them overwrites.
+
+    Overwrite is the default, so a job that names no save mode wipes out the work of the others.
+    """
+    overwrites = F.coalesce(F.col("stage.saveMode") == SaveMode.OVERWRITE.value, F.lit(True))
+    per_job = (
+        _scheduled_loads(jobs)
+        .where(F.col("stage.output").isNotNull())
+        .groupBy("environment", F.col("stage.output").alias("index_name"), "job_id")
+        .agg(F.bool_or(overwrites).alias("overwrites"))
+    )
+    return (
+        per_job.groupBy("environment", "index_name")
+        .agg(
+            F.count("*").alias("n_jobs"),
+            F.count_if("overwrites").alias("n_overwriting"),
+            F.min(F.when(F.col("overwrites"), F.col("job_id"))).alias("first_overwriting_job"),
+        )
+        .where("n_jobs > 1 AND n_overwriting > 0")
+    )
+
+
 def index_links(jobs: DataFrame) -> DataFrame:
     """``upstream_index, downstream_index`` for each index that a job reads and each that it writes."""
 

@@ -221,6 +221,11 @@ class FileStore:
         return str(table) if table.exists() else None
 
 
+def usable_index_name(name: Column) -> Column:
+    """``name`` with ``-`` for each character that a folder name cannot hold on every file system."""
+    return F.regexp_replace(name, r"[^A-Za-z0-9._-]", "-")
+
+
 def index_of_document() -> Column:
     """For rows read from a ``FileStore``, the name of the index that each came from."""
     return F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 1)

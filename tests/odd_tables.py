@@ -129,6 +129,13 @@ FAULTY_STAGES = [
     *({"type": "IndexLoad", "partitionBy": keys} for keys in ([], ["a"], ["a", None], [["a"]], "a")),
     *({"type": "SqlTransform", "junk": 1}, {"type": "indexload"}, {"type": 1}, {}, None, 3, []),
 ]
+SCHEDULED_STAGES = [
+    {"type": "SqlTransform", "environments": ["test", 1], "outputView": "Rows"},
+    {"type": "IndexLoad", "environments": ["test", "live", "live"], "inputView": "rows", "output": "x"},
+    {"type": "IndexLoad", "environments": ["live"], "inputView": 1, "output": "x", "saveMode": "Append"},
+    {"type": "IndexLoad", "environments": ["test"], "inputView": "late", "output": "y", "saveMode": "Ignore"},
+    {"type": "IndexExtract", "environments": ["test"], "outputView": "late"},
+]
 
 
 def write_odd_tables(folder: Path, with_rows: bool = True) -> str:
@@ -284,7 +291,8 @@ def _definitions() -> list[str]:
     others = [job(["step-9", "a", "a"], ["step-2", "b", "a"]), job(["step-0"], ["step-4", 7, "B"])]
     unreadable = ["", "[]", "{}", '{"stages":{}}', '{"stages":[', '{"stages":[]} x', "null"]
     faulty = json.dumps({"stages": FAULTY_STAGES})
-    return [*chain, chain[0], *others, job(["c"], []), *unreadable, '{"stages":[]}', faulty]
+    scheduled = [json.dumps({"stages": SCHEDULED_STAGES[start:]}) for start in range(4)]
+    return [*chain, chain[0], *others, job(["c"], []), *unreadable, '{"stages":[]}', faulty, *scheduled]
 
 
 def _orders() -> Iterator[tuple]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docferry import FileStore, IndexExistsError, StageError, load, load_routed
 from docferry.jobs.loading import writers
 from docferry.operators.distribute import key_placement
+from docferry.session import session_settings
 from docferry.sources.files import writer_of_document
 from tests.support import assert_same_rows, physical_plan, records, table_records
 
@@ -131,3 +132,22 @@ def test_equal_keys_share_a_writer(spark, data_dir):
     assert {(one["tenant_id"], one["op_type"]): one["n_docs"] for one in keys} == sizes
     assert {one["n_slices"] for one in keys} == {1}
     assert {one["slice_no"] for one in keys} == set(range(6))
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_a_hot_key_is_spread_over_writers_only_on_request(spark, store, split):
+    owner = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 200)
+    rows = spark.range(60_000, numPartitions=8).select(owner.alias("owner"), F.xxhash64("id").alias("load"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        load(store, rows, "docs", partition_by=["owner"], split_hot_keys=split)
+    stored = store.read("docs")
+    hot_rows = records(stored.where("owner = -1").groupBy(writer_of_document()).count())
+    largest = max(writer["count"] for writer in hot_rows)
+    assert largest <= 7_500 if split else largest == 20_000
+    assert_same_rows(stored, rows)
+
+
+def test_splitting_hot_keys_keeps_every_change(spark, data_dir):
+    tenants = records(writers.write_split_hot_keys(spark, data_dir))
+    sizes = Counter(row["tenant_id"] for row in table_records(data_dir, "doc_changes"))
+    assert {one["tenant_id"]: one["n_docs"] for one in tenants} == sizes

@@ -6,7 +6,7 @@ from docferry import VerificationError
 from docferry.operators import reconcile
 from docferry.operators.export import export_by_month
 from docferry.operators.load import load
-from docferry.operators.repair import deduplicate_index, repair_index
+from docferry.operators.repair import corrections, deduplicate_index, repair_index
 from tests.support import assert_same_rows
 
 
@@ -67,6 +67,15 @@ def test_a_second_repair_has_nothing_to_do(spark, store, odd_dir):
     assert repair_index(store, source, "docs", "plan").isEmpty()
 
 
+def test_corrections_rewrite_or_delete_each_faulty_key_once(spark):
+    source = table(spark, "(1, 'same'), (2, 'new'), (3, 'changed'), (4, 'doubled')")
+    index = table(spark, "(1, 'same'), (3, 'stale'), (4, 'doubled'), (4, 'doubled'), (5, 'x'), (5, 'y')")
+    assert_same_rows(
+        corrections(source, index, "id"),
+        [("index", 2, "new"), ("index", 3, "changed"), ("index", 4, "doubled"), ("delete", 5, None)],
+    )
+
+
 def test_deduplicating_again_adds_up_the_copies(spark, store):
     for _ in range(2):
         load(store, table(spark, "(1, 'a'), (1, 'a'), (1, 'b')"), "docs", save_mode="Append")
