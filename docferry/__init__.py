@@ -8,7 +8,7 @@ from docferry.errors import (
     VerificationError,
 )
 from docferry.operators.extract import extract
-from docferry.operators.load import load, load_routed
+from docferry.operators.load import load, load_each_batch, load_routed
 from docferry.operators.stage import StageResult
 from docferry.plans.definition import JobDefinitionError
 from docferry.plans.runner import reindex, run_job, transform
@@ -31,6 +31,7 @@ __all__ = [
     "VerificationError",
     "extract",
     "load",
+    "load_each_batch",
     "load_routed",
     "reindex",
     "run_job",

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.temporal import utc_month
-from docferry.jobs.workspace import open_store, view_of
+from docferry.jobs.workspace import catching_up, open_store, table_path, view_of
 from docferry.operators.graphs import resolve_roots
-from docferry.operators.load import load_routed
+from docferry.operators.load import load_each_batch, load_routed
 from docferry.operators.quarantine import REASON, load_or_quarantine
-from docferry.sources.files import index_of_document
+from docferry.session import report_table
+from docferry.sources.files import FileStore, index_of_document
+from docferry.streaming.sources import replay_table
 
 
 def monthly_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each change into the index of its event's month, and summarise those indexes."""
     store = open_store(spark, data_dir)
-    month = utc_month(F.timestamp_millis("event_ts"), "yyyy.MM")
-    index = F.concat(F.lit("changes-"), F.coalesce(month, F.lit("undated")))
-    result = load_routed(store, view_of(store.read("doc_changes"), "changes"), index)
-    if result.report["output"]:
-        stored = store.read("changes-*").withColumn("index_name", index_of_document())
-    else:
-        stored = result.rows.withColumn("index_name", index)
+    load_routed(store, view_of(store.read("doc_changes"), "changes"), _monthly_index())
+    stored = _monthly_changes(store)
     return stored.groupBy("index_name").agg(
         F.count("*").alias("n_docs"),
         F.count_distinct("change_id").alias("n_changes"),
@@ -31,6 +28,29 @@ def monthly_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream changes into monthly indexes, late ones into earlier months, and show where each went."""
+    store, index = open_store(spark, data_dir), _monthly_index()
+    load_each_batch(
+        replay_table(spark, table_path(data_dir, "doc_changes")),
+        lambda batch, label: load_routed(store, batch, index, label=label),
+        **catching_up(store, "changes"),
+    ).wait()
+    return _monthly_changes(store)
+
+
+def _monthly_index() -> Column:
+    month = utc_month(F.timestamp_millis("event_ts"), "yyyy.MM")
+    return F.concat(F.lit("changes-"), F.coalesce(month, F.lit("undated")))
+
+
+def _monthly_changes(store: FileStore) -> DataFrame:
+    """``index_name, change_id, event_ts`` of all monthly indexes; an empty feed has created none."""
+    if not store.matching("changes-*"):
+        return report_table(store.spark, [], "index_name string, change_id bigint, event_ts bigint")
+    return store.read("changes-*").select(index_of_document().alias("index_name"), "change_id", "event_ts")
+
+
 def root_routing_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every thread through one writer, keyed by its root. Cycles have none and are quarantined."""
     store = open_store(spark, data_dir)

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from docferry.functions.schemas import computed_once
 from docferry.functions.text_types import read_specification
-from docferry.jobs.workspace import BREED_FIELDS, open_store
+from docferry.jobs.workspace import BREED_FIELDS, catching_up, open_store, table_path
+from docferry.operators.load import load_each_batch
 from docferry.operators.quarantine import REASON, load_or_quarantine, rejection_reason, type_columns
+from docferry.operators.stage import StageResult
+from docferry.session import materialize
 from docferry.sources.csv_files import data_lines, field_count, split_line
+from docferry.sources.files import FileStore
+from docferry.sources.store import SaveMode
+from docferry.streaming.sources import replay_table
 
 RECORD_SPECIFICATION = Path(__file__).with_name("record_columns.json")
 
@@ -22,12 +28,30 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = store.read("source_rows")
     reason = rejection_reason(rows.select("double_datum", "string_datum").schema)
     load_or_quarantine(store, rows.withColumn(REASON, reason), "records", "rejects")
-    accepted = store.read("records").withColumn(REASON, F.lit(None).cast("string"))
+    return _whereabouts(store, "records", "doc_id")
+
+
+def stream_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the change feed past the same screen, so that no overlong value can stop the stream."""
+    store = open_store(spark, data_dir)
+    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
+    screened = changes.withColumn(REASON, rejection_reason(changes.select("string_datum").schema))
+
+    def split(batch: DataFrame, label: str) -> StageResult:
+        return load_or_quarantine(store, batch, "changes", "rejects", save_mode=SaveMode.APPEND, label=label)
+
+    load_each_batch(screened, split, **catching_up(store, "changes")).wait()
+    return _whereabouts(store, "changes", "change_id")
+
+
+def _whereabouts(store: FileStore, index: str, key: str) -> DataFrame:
+    """Each row of the index and the quarantine: where it is, why, and the stored size of its text."""
 
     def located(stored: DataFrame, place: str) -> DataFrame:
         string_bytes = F.octet_length("string_datum").alias("string_bytes")
-        return stored.select("doc_id", F.lit(place).alias("stored_in"), REASON, string_bytes)
+        return stored.select(key, F.lit(place).alias("stored_in"), REASON, string_bytes)
 
+    accepted = store.read(index).withColumn(REASON, F.lit(None).cast("string"))
     return located(accepted, "index").union(located(store.read("rejects"), "quarantine"))
 
 
@@ -38,7 +62,7 @@ def typed_string_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = open_store(spark, data_dir)
     specs = read_specification(RECORD_SPECIFICATION.read_text(encoding="utf-8"))
-    typed = type_columns(store.read("string_rows"), specs)
+    typed = materialize(type_columns(store.read("string_rows"), specs))
     load_or_quarantine(
         store, typed, "records", "rejects", reason="bad_columns", to_documents=lambda rows: rows.drop("raw")
     )
@@ -57,5 +81,6 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     def to_documents(fitting: DataFrame) -> DataFrame:
         return fitting.select(F.inline(F.array(split_line(F.col("line_text"), BREED_FIELDS))))
 
-    load_or_quarantine(store, lines.withColumn(REASON, reason), "sheets", "rejects", to_documents=to_documents)
+    screened = lines.withColumn(REASON, reason)
+    load_or_quarantine(store, screened, "sheets", "rejects", to_documents=to_documents)
     return store.read("rejects")

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from docferry.errors import VerificationError
 from docferry.functions.temporal import instant
-from docferry.jobs.streams.running import catching_up
-from docferry.jobs.workspace import open_store, table_path, view_of
+from docferry.jobs.workspace import catching_up, open_store, table_path, view_of
 from docferry.operators.extract import extract
 from docferry.operators.gaps import counter_gaps
 from docferry.operators.load import load

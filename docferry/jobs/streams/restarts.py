@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.temporal import instant
-from docferry.jobs.streams.running import catching_up
-from docferry.jobs.workspace import CHANGED_FIELDS, open_store, view_of
+from docferry.jobs.workspace import CHANGED_FIELDS, catching_up, open_store, view_of
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed
 from docferry.session import report_table, scratch_folder, session_settings

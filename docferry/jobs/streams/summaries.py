@@ -7,8 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.jobs.streams.running import catching_up
-from docferry.jobs.workspace import open_store, table_path, view_of
+from docferry.jobs.workspace import catching_up, open_store, table_path, view_of
 from docferry.operators.distribute import partition_count
 from docferry.operators.load import load
 from docferry.sources.files import FileStore

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from docferry.functions.documents import drop_reserved
 from docferry.operators.extract import publish
 from docferry.session import scratch_folder
 from docferry.sources.files import FileStore
+from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 
 # The fields of a typed record, in the order in which jobs return them.
 RECORD_FIELDS = (
@@ -57,6 +59,11 @@ def view_of(rows: DataFrame, name: str) -> str:
     return name
 
 
+def catching_up(store: FileStore, index: str) -> dict[str, Any]:
+    """Settings for a stream that saves its progress beside its index and stops once all input is in."""
+    return {"checkpoint": store.progress_folder(index, "stream"), "trigger": UNTIL_CAUGHT_UP}
+
+
 def failure_of(stage: Callable[[], object]) -> StageError | None:
     """Run a stage that may be refused, and return its error if it was."""
     try:

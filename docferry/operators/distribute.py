@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from docferry.functions.schemas import field
 from docferry.session import session_settings
 
+# How many tasks Spark aims to give a scan; the number of cores unless it is set.
+SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
+
 
 def distribute(
     rows: DataFrame,
@@ -32,6 +35,19 @@ def distribute(
     return rows.repartition(*layout) if layout else rows
 
 
+def fill_cores(rows: DataFrame) -> DataFrame:
+    """Spread a small input over all cores ahead of costly work per row, such as parsing JSON.
+
+    Spark sizes scan tasks by compressed bytes and cannot split a row group, so a few files can keep
+    one core busy for minutes. Input with enough files or splits for every core is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = int(spark.conf.get(SCAN_PARALLELISM, None) or spark.sparkContext.defaultParallelism)
+    if rows.isStreaming or partition_count(rows) > cores or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def partition_count(rows: DataFrame) -> int:
     """How many partitions ``rows`` has, empty ones included, without computing any of them.
 

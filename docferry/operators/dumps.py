@@ -1,7 +1,7 @@
 """Raw index dumps: rows of ``_index, _id, _version`` and the JSON text ``_source``.
 
 A dump may hold a document more than once, always with the same content. Operators first reduce each
-row to the little they need and only then remove the copies, so raw documents are not shuffled.
+row to the little they need and only then remove the copies, so a large dump is never shuffled raw.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.documents import RESERVED_FIELD
 from docferry.functions.json_values import kind, with_json_object
+from docferry.operators.distribute import fill_cores
 from docferry.operators.merge import latest_by_key
 
 # The top-level fields of ``_source``, for the expressions handed to ``read_fields``.
@@ -33,7 +34,7 @@ def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
 def parse_documents(dump: DataFrame) -> DataFrame:
     """Name the key ``index_name, document_id`` and add ``DOCUMENT``. Copies are still there."""
     keyed = dump.withColumnsRenamed(dict(zip(("_index", "_id"), DOCUMENT_KEY, strict=True)))
-    return with_json_object(keyed, "_source", DOCUMENT)
+    return with_json_object(fill_cores(keyed), "_source", DOCUMENT)
 
 
 def read_fields(dump: DataFrame, fields: Mapping[str, Column]) -> DataFrame:

@@ -26,9 +26,10 @@ def counter_gaps(ticks: DataFrame, run: str, counter: str) -> DataFrame:
         blocks = spans.withColumn("block", F.shiftright("first", bits)).repartition("run", "block")
         # The last level sees whole runs, and so also what is missing before their first value.
         before_first = -1 if bits == BLOCK_BITS[-1] else None
-        previous = F.lag("last", 1, before_first).over(Window.partitionBy("run", "block").orderBy("first"))
-        neighbours = blocks.select("run", (previous + 1).alias("gap_start"), (F.col("first") - 1).alias("gap_end"))
-        gaps.append(neighbours.where("gap_start <= gap_end"))
+        in_order = Window.partitionBy("run", "block").orderBy("first")
+        gap_start, gap_end = F.lag("last", 1, before_first).over(in_order) + 1, F.col("first") - 1
+        between = blocks.select("run", gap_start.alias("gap_start"), gap_end.alias("gap_end"))
+        gaps.append(between.where("gap_start <= gap_end"))
         spans = blocks.groupBy("run", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return (
         reduce(DataFrame.union, gaps)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from docferry.operators.stage import Report, StageResult, logger, masked, new_re
 from docferry.session import observed
 from docferry.sources.files import FileStore
 from docferry.sources.store import IndexStore, OutputMode, Params, SaveMode
-from docferry.streaming.sinks import BatchStep, start_load
+from docferry.streaming.sinks import BatchStep, Trigger, start_batches, start_load
 
 
 def load(
@@ -30,7 +29,7 @@ def load(
     split_hot_keys: bool = False,
     label: str | None = None,
     checkpoint: str | None = None,
-    trigger: Mapping[str, Any] | None = None,
+    trigger: Trigger | None = None,
     each_batch: BatchStep | None = None,
     state_partitions: int | None = None,
     name: str | None = None,
@@ -97,23 +96,49 @@ def load_routed(
     *,
     save_mode: str = SaveMode.APPEND,
     params: Params | None = None,
+    label: str | None = None,
     name: str | None = None,
     description: str | None = None,
 ) -> StageResult:
     """Load every row into the index that the expression ``index`` names for it, in one pass.
 
     The expression sees the rows as they are stored, so times are epoch milliseconds. Indexes are
-    created as they are needed, and the report lists them under ``output``.
+    created as they are needed, and the report lists those that were loaded under ``output``. One
+    that has seen ``label`` before is left as it is.
     """
     report = _settings(source, [], params, name, description) | {"saveMode": save_mode.lower()}
     with running(report):
         rows = _documents(store, source, report)
         counted, counts = observed(rows, records=F.count("*"))
-        report["output"] = store.write_routed(counted, index, SaveMode(save_mode), params)
+        report["output"] = store.write_routed(counted, index, SaveMode(save_mode), params, label=label)
         report["records"] = counts.get["records"]
     return StageResult(rows, report)
 
 
+def load_each_batch(
+    stream: DataFrame,
+    stage: Callable[[DataFrame, str], StageResult],
+    *,
+    checkpoint: str,
+    trigger: Trigger | None = None,
+    name: str | None = None,
+    description: str | None = None,
+) -> StageResult:
+    """Start a stream whose micro-batches each go through a batch stage, such as ``load_routed``.
+
+    ``stage`` gets the batch and the label to load it under. A replayed batch has the same label, so
+    a stage that crashed between two indexes goes on with the second and leaves the first alone.
+    """
+
+    def write(batch: DataFrame, label: str) -> bool:
+        return not stage(batch, label).report.get("skipped")
+
+    report = new_report(name, description, outputMode=OutputMode.APPEND.lower())
+    with running(report):
+        query = start_batches(stream, write, checkpoint=checkpoint, trigger=trigger)
+    return StageResult(stream, report, query)
+
+
 def _settings(
     source: str | DataFrame,
     output: str | list[str],

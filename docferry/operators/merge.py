@@ -112,17 +112,21 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
     )
 
 
-def not_yet_stored(store: FileStore, rows: DataFrame, index: str, id_column: str) -> DataFrame:
-    """One row for each id that the index lacks.
+def not_yet_stored(
+    store: FileStore, rows: DataFrame, index: str, id_column: str, ids_grow: bool = False
+) -> DataFrame:
+    """One row for each id that the index lacks. Copies collapse before the one shuffle, by id.
 
-    Only the index's id column is read, and only within the range of the new ids, so files of older
-    ids are skipped when ids grow over time. Copies collapse before the one shuffle, by id.
+    Only the index's id column is read. If ``ids_grow`` over time, it pays to read it only within
+    the range of the new ids, which skips the files of older ones. The result is the same either way.
     """
     fresh = rows.dropDuplicates([id_column])
     if not store.exists(index):
         return fresh
-    lowest, highest = rows.agg(F.min(field(id_column)), F.max(field(id_column))).first()
-    known = store.read(index).select(field(id_column)).where(field(id_column).between(lowest, highest))
+    known = store.read(index).select(field(id_column))
+    if ids_grow:
+        lowest, highest = rows.agg(F.min(field(id_column)), F.max(field(id_column))).first()
+        known = known.where(field(id_column).between(lowest, highest))
     return fresh.join(known, id_column, "left_anti").select(*map(field, rows.columns))
 
 

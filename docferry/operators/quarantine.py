@@ -11,10 +11,12 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
 from docferry.functions.schemas import computed_once, field
 from docferry.functions.text_types import ColumnSpec
+from docferry.operators.distribute import fill_cores
 from docferry.operators.load import load
-from docferry.operators.stage import StageResult, failures_carry
+from docferry.operators.stage import StageResult, failures_carry, logger
 from docferry.session import observed
 from docferry.sources.files import FileStore
+from docferry.sources.store import SaveMode
 
 REASON = "reason"
 # The longest single term that a search index accepts, in bytes of UTF-8.
@@ -29,20 +31,23 @@ def load_or_quarantine(
     *,
     reason: str = REASON,
     to_documents: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
+    save_mode: str = SaveMode.OVERWRITE,
+    label: str | None = None,
     **settings: Any,
 ) -> StageResult:
     """Load the rows whose ``reason`` column is null, and write the others whole to ``quarantine``.
 
-    ``to_documents`` shapes the accepted rows, and ``settings`` are those of ``load``. The report
-    counts both parts, as ``records`` and ``quarantined``. Each part is one scan of ``rows``, which
-    costs less than caching them.
+    ``to_documents`` shapes the accepted rows, and ``settings`` are those of ``load``. ``save_mode``
+    and ``label`` apply to both parts, and the report counts both, as ``records`` and ``quarantined``.
+    Each part is one scan of ``rows``, so materialize them first if they are costly to compute.
     """
     accepted = to_documents(rows.where(field(reason).isNull()).drop(reason))
-    result = load(store, accepted, index, **settings)
+    result = load(store, accepted, index, save_mode=save_mode, label=label, **settings)
     with failures_carry(result.report):
         rejected, counts = observed(rows.where(field(reason).isNotNull()), n=F.count("*"))
-        store.write(rejected, quarantine)
-        result.report["quarantined"] = counts.get["n"]
+        was_written = store.write(rejected, quarantine, SaveMode(save_mode), label=label)
+        result.report["quarantined"] = counts.get["n"] if was_written else 0
+    logger.info("%s rows meant for %s went to %s", result.report["quarantined"], index, quarantine)
     return result
 
 
@@ -63,7 +68,7 @@ def type_columns(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:
     Adds ``raw``, a struct of the original text, and ``bad_columns``, the sorted names of the invalid
     columns joined by commas, or null if there are none.
     """
-    typed = rows.withColumn("raw", F.struct(*[field(spec.name) for spec in specs]))
+    typed = fill_cores(rows).withColumn("raw", F.struct(*[field(spec.name) for spec in specs]))
     # One step per column also keeps the generated code small enough for the JVM to compile it.
     for spec in specs:
         typed = typed.withColumn(spec.name, computed_once(spec.typed(spec.cleaned(field(spec.name)))))

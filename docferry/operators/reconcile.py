@@ -140,7 +140,7 @@ def keyed_differences(source: DataFrame, index: DataFrame, key: str) -> DataFram
     numbers per key however wide the documents are and however many share the key.
     """
     both = stacked(source, index)
-    compared = sorted((one for one in both.schema if one.name not in (key, IN_SOURCE)), key=lambda one: one.name)
+    compared = [both.schema[name] for name in sorted(source.columns) if name != key]
     hashes = {f"_hash_{place}": one for place, one in enumerate(compared)}
     hashed = both.select(
         field(key),

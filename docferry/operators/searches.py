@@ -16,11 +16,12 @@ from docferry.functions.json_values import (
     with_json_object,
 )
 from docferry.functions.temporal import utc_month
+from docferry.operators.distribute import fill_cores
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``answer``, the body's fields, and ``n_hits``, null unless there is a list of hits."""
-    parsed = with_json_object(responses, "body", "answer")
+    parsed = with_json_object(fill_cores(responses), "body", "answer")
     return parsed.withColumn("n_hits", array_length(F.col("answer.hits"), "$.hits"))
 
 

@@ -19,6 +19,7 @@ from docferry.functions.json_values import (
     with_json_object,
 )
 from docferry.functions.schemas import computed_once
+from docferry.operators.distribute import fill_cores
 from docferry.operators.graphs import shortest_paths
 from docferry.plans.rules import EXTRACT, INT_RANGE, LOAD, RULES, UNNAMED, Rule
 from docferry.sources.store import SaveMode
@@ -27,11 +28,11 @@ from docferry.sources.store import SaveMode
 def definition_errors(jobs: DataFrame) -> DataFrame:
     """One row per faulty key of each extract and load stage, and one per unreadable definition.
 
-    Each definition is parsed once and checked where it lies; nothing is shuffled.
+    Each definition is parsed once and checked by itself, so there is no join or grouping.
     """
     stage, is_unreadable = F.col("stage"), F.col("is_unreadable")
     stages = (
-        with_json_object(jobs, "definition", "job")
+        _parsed(jobs)
         .select("job_id", object_elements(F.col("job.stages")).alias("stages"))
         .withColumn("is_unreadable", F.col("stages").isNull())
         .select("job_id", "is_unreadable", F.posexplode_outer("stages").alias("stage_no", "stage"))
@@ -52,6 +53,10 @@ def definition_errors(jobs: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(jobs: DataFrame) -> DataFrame:
+    return with_json_object(fill_cores(jobs), "definition", "job")
+
+
 def _fault(key: Column, kind: Column) -> Column:
     return F.struct(key.alias("config_key"), kind.alias("error_kind"))
 
@@ -95,7 +100,7 @@ def _scheduled_loads(jobs: DataFrame) -> DataFrame:
         ),
     )
     return (
-        with_json_object(jobs, "definition", "job")
+        _parsed(jobs)
         .select("job_id", computed_once(stages).alias("stages"))
         .select("*", F.posexplode("stages").alias("stage_no", "stage"))
         .where(F.col("stage.type") == LOAD)
@@ -152,7 +157,7 @@ def index_links(jobs: DataFrame) -> DataFrame:
         return F.array_distinct(F.array_compact(F.transform("stages", name)))
 
     return (
-        with_json_object(jobs, "definition", "job")
+        _parsed(jobs)
         .select(element_fields(F.col("job.stages"), "$", "type", "input", "output").alias("stages"))
         .select("*", F.explode(named(EXTRACT, "input")).alias("upstream_index"))
         .select("upstream_index", F.explode(named(LOAD, "output")).alias("downstream_index"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
 from typing import Any
 
 from pyspark import StorageLevel
@@ -16,6 +15,7 @@ from docferry.operators.stage import StageResult, new_report, running
 from docferry.plans.definition import Stage, read_stages
 from docferry.plans.rules import EXTRACT, LOAD
 from docferry.sources.store import IndexStore
+from docferry.streaming.sinks import Trigger
 
 
 def run_job(
@@ -26,7 +26,7 @@ def run_job(
     streaming: bool = False,
     immutable_views: bool = False,
     storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
-    trigger: Mapping[str, Any] | None = None,
+    trigger: Trigger | None = None,
 ) -> list[StageResult]:
     """Validate all stages of a JSON job definition, then run those of ``environment`` in order.
 

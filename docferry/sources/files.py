@@ -99,9 +99,7 @@ class FileStore:
         ``partition_by`` does not shape the folders, because a folder name cannot keep ``''`` apart
         from null. ``subfolders`` does, for indexes that are only ever overwritten.
         """
-        if label is not None and _safe(label) in self.labels(index):
-            return False
-        if not self._accepts(index, save_mode):
+        if not self._accepts(index, save_mode, label):
             return False
         fields = self._fields_after(index, save_mode, rows.schema)
         folder = uuid.uuid4().hex
@@ -116,10 +114,13 @@ class FileStore:
         index: Column,
         save_mode: SaveMode = SaveMode.APPEND,
         params: Params | None = None,
+        *,
+        label: str | None = None,
     ) -> list[str]:
         """Write each row to the index that ``index`` names for it, in one pass and no shuffle.
 
-        Returns the indexes that received rows. No index changes unless all rows were written.
+        Returns the indexes that received rows. No index changes unless all rows were written. Each
+        one's folder is then moved into place, which is a copy on storage that cannot rename.
         """
         folder = uuid.uuid4().hex
         staging = SharedPath(self.spark, self.root) / "_routed" / folder
@@ -128,11 +129,11 @@ class FileStore:
         self._writer(rows.withColumn(ROUTE, route), params).save(str(staging), partitionBy=ROUTE)
 
         routes = [name.partition("=")[2] for name in staging.names() if name.startswith(ROUTE)]
-        accepted = [name for name in routes if self._accepts(name, save_mode)]
+        accepted = [name for name in routes if self._accepts(name, save_mode, label)]
         fields = {name: self._fields_after(name, save_mode, rows.schema) for name in accepted}
         for name in accepted:
             (staging / f"{ROUTE}={name}").move_to(self._home(name) / folder)
-            self._publish(name, save_mode, folder, fields[name], None)
+            self._publish(name, save_mode, folder, fields[name], label)
         return accepted
 
     def exists(self, index: str) -> bool:
@@ -181,9 +182,11 @@ class FileStore:
         typed = rows.drop(*untyped) if untyped else rows
         return typed.write.format(self.format).options(**(params or {}))
 
-    def _accepts(self, index: str, save_mode: SaveMode) -> bool:
+    def _accepts(self, index: str, save_mode: SaveMode, label: str | None) -> bool:
         if self._table(index):
             raise IndexExistsError(f"{index} is a read-only table in {self.tables}")
+        if label is not None and _safe(label) in self.labels(index):
+            return False
         if save_mode in (SaveMode.APPEND, SaveMode.OVERWRITE) or not self.history(index):
             return True
         if save_mode == SaveMode.IGNORE:

@@ -28,7 +28,10 @@ class SharedPath:
         """The sorted names in this folder; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The listing is fetched as one text, since each call into the JVM is a round trip.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

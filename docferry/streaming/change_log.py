@@ -91,6 +91,6 @@ def load_once_per_id(
         store,
         source,
         index,
-        each_batch=lambda batch: not_yet_stored(store, batch, index, id_column),
+        each_batch=lambda batch: not_yet_stored(store, batch, index, id_column, ids_grow=True),
         **settings,
     )

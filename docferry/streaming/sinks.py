@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docferry.session import session_settings
 from docferry.sources.connector import ConnectorStore
@@ -16,6 +17,9 @@ from docferry.sources.files import FileStore
 from docferry.sources.store import IndexStore, OutputMode, Params, SaveMode
 
 BatchStep = Callable[[DataFrame], DataFrame]
+# Writes a micro-batch under a label, and says whether it did or had done so before.
+BatchWrite = Callable[[DataFrame, str], bool]
+Trigger = Mapping[str, Any]
 
 # Load everything that is there, in as many batches as the source asks for, and then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -39,33 +43,32 @@ def start_load(
     params: Params | None,
     *,
     checkpoint: str,
-    trigger: Mapping[str, Any] | None = None,
+    trigger: Trigger | None = None,
     each_batch: BatchStep | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing ``rows`` to ``index``: on a connector's own sink, or else batch by batch."""
-    spark = store.spark
-    writer = rows.writeStream.outputMode(output_mode.lower()).option("checkpointLocation", checkpoint)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    settings = {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
-    if state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    # A query copies the session's settings as it starts, so they need not outlast this block.
-    with session_settings(spark, settings):
+    with _starting(rows, output_mode, checkpoint, trigger, state_partitions) as writer:
         if isinstance(store, ConnectorStore) and each_batch is None:
             return store.start_stream(writer, index, params)
-        sink = BatchSink(store, index, output_mode, params, each_batch)
-        return writer.options(**(params or {})).foreachBatch(sink).start()
+        sink = IndexSink(store, index, output_mode, params, each_batch)
+        return writer.options(**(params or {})).foreachBatch(_labelled(sink)).start()
+
+
+def start_batches(
+    rows: DataFrame, write: BatchWrite, *, checkpoint: str, trigger: Trigger | None = None
+) -> StreamingQuery:
+    """Start handing the new rows of each trigger to ``write``."""
+    with _starting(rows, OutputMode.APPEND, checkpoint, trigger) as writer:
+        return writer.foreachBatch(_labelled(write)).start()
 
 
 @dataclass(frozen=True)
-class BatchSink:
-    """Writes each micro-batch as a batch load.
+class IndexSink:
+    """Writes each micro-batch to one index, as a batch load.
 
     Append adds the batch, Complete replaces the index with it, and Update adds it as a newer
-    revision, so that a trigger costs as much as its changes and not as much as the index. Each load
-    is labelled with its stream and batch number, which makes a replay after a crash harmless.
+    revision, so that a trigger costs as much as its changes and not as much as the index.
     """
 
     store: IndexStore
@@ -74,15 +77,41 @@ class BatchSink:
     params: Params | None = None
     each_batch: BatchStep | None = None
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def __call__(self, batch: DataFrame, label: str) -> bool:
         rows = self.each_batch(batch) if self.each_batch else batch
         if self.output_mode == OutputMode.UPDATE and isinstance(self.store, FileStore):
             revision = len(self.store.history(self.index)) + 1
             rows = rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
         is_complete = self.output_mode == OutputMode.COMPLETE
         save_mode = SaveMode.OVERWRITE if is_complete else SaveMode.APPEND
-        label = f"stream-{stream_id}-{batch_id}"
-        if not self.store.write(rows, self.index, save_mode, self.params, label=label):
+        return self.store.write(rows, self.index, save_mode, self.params, label=label)
+
+
+def _labelled(write: BatchWrite) -> Callable[[DataFrame, int], None]:
+    """Label each write with its stream and batch number, which makes a replay after a crash harmless."""
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not write(batch, f"stream-{stream_id}-{batch_id}"):
             # A replayed batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
+
+    return on_batch
+
+
+@contextmanager
+def _starting(
+    rows: DataFrame,
+    output_mode: OutputMode,
+    checkpoint: str,
+    trigger: Trigger | None,
+    state_partitions: int | None = None,
+) -> Iterator[DataStreamWriter]:
+    """A writer to start within the block. A query copies the session's settings as it starts."""
+    spark = rows.sparkSession
+    writer = rows.writeStream.outputMode(output_mode.lower()).option("checkpointLocation", checkpoint)
+    settings = {key: spark.conf.get(key, default) for key, default in STATE_ON_DISK.items()}
+    if state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(spark, settings):
+        yield writer.trigger(**trigger) if trigger else writer

@@ -22,6 +22,8 @@ SPECIAL_WHEN_EMPTY = [
     "stream_complete",
     "stream_dedup_load",
     "stream_load_job",
+    "stream_monthly_load",
+    "stream_quarantine_load",
     "write_overwrite",
 ]
 

@@ -47,7 +47,9 @@ def test_a_merge_equals_a_replay_and_can_be_repeated(spark, merge, operations):
 
     stored = [(doc_id, *values()) for doc_id in range(150)]
     kinds = ["index", "update", "update", "delete", "noop"]
-    changes = [(rng.randrange(3), n, rng.choice(kinds), rng.randrange(50, 250), *values()) for n in range(600)]
+    changes = [
+        (rng.randrange(3), n, rng.choice(kinds), rng.randrange(50, 250), *values()) for n in range(600)
+    ]
     feed = spark.createDataFrame([*changes, *changes[::3]], CHANGES)
     once = merge(spark.createDataFrame(stored, STORED), feed, FEED)
     assert_same_rows(once, replay(stored, changes, operations))

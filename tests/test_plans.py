@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from docferry.jobs.catalog import ready_made_jobs
+from docferry.operators.distribute import SCAN_PARALLELISM, fill_cores
 from docferry.session import CHECKPOINT_DIR, materialize, scratch_folder, session_settings
 from tests.support import physical_plan
 
@@ -17,8 +18,10 @@ WHOLE_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStrin
 
 @pytest.fixture
 def plan_of(spark, odd_dir):
-    def plan(name: str) -> str:
-        with session_settings(spark, WHOLE_PLAN):
+    """A job's plan. With one core, the tables' single files fill the cluster as large inputs do."""
+
+    def plan(name: str, cores: int = 1) -> str:
+        with session_settings(spark, {**WHOLE_PLAN, SCAN_PARALLELISM: str(cores)}):
             return physical_plan(JOBS[name](spark, odd_dir))
 
     return plan
@@ -63,11 +66,25 @@ def test_json_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
 
+def test_a_small_input_is_filtered_and_then_spread_before_it_is_parsed(plan_of):
+    plan = plan_of("multi_index_extract", cores=4)
+    assert plan.index("from_json(") < plan.index("RoundRobinPartitioning(4)") < plan.index("FileScan")
+    assert "StringStartsWith(_index,applog-)" in plan
+
+
+def test_an_input_that_fills_the_cores_is_not_spread(spark, tmp_path):
+    spark.range(100, numPartitions=4).write.parquet(str(tmp_path / "rows"))
+    with session_settings(spark, {SCAN_PARALLELISM: "4"}):
+        for rows in (spark.read.parquet(str(tmp_path / "rows")), spark.range(100, numPartitions=5)):
+            assert fill_cores(rows) is rows
+
+
 def test_filters_and_fields_reach_the_scan(plan_of):
     plan = plan_of("filtered_extract")
     pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema: struct<(.*)>", plan)
-    for condition in ("EqualTo(boolean_datum", "GreaterThanOrEqual(timestamp_datum", "LessThan(timestamp_datum"):
-        assert condition in pushed[1]
+    assert "EqualTo(boolean_datum" in pushed[1]
+    assert "GreaterThanOrEqual(timestamp_datum" in pushed[1]
+    assert "LessThan(timestamp_datum" in pushed[1]
     assert len(pushed[2].split(",")) == 5
     assert "StringStartsWith(_index,applog-)" in plan_of("multi_index_extract")
     read = re.findall(r"ReadSchema: struct<(.*)>", plan_of("control_totals"))

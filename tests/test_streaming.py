@@ -2,15 +2,17 @@ from __future__ import annotations
 
 import logging
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry import FileStore, StageError, load
+from docferry import FileStore, StageError, load, load_each_batch, load_routed
 from docferry.jobs.streams.appends import rate_source
 from docferry.operators.merge import ChangeFeed
+from docferry.operators.quarantine import load_or_quarantine
 from docferry.streaming.change_log import KeyedIndex, UpsertIndex, load_once_per_id
 from docferry.streaming.rollups import lateness
 from docferry.streaming.sinks import REVISION, STATE_ON_DISK, UNTIL_CAUGHT_UP
@@ -35,15 +37,15 @@ class Feed:
 
 
 def crash_after_writing(monkeypatch) -> None:
-    """Make the next batch fail between its write and the saving of the stream's progress."""
-    write = FileStore.write
+    """Make the next batch fail once it has loaded one index, before the stream saves its progress."""
+    publish = FileStore._publish
 
-    def write_then_crash(*arguments, **settings):
-        monkeypatch.setattr(FileStore, "write", write)
-        write(*arguments, **settings)
+    def publish_then_crash(*arguments):
+        monkeypatch.setattr(FileStore, "_publish", publish)
+        publish(*arguments)
         raise ConnectionError("lost the cluster")
 
-    monkeypatch.setattr(FileStore, "write", write_then_crash)
+    monkeypatch.setattr(FileStore, "_publish", publish_then_crash)
 
 
 def test_a_replayed_batch_is_not_written_twice(spark, store, tmp_path, monkeypatch):
@@ -73,6 +75,27 @@ def test_a_replayed_batch_still_counts_in_the_running_state(spark, store, tmp_pa
     assert all(spark.conf.get(key, None) is None for key in STATE_ON_DISK)
 
 
+def route(store, batch, label):
+    return load_routed(store, batch, F.when(F.col("id") > 0, "docs").otherwise("rejects"), label=label)
+
+
+def screen(store, batch, label):
+    screened = batch.withColumn("reason", F.when(F.col("id") < 0, "negative"))
+    return load_or_quarantine(store, screened, "docs", "rejects", save_mode="Append", label=label)
+
+
+@pytest.mark.parametrize("stage", [route, screen])
+def test_a_crash_between_two_indexes_loses_and_doubles_nothing(spark, store, tmp_path, monkeypatch, stage):
+    feed = Feed(spark, tmp_path)
+    crash_after_writing(monkeypatch)
+    with pytest.raises(StageError, match="lost the cluster"):
+        load_each_batch(feed.arrive("(1), (-1)"), partial(stage, store), **feed.settings).wait()
+    assert store.exists("docs") and not store.exists("rejects")
+    load_each_batch(feed.arrive("(2), (-2)"), partial(stage, store), **feed.settings).wait()
+    assert_same_rows(store.read("docs"), [(1,), (2,)])
+    assert_same_rows(store.read("rejects").select("id"), [(-1,), (-2,)])
+
+
 def test_a_new_checkpoint_is_a_new_stream(spark, store, tmp_path):
     stream = Feed(spark, tmp_path).arrive("(1)")
     for name in ("first", "second"):

@@ -111,7 +111,9 @@ def test_held_out_accuracy_beats_guessing_and_reruns_agree(spark, sample_dir, ca
 
 
 def test_held_out_labels_do_not_leak_into_predictions(spark):
-    rows = spark.range(200).selectExpr("id", "'word' || id % 2 || ' own' || id AS text", "'l' || id % 2 AS label")
+    rows = spark.range(200).selectExpr(
+        "id", "'word' || id % 2 || ' own' || id AS text", "'l' || id % 2 AS label"
+    )
     honest = predict_labels(rows, "id", "text", "label")
     falsified = honest.withColumn("label", F.when(F.col("held_out"), "false").otherwise(F.col("label")))
     again = predict_labels(falsified.select(rows.columns), "id", "text", "label")
