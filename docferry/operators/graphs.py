@@ -25,19 +25,17 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     A chain is ``rooted`` if it ends at a node without a parent, and ``orphaned`` if it ends at one
     whose parent is absent. One that never ends is ``cyclic`` and has neither root nor depth.
     """
-    walks, n_open = _save_walks(_first_steps(nodes, node, parent))
-    finished = [walks.where("status IS NOT NULL")]
-    walking = walks.where("status IS NULL")
-    while n_open:
-        n_before, known = n_open, reduce(DataFrame.union, finished, walking)
+    walking, finished, reach = _first_steps(nodes, node, parent), [], 1
+    while True:
+        saved, goes_deeper = _save_walks(walking, reach)
+        finished.append(saved.where("status IS NOT NULL"))
+        walking = saved.where("status IS NULL")
+        if not goes_deeper:
+            break
+        known = reduce(DataFrame.union, finished, walking)
         for _ in range(JUMPS_PER_PASS):
             walking = _jump(walking, known)
-        walks, n_open = _save_walks(walking)
-        finished.append(walks.where("status IS NOT NULL"))
-        walking = walks.where("status IS NULL")
-        # Any unfinished chain has a node just out of reach, which this pass would have finished.
-        if n_open == n_before:
-            break
+        reach *= JUMPS_PER_PASS + 1
     ended = reduce(DataFrame.union, finished).select(
         "node", F.col("reached").alias("root_id"), F.col("depth").cast("int"), "status"
     )
@@ -70,9 +68,16 @@ def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
     )
 
 
-def _save_walks(walks: DataFrame) -> tuple[DataFrame, int]:
-    counted, counts = observed(walks, n_open=F.count_if(F.col("status").isNull()))
-    return materialize(counted), counts.get["n_open"]
+def _save_walks(walks: DataFrame, reach: int) -> tuple[DataFrame, bool]:
+    """Save walks of which all with a depth below ``reach`` have ended, and say if more can end.
+
+    A deeper chain has a node at every depth. So if no walk ended at the very edge of the reach, the
+    open ones are all caught in cycles.
+    """
+    is_open = F.col("status").isNull()
+    at_edge = ~is_open & (F.col("depth") == reach - 1)
+    counted, counts = observed(walks, n_open=F.count_if(is_open), n_at_edge=F.count_if(at_edge))
+    return materialize(counted), all(counts.get.values())
 
 
 def shortest_paths(links: DataFrame, start: str, end: str) -> DataFrame:

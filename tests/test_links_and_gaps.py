@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from docferry.operators.gaps import counter_gaps
@@ -32,6 +33,13 @@ def test_roots_equal_a_walk_from_every_node(spark):
         assert_same_rows(resolve_roots(nodes, "id", "parent"), [walk_up(parents, node) for node in parents])
 
 
+@pytest.mark.parametrize("length", [0, 3, 4, 5, 17])
+def test_a_chain_that_ends_at_the_edge_of_a_pass_is_told_from_a_cycle(spark, length):
+    parents = {node: node - 1 for node in range(length)} | {100: 101, 101: 100, 102: 100}
+    nodes = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    assert_same_rows(resolve_roots(nodes, "id", "parent"), [walk_up(parents, node) for node in parents])
+
+
 def test_a_chain_is_followed_however_deep(spark):
     nodes = spark.range(5000).select("id", F.nullif(F.col("id") - 1, F.lit(-1)).alias("parent"))
     assert_same_rows(resolve_roots(nodes, "id", "parent"), [(n, 0, n, "rooted") for n in range(5000)])

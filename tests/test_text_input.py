@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+import random
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +109,28 @@ def test_only_one_complete_json_object_is_parsed(spark):
     assert_same_rows(parsed.where("fields IS NOT NULL").select("text"), [(text,) for text in whole])
 
 
+def test_damaged_json_is_judged_as_python_judges_it(spark):
+    rng = random.Random(0)
+    intact = ['{"a":true,"bb":[1.5,null,"x"]}', '{"a":{"bb":-10,"ccc":"\\u00e9\\""}}', "{ }"]
+    damage = ["", "", *'{}[],:"\\ \t\f-+.e0t/\'\x00\u00a0', "null", ",{}", "/**/"]
+
+    def damaged(text: str) -> str:
+        place = rng.randrange(len(text) + 1)
+        return text[:place] + rng.choice(damage) + text[place + rng.randrange(2) :]
+
+    def field_names(text: str) -> list[str] | None:
+        try:
+            document = json.loads(text)
+        except json.JSONDecodeError:
+            return None
+        return list(document) if isinstance(document, dict) else None
+
+    cases = {damaged(rng.choice(intact)) for _ in range(3_000)}
+    table = spark.createDataFrame(pa.table({"text": sorted(cases)}))
+    parsed = with_json_object(table, "text", "fields").select("text", F.map_keys("fields"))
+    assert_same_rows(parsed, [(text, field_names(text)) for text in cases])
+
+
 def test_json_kinds(spark):
     kinds = {
         "true": "boolean",
