@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.documents import json_document
 from docferry.functions.schemas import field
-
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+from docferry.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast
 
 
 def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -17,8 +15,7 @@ def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     A broadcast join does not shuffle the other side, so hot keys do no harm. A larger lookup is left
     to a shuffled join, whose skewed partitions adaptive execution splits.
     """
-    size = lookup.agg(F.sum(F.octet_length(json_document(lookup.columns)))).first()[0] or 0
-    return F.broadcast(lookup) if size <= max_bytes else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_bytes) else lookup
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str, found_as: str) -> DataFrame:

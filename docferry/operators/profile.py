@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.documents import row_hash, value_hash
 from docferry.functions.schemas import field
+from docferry.operators.joins import fits_broadcast
 from docferry.operators.reconcile import IN_SOURCE, stacked
 from docferry.session import materialize, report_table
 
@@ -137,10 +138,9 @@ def spot_check(
     sizes = rows.groupBy(field(group).alias("_group")).agg(F.count("*").alias("group_rows"))
     sized = drawn.join(sizes, field(group).eqNullSafe(F.col("_group")))
     sample = materialize(sized.drop("_draw", "_group"))
-    copies = (
-        index.select(field(key))
-        .join(sample.select(field(key)), key, "left_semi")
-        .groupBy(field(key))
-        .agg(F.count("*").alias("n_index_docs"))
-    )
+    wanted, stored = sample.select(field(key)), index.select(field(key))
+    # A sample too large to broadcast meets the keys only once their copies have been counted.
+    if fits_broadcast(wanted):
+        stored = stored.join(F.broadcast(wanted), key, "left_semi")
+    copies = stored.groupBy(field(key)).agg(F.count("*").alias("n_index_docs"))
     return sample.join(copies, key, "left").fillna(0, ["n_index_docs"])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from docferry.errors import VerificationError
 from docferry.functions.documents import document_digest, row_hash, value_hash
 from docferry.functions.schemas import field
+from docferry.operators.joins import CROWD_COPIES, largest_crowds
 from docferry.session import materialize, observed
 from docferry.sources.store import IndexStore
 
@@ -118,15 +119,21 @@ def unmatched_rows(source: DataFrame, index: DataFrame) -> Diff:
 
     As in JSON, times count to the millisecond and 0.0 differs from -0.0. Only fingerprints are
     shuffled to find the one-sided ones; the rows are then picked from a second scan, which Spark
-    can do by broadcast while the differences are few.
+    can do by broadcast while the differences are few. Large groups of copies are never shuffled.
     """
     both = stacked(source, index)
-    digest = document_digest(both.drop(IN_SOURCE).schema)
-    halves = {"_high": digest["high"], "_low": digest["low"]}
-    marked = both.withColumns(halves)
-    sides = marked.groupBy(*halves).agg((F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("_alone"))
-    lonely, found = observed(sides.where("_alone").drop("_alone"), n=F.count("*"))
-    unmatched = marked.join(materialize(lonely), list(halves), "left_semi")
+    digest, halves = document_digest(both.drop(IN_SOURCE).schema), ["_high", "_low"]
+    marked = both.withColumns({"_high": digest["high"], "_low": digest["low"]})
+    is_alone, copies = F.col("_alone"), F.col("_copies")
+    tally = marked.groupBy(halves).agg(
+        (F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("_alone"), F.count("*").alias("_copies")
+    )
+    notable, found = observed(tally.where(is_alone | (copies >= CROWD_COPIES)), n=F.count_if(is_alone))
+    notable = materialize(notable)
+    crowds = largest_crowds(notable, "_copies")
+    in_crowds = marked.join(F.broadcast(crowds.where(is_alone)), halves, "left_semi")
+    others = marked.join(F.broadcast(crowds), halves, "left_anti")
+    unmatched = others.join(notable.where(is_alone), halves, "left_semi").union(in_crowds)
     rows = unmatched.select(side(F.col(IN_SOURCE)), *map(field, source.columns))
     return Diff(rows, is_equal=found.get["n"] == 0)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docferry.errors import VerificationError
 from docferry.functions.documents import drop_reserved
 from docferry.functions.schemas import field, quoted
+from docferry.operators.joins import largest_crowds
 from docferry.operators.load import load
 from docferry.operators.merge import DELETE, WRITE
 from docferry.operators.reconcile import checksum, count_copies, keyed_differences
@@ -38,11 +39,19 @@ def plan_repair(source: DataFrame, index: DataFrame) -> DataFrame:
 
 def apply_repair(index: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that the plan does not touch, and one copy of each that it wants."""
-    same_document = [index[quoted(name)].eqNullSafe(plan[quoted(name)]) for name in index.columns]
-    untouched = index.join(plan.where("n_deleted > 0"), same_document, "left_anti")
+    surplus = plan.where("n_deleted > 0")
+    without_crowds = _without(index, F.broadcast(largest_crowds(surplus, "n_deleted")))
+    untouched = _without(without_crowds, surplus)
     return untouched.unionByName(plan.where("is_wanted").select(*map(field, index.columns)))
 
 
+def _without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    same_document = [
+        F.col(f"kept.{name}").eqNullSafe(F.col(f"unwanted.{name}")) for name in map(quoted, documents.columns)
+    ]
+    return documents.alias("kept").join(unwanted.alias("unwanted"), same_document, "left_anti")
+
+
 def repair_index(store: FileStore, source: DataFrame, index: str, plan_index: str) -> DataFrame:
     """Make ``index`` equal to ``source``, which must not repeat rows, and return the saved plan.
 

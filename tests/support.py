@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -71,3 +74,10 @@ def assert_matches_its_sql(job: Job, result: DataFrame, data_dir: str) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[float]:
+    """For ``rows`` that have been evaluated, how many went into each shuffle, to three digits."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan.getvalue())]
