@@ -6,10 +6,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, NullType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    ByteType,
+    DataType,
+    IntegerType,
+    LongType,
+    MapType,
+    NullType,
+    ShortType,
+    StructField,
+    StructType,
+)
 
 from docferry.errors import FieldConflictError
 
+# From narrow to wide; each holds all values of those before it.
+WHOLE_NUMBERS = (ByteType(), ShortType(), IntegerType(), LongType())
+
 
 def quoted(name: str) -> str:
     """A top-level field name as SQL spells it; document fields often hold dots."""
@@ -21,6 +35,11 @@ def field(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def view_identifier(name: str) -> str:
+    """A view's name as SQL spells it. One with a dot or a backtick is taken to be SQL already."""
+    return name if "." in name or "`" in name else quoted(name)
+
+
 def computed_once(value: Column) -> Column:
     """Mark a costly column, for ``withColumn``, so that filters on it do not compute it again.
 
@@ -36,8 +55,13 @@ def text_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.select([field(name) if name in rows.columns else absent.alias(name) for name in names])
 
 
+def untyped_fields(schema: StructType) -> list[str]:
+    """The top-level fields that hold nothing but a null without a type."""
+    return [one.name for one in schema if one.dataType == NullType()]
+
+
 def merge_types(stored: DataType, new: DataType, path: str = "") -> DataType:
-    """The type that holds both: structs gain fields at any depth, and all else must agree.
+    """The type that holds both: structs gain fields, whole numbers widen, and all else must agree.
 
     A top-level field that has only ever been an untyped null takes the first type it is given.
     """
@@ -49,6 +73,8 @@ def merge_types(stored: DataType, new: DataType, path: str = "") -> DataType:
         case MapType(), MapType():
             key_type = merge_types(stored.keyType, new.keyType, path)
             return MapType(key_type, merge_types(stored.valueType, new.valueType, path))
+    if stored in WHOLE_NUMBERS and new in WHOLE_NUMBERS:
+        return max(stored, new, key=WHOLE_NUMBERS.index)
     if stored != new:
         raise FieldConflictError(
             f"field {path} is {stored.simpleString()} in the index, not {new.simpleString()}"

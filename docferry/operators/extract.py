@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from docferry.functions.schemas import quoted
+from docferry.functions.schemas import view_identifier
 from docferry.operators.distribute import distribute, partition_count
 from docferry.operators.stage import StageResult, masked, new_report, running
 from docferry.sources.store import IndexStore, Params
@@ -55,6 +55,6 @@ def extract(
 def publish(rows: DataFrame, view: str, immutable_views: bool = False) -> None:
     """Give ``rows`` a name for later SQL. A taken name is reused unless views are immutable."""
     if immutable_views:
-        rows.createTempView(quoted(view))
+        rows.createTempView(view_identifier(view))
     else:
-        rows.createOrReplaceTempView(quoted(view))
+        rows.createOrReplaceTempView(view_identifier(view))

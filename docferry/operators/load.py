@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.documents import RESERVED_FIELD, drop_reserved
+from docferry.functions.schemas import view_identifier
 from docferry.operators.distribute import distribute
 from docferry.operators.stage import Report, StageResult, logger, masked, new_report, running
 from docferry.session import observed
@@ -45,10 +46,11 @@ def load(
     are counted while they are written. A ``label`` makes the load safe to repeat: a file store skips
     a label that it has seen.
 
-    A stream follows ``output_mode`` and ``trigger``, and saves its progress at ``checkpoint``.
-    ``each_batch`` may reshape every micro-batch before it is written. ``state_partitions`` sets how
-    many state stores its aggregates get, which a checkpoint fixes for good. The query is left
-    running; ``result.wait()`` waits for it.
+    A stream follows ``output_mode`` and ``trigger``, and saves its progress at ``checkpoint``. That
+    defaults to one place per index and view name, so two unnamed streams into one index each need
+    their own. ``each_batch`` may reshape every micro-batch before it is written. ``state_partitions``
+    sets how many state stores its aggregates get, which a checkpoint fixes for good. The query is
+    left running; ``result.wait()`` waits for it.
     """
     report = _settings(source, index, params, name, description)
     report.update(
@@ -151,7 +153,7 @@ def _settings(
 
 
 def _documents(store: IndexStore, source: str | DataFrame, report: Report) -> DataFrame:
-    rows = store.spark.table(source) if isinstance(source, str) else source
+    rows = store.spark.table(view_identifier(source)) if isinstance(source, str) else source
     report["drop"] = {"Unsupported": [RESERVED_FIELD]} if RESERVED_FIELD in rows.columns else {}
     return store.as_stored(drop_reserved(rows))
 

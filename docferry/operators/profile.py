@@ -130,7 +130,8 @@ def spot_check(
     """Draw ``per_group`` source rows from every ``group`` and count their documents in the index.
 
     Returns ``key, group, group_rows, n_index_docs``. The rows with the least hash of their key are
-    drawn, which is uniform and repeatable. Each task passes on only its own best few per group.
+    drawn, which is uniform and repeatable. Each task passes on only its own best few per group,
+    as long as ``per_group`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000.
     """
     rows = source.select(field(key), field(group))
     by_lot = Window.partitionBy(field(group)).orderBy(F.xxhash64(F.lit(seed), field(key)), field(key))

@@ -15,9 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.errors import VerificationError
+from docferry.errors import FieldConflictError, VerificationError
 from docferry.functions.documents import document_digest, row_hash, value_hash
-from docferry.functions.schemas import field
+from docferry.functions.schemas import field, merge_types
 from docferry.operators.joins import CROWD_COPIES, largest_crowds
 from docferry.session import materialize, observed
 from docferry.sources.store import IndexStore
@@ -48,10 +48,17 @@ class Diff:
 
 
 def stacked(source: DataFrame, index: DataFrame) -> DataFrame:
-    """Both sides in one table, told apart by ``_in_source``."""
-    if sorted(source.columns) != sorted(index.columns):
-        one_sided = sorted(set(source.columns) ^ set(index.columns))
+    """Both sides in one table, told apart by ``_in_source``.
+
+    They must agree in columns and types. Spark would cast one side to fit, and so hide that the
+    text ``'01'`` came back as the number 1.
+    """
+    if one_sided := sorted(set(source.columns) ^ set(index.columns)):
         raise VerificationError(f"columns on one side only: {', '.join(one_sided)}")
+    try:
+        merge_types(index.schema, source.schema)
+    except FieldConflictError as conflict:
+        raise VerificationError(str(conflict)) from conflict
     return source.withColumn(IN_SOURCE, F.lit(True)).unionByName(
         index.withColumn(IN_SOURCE, F.lit(False))
     )
@@ -59,7 +66,7 @@ def stacked(source: DataFrame, index: DataFrame) -> DataFrame:
 
 def side(in_source: Column) -> Column:
     """``missing`` for what only the source has, ``unexpected`` for what only the index has."""
-    return F.when(in_source, "missing").otherwise("unexpected").alias("side")
+    return F.when(in_source, "missing").otherwise("unexpected")
 
 
 def checksum(source: DataFrame, index: DataFrame) -> tuple[int, int, bool]:
@@ -80,29 +87,27 @@ def count_copies(source: DataFrame, index: DataFrame) -> DataFrame:
     return stacked(source, index).groupBy(*map(field, source.columns)).agg(*_side_counts())
 
 
-def distinct_differences(source: DataFrame, index: DataFrame) -> DataFrame:
-    """``side`` and the values of each distinct row that only one side has."""
+def distinct_differences(source: DataFrame, index: DataFrame, side_as: str = "side") -> DataFrame:
+    """The side, named ``side_as``, and the values of each distinct row that only one side has."""
     one_sided = count_copies(source, index).where("source_count = 0 OR index_count = 0")
-    return one_sided.select(side(F.col("index_count") == 0), *map(field, source.columns))
+    return one_sided.select(side(F.col("index_count") == 0).alias(side_as), *map(field, source.columns))
 
 
 def verify(
     source: DataFrame, index: DataFrame, keep_in: IndexStore | None = None, keep_as: str = "differences"
 ) -> Verdict:
-    """Count the distinct rows on one side only, and keep them in ``keep_in`` for inspection.
+    """Count the distinct rows on one side only, and keep them with their ``_side`` in ``keep_in``.
 
     A matching checksum settles the usual case, a good load, without shuffling a single row.
     """
     source_count, index_count, is_same = checksum(source, index)
-    if is_same:
-        if keep_in is not None:
-            keep_in.write(distinct_differences(source, index).limit(0), keep_as)
-        return Verdict(source_count, index_count, 0, 0)
-    differences = distinct_differences(source, index)
+    differences = distinct_differences(source, index, side_as="_side")
     if keep_in is not None:
-        keep_in.write(differences, keep_as)
+        keep_in.write(differences.limit(0) if is_same else differences, keep_as)
         differences = keep_in.read(keep_as)
-    sides = differences.agg(*[F.count_if(F.col("side") == one) for one in ("missing", "unexpected")])
+    if is_same:
+        return Verdict(source_count, index_count, 0, 0)
+    sides = differences.agg(*[F.count_if(F.col("_side") == one) for one in ("missing", "unexpected")])
     return Verdict(source_count, index_count, *sides.first())
 
 
@@ -134,7 +139,7 @@ def unmatched_rows(source: DataFrame, index: DataFrame) -> Diff:
     in_crowds = marked.join(F.broadcast(crowds.where(is_alone)), halves, "left_semi")
     others = marked.join(F.broadcast(crowds), halves, "left_anti")
     unmatched = others.join(notable.where(is_alone), halves, "left_semi").union(in_crowds)
-    rows = unmatched.select(side(F.col(IN_SOURCE)), *map(field, source.columns))
+    rows = unmatched.select(side(F.col(IN_SOURCE)).alias("side"), *map(field, source.columns))
     return Diff(rows, is_equal=found.get["n"] == 0)
 
 

@@ -56,7 +56,8 @@ def repair_index(store: FileStore, source: DataFrame, index: str, plan_index: st
     """Make ``index`` equal to ``source``, which must not repeat rows, and return the saved plan.
 
     The plan is saved first, as a record and so that Spark knows its size: while it is small it is
-    broadcast, and the index is rewritten without a shuffle.
+    broadcast, and the index is rewritten without a shuffle. Documents may not hold maps, which
+    Spark cannot compare in a join.
     """
     wanted = store.as_stored(drop_reserved(source))
     store.write(plan_repair(wanted, store.read(index)), plan_index)

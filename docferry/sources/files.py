@@ -24,10 +24,10 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import StructType
 
 from docferry.errors import IndexExistsError, IndexNotFoundError
-from docferry.functions.schemas import merge_types
+from docferry.functions.schemas import merge_types, untyped_fields
 from docferry.functions.temporal import temporal_to_millis
 from docferry.sources.filesystem import SharedPath
 from docferry.sources.store import Params, SaveMode
@@ -73,11 +73,14 @@ class FileStore:
         if not current or not all(current.values()):
             absent = [name for name, loads in current.items() if not loads] or [index]
             raise IndexNotFoundError(f"no index {', '.join(absent)} under {self.root}")
-        if self.format in TYPED_FORMATS:
-            fields = (self._fields(name, loads[-1]) for name, loads in current.items())
-            reader = reader.schema(reduce(merge_types, fields))
         folders = [self._folder(name, load) for name, loads in current.items() for load in loads]
-        return reader.format(self.format).load(folders)
+        if self.format not in TYPED_FORMATS:
+            return reader.load(folders, self.format)
+        fields = reduce(merge_types, (self._fields(name, loads[-1]) for name, loads in current.items()))
+        nulls = {name: F.lit(None) for name in untyped_fields(fields)}
+        in_files = StructType([one for one in fields if one.name not in nulls])
+        documents = reader.load(folders, self.format, in_files)
+        return documents.withColumns(nulls) if nulls else documents
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Dates and times become epoch milliseconds, as they do in a search index."""
@@ -178,7 +181,7 @@ class FileStore:
 
     def _writer(self, rows: DataFrame, params: Params | None) -> DataFrameWriter:
         """Untyped null columns stay out of the files, which leaves their type to a later load."""
-        untyped = [one.name for one in rows.schema if one.dataType == NullType()]
+        untyped = untyped_fields(rows.schema)
         typed = rows.drop(*untyped) if untyped else rows
         return typed.write.format(self.format).options(**(params or {}))
 

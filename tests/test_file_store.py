@@ -68,7 +68,18 @@ def test_an_append_may_not_change_a_type(spark, store):
     assert store.read("docs").count() == 1
 
 
-def test_a_field_without_a_type_takes_the_first_one_it_is_given(spark, store):
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_whole_numbers_widen(spark, tmp_path, file_format):
+    store = FileStore(spark, str(tmp_path), file_format)
+    for number in ("1Y", "9007199254740993L", "3"):
+        store.write(spark.sql(f"SELECT {number} AS id, array({number}) AS ids"), "docs", SaveMode.APPEND)
+    assert_same_rows(store.read("docs"), [(number, [number]) for number in (1, 2**53 + 1, 3)])
+    assert store.read("docs").where(f"id > {2**40}").count() == 1
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_field_without_a_type_takes_the_first_one_it_is_given(spark, tmp_path, file_format):
+    store = FileStore(spark, str(tmp_path), file_format)
     store.write(spark.sql("SELECT 1 AS id, NULL AS note"), "docs")
     assert_same_rows(store.read("docs"), [(1, None)])
     store.write(spark.sql("SELECT 2 AS id, 'x' AS note"), "docs", SaveMode.APPEND)

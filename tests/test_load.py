@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from docferry import FileStore, IndexExistsError, StageError, load, load_routed
+from docferry import FileStore, IndexExistsError, StageError, extract, load, load_routed
 from docferry.jobs.loading import writers
 from docferry.operators.distribute import key_placement
 from docferry.session import session_settings
@@ -75,6 +75,13 @@ def test_bad_settings_fail_before_anything_is_written(spark, store, settings):
     assert not Path(store.root).exists()
 
 
+def test_a_view_may_be_named_like_an_index_or_lie_in_a_catalog(spark, store):
+    load(store, spark.range(2), "first")
+    extract(store, "first", "first-docs").rows.createOrReplaceGlobalTempView("first_docs")
+    for view in ("first-docs", "global_temp.first_docs"):
+        assert load(store, view, "second").report["records"] == 2
+
+
 def test_a_missing_view_is_a_stage_error(store):
     with pytest.raises(StageError, match="no_such_view"):
         load(store, "no_such_view", "docs")

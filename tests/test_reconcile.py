@@ -41,6 +41,17 @@ def test_sides_need_the_same_columns(spark):
         reconcile.verify(table(spark, "(1, 'a')"), table(spark, "(1, 'a')", "id, note"))
 
 
+def test_a_changed_type_is_not_cast_away(spark):
+    with pytest.raises(VerificationError, match="text is int in the index, not string"):
+        reconcile.verify(table(spark, "(1, '01')"), table(spark, "(1, 1)"))
+    assert reconcile.verify(table(spark, "(1, NULL)"), table(spark, "(1L, string(NULL))")).is_equal
+
+
+def test_documents_may_have_a_field_named_side(spark):
+    source, index = table(spark, "(1, 'buy')", "id, side"), table(spark, "(1, 'sell')", "id, side")
+    assert reconcile.verify(source, index) == reconcile.Verdict(1, 1, 1, 1)
+
+
 def test_the_fingerprint_diff_gives_a_verdict(spark):
     source = table(spark, "(1, 'a'), (2, 'b')")
     same = reconcile.unmatched_rows(source, source.union(source))
