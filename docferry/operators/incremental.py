@@ -30,7 +30,7 @@ def saved_mark(store: FileStore, index: str) -> int | None:
 
 
 def load_increment(store: FileStore, rows: DataFrame, index: str, arrival: str) -> Increment:
-    """Append the rows whose ``arrival`` timestamp is later than the saved mark.
+    """Append the rows whose ``arrival`` timestamp, which must be filled, is later than the saved mark.
 
     The new mark is the label of the load, so rows and mark are saved in one step: a run that stops
     early has saved neither and can simply be repeated. Both bounds reach the scan as filters.

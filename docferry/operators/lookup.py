@@ -19,7 +19,7 @@ def prepare_lookup(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 
 def enrich(rows: DataFrame, lookup: DataFrame, key: str, found_as: str) -> DataFrame:
-    """Add the lookup's fields to every row; ``found_as`` says whether its ``key`` was there."""
+    """Add the lookup's fields to every row; ``found_as`` says whether its unique ``key`` was there."""
     known = prepare_lookup(lookup.withColumn(found_as, F.lit(True)))
     added = [field(name) for name in lookup.columns if name != key]
     return rows.join(known, key, "left").select(

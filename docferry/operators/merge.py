@@ -74,7 +74,8 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
     """The documents after all writes, field-level updates and deletes, applied in order.
 
     Nothing is replayed step by step. A field's final value comes from the last change that sets it:
-    a write or a delete always does, and an update does when it has a value for the field.
+    a write or a delete always does, and an update does when it has a value for the field. Stored
+    fields that the feed does not carry outlive updates, but not a write or a delete.
     """
     operation = field(feed.operation)
     order = F.struct(*map(field, feed.order))
@@ -87,29 +88,28 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
         F.max_by(feed.is_live(), order).alias("is_live"),
         F.struct(*[last_set(name).alias(name) for name in feed.fields]).alias("fields"),
         F.max(field(feed.version)).alias("version"),
+        F.bool_or(operation != UPDATE).alias("is_replaced"),
     )
     folded = (
         changes.where(operation.isin(WRITE, UPDATE, DELETE))
         .groupBy(field(feed.key))
         .agg(outcome.alias("_change"))
     )
-    if feed.version not in stored.columns:
-        stored = stored.withColumn(feed.version, F.lit(None))
+    new_fields = [name for name in (*feed.fields, feed.version) if name not in stored.columns]
+    stored = stored.withColumns(dict.fromkeys(new_fields, F.lit(None)))
     change = F.col("_change")
 
     def final(name: str) -> Column:
+        if name == feed.version:
+            return F.coalesce(change["version"], field(name))
+        if name not in feed.fields:
+            return F.when(change.isNull() | ~change["is_replaced"], field(name))
         setting = change["fields"][name]
-        return F.when(setting.isNull(), field(name)).otherwise(setting["value"]).alias(name)
-
-    return (
-        stored.join(folded, feed.key, "full")
-        .where(change.isNull() | change["is_live"])
-        .select(
-            field(feed.key),
-            *map(final, feed.fields),
-            F.coalesce(change["version"], field(feed.version)).alias(feed.version),
-        )
-    )
+        return F.when(setting.isNull(), field(name)).otherwise(setting["value"])
+
+    merged = stored.join(folded, feed.key, "full").where(change.isNull() | change["is_live"])
+    values = [final(name).alias(name) for name in stored.columns if name != feed.key]
+    return merged.select(field(feed.key), *values)
 
 
 def not_yet_stored(

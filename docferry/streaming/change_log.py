@@ -7,7 +7,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docferry.functions.schemas import field
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed, latest_by_key, not_yet_stored
 from docferry.operators.stage import StageResult
@@ -85,12 +87,12 @@ def load_once_per_id(
     """Start appending an at-least-once stream so that the index holds each id once.
 
     The index is its own record of what has been seen. So a copy is caught however late it comes,
-    also after a restart or a batch backfill, and no stream state grows with the feed.
+    also after a restart or a batch backfill, and no stream state grows with the feed. A row without
+    an id stops the stream, since it could not be told from a copy.
     """
-    return load(
-        store,
-        source,
-        index,
-        each_batch=lambda batch: not_yet_stored(store, batch, index, id_column, ids_grow=True),
-        **settings,
-    )
+    has_id = F.assert_true(field(id_column).isNotNull(), f"a row has no {id_column}").isNull()
+
+    def unseen(batch: DataFrame) -> DataFrame:
+        return not_yet_stored(store, batch.where(has_id), index, id_column, ids_grow=True)
+
+    return load(store, source, index, each_batch=unseen, **settings)

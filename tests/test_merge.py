@@ -56,6 +56,18 @@ def test_a_merge_equals_a_replay_and_can_be_repeated(spark, merge, operations):
     assert_same_rows(merge(once, feed, FEED), once)
 
 
+def test_fields_that_only_one_side_has_survive_an_update(spark):
+    stored = spark.sql("SELECT id AS doc_id, 'kept' AS note FROM range(4)")
+    changes = spark.sql(
+        "VALUES (1, 1, 'update', 'a'), (2, 1, 'index', 'b'), (3, 1, 'delete', NULL), (3, 2, 'update', 'c')"
+    ).toDF("doc_id", "doc_version", "op_type", "text")
+    merged = apply_changes(stored, changes.withColumn("change_id", F.lit(0)), ChangeFeed(["text"]))
+    assert merged.columns == ["doc_id", "note", "text", "doc_version"]
+    assert_same_rows(
+        merged, [(0, "kept", None, None), (1, "kept", "a", 1), (2, None, "b", 1), (3, None, "c", 2)]
+    )
+
+
 def test_a_failed_merge_loses_no_document(spark, store):
     load(store, spark.createDataFrame([(1, "red", 1)], STORED), "docs")
     feed = spark.createDataFrame([(1, 1, "index", 1, "blue", 2)], CHANGES)

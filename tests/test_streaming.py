@@ -137,6 +137,13 @@ def test_ids_are_remembered_across_restarts_and_backfills(spark, store, tmp_path
     assert_same_rows(store.read("docs"), [(1,), (2,), (3,), (9,)])
 
 
+def test_rows_without_an_id_are_not_taken_for_copies(spark, store, tmp_path):
+    feed = Feed(spark, tmp_path)
+    with pytest.raises(StageError, match="a row has no id"):
+        load_once_per_id(store, feed.arrive("(1), (NULL), (NULL)"), "docs", "id", **feed.settings).wait()
+    assert not store.exists("docs")
+
+
 def test_a_late_write_does_not_undo_a_delete_even_after_compaction(spark, store, tmp_path):
     feed = Feed(spark, tmp_path, "doc_id int, doc_version int, change_id int, op_type string, text string")
     index = UpsertIndex(store, "docs", ChangeFeed(["text"]), max_loads=2)
