@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.temporal import instant
-from docferry.jobs.workspace import BREED_FIELDS, CHANGED_FIELDS, open_store
+from docferry.jobs.workspace import BREED_FIELDS, CHANGED_FIELDS, open_store, read_table
 from docferry.operators.dumps import matching_indexes, newest_documents
 from docferry.operators.incremental import load_increment
 from docferry.operators.load import load
-from docferry.operators.merge import ChangeFeed, apply_changes, load_by_content, upsert
+from docferry.operators.merge import ChangeFeed, apply_changes, load_by_content, order_conflicts, upsert
 from docferry.session import report_table
 
 # When the scheduled load runs, and so which arrivals it can see; None means after the last one.
@@ -39,6 +39,11 @@ def _merge_feed(
     return store.read("records")
 
 
+def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that would end up wrong if the feed were loaded in its own order, not by version."""
+    return order_conflicts(read_table(spark, data_dir, "doc_changes"), ChangeFeed(CHANGED_FIELDS))
+
+
 def content_id_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load keyless rows twice under ids made from their content; each ends up stored once."""
     store = open_store(spark, data_dir)

@@ -23,6 +23,7 @@ DOCUMENT_KEY = ("index_name", "document_id")
 # The JSON kinds that are also names of Spark types.
 PLAIN_KINDS = ("boolean", "long", "double")
 MAX_COLUMNS = 200
+OTHER_FIELDS = "other_fields"
 
 
 def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
@@ -84,16 +85,25 @@ def typed_documents(dump: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFram
     beyond ``max_columns``, and those whose name Spark could not tell from a commoner one, stay
     together as a JSON object in ``other_fields``. A source that is no object is kept there as it is.
     """
+    document = F.col(DOCUMENT)
+    types = _column_types(dump, max_columns)
+    columns = {name: document[name].cast(data_type) for name, data_type in types.items()}
+    rest = F.map_filter(document, lambda name, _: ~name.isin(list(columns)))
+    other_fields = F.when(document.isNull(), F.col("_source")).when(F.size(rest) > 0, F.to_json(rest))
+    return read_fields(dump, {**columns, OTHER_FIELDS: other_fields})
+
+
+def _column_types(dump: DataFrame, max_columns: int) -> dict[str, str]:
+    """The Spark types of the commonest fields, skipping names that would clash as columns."""
     found = _field_types(field_kinds(dump), "field_name")
-    commonest = found.orderBy(F.desc("n_filled"), "field_name").limit(max_columns).collect()
-    document, taken, columns = F.col(DOCUMENT), {*DOCUMENT_KEY, "other_fields", RESERVED_FIELD, ""}, {}
+    commonest = found.orderBy(F.desc("n_filled"), "field_name").take(max_columns)
+    taken = {*DOCUMENT_KEY, OTHER_FIELDS, RESERVED_FIELD, ""}
+    types = {}
     for name, field_type, _ in commonest:
         if name.lower() not in taken:
             taken.add(name.lower())
-            columns[name] = document[name].cast(field_type if field_type in PLAIN_KINDS else "string")
-    rest = F.map_filter(document, lambda name, _: ~name.isin(list(columns)))
-    other_fields = F.when(document.isNull(), F.col("_source")).when(F.size(rest) > 0, F.to_json(rest))
-    return read_fields(dump, {**columns, "other_fields": other_fields})
+            types[name] = field_type if field_type in PLAIN_KINDS else "string"
+    return types
 
 
 def type_conflicts(dump: DataFrame) -> DataFrame:

@@ -112,6 +112,32 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
     return merged.select(field(feed.key), *values)
 
 
+def order_conflicts(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
+    """The documents that writes and deletes would leave wrong if applied by position alone.
+
+    That is how a plain load by id applies them. The ``harm`` is ``stale`` if an older write would
+    win, ``lost`` if an older delete would, and ``resurrected`` if a write would undo a newer delete.
+    """
+    change = F.struct(field(feed.version).alias("version"), feed.is_live().alias("is_live"))
+    per_document = (
+        feed.whole_document_changes(changes)
+        .groupBy(field(feed.key))
+        .agg(
+            F.max_by(change, F.struct(*map(field, feed.order))).alias("newest"),
+            F.max_by(change, field(feed.position)).alias("last"),
+        )
+    )
+    newest, last = F.col("newest"), F.col("last")
+    harm = F.when(~newest["is_live"], "resurrected").when(~last["is_live"], "lost").otherwise("stale")
+    is_wrong = (last["version"] < newest["version"]) & (newest["is_live"] | last["is_live"])
+    return per_document.where(is_wrong).select(
+        field(feed.key),
+        harm.alias("harm"),
+        newest["version"].alias("newest_version"),
+        last["version"].alias("last_version"),
+    )
+
+
 def not_yet_stored(
     store: FileStore, rows: DataFrame, index: str, id_column: str, ids_grow: bool = False
 ) -> DataFrame:

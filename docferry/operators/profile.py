@@ -51,7 +51,10 @@ def hot_keys(rows: DataFrame, candidates: Sequence[str], min_share: float) -> Da
     One scan feeds a frequent-items sketch per key, whose counts are off by less than a fifth of
     ``min_share``. The candidates must have a common type.
     """
-    tracked, listed = F.lit(math.ceil(16 / min_share)), F.lit(math.ceil(2 / min_share))
+    # A sketch of k values is off by at most about 3 / k of all rows.
+    tracked = F.lit(math.ceil(16 / min_share))
+    # At most 1 / min_share values can be hot; twice that leaves room for overestimates.
+    listed = F.lit(math.ceil(2 / min_share))
     values = rows.unpivot([], list(map(field, candidates)), "key_column", "key_value")
     partial = (
         values.select("*", _merge_group())

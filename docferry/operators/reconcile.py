@@ -23,6 +23,8 @@ from docferry.session import materialize, observed
 from docferry.sources.store import IndexStore
 
 IN_SOURCE = "_in_source"
+# The two halves of a row's fingerprint.
+DIGEST = ["_high", "_low"]
 
 
 @dataclass(frozen=True)
@@ -127,20 +129,25 @@ def unmatched_rows(source: DataFrame, index: DataFrame) -> Diff:
     can do by broadcast while the differences are few. Large groups of copies are never shuffled.
     """
     both = stacked(source, index)
-    digest, halves = document_digest(both.drop(IN_SOURCE).schema), ["_high", "_low"]
-    marked = both.withColumns({"_high": digest["high"], "_low": digest["low"]})
-    is_alone, copies = F.col("_alone"), F.col("_copies")
-    tally = marked.groupBy(halves).agg(
-        (F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("_alone"), F.count("*").alias("_copies")
+    digest = document_digest(both.drop(IN_SOURCE).schema)
+    marked = both.withColumns(dict(zip(DIGEST, (digest["high"], digest["low"]), strict=True)))
+    notable, is_equal = _lonely_or_crowded(marked)
+    lonely, crowds = notable.where("is_alone"), largest_crowds(notable, "n_copies")
+
+    in_crowds = marked.join(F.broadcast(crowds.where("is_alone")), DIGEST, "left_semi")
+    others = marked.join(F.broadcast(crowds), DIGEST, "left_anti").join(lonely, DIGEST, "left_semi")
+    rows = others.union(in_crowds).select(side(F.col(IN_SOURCE)).alias("side"), *map(field, source.columns))
+    return Diff(rows, is_equal)
+
+
+def _lonely_or_crowded(marked: DataFrame) -> tuple[DataFrame, bool]:
+    """The fingerprints that one side lacks or that have many copies, and whether the sides agree."""
+    tally = marked.groupBy(DIGEST).agg(
+        (F.min(IN_SOURCE) == F.max(IN_SOURCE)).alias("is_alone"), F.count("*").alias("n_copies")
     )
-    notable, found = observed(tally.where(is_alone | (copies >= CROWD_COPIES)), n=F.count_if(is_alone))
-    notable = materialize(notable)
-    crowds = largest_crowds(notable, "_copies")
-    in_crowds = marked.join(F.broadcast(crowds.where(is_alone)), halves, "left_semi")
-    others = marked.join(F.broadcast(crowds), halves, "left_anti")
-    unmatched = others.join(notable.where(is_alone), halves, "left_semi").union(in_crowds)
-    rows = unmatched.select(side(F.col(IN_SOURCE)).alias("side"), *map(field, source.columns))
-    return Diff(rows, is_equal=found.get["n"] == 0)
+    notable = tally.where(F.col("is_alone") | (F.col("n_copies") >= CROWD_COPIES))
+    counted, counts = observed(notable, n_alone=F.count_if("is_alone"))
+    return materialize(counted), counts.get["n_alone"] == 0
 
 
 def keyed_differences(source: DataFrame, index: DataFrame, key: str) -> DataFrame:

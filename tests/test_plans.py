@@ -44,6 +44,7 @@ def shuffles(plan: str) -> int:
         ("stage_definition_errors", 1, 0),
         ("search_health_report", 1, 1),
         ("multi_index_extract", 1, 1),
+        ("out_of_order_audit", 1, 1),
         ("roundtrip_except", 2, 1),
         ("keyed_diff", 2, 1),
         ("control_totals", 2, 1),
