@@ -25,7 +25,11 @@ def job_file_run(spark: SparkSession, data_dir: str, environment: str = "product
 
 
 def stage_definition_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unknown, missing or invalid key in the extract and load stages of all stored jobs."""
+    """Every unknown, missing or invalid key in the extract and load stages of all stored jobs.
+
+    All errors of a stage are listed, not just its first. A definition that cannot be read gives one
+    row.
+    """
     return definition_errors(read_table(spark, data_dir, "job_files"))
 
 
@@ -35,7 +39,10 @@ def job_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The indexes in which one job's overwrite would wipe out what other jobs load."""
+    """The indexes in which one job's overwrite would wipe out what other jobs load.
+
+    Overwrite is the default save mode, so this happens to whoever forgets to name one.
+    """
     return overwrite_conflicts(read_table(spark, data_dir, "job_files"))
 
 

@@ -11,21 +11,31 @@ from docferry.operators.extract import extract
 
 
 def extract_repartition_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread an index evenly over seven partitions, however it is stored, and count each one."""
+    """Spread an index evenly over seven partitions, however it is stored, and count each one.
+
+    Shards and files are often uneven, and the largest would otherwise hold up every later stage.
+    """
     extract(open_store(spark, data_dir), "index_rows", "docs", num_partitions=7)
     view = spark.table("docs")
     return partition_sizes(view, F.spark_partition_id(), partition_count(view))
 
 
 def extract_repartition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring each tenant's changes together in one partition, and show which it is."""
+    """Bring each tenant's changes together in one partition, and show which it is.
+
+    Later work per tenant then needs no shuffle of its own. ``n_partitions`` is measured on the view and
+    is always 1, also for a hot tenant.
+    """
     keys = ["tenant_id"]
     extract(open_store(spark, data_dir), "doc_changes", "changes", partition_by=keys)
     return key_placement(spark.table("changes"), F.spark_partition_id(), keys)
 
 
 def extract_repartition_n_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hash a compound key into exactly five partitions, and show where each key went."""
+    """Hash a compound key into exactly five partitions, and show where each key went.
+
+    Null is a key value like any other, and ``view_partitions`` counts empty partitions too.
+    """
     keys = ["tenant_id", "boolean_datum"]
     extract(open_store(spark, data_dir), "index_rows", "docs", num_partitions=5, partition_by=keys)
     view = spark.table("docs")

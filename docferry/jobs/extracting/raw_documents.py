@@ -25,12 +25,18 @@ CHECKOUT_ERRORS = {"q": "checkout error"}
 
 
 def index_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of each index in the dump, with their types and how often they are filled."""
+    """The fields of each index in the dump, with their types and how often they are filled.
+
+    All documents are read, not a sample, so that no rare field is missed.
+    """
     return discover_schemas(read_table(spark, data_dir, "index_docs"))
 
 
 def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log fields that change kind, and so would break reading the months as one view."""
+    """The log fields that change kind, and so would break reading the months as one view.
+
+    One row per field and kind, with the number of documents and the first and last index that have it.
+    """
     return type_conflicts(matching_indexes(read_table(spark, data_dir, "index_docs"), LOG_INDEXES))
 
 

@@ -18,7 +18,10 @@ from docferry.session import report_table
 
 
 def index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract an index as it lies: one row per document, with no shuffle and nothing cached."""
+    """Extract an index as it lies: one row per document, with no shuffle and nothing cached.
+
+    Repeats and documents without an id stay, and times keep their microseconds.
+    """
     return extract(open_store(spark, data_dir), "index_rows", "docs").rows
 
 
@@ -75,7 +78,11 @@ def index_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def persist_count(
     spark: SparkSession, data_dir: str, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK
 ) -> DataFrame:
-    """Read the change feed once into the cache, and split it over three indexes from there."""
+    """Read the change feed once into the cache, and split it over three indexes from there.
+
+    The source is not asked again for each load, which spares a live cluster and gives all three the
+    same snapshot.
+    """
     store = open_store(spark, data_dir)
     operation = F.col("op_type")
     target = F.when(operation.isin("index", "update"), "written").when(operation == "delete", "deleted")
@@ -97,7 +104,10 @@ def persist_count(
 
 
 def view_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract a second index under a cached view's name; later SQL sees only the new one."""
+    """Extract a second index under a cached view's name; later SQL sees only the new one.
+
+    Returns its documents per tenant and its number of columns, in which nothing of the first shows.
+    """
     store = open_store(spark, data_dir)
     first = extract(store, "source_rows", "docs", persist=True)
     error = failure_of(lambda: extract(store, "index_rows", "docs"))
@@ -106,7 +116,11 @@ def view_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def view_immutable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """With immutable views, a second extract under the same name fails and the first view stays."""
+    """With immutable views, a second extract under the same name fails and the first view stays.
+
+    That guards a long job against two stages that pick the same name. Returns the view's documents per
+    tenant.
+    """
     store = open_store(spark, data_dir)
     spark.catalog.dropTempView("docs")
     extract(store, "source_rows", "docs", immutable_views=True)
@@ -138,7 +152,10 @@ def extract_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_extract_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one extract in a batch job and in a streaming job, where it yields an empty batch view."""
+    """Run one extract in a batch job and in a streaming job, where it yields an empty batch view.
+
+    An index cannot be followed as a stream, so a streaming job does not even open it.
+    """
     store = open_store(spark, data_dir)
     measures = []
     for job_mode in ("batch", "streaming"):

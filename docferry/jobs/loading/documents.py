@@ -29,7 +29,11 @@ def temporal_to_millis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_all_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records with every column as text, for an all-text index or export."""
+    """The typed records with every column as text, for an all-text index or export.
+
+    Nothing is lost: timestamps are spelled in UTC to the microsecond, decimals in full, and null stays
+    null.
+    """
     return documents.cast_all_to_string(read_table(spark, data_dir, "source_rows"))
 
 
@@ -40,7 +44,11 @@ def rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_document_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load one document per order, holding its customer's name and its lines in sorted order."""
+    """Load one document per order, holding its customer's name and its lines in sorted order.
+
+    An index cannot join, so whatever a search needs goes into the document. An order without lines gets
+    an empty array.
+    """
     store = open_store(spark, data_dir)
     orders = (
         store.read("orders")

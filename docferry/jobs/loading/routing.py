@@ -16,7 +16,11 @@ from docferry.streaming.sources import replay_table
 
 
 def monthly_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each change into the index of its event's month, and summarise those indexes."""
+    """Load each change into the index of its event's month, and summarise those indexes.
+
+    Old months can then be dropped or moved as a whole. Changes without a time go to ``changes-
+    undated``.
+    """
     store = open_store(spark, data_dir)
     load_routed(store, view_of(store.read("doc_changes"), "changes"), _monthly_index())
     stored = _monthly_changes(store)
@@ -52,7 +56,11 @@ def _monthly_changes(store: FileStore) -> DataFrame:
 
 
 def root_routing_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every thread through one writer, keyed by its root. Cycles have none and are quarantined."""
+    """Load every thread through one writer, keyed by its root. Cycles have none and are quarantined.
+
+    A parent and its descendants must share a shard to be searched together. A thread whose top parent
+    is absent is ``orphaned``, and is keyed by the last document that is there.
+    """
     store = open_store(spark, data_dir)
     nodes = store.read("nested_docs")
     placed = nodes.join(resolve_roots(nodes, "node_id", "parent_id"), "node_id")

@@ -12,7 +12,10 @@ from docferry.sources.store import SaveMode
 
 
 def index_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the change feed with no shuffle, and hand on the rows as the load wrote them."""
+    """Load the change feed with no shuffle, and hand on the rows as the load wrote them.
+
+    A later stage can go on with those rows without reading the index back.
+    """
     store = open_store(spark, data_dir)
     return load(store, view_of(store.read("doc_changes"), "changes"), "changes").rows
 

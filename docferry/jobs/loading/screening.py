@@ -23,7 +23,11 @@ RECORD_SPECIFICATION = Path(__file__).with_name("record_columns.json")
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep non-finite numbers and overlong text out of the index, and say where each row went."""
+    """Keep non-finite numbers and overlong text out of the index, and say where each row went.
+
+    An index refuses NaN, infinities and terms above 32,766 bytes, and one such row would fail the whole
+    load.
+    """
     store = open_store(spark, data_dir)
     rows = store.read("source_rows")
     reason = rejection_reason(rows.select("double_datum", "string_datum").schema)
@@ -71,7 +75,10 @@ def typed_string_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV lines that have five fields, and return those that a reader would pad or cut."""
+    """Load the CSV lines that have five fields, and return those that a reader would pad or cut.
+
+    Blank lines and each file's header are skipped, and commas inside quotes do not count.
+    """
     store = open_store(spark, data_dir)
     n_fields = computed_once(field_count(F.col("line_text")))
     lines = data_lines(store.read("breed_lines")).withColumn("n_fields", n_fields)

@@ -16,7 +16,11 @@ from docferry.sources.store import SaveMode
 
 
 def write_repartition_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the change feed with eight writers, and measure the share that each one stored."""
+    """Load the change feed with eight writers, and measure the share that each one stored.
+
+    A cluster takes only so many writers at once. A slice is what one writer stored; one that stored
+    nothing is listed with 0.
+    """
     store = open_store(spark, data_dir)
     result = load(store, view_of(store.read("doc_changes"), "changes"), "changes", num_partitions=8)
     sizes = partition_sizes(store.read("changes"), writer_of_document(), result.report["numPartitions"])
@@ -24,7 +28,10 @@ def write_repartition_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_repartition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load breeds so that each height goes through one writer, and check that on the files."""
+    """Load breeds so that each height goes through one writer, and check that on the files.
+
+    Key values are stored as they are, so ``'020'``, ``'20'``, ``''`` and null stay four keys.
+    """
     store, keys = open_store(spark, data_dir), ["height_low_inches"]
     load(store, view_of(store.read("breeds"), "sheets"), "sheets", partition_by=keys)
     placement = key_placement(store.read("sheets"), writer_of_document(), keys)
@@ -32,7 +39,10 @@ def write_repartition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_repartition_n_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load changes with six writers, one for each tenant and operation, and show which it was."""
+    """Load changes with six writers, one for each tenant and operation, and show which it was.
+
+    Equal keys never meet different writers, so their changes cannot race each other.
+    """
     store, keys = open_store(spark, data_dir), ["tenant_id", "op_type"]
     changes = view_of(store.read("doc_changes"), "changes")
     load(store, changes, "changes", num_partitions=6, partition_by=keys)
@@ -41,7 +51,10 @@ def write_repartition_n_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_split_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load changes grouped by tenant, but let a tenant that is too large for one writer use several."""
+    """Load changes grouped by tenant, but let a tenant that is too large for one writer use several.
+
+    ``n_slices`` is the number of writers that stored a tenant's changes.
+    """
     store, keys = open_store(spark, data_dir), ["tenant_id"]
     changes = view_of(store.read("doc_changes"), "changes")
     load(store, changes, "changes", partition_by=keys, split_hot_keys=True)

@@ -40,14 +40,21 @@ MONTHLY_SUMMARY = """
 
 
 def reindex_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the index, summarise it per tenant and month in SQL, and load that as a second index."""
+    """Extract the index, summarise it per tenant and month in SQL, and load that as a second index.
+
+    The stages form one Spark plan, so nothing is stored in between and only the fields that the query
+    uses are read.
+    """
     store = open_store(spark, data_dir)
     reindex(store, "index_rows", MONTHLY_SUMMARY, "monthly-summary")
     return store.read("monthly-summary")
 
 
 def retention_reindex(spark: SparkSession, data_dir: str, as_of: datetime = RETENTION_DATE) -> DataFrame:
-    """Copy the index without the documents past their tenant's retention, and count both kinds."""
+    """Copy the index without the documents past their tenant's retention, and count both kinds.
+
+    Documents without a time, a known tenant or a retention period are kept.
+    """
     store = open_store(spark, data_dir)
     documents = mark_expired(
         extract(store, "index_rows", "docs").rows,
@@ -73,7 +80,10 @@ def retention_reindex(spark: SparkSession, data_dir: str, as_of: datetime = RETE
 
 
 def index_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the index without loss to one folder per month, and read the export back."""
+    """Export the index without loss to one folder per month, and read the export back.
+
+    Unlike a load, an export converts nothing, so times keep their type and their microseconds.
+    """
     store = open_store(spark, data_dir)
     documents = extract(store, "index_rows", "docs").rows
     exported = export_by_month(documents, store, "export", "timestamp_datum")
@@ -81,7 +91,10 @@ def index_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the catalog's generations from the raw dump as typed indexes, with no schema given."""
+    """Restore the catalog's generations from the raw dump as typed indexes, with no schema given.
+
+    Each generation gets an index of its own. Fields that do not become columns are kept as JSON.
+    """
     store = open_store(spark, data_dir)
     documents = typed_documents(matching_indexes(store.read("index_docs"), "catalog-*"))
     index = usable_index_name(F.col("index_name"))

@@ -21,12 +21,19 @@ SCHEDULE = (datetime(2025, 3, 1, tzinfo=UTC), datetime(2025, 5, 1, tzinfo=UTC),
 
 
 def upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed's whole-document writes and deletes into the index; the highest version wins."""
+    """Merge the feed's whole-document writes and deletes into the index; the highest version wins.
+
+    Redelivered changes and their order make no difference, so a feed can be merged again after a
+    failure.
+    """
     return _merge_feed(spark, data_dir, upsert)
 
 
 def partial_update_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole feed to the index in version order, field-level updates included."""
+    """Apply the whole feed to the index in version order, field-level updates included.
+
+    An update sets only the fields that it has values for, and creates its document if that is absent.
+    """
     return _merge_feed(spark, data_dir, apply_changes)
 
 
@@ -45,7 +52,10 @@ def out_of_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_id_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load keyless rows twice under ids made from their content; each ends up stored once."""
+    """Load keyless rows twice under ids made from their content; each ends up stored once.
+
+    Without an id, a retried load would double every document.
+    """
     store = open_store(spark, data_dir)
     breeds = store.read("breeds")
     for _ in range(2):
@@ -54,7 +64,11 @@ def content_id_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled load of the feed four times, and report what each run added."""
+    """Run the scheduled load of the feed four times, and report what each run added.
+
+    Each run appends what arrived after the mark that the last one saved, however old its event time.
+    The fourth finds nothing.
+    """
     store = open_store(spark, data_dir)
     feed, runs = store.read("doc_changes"), []
     for run_no, now in enumerate(SCHEDULE, start=1):
@@ -67,7 +81,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all generations of the catalog into one index with the newest version of each product."""
+    """Merge all generations of the catalog into one index with the newest version of each product.
+
+    On equal versions the later index name wins. ``n_origins`` counts the generations that had the
+    product.
+    """
     store = open_store(spark, data_dir)
     load(store, newest_documents(matching_indexes(store.read("index_docs"), "catalog-*")), "catalog")
     return store.read("catalog")

@@ -35,7 +35,11 @@ def approx_diff_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five repeatably drawn source rows of every tenant, with their number of copies in the index."""
+    """Five repeatably drawn source rows of every tenant, with their number of copies in the index.
+
+    A count of 0 is a lost document and one above 1 a doubled one. Small tenants are checked as well as
+    large ones.
+    """
     source, index = source_and_index(spark, data_dir)
     sample = profile.spot_check(source, index, "doc_id", "tenant_id", ROWS_PER_TENANT)
     return sample.withColumnRenamed("group_rows", "tenant_rows")

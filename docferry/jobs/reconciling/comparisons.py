@@ -36,18 +36,28 @@ def load_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roundtrip_except(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct rows that only the source or only the index has, exact to the microsecond."""
+    """The distinct rows that only the source or only the index has, exact to the microsecond.
+
+    A changed document shows twice, as ``missing`` and as ``unexpected``. Repeats make no difference.
+    """
     return reconcile.distinct_differences(*source_and_index(spark, data_dir))
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each breed row with a SHA-512 of its content that the order of columns does not change."""
+    """Each breed row with a SHA-512 of its content that the order of columns does not change.
+
+    It is the hash of the row's JSON with its fields sorted by name, so other systems can compute it
+    too.
+    """
     breeds = read_table(spark, data_dir, "breeds")
     return breeds.withColumn("fingerprint", fingerprint(breeds.columns))
 
 
 def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row whose fingerprint the other side lacks. The verdict goes to the log."""
+    """Every row whose fingerprint the other side lacks. The verdict goes to the log.
+
+    Every copy of an unmatched row is listed, but extra copies of a matched one are not.
+    """
     diff = reconcile.unmatched_rows(*source_and_index(spark, data_dir))
     logger.info("source and index are %s", "equal" if diff.is_equal else "different")
     return diff.rows
@@ -60,5 +70,8 @@ def keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and sums per tenant on both sides: a check that reads only two columns."""
+    """Counts and sums per tenant on both sides: a check that reads only two columns.
+
+    It points to the tenants that need a closer look. Sums are exact, also beyond 64 bits.
+    """
     return reconcile.control_totals(*source_and_index(spark, data_dir), "tenant_id", "long_datum")

@@ -12,7 +12,10 @@ from docferry.operators.repair import corrections, deduplicate_index, repair_ind
 
 
 def index_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the index equal to its source with the fewest changes, and count them per document id."""
+    """Make the index equal to its source with the fewest changes, and count them per document id.
+
+    The plan is saved, applied to a working copy and verified, numbers of copies included.
+    """
     store = open_store(spark, data_dir)
     load(store, store.read("index_rows"), "records")
     plan = repair_index(store, store.read("source_rows"), "records", "repair-plan")
@@ -28,7 +31,11 @@ def drift_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite an index in place so that documents doubled by retries are held once."""
+    """Rewrite an index in place so that documents doubled by retries are held once.
+
+    Documents that share an id but differ elsewhere all stay. ``n_copies`` says how often each was
+    there.
+    """
     store = open_store(spark, data_dir)
     load(store, store.read("index_rows"), "records")
     deduplicate_index(store, "records")

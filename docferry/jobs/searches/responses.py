@@ -27,6 +27,9 @@ def search_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per index, how many hits were on documents that have since been deleted or changed."""
+    """Per index, how many hits were on documents that have since been deleted or changed.
+
+    Many such hits mean that searches are served from data that lags behind the loads.
+    """
     responses, dump = (read_table(spark, data_dir, name) for name in ("search_responses", "index_docs"))
     return searches.stale_hits(responses, dump)

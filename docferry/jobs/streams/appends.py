@@ -59,7 +59,10 @@ def rate_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the at-least-once change feed into an index that holds each change exactly once."""
+    """Stream the at-least-once change feed into an index that holds each change exactly once.
+
+    A redelivery is caught however many batches later it comes, and no change is dropped for being late.
+    """
     store = open_store(spark, data_dir)
     changes = view_of(replay_table(spark, table_path(data_dir, "doc_changes")), "change_stream")
     load_once_per_id(store, changes, "changes", "change_id", **catching_up(store, "changes")).wait()
@@ -98,7 +101,10 @@ def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the many small loads that a stream leaves into one, and count what each run still has."""
+    """Fold the many small loads that a stream leaves into one, and count what each run still has.
+
+    Every trigger adds files, and reads slow down as they pile up. ``n_loads`` is 1 afterwards.
+    """
     store = open_store(spark, data_dir)
     ticks = view_of(replay_table(spark, table_path(data_dir, "rate_ticks")), "tick_stream")
     load(store, ticks, "ticks", **catching_up(store, "ticks")).wait()
@@ -108,6 +114,9 @@ def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of each counter stream that never reached the index."""
+    """The stretches of each counter stream that never reached the index.
+
+    Each run should hold every value from 0 to its greatest. Late and replayed ticks are no gaps.
+    """
     ticks = open_store(spark, data_dir).read("rate_ticks")
     return counter_gaps(ticks, "run_id", "tick_value")

@@ -60,7 +60,10 @@ def stream_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep an index current from the feed's writes and deletes, across a stop halfway."""
+    """Keep an index current from the feed's writes and deletes, across a stop halfway.
+
+    The highest version wins whichever batch brings it, and a late write does not undo a delete.
+    """
     store = open_store(spark, data_dir)
     feed = store.read("doc_changes")
     index = UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS))

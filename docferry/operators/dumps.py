@@ -62,7 +62,11 @@ def field_kinds(dump: DataFrame) -> DataFrame:
 
 
 def discover_schemas(dump: DataFrame) -> DataFrame:
-    """Every field of every index, however rare, with the one type that can hold all its values."""
+    """Every field of every index, however rare, with the one type that can hold all its values.
+
+    That is its only kind, ``double`` for a mix of whole and other numbers, ``string`` for any other
+    mix, and ``null`` if it never has a value.
+    """
     return _field_types(field_kinds(dump), "index_name", "field_name")
 
 
