@@ -1,0 +1,43 @@
+"""Bringing a group's totals back to its rows without a hot task, and freeing finished shuffles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from docferry.session import materialize, session_settings
+
+# As many as a long has bits, so that one number records which of them a group uses.
+SALTS = 64
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def save(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared scratch space, free the shuffles that made them, and read them back."""
+    with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
+        return materialize(rows)
+
+
+def share_of(count: int, *values: Column | str) -> Column:
+    """One of ``count`` shares, evenly and the same on every attempt."""
+    return F.pmod(F.xxhash64(*values), F.lit(count))
+
+
+def summarise(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+    """Aggregate by ``key`` for ``join_summary``, noting in ``salts`` which salts each group uses."""
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
+    return rows.groupBy(key).agg(used.alias("salts"), *(one.alias(name) for name, one in totals.items()))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner-join rows to their group's summary, with each group dealt over up to ``SALTS`` tasks.
+
+    A summary is copied only for the salts that its group uses, so small groups cost nothing extra.
+    """
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    copies = summary.withColumn("salt", F.explode(used)).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(copies, [key, "salt"]).drop("salt")
+
+
+def _salt(spread_by: str) -> Column:
+    return share_of(SALTS, F.lit("salt"), spread_by).cast("int")
