@@ -1,4 +1,4 @@
-"""Deciding what a join may broadcast, and keeping large groups of copies out of its shuffle.
+"""Deciding what a join may broadcast, and dealing its hot keys over many tasks.
 
 Adaptive execution splits the skewed partitions of a join, but it weighs them in compressed bytes.
 Copies of one row compress to almost nothing, so it overlooks them or cuts them far too coarsely.
@@ -6,7 +6,7 @@ Copies of one row compress to almost nothing, so it overlooks them or cuts them
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.documents import json_document
@@ -16,6 +16,8 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A row with at least this many copies is a crowd.
 CROWD_COPIES = 10_000
 MAX_CROWDS = 1_000
+# As many as a long has bits, so that one number records which of them a group uses.
+SALTS = 64
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -32,3 +34,35 @@ def largest_crowds(tally: DataFrame, copies: str) -> DataFrame:
     """
     crowds = tally.where(field(copies) >= CROWD_COPIES)
     return crowds.orderBy(field(copies).desc(), *map(field, tally.columns)).limit(MAX_CROWDS)
+
+
+def share_of(count: int, *values: Column | str) -> Column:
+    """One of ``count`` shares, evenly and the same on every attempt."""
+    return F.pmod(F.xxhash64(*values), F.lit(count))
+
+
+def summarise(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
+    """Aggregate by ``key`` for ``join_summary``, noting in ``salts`` which salts each group uses."""
+    used = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by)))
+    return rows.groupBy(key).agg(used.alias("salts"), *(one.alias(name) for name, one in totals.items()))
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to their group's summary, with each group dealt over up to ``SALTS`` tasks.
+
+    A summary is copied only for the salts that its group uses, so small groups cost nothing extra.
+    """
+    used = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    copies = summary.withColumn("salt", F.explode(used)).drop("salts")
+    return rows.withColumn("salt", _salt(spread_by)).join(copies, [key, "salt"], how).drop("salt")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which one ``key`` may hold any share of ``rows``, which are read twice."""
+    return join_summary(rows, lookup.join(summarise(rows, key, spread_by), key), key, spread_by, how)
+
+
+def _salt(spread_by: str) -> Column:
+    return share_of(SALTS, F.lit("salt"), spread_by).cast("int")
