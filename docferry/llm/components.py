@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.llm.arrays import offsets_of
-from docferry.llm.shuffles import join_summary, save, summarise
+from docferry.llm.tables import save
+from docferry.operators.joins import join_summary, summarise
 
 # Given the payloads of a tile, a function that tells which of ``others`` match member ``probe``.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]

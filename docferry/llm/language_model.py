@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from docferry.functions.schemas import field
 from docferry.llm.arrays import GOLDEN, hash_strings, mix, offsets_of, run_sums, split_words, text_slices
 from docferry.llm.columns import text_of
-from docferry.llm.shuffles import save, share_of
+from docferry.llm.tables import save
+from docferry.operators.joins import share_of
 
 # What a document is to the model. Every block holds documents of one role.
 COUNTED, DELETED, UNSEEN = range(3)

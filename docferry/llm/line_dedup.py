@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
 from docferry.llm.columns import let, positions, spare_name, text_of, with_fields
-from docferry.llm.shuffles import join_summary, save, summarise
+from docferry.llm.tables import save
+from docferry.operators.joins import join_summary, summarise
 
 # How many standard errors from the threshold an estimate must lie to be trusted.
 TRUSTED_ERRORS = 6

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
 from docferry.llm.columns import let, text_of, with_fields, words_of
-from docferry.llm.shuffles import save
+from docferry.llm.tables import save
 
 MAX_SWEEPS = 1_000
 TOLERANCE = 1e-9

@@ -22,7 +22,8 @@ from docferry.llm import odd_sketches
 from docferry.llm.arrays import binary_runs, bytes_of, mix, offsets_of, ranges, run_sums, text_slices
 from docferry.llm.columns import text_of
 from docferry.llm.components import Matcher, connected_components, link_within_groups
-from docferry.llm.shuffles import join_summary, save, summarise
+from docferry.llm.tables import save
+from docferry.operators.joins import join_summary, summarise
 
 SLICE_BYTES, SLICE_ROWS = 1 << 20, 512
 

@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 from docferry.functions.schemas import field
 from docferry.llm.arrays import binary_runs, offsets_of, ranges, split_words, text_slices
 from docferry.llm.columns import spare_name, text_of
-from docferry.llm.shuffles import save, share_of
+from docferry.llm.tables import save
+from docferry.operators.joins import share_of
 
 SLICE_BYTES, SLICE_ROWS = 4 << 20, 10_000
 # A task forgets the words that it has tokenized once there are this many.

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
 from docferry.llm.arrays import ranges
-from docferry.llm.shuffles import save, share_of
+from docferry.llm.tables import save
+from docferry.operators.joins import share_of
 
 # Vectors must be shorter than this, squared, so that no score can overflow a long.
 MAX_SQUARED_NORM = 2.0**62

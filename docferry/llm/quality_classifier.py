@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from docferry.functions.schemas import field
 from docferry.llm.arrays import bytes_of, ranges
 from docferry.llm.columns import text_of
-from docferry.llm.shuffles import save
+from docferry.llm.tables import save
 
 CHUNK, STRIDE = 128, 120
 # No UTF-8 text holds this byte, so it can fill up a text that is shorter than a chunk.

@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from docferry.functions.schemas import field
 from docferry.llm.columns import text_of
-from docferry.llm.shuffles import join_summary, save, share_of, summarise
+from docferry.llm.tables import save
+from docferry.operators.joins import join_summary, share_of, summarise
 from docferry.sources.filesystem import SharedPath
 
 # Values that the format fixes.
