@@ -146,19 +146,23 @@ def rake(
         drawn = sizes * np.minimum(product, 1.0)
         return np.bincount(values[dimension], drawn, len(weights[dimension])).astype(float)
 
-    dimensions = range(len(weights))
-    wanted = [_allot(budget, weights[d], marginal(d)) for d in dimensions]
-    for _ in range(MAX_SWEEPS):
+    def sweep(dimensions: Sequence[int], limit: float) -> bool:
+        """Fit each dimension in turn, and say whether they all fitted already."""
         worst = 0.0
         for d in dimensions:
             reached = marginal(d)
             step = np.divide(wanted[d], reached, out=np.ones_like(reached), where=reached > 0)
-            # Targets that cannot be met would otherwise drive the factors apart until they overflow.
-            factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1e-30, 1e30), 0.0)
+            factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1 / limit, limit), 0.0)
             worst = max(worst, np.abs(step - 1).max())
-        if worst < TOLERANCE:
+        return worst < TOLERANCE
+
+    every = range(len(weights))
+    wanted = [_allot(budget, weights[d], marginal(d)) for d in every]
+    # Contradictory targets drive the factors apart without end. So they are limited, and the last has the final say.
+    for dimensions, limit in ((every, 1e12), (every[-1:], 1e100)):
+        if any(sweep(dimensions, limit) for _ in range(MAX_SWEEPS)):
             break
-    return factors, [marginal(d) for d in dimensions]
+    return factors, [marginal(d) for d in every]
 
 
 def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
