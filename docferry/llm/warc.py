@@ -76,6 +76,8 @@ def write_archives(
     """
     if SharedPath(pages.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
+    files, path = _file_system(folder)
+    files.create_dir(path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
         field(id).cast("long").alias("id"), field(url).alias("url"), text_of(html).cast("binary").alias("payload")
@@ -272,12 +274,15 @@ def _record(page: dict[str, Any], originals: dict[tuple[int, bytes], int], date:
     return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + BLANK_LINE
 
 
+def _file_system(location: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
 def _publish(location: str, content: bytes) -> None:
-    files, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    files, path = _file_system(location)
     folder, _, name = path.rpartition("/")
     # Spark's readers skip names that begin with a dot, so an attempt that dies leaves nothing to read.
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    files.create_dir(folder)
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     files.move(draft, path)
