@@ -24,6 +24,8 @@ KINDS = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+# In JSON without spaces: a string, with the colon after it if it is the name of a field.
+STRING_OR_NAME = r'"(?:[^"\\]++|\\.)*+":?'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -96,5 +98,12 @@ def strings_in(values: Column) -> Column:
     return F.array_compact(F.transform(values, as_string))
 
 
+def strings_at_any_depth(values: Column) -> Column:
+    """The strings among an array of variants and inside their arrays and objects; names do not count."""
+    quoted = F.regexp_extract_all(F.to_json(values), F.lit(STRING_OR_NAME), 0)
+    listed = F.array_join(F.filter(quoted, lambda one: ~one.endswith(":")), ",")
+    return F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>")
+
+
 def _typed(value: Column, type_name: str) -> Column:
     return F.when(F.schema_of_variant(value) == type_name, value.try_cast(type_name))

@@ -2,58 +2,65 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
+from docferry.operators.joins import salted_join, share_of
 from docferry.operators.text_search import words
+from docferry.session import materialize
 
 HELD_OUT_ONE_IN = 5
-N_FEATURES = 2**16
-# The model has a weight per label and feature and goes to every executor, so labels are bounded.
-MAX_LABELS = 256
 SMOOTHING = 0.05
+# Logarithms are summed as whole multiples of this, so that the order of the rows cannot change a sum.
+PRECISION = 1e-6
 
 
 def predict_labels(documents: DataFrame, key: str, text: str, label: str) -> DataFrame:
     """Add ``held_out`` and ``predicted`` to every document; ``label`` itself is never changed.
 
     A fifth of the labelled documents is held out by a hash of ``key``, so that versions of one
-    document stay on one side. Naive Bayes over hashed words is trained on the rest, in one pass of
-    sums, and predicting needs no shuffle. ``documents`` is read several times, so materialize it.
+    document stay on one side. Naive Bayes is trained on the rest. Its counts stay in tables, so there
+    may be any number of labels and words. A text is weighed against the labels that share a word with
+    it, and gets the commonest label if there are none. ``documents`` is read several times, so
+    materialize it.
     """
     is_labelled = field(label).isNotNull()
-    in_test_fold = F.pmod(F.xxhash64(field(key)), F.lit(HELD_OUT_ONE_IN)) == 0
-    split = documents.withColumn("held_out", is_labelled & in_test_fold)
-    is_training = is_labelled & ~F.col("held_out")
-
-    labels = _training_labels(split.where(is_training), label)
-    if len(labels) < 2:
-        return split.withColumn("predicted", F.lit(labels[0] if labels else None).cast("string"))
-    hashing = HashingTF(inputCol="_words", outputCol="_features", numFeatures=N_FEATURES)
-    featured = hashing.transform(split.withColumn("_words", words(F.coalesce(field(text), F.lit("")))))
-    label_no = F.array_position(F.lit(labels), field(label)) - 1
-    model = NaiveBayes(
-        featuresCol="_features",
-        labelCol="_label_no",
-        predictionCol="_predicted_no",
-        probabilityCol="",
-        rawPredictionCol="",
-        smoothing=SMOOTHING,
-    ).fit(featured.where(is_training).withColumn("_label_no", label_no))
-    predicted = F.get(F.lit(labels), F.col("_predicted_no").cast("int"))
-    return model.transform(featured).select(*map(field, split.columns), predicted.alias("predicted"))
+    split = documents.withColumn("held_out", is_labelled & (share_of(HELD_OUT_ONE_IN, field(key)) == 0))
+    text_key = F.xxhash64(field(text))
+    training = split.where(is_labelled & ~F.col("held_out")).select(
+        field(label).alias("label"), words(F.coalesce(field(text), F.lit(""))).alias("words")
+    )
+    labels = materialize(
+        training.groupBy("label").agg(F.count("*").alias("n_docs"), F.sum(F.size("words")).alias("n_words"))
+    )
+    commonest = labels.orderBy(F.desc("n_docs"), "label").first()
+    texts = split.select(text_key.alias("text_key"), field(text).alias("text")).distinct()
+    best = materialize(_best_labels(texts, training, labels))
+    found = salted_join(split.withColumn("text_key", text_key), best, "text_key", key, "left")
+    predicted = F.coalesce("best_label", F.lit(commonest and commonest["label"]))
+    return found.select(*map(field, split.columns), predicted.alias("predicted"))
+
+
+def _best_labels(texts: DataFrame, training: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every word first counts as unseen; the words that a label has seen then earn it the difference."""
+    counts = materialize(training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    n_distinct = counts.select("word").distinct().count()
+    gain = F.round(F.log1p(F.col("count") / SMOOTHING) / PRECISION).cast("long")
+    asked = texts.select("text_key", words(F.col("text")).alias("words")).select(
+        "text_key", F.size("words").alias("length"), F.explode("words").alias("word")
+    )
+    gains = (
+        salted_join(asked, counts, "word", "text_key")
+        .groupBy("text_key", "length", "label")
+        .agg((F.sum(gain) * PRECISION).alias("gain"))
+    )
+    unseen = F.log(SMOOTHING / (F.col("n_words") + SMOOTHING * n_distinct))
+    score = F.log("n_docs") + F.col("length") * unseen + F.col("gain")
+    scored = salted_join(materialize(gains), labels, "label", "text_key").groupBy("text_key")
+    return scored.agg(F.min(F.struct(-score, "label"))["label"].alias("best_label"))
 
 
 def held_out_accuracy(label: str) -> Column:
     """An aggregate over ``predict_labels``: the share of held-out labels that it got right."""
     return F.avg(F.when(F.col("held_out"), (field(label) == F.col("predicted")).cast("double")))
-
-
-def _training_labels(training: DataFrame, label: str) -> list[str]:
-    found = training.select(field(label)).distinct().take(MAX_LABELS + 1)
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to be a category")
-    return sorted(row[0] for row in found)

@@ -9,43 +9,18 @@ from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
 
-# About as many small elements as fit into one Spark row, which is limited to 2 GB.
-MAX_CHILDREN = 25_000_000
 
-
-def nest(
-    parents: DataFrame, children: DataFrame, key: str, name: str, max_children: int = MAX_CHILDREN
-) -> DataFrame:
+def nest(parents: DataFrame, children: DataFrame, key: str, name: str) -> DataFrame:
     """Give each parent the sorted array ``name`` of the children that share its unique ``key``.
 
-    A parent without children gets an empty array, and children without a parent are left out.
-
-    No array grows beyond ``max_children`` or the size of one input partition. A parent with more
-    children than a row can hold comes out as several documents that together have all of them.
+    A parent without children gets an empty array, and children without a parent are left out. Each
+    parent is one row, so one whose children exceed Spark's 2 GB for a row fails the job.
     """
     element = F.struct(*[field(one) for one in children.columns if one != key])
-    array = F.sort_array(F.collect_list(element)).alias(name)
-
-    def nested(some_parents: DataFrame, their_children: DataFrame) -> DataFrame:
-        # Lists do not shrink when they are combined early, so the plain rows are shuffled instead.
-        arrays = their_children.repartition(field(key)).groupBy(field(key)).agg(array).hint("merge")
-        return some_parents.join(arrays, key, "left").withColumn(name, F.coalesce(field(name), F.array()))
-
-    sizes = children.where(field(key).isNotNull()).groupBy(field(key)).count()
-    # There is at most one of these for every ``max_children`` children.
-    oversized = [row[0] for row in sizes.where(F.col("count") > max_children).collect()]
-    if not oversized:
-        return nested(parents, children)
-    is_oversized = F.coalesce(field(key).isin(oversized), F.lit(False))
-    pieces = (
-        children.where(is_oversized)
-        .withColumn("_piece", F.spark_partition_id())
-        .groupBy(field(key), "_piece")
-        .agg(array)
-        .drop("_piece")
-    )
-    continued = pieces.join(F.broadcast(parents.where(is_oversized)), key)
-    return nested(parents.where(~is_oversized), children.where(~is_oversized)).unionByName(continued)
+    # Lists do not shrink when they are combined early, so the plain rows are shuffled instead.
+    by_parent = children.repartition(field(key)).groupBy(field(key))
+    arrays = by_parent.agg(F.sort_array(F.collect_list(element)).alias(name)).hint("merge")
+    return parents.join(arrays, key, "left").withColumn(name, F.coalesce(field(name), F.array()))
 
 
 def flatten(documents: DataFrame, array: str, position: str, keep: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import strings_in
+from docferry.functions.json_values import strings_at_any_depth
 from docferry.operators.dumps import DOCUMENT, DOCUMENT_KEY, parse_documents
 from docferry.session import materialize
 from docferry.sources.store import Params
@@ -26,9 +26,10 @@ def words(text: Column) -> Column:
 def search(dump: DataFrame, params: Params) -> DataFrame:
     """All matching documents: ``index_name, document_id, score, n_terms_matched, doc_source``.
 
-    ``params["q"]`` is the query text. ``fields`` may list the top-level text fields to search,
-    separated by commas; the default is all of them. With ``operator`` set to ``and`` a document
-    must hold every word of the query, otherwise any. Word statistics are kept per index.
+    ``params["q"]`` is the query text. ``fields`` may list the top-level fields to search, separated
+    by commas; the default is all of them. Strings count at any depth of arrays and objects. With
+    ``operator`` set to ``and`` a document must hold every word of the query, otherwise any. Word
+    statistics are kept per index.
 
     Each document is reduced to its length and its counts of the query's words in a single parse.
     Only matches carry their text through the shuffle that removes repeated rows.
@@ -66,7 +67,7 @@ def _profiles(dump: DataFrame, terms: list[str], fields: str | None, required: i
     occurrences = [F.size(text) - F.size(F.array_remove(text, term)) for term in terms]
     counted = (
         parse_documents(dump)
-        .withColumn("words", words(F.concat_ws(" ", strings_in(values))))
+        .withColumn("words", words(F.concat_ws(" ", strings_at_any_depth(values))))
         .withColumn("counts", F.array(*occurrences))
         .withColumn("n_terms_matched", F.size(F.array_remove(counts, 0)))
     )

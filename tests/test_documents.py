@@ -134,11 +134,11 @@ def test_the_row_hash_separates_exactly_what_grouping_separates(spark):
     assert maps.select(row_hash(maps.schema)).distinct().count() == 2
 
 
-def test_a_parent_with_too_many_children_continues_in_further_documents(spark):
+def test_each_parent_is_one_document_however_its_children_lie_and_no_job_runs_ahead(spark):
     parents = spark.sql("SELECT id AS parent, 'p' || id AS name FROM range(3)")
     owner = F.when(F.col("id") < 90, 0).when(F.col("id") < 95, 1)
     children = spark.range(0, 100, numPartitions=4).select(owner.cast("long").alias("parent"), "id")
-    found = records(nest(parents, children, "parent", "children", max_children=30))
+    nest(parents, children.where(F.raise_error("read too early").isNull()), "parent", "children")
+    found = records(nest(parents, children, "parent", "children"))
     arrays = [(row["name"], [child["id"] for child in row["children"]]) for row in found]
-    pieces = [("p0", list(range(start, min(start + 25, 90)))) for start in range(0, 100, 25)]
-    assert_same_rows(arrays, [*pieces, ("p1", list(range(90, 95))), ("p2", [])])
+    assert_same_rows(arrays, [("p0", list(range(90))), ("p1", list(range(90, 95))), ("p2", [])])

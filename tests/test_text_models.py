@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docferry.jobs.extracting.raw_documents import ranked_text_extract
 from docferry.jobs.maintaining.copies import category_fill_load
-from docferry.operators.fill import MAX_LABELS, predict_labels
+from docferry.operators.fill import predict_labels
 from docferry.operators.text_search import search
 from tests.support import assert_same_rows, records, table_records
 
@@ -24,6 +24,12 @@ def fields_of(source: str) -> dict:
     return document if isinstance(document, dict) else {}
 
 
+def strings_of(value) -> list[str]:
+    if isinstance(value, dict | list):
+        return [text for item in (value.values() if isinstance(value, dict) else value) for text in strings_of(item)]
+    return [value] if isinstance(value, str) else []
+
+
 def words_of(text: str) -> list[str]:
     """Letters, digits and combining marks make words; everything else separates them."""
     return "".join(char if unicodedata.category(char)[0] in "LMN" else " " for char in text.lower()).split()
@@ -33,11 +39,8 @@ def scores_by_hand(dump: list[dict], params: dict[str, str]) -> dict[tuple[str,
     terms = set(params["q"].lower().split())
     indexes = defaultdict(dict)
     for row in dump:
-        texts = [
-            value
-            for name, value in fields_of(row["_source"]).items()
-            if isinstance(value, str) and name in params.get("fields", name).split(",")
-        ]
+        fields = fields_of(row["_source"]).items()
+        texts = strings_of([value for name, value in fields if name in params.get("fields", name).split(",")])
         indexes[row["_index"]][row["_id"]] = words_of(" ".join(texts))
     scores = {}
     for index, documents in indexes.items():
@@ -126,7 +129,19 @@ def test_fewer_than_two_labels_need_no_model(spark, label):
     assert {one["predicted"] for one in records(predict_labels(rows, "id", "text", "label"))} == {label}
 
 
-def test_a_field_with_too_many_values_is_no_category(spark):
-    rows = spark.range(2 * MAX_LABELS).selectExpr("id", "'x' AS text", "string(id) AS label")
-    with pytest.raises(ValueError, match="too many"):
-        predict_labels(rows, "id", "text", "label")
+def test_any_number_of_labels_is_learned(spark):
+    rows = spark.range(6_000).selectExpr("id", "'common word' || id % 300 AS text", "string(id % 300) AS label")
+    assert_same_rows(predict_labels(rows, "id", "text", "label").select("id", "predicted"), rows.select("id", "label"))
+
+
+def test_strings_match_at_any_depth_but_names_and_numbers_do_not(spark):
+    sources = [
+        '{"tags": "checkout"}',
+        '{"tags": ["a", "checkout"]}',
+        '{"client": {"host": "eu.checkout.example"}}',
+        '{"a": [{"b": ["say \\"x\\":\\ncheckout"]}]}',
+        '{"checkout": {"checkout": 500}}',
+    ]
+    rows = [("docs", str(number), 1, source) for number, source in enumerate(sources)]
+    dump = spark.createDataFrame(rows, "_index string, _id string, _version bigint, _source string")
+    assert_same_rows(search(dump, {"q": "checkout 500"}).select("document_id"), map(tuple, "0123"))
