@@ -2,6 +2,7 @@
 
 from docferry.errors import (
     FieldConflictError,
+    IndexChangedError,
     IndexExistsError,
     IndexNotFoundError,
     StageError,
@@ -20,6 +21,7 @@ __all__ = [
     "ConnectorStore",
     "FieldConflictError",
     "FileStore",
+    "IndexChangedError",
     "IndexExistsError",
     "IndexNotFoundError",
     "IndexStore",

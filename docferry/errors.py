@@ -21,6 +21,10 @@ class IndexExistsError(Exception):
     """The save mode forbids writing to an index that is already there."""
 
 
+class IndexChangedError(Exception):
+    """The documents that a rewrite had read were replaced before it finished, so it has no effect."""
+
+
 class FieldConflictError(TypeError):
     """One field would have two types, so the documents could not be read as one table."""
 

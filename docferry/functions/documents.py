@@ -100,3 +100,9 @@ def row_hash(schema: StructType) -> Column:
     """``value_hash`` over the fields of ``schema``, whatever their order."""
     ordered = sorted(schema, key=lambda one: one.name)
     return F.xxhash64(*[value_hash(field(one.name), one.dataType) for one in ordered])
+
+
+def row_digest(schema: StructType) -> tuple[Column, Column]:
+    """``row_hash`` and a second hash that mixes the fields in another way: 128 bits to match rows by."""
+    members = [value_hash(field(one.name), one.dataType) for one in sorted(schema, key=lambda one: one.name)]
+    return row_hash(schema), F.xxhash64(F.lit("second"), *reversed(members))

@@ -16,3 +16,6 @@ WITH source AS (
 SELECT CASE WHEN source.doc_id IS NULL THEN 'delete' ELSE 'index' END AS op_type, faulty.doc_id,
        source.* EXCLUDE (doc_id)
 FROM faulty LEFT JOIN source ON faulty.doc_id = source.doc_id
+WHERE faulty.doc_id IS NOT NULL
+UNION ALL
+SELECT 'delete_by_content', * FROM mirror WHERE doc_id IS NULL

@@ -25,7 +25,10 @@ def index_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writes and deletes by id that would bring a live index back in line with its source."""
+    """The writes and deletes by id that would bring a live index back in line with its source.
+
+    Documents without an id cannot be addressed, and are listed whole to be deleted by their content.
+    """
     source, index = map(temporal_to_millis, source_and_index(spark, data_dir))
     return corrections(source, index, "doc_id")
 

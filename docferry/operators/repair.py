@@ -6,95 +6,116 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.errors import VerificationError
-from docferry.functions.documents import drop_reserved
-from docferry.functions.schemas import field, quoted
+from docferry.functions.documents import drop_reserved, row_digest
+from docferry.functions.schemas import field
 from docferry.operators.joins import largest_crowds
-from docferry.operators.load import load
 from docferry.operators.merge import DELETE, WRITE
-from docferry.operators.reconcile import checksum, count_copies, keyed_differences
-from docferry.operators.stage import StageResult
+from docferry.operators.reconcile import DIGEST, IN_SOURCE, checksum, keyed_differences, stacked
 from docferry.session import materialize
 from docferry.sources.files import FileStore
 
+# The operation for a document that has no key to be deleted by.
+DELETE_BY_CONTENT = "delete_by_content"
+
 
 def plan_repair(source: DataFrame, index: DataFrame) -> DataFrame:
     """The fewest changes that leave each source row in the index once, and nothing else.
 
     One row per distinct document that needs work: its values, ``n_deleted``, ``n_inserted``, and
-    ``is_wanted``, which says whether one copy belongs in the repaired index.
+    ``is_wanted``, which says whether one copy belongs in the repaired index. Only fingerprints are
+    shuffled to find these; a second scan fetches their values, by broadcast while they are few.
     """
-    wanted = F.least(F.col("source_count"), F.lit(1))
-    surplus = F.col("index_count") - wanted
-    return (
-        count_copies(source, index)
-        .where(surplus != 0)
-        .select(
-            *map(field, source.columns),
-            F.greatest(surplus, F.lit(0)).alias("n_deleted"),
-            F.greatest(-surplus, F.lit(0)).alias("n_inserted"),
-            (wanted == 1).alias("is_wanted"),
-        )
+    both = _with_digest(stacked(source, index), source.columns)
+    is_wanted = F.bool_or(IN_SOURCE)
+    surplus = F.count_if(~F.col(IN_SOURCE)) - is_wanted.cast("int")
+    tally = both.groupBy(DIGEST).agg(surplus.alias("_surplus"), is_wanted.alias("is_wanted"))
+    faulty = materialize(tally.where("_surplus != 0"))
+    in_crowds, others = _split_by_crowds(both, faulty, "_surplus")
+    fetched = in_crowds.union(others.join(faulty, DIGEST, "left_semi")).dropDuplicates(DIGEST)
+    return fetched.join(faulty, DIGEST).select(
+        *map(field, source.columns),
+        F.greatest("_surplus", F.lit(0)).alias("n_deleted"),
+        F.greatest(-F.col("_surplus"), F.lit(0)).alias("n_inserted"),
+        "is_wanted",
     )
 
 
 def apply_repair(index: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents that the plan does not touch, and one copy of each that it wants."""
-    surplus = plan.where("n_deleted > 0")
-    without_crowds = _without(index, F.broadcast(largest_crowds(surplus, "n_deleted")))
-    untouched = _without(without_crowds, surplus)
-    return untouched.unionByName(plan.where("is_wanted").select(*map(field, index.columns)))
+    columns = list(map(field, index.columns))
+    widened = index.unionByName(plan.select(columns).limit(0))
+    surplus = materialize(_with_digest(plan.where("n_deleted > 0"), index.columns).select(*DIGEST, "n_deleted"))
+    _, others = _split_by_crowds(_with_digest(widened, index.columns), surplus, "n_deleted")
+    return others.join(surplus, DIGEST, "left_anti").select(columns).union(plan.where("is_wanted").select(columns))
 
 
-def _without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    same_document = [
-        F.col(f"kept.{name}").eqNullSafe(F.col(f"unwanted.{name}")) for name in map(quoted, documents.columns)
-    ]
-    return documents.alias("kept").join(unwanted.alias("unwanted"), same_document, "left_anti")
+def _with_digest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    digest = row_digest(rows.select(*map(field, columns)).schema)
+    return rows.withColumns(dict(zip(DIGEST, digest, strict=True)))
+
+
+def _split_by_crowds(rows: DataFrame, tally: DataFrame, copies: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with very many copies, and the rest. What is broadcast is a bounded list of fingerprints."""
+    crowds = F.broadcast(largest_crowds(tally.select(*DIGEST, copies), copies))
+    return rows.join(crowds, DIGEST, "left_semi"), rows.join(crowds, DIGEST, "left_anti")
 
 
 def repair_index(store: FileStore, source: DataFrame, index: str, plan_index: str) -> DataFrame:
     """Make ``index`` equal to ``source``, which must not repeat rows, and return the saved plan.
 
-    The plan is saved first, as a record and so that Spark knows its size: while it is small it is
-    broadcast, and the index is rewritten without a shuffle. Documents may not hold maps, which
-    Spark cannot compare in a join.
+    While the changes are few, the index is rewritten without a shuffle. Documents that are appended
+    meanwhile stay, and the closing check fails if the source does not have them.
     """
     wanted = store.as_stored(drop_reserved(source))
-    store.write(plan_repair(wanted, store.read(index)), plan_index)
-    plan = store.read(plan_index)
-    load(store, apply_repair(store.read(index), plan), index)
+
+    def repaired(documents: DataFrame) -> DataFrame:
+        store.write(plan_repair(wanted, documents), plan_index)
+        return apply_repair(documents, store.read(plan_index))
+
+    store.rewrite(index, repaired)
     source_count, index_count, is_same = checksum(wanted, store.read(index))
     if not is_same:
         raise VerificationError(
             f"{index} still differs from its source: {index_count} documents for {source_count} rows"
         )
-    return plan
+    return store.read(plan_index)
 
 
 def corrections(source: DataFrame, index: DataFrame, key: str) -> DataFrame:
     """A feed of ``op_type`` and document that puts right an index which is written by ``key``.
 
     This is the repair for a live cluster, where a rewrite is no option: every key that is missing,
-    changed or repeated is written again, and every key that the source lacks is deleted.
+    changed or repeated is written again, and every key that the source lacks is deleted. A surplus
+    document without a key is listed whole, as ``delete_by_content``, and a missing one is written.
     """
-    faulty = materialize(keyed_differences(source, index, key).select(field(key), "status"))
-    is_unexpected = F.col("status") == "unexpected"
-    writes = source.join(faulty.where(~is_unexpected), key, "left_semi")
+    has_key = field(key).isNotNull()
+    differences = keyed_differences(source.where(has_key), index.where(has_key), key)
+    faulty, is_unexpected = materialize(differences.select(field(key), "status")), F.col("status") == "unexpected"
+    columns = list(map(field, source.columns))
+    wanted, stored = (rows.where(~has_key).select(columns) for rows in (source, index))
+    writes = source.join(faulty.where(~is_unexpected), key, "left_semi").unionByName(wanted.exceptAll(stored))
     deletes = faulty.where(is_unexpected).select(field(key), F.lit(DELETE).alias("op_type"))
-    return writes.select(F.lit(WRITE).alias("op_type"), "*").unionByName(deletes, allowMissingColumns=True)
+    return (
+        writes.select(F.lit(WRITE).alias("op_type"), "*")
+        .unionByName(stored.exceptAll(wanted).withColumn("op_type", F.lit(DELETE_BY_CONTENT)))
+        .unionByName(deletes, allowMissingColumns=True)
+    )
 
 
-def compact_index(store: FileStore, index: str) -> StageResult:
-    """Fold all loads of an index, such as the batches of a stream, into one with files of even size."""
-    return load(store, store.read(index), index, split_hot_keys=True)
+def compact_index(store: FileStore, index: str) -> None:
+    """Fold all loads of an index into one with files of even size. A stream may go on appending meanwhile."""
+    store.rewrite(index, lambda documents: documents.hint("rebalance"))
 
 
-def deduplicate_index(store: FileStore, index: str, count_as: str = "n_copies") -> StageResult:
+def deduplicate_index(store: FileStore, index: str, count_as: str = "n_copies") -> None:
     """Rewrite an index with each distinct document once, noting how often it was there.
 
     Counts from an earlier rewrite are added up, so the job can be run again after more appends.
     """
-    documents = store.read(index)
-    copies = F.coalesce(field(count_as), F.lit(1)) if count_as in documents.columns else F.lit(1)
-    content = [field(name) for name in documents.columns if name != count_as]
-    return load(store, documents.groupBy(content).agg(F.sum(copies).alias(count_as)), index)
+
+    def counted(documents: DataFrame) -> DataFrame:
+        copies = F.coalesce(field(count_as), F.lit(1)) if count_as in documents.columns else F.lit(1)
+        content = [field(name) for name in documents.columns if name != count_as]
+        return documents.groupBy(content).agg(F.sum(copies).alias(count_as))
+
+    store.rewrite(index, counted)

@@ -3,12 +3,13 @@
 Every load goes to a folder of its own and counts only once an empty marker file names it::
 
     <root>/<index>/<folder>/part-*.parquet
-    <root>/<index>/_loads/<number>.<append|overwrite>.<folder>.<label>
+    <root>/<index>/_loads/<number>.<append|overwrite|rewrite-...>.<folder>.<label>
 
-An index is its last overwrite plus the appends after it. So a failed load changes nothing, a job
-may rewrite the index it is reading, and a replayed batch is known by its label. Nothing is ever
-deleted here; ``superseded_folders`` tells a retention policy what it may expire. One writer at a
-time per index is assumed.
+An index is its last overwrite plus the appends after it. A rewrite takes the place of exactly the
+loads that it read, so it may run beside a stream without losing a batch. A failed load changes
+nothing, and a replayed batch is known by its label. Nothing is ever deleted here;
+``superseded_folders`` tells a retention policy what it may expire. Apart from rewrites, one writer
+at a time per index is assumed.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import fnmatch
 import json
 import re
 import uuid
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, NamedTuple
@@ -26,7 +28,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.errors import IndexExistsError, IndexNotFoundError
+from docferry.errors import IndexChangedError, IndexExistsError, IndexNotFoundError
 from docferry.functions.schemas import merge_types, untyped_fields
 from docferry.functions.temporal import temporal_to_millis
 from docferry.sources.filesystem import SharedPath
@@ -39,6 +41,7 @@ TYPED_FORMATS = ("parquet", "orc")
 MARKERS = "_loads"
 FIELDS_FILE = "_fields.json"
 ROUTE = "_route"
+APPEND, OVERWRITE, REWRITE = "append", "overwrite", "rewrite"
 
 
 class Load(NamedTuple):
@@ -66,21 +69,13 @@ class FileStore:
 
     def read(self, index: str, params: Params | None = None) -> DataFrame:
         """Open an index, or all those matching a pattern such as ``changes-2025.*,archive``."""
-        reader = self.spark.read.options(**(params or {}))
         if table := self._table(index):
-            return reader.parquet(table)
+            return self.spark.read.options(**(params or {})).parquet(table)
         current = {name: self.current(name) for name in self.matching(index)}
         if not current or not all(current.values()):
             absent = [name for name, loads in current.items() if not loads] or [index]
             raise IndexNotFoundError(f"no index {', '.join(absent)} under {self.root}")
-        folders = [self._folder(name, load) for name, loads in current.items() for load in loads]
-        if self.format not in TYPED_FORMATS:
-            return reader.load(folders, self.format)
-        fields = reduce(merge_types, (self._fields(name, loads[-1]) for name, loads in current.items()))
-        nulls = {name: F.lit(None) for name in untyped_fields(fields)}
-        in_files = StructType([one for one in fields if one.name not in nulls])
-        documents = reader.load(folders, self.format, in_files)
-        return documents.withColumns(nulls) if nulls else documents
+        return self._read_loads(current, params)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Dates and times become epoch milliseconds, as they do in a search index."""
@@ -108,9 +103,26 @@ class FileStore:
         folder = uuid.uuid4().hex
         target = str(self._home(index) / folder)
         self._writer(rows, params).save(target, partitionBy=list(subfolders) or None)
-        self._publish(index, save_mode, folder, fields, label)
+        self._publish(index, _mode(save_mode), folder, fields, label)
         return True
 
+    def rewrite(self, index: str, change: Callable[[DataFrame], DataFrame], first_load: int = 0) -> None:
+        """Replace the current loads, or those from place ``first_load`` on, by ``change`` of their documents.
+
+        Appends that land meanwhile stay. If the loads were overwritten or rewritten by someone else
+        meanwhile, that stands, and ``IndexChangedError`` is raised.
+        """
+        loads = self.current(index)[first_load:]
+        if not loads:
+            raise IndexNotFoundError(f"no loads of {index} to rewrite under {self.root}")
+        rows, folder = change(self._read_loads({index: loads})), uuid.uuid4().hex
+        self._writer(rows, None).save(str(self._home(index) / folder))
+        if later := self.current(index)[first_load + len(loads) :]:
+            merge_types(rows.schema, self._fields(index, later))
+        self._publish(index, f"{REWRITE}-{first_load}-{len(loads)}-{_digest(loads)}", folder, rows.schema, None)
+        if all(load.folder != folder for load in self.current(index)):
+            raise IndexChangedError(f"{index} was replaced while it was being rewritten")
+
     def write_routed(
         self,
         rows: DataFrame,
@@ -136,7 +148,7 @@ class FileStore:
         fields = {name: self._fields_after(name, save_mode, rows.schema) for name in accepted}
         for name in accepted:
             (staging / f"{ROUTE}={name}").move_to(self._home(name) / folder)
-            self._publish(name, save_mode, folder, fields[name], label)
+            self._publish(name, _mode(save_mode), folder, fields[name], label)
         return accepted
 
     def exists(self, index: str) -> bool:
@@ -160,9 +172,17 @@ class FileStore:
 
     def current(self, index: str) -> list[Load]:
         """The loads whose documents the index holds now."""
-        loads = self.history(index)
-        overwrites = [place for place, load in enumerate(loads) if load.mode == "overwrite"]
-        return loads[max(overwrites, default=0) :]
+        loads: list[Load] = []
+        for load in self.history(index):
+            if load.mode == APPEND:
+                loads.append(load)
+            elif load.mode == OVERWRITE:
+                loads = [load]
+            else:
+                start, count, digest = map(int, load.mode.split("-")[1:])
+                if _digest(loads[start : start + count]) == digest:
+                    loads[start : start + count] = [load]
+        return loads
 
     def labels(self, index: str) -> set[str]:
         """The labels of all finished loads. They outlive rewrites of the index."""
@@ -179,6 +199,17 @@ class FileStore:
         """Where a stream into ``index`` saves its progress unless it is told otherwise."""
         return str(self._home(index) / "_progress" / stream)
 
+    def _read_loads(self, loads: dict[str, list[Load]], params: Params | None = None) -> DataFrame:
+        reader = self.spark.read.options(**(params or {}))
+        folders = [self._folder(index, load) for index, own in loads.items() for load in own]
+        if self.format not in TYPED_FORMATS:
+            return reader.load(folders, self.format)
+        fields = reduce(merge_types, (self._fields(index, own) for index, own in loads.items()))
+        nulls = {name: F.lit(None) for name in untyped_fields(fields)}
+        in_files = StructType([one for one in fields if one.name not in nulls])
+        documents = reader.load(folders, self.format, in_files)
+        return documents.withColumns(nulls) if nulls else documents
+
     def _writer(self, rows: DataFrame, params: Params | None) -> DataFrameWriter:
         """Untyped null columns stay out of the files, which leaves their type to a later load."""
         untyped = untyped_fields(rows.schema)
@@ -199,20 +230,20 @@ class FileStore:
     def _fields_after(self, index: str, save_mode: SaveMode, new: StructType) -> StructType:
         """The index's fields once ``new`` is loaded; fails before the write on a type conflict."""
         loads = self.current(index) if save_mode == SaveMode.APPEND else []
-        return merge_types(self._fields(index, loads[-1]), new) if loads else new
+        return merge_types(self._fields(index, loads), new) if loads else new
 
-    def _publish(
-        self, index: str, save_mode: SaveMode, folder: str, fields: StructType, label: str | None
-    ) -> None:
+    def _publish(self, index: str, mode: str, folder: str, fields: StructType, label: str | None) -> None:
         home = self._home(index)
         (home / folder / FIELDS_FILE).create_file(fields.json())
         number = max((load.number for load in self.history(index)), default=0) + 1
-        mode = "append" if save_mode == SaveMode.APPEND else "overwrite"
         (home / MARKERS / f"{number:010d}.{mode}.{folder}.{label or folder}").create_file()
 
-    def _fields(self, index: str, load: Load) -> StructType:
-        saved = (self._home(index) / load.folder / FIELDS_FILE).read_text()
-        return StructType.fromJson(json.loads(saved))
+    def _fields(self, index: str, loads: Sequence[Load]) -> StructType:
+        """An append records all fields so far. It may have missed those of a rewrite that ran beside it."""
+        rewrites = [load for load in loads if load.mode.startswith(REWRITE)]
+        telling = dict.fromkeys([*rewrites[:1], *rewrites[-1:], loads[-1]])
+        saved = ((self._home(index) / load.folder / FIELDS_FILE).read_text() for load in telling)
+        return reduce(merge_types, (StructType.fromJson(json.loads(text)) for text in saved))
 
     def _folder(self, index: str, load: Load) -> str:
         return str(self._home(index) / load.folder)
@@ -227,9 +258,10 @@ class FileStore:
         return str(table) if table.exists() else None
 
 
-def usable_index_name(name: Column) -> Column:
-    """``name`` with ``-`` for each character that a folder name cannot hold on every file system."""
-    return F.regexp_replace(name, r"[^A-Za-z0-9._-]", "-")
+def usable_index_name(name: str) -> str:
+    """``name`` if any file system can hold it, or else ``0x`` and its bytes in hex. No two names merge."""
+    is_usable = re.fullmatch(SAFE_NAME, name) and name == name.lower() and not name.startswith("0x")
+    return name if is_usable else f"0x{name.encode().hex()}"
 
 
 def index_of_document() -> Column:
@@ -242,6 +274,14 @@ def writer_of_document() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
+def _mode(save_mode: SaveMode) -> str:
+    return APPEND if save_mode == SaveMode.APPEND else OVERWRITE
+
+
+def _digest(loads: Sequence[Load]) -> int:
+    return zlib.crc32("".join(load.folder for load in loads).encode())
+
+
 def _safe(name: str) -> str:
     if not re.fullmatch(SAFE_NAME, name):
         raise ValueError(f"{name!r} may only hold letters, digits, '.', '_' and '-'")
