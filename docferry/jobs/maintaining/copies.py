@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.functions.documents import json_document
 from docferry.functions.json_values import as_string
 from docferry.jobs.workspace import RECORD_FIELDS, open_store
-from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields, typed_documents
+from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields
 from docferry.operators.export import EXPORT_MONTH, export_by_month
 from docferry.operators.extract import extract
 from docferry.operators.fill import held_out_accuracy, predict_labels
-from docferry.operators.load import load, load_routed
+from docferry.operators.load import load
+from docferry.operators.restore import KEY_COLUMNS, restore_dump
 from docferry.operators.retention import mark_expired
 from docferry.operators.stage import logger
 from docferry.plans.runner import reindex
-from docferry.session import materialize, observed
-from docferry.sources.files import usable_index_name
-from docferry.sources.store import SaveMode
+from docferry.session import materialize, observed, report_table
 
 RETENTION_DATE = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -91,15 +92,17 @@ def index_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the catalog's generations from the raw dump as typed indexes, with no schema given.
+    """Restore every index of the raw dump as a typed index of its own, with no schema given.
 
-    Each generation gets an index of its own. Fields that do not become columns are kept as JSON.
+    Their schemas differ, so each document is read back as the JSON of its typed ``fields``.
     """
     store = open_store(spark, data_dir)
-    documents = typed_documents(matching_indexes(store.read("index_docs"), "catalog-*"))
-    index = usable_index_name(F.col("index_name"))
-    result = load_routed(store, documents, index, save_mode=SaveMode.OVERWRITE)
-    return store.read("catalog-*") if result.report["output"] else result.rows
+    restored = [report_table(spark, [], "index_name string, document_id string, doc_version bigint, fields string")]
+    for name, index in restore_dump(store, store.read("index_docs")).items():
+        documents = store.read(index)
+        fields = json_document(documents.drop(*KEY_COLUMNS).columns)
+        restored.append(documents.select(F.lit(name), *KEY_COLUMNS, fields))
+    return reduce(DataFrame.union, restored)
 
 
 def category_fill_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.documents import RESERVED_FIELD
 from docferry.functions.json_values import kind, with_json_object
 from docferry.operators.distribute import fill_cores
 from docferry.operators.merge import latest_by_key
@@ -20,11 +19,6 @@ from docferry.operators.merge import latest_by_key
 # The top-level fields of ``_source``, for the expressions handed to ``read_fields``.
 DOCUMENT = "document"
 DOCUMENT_KEY = ("index_name", "document_id")
-# The JSON kinds that are also names of Spark types.
-PLAIN_KINDS = ("boolean", "long", "double")
-MAX_COLUMNS = 200
-OTHER_FIELDS = "other_fields"
-
 
 def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
     """The documents of the indexes whose name fits a pattern in which ``*`` stands for anything."""
@@ -67,10 +61,6 @@ def discover_schemas(dump: DataFrame) -> DataFrame:
     That is its only kind, ``double`` for a mix of whole and other numbers, ``string`` for any other
     mix, and ``null`` if it never has a value.
     """
-    return _field_types(field_kinds(dump), "index_name", "field_name")
-
-
-def _field_types(kinds_found: DataFrame, *keys: str) -> DataFrame:
     kinds = F.sort_array(F.collect_set("value_kind"))
     field_type = (
         F.when(F.size(kinds) == 0, "null")
@@ -79,35 +69,8 @@ def _field_types(kinds_found: DataFrame, *keys: str) -> DataFrame:
         .otherwise("string")
     )
     filled = F.when(F.col("value_kind").isNotNull(), F.col("n_docs")).otherwise(0)
-    return kinds_found.groupBy(*keys).agg(field_type.alias("field_type"), F.sum(filled).alias("n_filled"))
-
-
-def typed_documents(dump: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """The documents as typed rows, under the one schema that fits all indexes of the dump.
-
-    The commonest fields become columns; arrays, objects and mixed kinds are kept as text. Fields
-    beyond ``max_columns``, and those whose name Spark could not tell from a commoner one, stay
-    together as a JSON object in ``other_fields``. A source that is no object is kept there as it is.
-    """
-    document = F.col(DOCUMENT)
-    types = _column_types(dump, max_columns)
-    columns = {name: document[name].cast(data_type) for name, data_type in types.items()}
-    rest = F.map_filter(document, lambda name, _: ~name.isin(list(columns)))
-    other_fields = F.when(document.isNull(), F.col("_source")).when(F.size(rest) > 0, F.to_json(rest))
-    return read_fields(dump, {**columns, OTHER_FIELDS: other_fields})
-
-
-def _column_types(dump: DataFrame, max_columns: int) -> dict[str, str]:
-    """The Spark types of the commonest fields, skipping names that would clash as columns."""
-    found = _field_types(field_kinds(dump), "field_name")
-    commonest = found.orderBy(F.desc("n_filled"), "field_name").take(max_columns)
-    taken = {*DOCUMENT_KEY, OTHER_FIELDS, RESERVED_FIELD, ""}
-    types = {}
-    for name, field_type, _ in commonest:
-        if name.lower() not in taken:
-            taken.add(name.lower())
-            types[name] = field_type if field_type in PLAIN_KINDS else "string"
-    return types
+    per_field = field_kinds(dump).groupBy("index_name", "field_name")
+    return per_field.agg(field_type.alias("field_type"), F.sum(filled).alias("n_filled"))
 
 
 def type_conflicts(dump: DataFrame) -> DataFrame:

@@ -3,57 +3,80 @@
 from __future__ import annotations
 
 import json
+from decimal import Decimal
 
 from docferry.jobs.maintaining.copies import dump_restore
-from docferry.operators.dumps import typed_documents
+from docferry.operators.restore import restore_dump
 from tests.support import assert_same_rows, records, table_records
 
+DUMP = "_index string, _id string, _version bigint, _source string"
 
-def dump_of(spark, *sources: str):
-    rows = [("docs", str(number), 1, source) for number, source in enumerate(sources)]
-    return spark.createDataFrame(rows, "_index string, _id string, _version bigint, _source string")
 
+def dump_of(spark, *sources: str, index: str = "docs"):
+    return spark.createDataFrame([(index, str(number), 7, source) for number, source in enumerate(sources)], DUMP)
 
-def assert_holds(restored: dict, source: str) -> None:
-    """Every field of ``source`` is in a column, as it is or as text, or else in ``other_fields``."""
-    try:
-        document = json.loads(source)
-    except json.JSONDecodeError:
-        document = None
-    if not isinstance(document, dict):
-        assert restored["other_fields"] == source
-        return
-    found = restored | json.loads(restored["other_fields"] or "{}")
-    for name, value in document.items():
-        became_text = isinstance(found[name], str) and not isinstance(value, str)
-        assert (json.loads(found[name]) if became_text else found[name]) == value
 
+def exact(text: str):
+    return json.loads(text, parse_float=Decimal)
 
-def test_every_product_is_restored_whole(spark, data_dir):
-    dump = table_records(data_dir, "index_docs")
-    sources = {(row["_index"], row["_id"]): row["_source"] for row in dump}
-    restored = records(dump_restore(spark, data_dir))
-    keys = [(one["index_name"], one["document_id"]) for one in restored]
-    assert sorted(keys) == sorted(key for key in sources if key[0].startswith("catalog-"))
-    for key, one in zip(keys, restored, strict=True):
-        assert_holds(one, sources[key])
 
+def assert_restores(store, dump) -> None:
+    """Each source can be put together again from its typed row, apart from fields that are null."""
+    restored = {}
+    for name, index in restore_dump(store, dump).items():
+        documents = store.read(index)
+        for row in records(documents):
+            fields = {
+                one.metadata["field"]: exact(row[one.name]) if one.metadata["is_json"] else row[one.name]
+                for one in documents.schema
+                if one.metadata and row[one.name] is not None
+            }
+            assert (name, row["_id"]) not in restored
+            restored[name, row["_id"]] = row["_version"], row["_unparsed"], fields
+    rows = records(dump.distinct())
+    assert len(restored) == len(rows)
+    for row in rows:
+        version, unparsed, fields = restored[row["_index"], row["_id"]]
+        assert version == row["_version"]
+        if unparsed != row["_source"]:
+            expected = {name: value for name, value in exact(row["_source"]).items() if value is not None}
+            assert {name: Decimal(repr(one)) if isinstance(one, float) else one for name, one in fields.items()} == expected
 
-def test_a_dump_without_products_restores_nothing(spark, empty_dir):
-    assert dump_restore(spark, empty_dir).isEmpty()
+
+def test_every_document_of_every_index_is_restored_whole(spark, store, data_dir):
+    assert_restores(store, spark.read.parquet(f"{data_dir}/index_docs.parquet"))
+    keys = {(row["_index"], row["_id"], row["_version"]) for row in table_records(data_dir, "index_docs")}
+    assert_same_rows(dump_restore(spark, data_dir).drop("fields"), keys)
 
 
-def test_each_field_gets_the_type_that_holds_all_its_values(spark):
-    dump = dump_of(spark, '{"a":1,"b":1,"c":true,"d":1,"e":[1]}', '{"a":2,"b":0.5,"d":"x","e":null}')
-    typed = typed_documents(dump).select("a", "b", "c", "d", "e")
-    assert [data_type for _, data_type in typed.dtypes] == ["bigint", "double", "boolean", "string", "string"]
-    assert_same_rows(typed, [(1, 1.0, True, "1", "[1]"), (2, 0.5, None, "x", None)])
+def test_an_empty_dump_restores_nothing(spark, empty_dir):
+    assert dump_restore(spark, empty_dir).isEmpty()
 
 
-def test_rare_and_clashing_fields_stay_together(spark):
-    sources = ['{"level":"a","n":1}', '{"level":"b","n":2,"Level":"c"}', '{"level":"d","z":0}', "[1]"]
-    typed = typed_documents(dump_of(spark, *sources), max_columns=3)
-    assert_same_rows(
-        typed.drop("index_name", "document_id"),
-        [("a", 1, None), ("b", 2, '{"Level":"c"}'), ("d", None, '{"z":0}'), (None, None, "[1]")],
+def test_each_field_gets_the_type_that_holds_all_its_values_exactly(spark, store):
+    dump = dump_of(
+        spark,
+        '{"a":1,"b":9007199254740993,"c":true,"d":200,"e":[1],"f":1e3,"g":0.12345678901234567890123456789012345678}',
+        '{"a":2,"b":0.5,"d":"200","e":null,"h":12345678901234567890.123456789012345678,"i":0.0000000001}',
+        '{"h":1' + "0" * 37 + "}",
     )
+    assert_restores(store, dump)
+    types = dict(store.read("docs").dtypes)
+    assert [types[name] for name in "abcdefi"] == [
+        *("bigint", "decimal(17,1)", "boolean", "string", "string", "double", "decimal(10,10)")
+    ]
+    assert store.read("docs").where("_id = '1'").first()["_unparsed"] == records(dump)[1]["_source"]
+
+
+def test_many_clashing_and_unparsable_fields_survive(spark, store):
+    wide = json.dumps({f"field{number}": number for number in range(300)})
+    clashing = '{"level":"a","Level":"b","_id":1,"_index":"x","":2,"a.b":3,"`":4}'
+    assert_restores(store, dump_of(spark, wide, clashing, "[1]", "{cut", "{}", '{"n":' + "9" * 50 + "}"))
+    assert len(store.read("docs").columns) == 311
+
+
+def test_indexes_keep_their_own_names_and_schemas(spark, store):
+    names = ["a/b", "a-b", "A-b", "0x612f62", ".hidden", ""]
+    dump = spark.createDataFrame([(name, "1", 1, f'{{"own{number}":1}}') for number, name in enumerate(names)], DUMP)
+    restored = restore_dump(store, dump)
+    assert [store.read(restored[name]).columns[2:-1] for name in names] == [[f"own{n}"] for n in range(len(names))]
