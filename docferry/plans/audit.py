@@ -14,6 +14,7 @@ from docferry.functions.json_values import (
     element_fields,
     elements,
     is_string,
+    kind,
     object_elements,
     strings_in,
     with_json_object,
@@ -21,7 +22,9 @@ from docferry.functions.json_values import (
 from docferry.functions.schemas import computed_once
 from docferry.operators.distribute import fill_cores
 from docferry.operators.graphs import shortest_paths
-from docferry.plans.rules import EXTRACT, INT_RANGE, LOAD, RULES, UNNAMED, Rule
+from docferry.operators.joins import salted_join
+from docferry.plans.rules import EXTRACT, INT_RANGE, LOAD, RULES, UNNAMED, Rule, stage_runs_in
+from docferry.session import materialize
 from docferry.sources.store import SaveMode
 
 
@@ -89,13 +92,17 @@ def _follows(rule: Rule, value: Column) -> Column:
     return F.forall(elements(value), is_string)
 
 
-def _scheduled_loads(jobs: DataFrame) -> DataFrame:
-    """A row per load and environment that it lists, with the ``stages`` of its job and its ``stage``."""
+def _loads(jobs: DataFrame) -> DataFrame:
+    """A row per load, with the ``stages`` of its job and its ``stage``. Absent ``environments`` are null."""
     keys = ("type", "environments", "inputView", "outputView", "output", "saveMode")
+
+    def listed(environments: Column) -> Column:
+        return F.when(kind(environments).isNotNull(), F.coalesce(strings_in(elements(environments)), F.array()))
+
     stages = F.transform(
         element_fields(F.col("job.stages"), "$", *keys),
         lambda stage: F.struct(
-            strings_in(elements(stage["environments"])).alias("environments"),
+            listed(stage["environments"]).alias("environments"),
             *[as_string(stage[key]).alias(key) for key in keys if key != "environments"],
         ),
     )
@@ -104,21 +111,29 @@ def _scheduled_loads(jobs: DataFrame) -> DataFrame:
         .select("job_id", computed_once(stages).alias("stages"))
         .select("*", F.posexplode("stages").alias("stage_no", "stage"))
         .where(F.col("stage.type") == LOAD)
-        .withColumn("environment", F.explode(F.array_distinct("stage.environments")))
     )
 
 
+def _in_each_environment(loads: DataFrame, otherwise: Column) -> DataFrame:
+    """A row per environment that a load lists; without a list, per one of ``otherwise`` and for null."""
+    everywhere = F.array_append(otherwise, F.lit(None).cast("string"))
+    return loads.withColumn("environment", F.explode(F.array_distinct(F.coalesce("stage.environments", everywhere))))
+
+
 def unpublished_views(jobs: DataFrame) -> DataFrame:
-    """Loads whose view no earlier stage publishes in the same environment, so that they would fail."""
+    """Loads whose view no earlier stage publishes in the same environment, so that they would fail.
+
+    A load without a list of environments is tried in all that its job names, and in any other (null).
+    """
     view, environment = F.col("stage.inputView"), F.col("environment")
 
     def publishes(earlier: Column) -> Column:
-        runs = F.array_contains(earlier["environments"], environment)
+        runs = stage_runs_in(earlier["environments"], environment)
         return runs & (F.lower(earlier["outputView"]) == F.lower(view))
 
     is_published = F.exists(F.slice("stages", 1, F.col("stage_no")), publishes)
     return (
-        _scheduled_loads(jobs)
+        _in_each_environment(_loads(jobs), F.flatten(F.array_compact("stages.environments")))
         .where(view.isNotNull() & ~F.coalesce(is_published, F.lit(False)))
         .select("job_id", "stage_no", "environment", view.alias("input_view"))
     )
@@ -127,14 +142,21 @@ def unpublished_views(jobs: DataFrame) -> DataFrame:
 def overwrite_conflicts(jobs: DataFrame) -> DataFrame:
     """Indexes that several jobs load in one environment while at least one of them overwrites.
 
-    Overwrite is the default, so a job that names no save mode wipes out the work of the others.
+    Overwrite is the default, so a job that names no save mode wipes out the work of the others. A load
+    without a list of environments meets the others in all that they name, and in any other (null).
     """
     overwrites = F.coalesce(F.col("stage.saveMode") == SaveMode.OVERWRITE.value, F.lit(True))
-    per_job = (
-        _scheduled_loads(jobs)
+    loads = materialize(
+        _in_each_environment(_loads(jobs), F.array().cast("array<string>"))
         .where(F.col("stage.output").isNotNull())
-        .groupBy("environment", F.col("stage.output").alias("index_name"), "job_id")
-        .agg(F.bool_or(overwrites).alias("overwrites"))
+        .select("environment", F.col("stage.output").alias("index_name"), "job_id", overwrites.alias("overwrites"))
+    )
+    named = loads.where("environment IS NOT NULL").select("index_name", "environment").distinct()
+    unlisted = salted_join(loads.where("environment IS NULL").drop("environment"), named, "index_name", "job_id")
+    per_job = (
+        loads.unionByName(unlisted)
+        .groupBy("environment", "index_name", "job_id")
+        .agg(F.bool_or("overwrites").alias("overwrites"))
     )
     return (
         per_job.groupBy("environment", "index_name")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from docferry.sources.store import OutputMode, SaveMode
 
 EXTRACT, LOAD, TRANSFORM = "IndexExtract", "IndexLoad", "SqlTransform"
@@ -52,3 +56,13 @@ RULES = {
         "outputView": Rule("string", required=True),
     },
 }
+
+
+def runs_in(listed: Sequence[str] | None, environment: str) -> bool:
+    """A stage runs in the environments that it lists, and in all of them if it has no list."""
+    return listed is None or environment in listed
+
+
+def stage_runs_in(listed: Column, environment: Column) -> Column:
+    """``runs_in`` for a table of stages. A null environment stands for any that no list names."""
+    return listed.isNull() | F.coalesce(F.array_contains(listed, environment), F.lit(False))

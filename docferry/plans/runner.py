@@ -13,7 +13,7 @@ from docferry.operators.extract import extract, publish
 from docferry.operators.load import load
 from docferry.operators.stage import StageResult, new_report, running
 from docferry.plans.definition import Stage, read_stages
-from docferry.plans.rules import EXTRACT, LOAD
+from docferry.plans.rules import EXTRACT, LOAD, runs_in
 from docferry.sources.store import IndexStore
 from docferry.streaming.sinks import Trigger
 
@@ -34,7 +34,7 @@ def run_job(
     """
     results = []
     for stage in read_stages(definition):
-        if environment not in stage.get("environments", [environment]):
+        if not runs_in(stage.get("environments"), environment):
             continue
         settings = _settings(stage)
         if stage["type"] == EXTRACT:
