@@ -1,8 +1,8 @@
 """Following links without a limit on depth: parents of documents, and indexes that feed indexes.
 
-Both operators multiply the distance they cover with each pass, so a chain of a million links takes
-ten or twenty. Each pass is written to shared storage. That keeps plans short, survives lost
-executors, and leaves Spark free to broadcast a small side or to split a hub's skewed partition.
+Both operators double the distance they cover with each pass, so a chain of a million links takes
+twenty. A pass writes only what it changed to shared storage, which keeps plans short and survives
+lost executors. Its join is salted, since all walks of a thread meet at its root, and many paths at a hub.
 """
 
 from __future__ import annotations
@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
+from docferry.operators.joins import salted_join
 from docferry.session import materialize, observed
 
-# The jumps of one pass share a single shuffle of all walks, while the open walks soon become few.
-JUMPS_PER_PASS = 3
-
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each ``node``: the ``root_id`` and ``depth`` of its chain of parents, and a ``status``.
@@ -32,10 +30,7 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         walking = saved.where("status IS NULL")
         if not goes_deeper:
             break
-        known = reduce(DataFrame.union, finished, walking)
-        for _ in range(JUMPS_PER_PASS):
-            walking = _jump(walking, known)
-        reach *= JUMPS_PER_PASS + 1
+        walking, reach = _jump(walking, reduce(DataFrame.union, finished, walking)), 2 * reach
     ended = reduce(DataFrame.union, finished).select(
         "node", F.col("reached").alias("root_id"), F.col("depth").cast("int"), "status"
     )
@@ -46,10 +41,10 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Walks: ``reached`` lies ``depth`` steps above ``node``; ``status`` is null until it ends."""
     links = nodes.select(field(node).alias("node"), field(parent).alias("parent"))
-    present = links.select(F.col("node").alias("found"))
+    present = links.select(F.col("node").alias("parent"), F.col("node").alias("found"))
     found = F.col("found")
     status = F.when(F.col("parent").isNull(), "rooted").when(found.isNull(), "orphaned")
-    return links.join(present, F.col("parent") == found, "left").select(
+    return salted_join(links, present, "parent", "node", "left").select(
         "node",
         F.coalesce(found, F.col("node")).alias("reached"),
         found.isNotNull().cast("bigint").alias("depth"),
@@ -58,9 +53,9 @@ def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each walk by that of the node it has reached. One that has ended stays as it is."""
-    ahead = walks.toDF("start", "reached_next", "depth_next", "status_next")
-    return walking.join(ahead, F.col("reached") == F.col("start")).select(
+    """Extend each open walk by that of the node it has reached."""
+    ahead = walks.toDF("reached", "reached_next", "depth_next", "status_next")
+    return salted_join(walking, ahead, "reached", "node").select(
         "node",
         F.col("reached_next").alias("reached"),
         (F.col("depth") + F.col("depth_next")).alias("depth"),
@@ -87,14 +82,16 @@ def shortest_paths(links: DataFrame, start: str, end: str) -> DataFrame:
     followed by a known one. Only those of exactly n are extended, not all pairs of known paths.
     """
     paths = links.select(field(start).alias("start"), field(end).alias("end"), F.lit(1).alias("hops"))
-    reach = 1
+    known, reach = None, 1
     while True:
         shortest = paths.where("start <> end").groupBy("start", "end").agg(F.min("hops").alias("hops"))
-        counted, counts = observed(shortest, n_longest=F.count_if(F.col("hops") == reach))
-        known = materialize(counted)
+        new = shortest if known is None else shortest.join(known, ["start", "end"], "left_anti")
+        counted, counts = observed(new, n_longest=F.count_if(F.col("hops") == reach))
+        new = materialize(counted)
+        known = new if known is None else known.union(new)
         if counts.get["n_longest"] == 0:
             return known.toDF(start, end, "hops")
-        longest = known.where(F.col("hops") == reach).select("start", F.col("end").alias("via"))
-        extended = longest.join(known.withColumnRenamed("start", "via"), "via")
-        paths = known.union(extended.select("start", "end", F.col("hops") + reach))
+        longest = new.where(F.col("hops") == reach).select("start", F.col("end").alias("via"))
+        extended = salted_join(longest, known.withColumnRenamed("start", "via"), "via", "start")
+        paths = extended.select("start", "end", (F.col("hops") + reach).alias("hops"))
         reach *= 2

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.operators import joins, profile, reconcile
+from docferry.operators import graphs, joins, profile, reconcile
 from docferry.operators.repair import apply_repair, plan_repair
 from docferry.session import materialize, session_settings
 from tests.support import assert_same_rows, bag, shuffled_rows
@@ -62,3 +62,20 @@ def test_a_spot_check_counts_a_crowd_without_shuffling_it(spark, monkeypatch, sa
     checked = profile.spot_check(source, index, "id", "owner", per_group=5).select("id", "n_index_docs")
     assert_same_rows(checked, [(0, 0), (1, 1), (2, N_COPIES + 1), (3, 1)])
     assert max(shuffled_rows(checked)) <= (20 if sample_is_small else N_DISTINCT)
+
+
+def test_a_salted_join_deals_a_hot_key_over_all_partitions_and_keeps_every_row(spark):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_join(rows, lookup, "key", "id", "left").withColumn("task", F.spark_partition_id())
+        assert max(bag(joined.where("task >= 0").select("task")).values()) < 30_000 / 4
+    assert_same_rows(joined.drop("task"), rows.join(lookup, "key", "left"))
+
+
+def test_a_root_and_a_hub_with_a_third_of_all_rows(spark):
+    nodes = spark.range(9_000).selectExpr("id", "CASE WHEN id % 3 = 1 THEN 0 WHEN id % 3 = 2 THEN id - 1 END AS parent")
+    roots = graphs.resolve_roots(nodes, "id", "parent").select("id", "root_id", "depth")
+    assert_same_rows(roots, [(n, 0 if n % 3 else n, n % 3) for n in range(9_000)])
+    links = nodes.where("parent IS NOT NULL").union(spark.sql("SELECT 0, -1"))
+    assert bag(graphs.shortest_paths(links, "id", "parent").select("hops")) == {(1,): 6_001, (2,): 6_000, (3,): 3_000}
