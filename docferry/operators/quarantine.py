@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StringType, StructType
 
 from docferry.functions.schemas import computed_once, field
 from docferry.functions.text_types import ColumnSpec
@@ -52,14 +54,31 @@ def load_or_quarantine(
 
 
 def rejection_reason(schema: StructType, max_bytes: int = MAX_TERM_BYTES) -> Column:
-    """Why an index would refuse a row: ``not_finite``, else ``too_long``, else null."""
-    numbers = [field(one.name) for one in schema if isinstance(one.dataType, DoubleType | FloatType)]
-    texts = [field(one.name) for one in schema if isinstance(one.dataType, StringType)]
-    return F.coalesce(
-        *[F.when(F.isnan(one) | (F.abs(one) == float("inf")), "not_finite") for one in numbers],
-        *[F.when(F.octet_length(one) > max_bytes, "too_long") for one in texts],
-        F.lit(None).cast("string"),
-    )
+    """Why an index would refuse a row: ``not_finite``, else ``too_long``, else null. Any depth counts."""
+    faults = {
+        "not_finite": ((DoubleType, FloatType), lambda number: F.isnan(number) | (F.abs(number) == float("inf"))),
+        "too_long": ((StringType,), lambda text: F.octet_length(text) > max_bytes),
+    }
+    reasons = [
+        F.when(_holds(field(one.name), one.dataType, *fault), reason)
+        for reason, fault in faults.items()
+        for one in schema
+    ]
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def _holds(value: Column, data_type: DataType, kinds: tuple[type, ...], test: Callable[[Column], Column]) -> Column:
+    """Whether ``value``, or anything inside it, is of one of ``kinds`` and passes ``test``."""
+    match data_type:
+        case StructType():
+            members = (_holds(value[one.name], one.dataType, kinds, test) for one in data_type)
+            return reduce(operator.or_, members, F.lit(False))
+        case ArrayType():
+            return F.exists(value, lambda item: _holds(item, data_type.elementType, kinds, test))
+        case MapType():
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            return _holds(F.map_entries(value), ArrayType(entry), kinds, test)
+    return test(value) if isinstance(data_type, kinds) else F.lit(False)
 
 
 def type_columns(rows: DataFrame, specs: Sequence[ColumnSpec]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from docferry import FileStore, IndexExistsError, StageError, extract, load, load_routed
 from docferry.jobs.loading import writers
 from docferry.operators.distribute import key_placement
+from docferry.operators.quarantine import rejection_reason
 from docferry.session import session_settings
 from docferry.sources.files import writer_of_document
 from tests.support import assert_same_rows, physical_plan, records, table_records
@@ -158,3 +159,12 @@ def test_splitting_hot_keys_keeps_every_change(spark, data_dir):
     tenants = records(writers.write_split_hot_keys(spark, data_dir))
     sizes = Counter(row["tenant_id"] for row in table_records(data_dir, "doc_changes"))
     assert {one["tenant_id"]: one["n_docs"] for one in tenants} == sizes
+
+
+def test_values_that_an_index_refuses_are_found_at_any_depth(spark):
+    rows = spark.sql(
+        "SELECT named_struct('inner', array(number)) AS nested, array(map('key', repeat('x', size))) AS listed"
+        " FROM VALUES (1D, 1), (double('NaN'), 40000), (NULL, 40000), (NULL, NULL) AS rows(number, size)"
+    )
+    reasons = [row[0] for row in rows.select(rejection_reason(rows.schema)).collect()]
+    assert reasons == [None, "not_finite", "too_long", None]
