@@ -14,6 +14,8 @@ from docferry.session import scratch_folder
 from docferry.sources.files import FileStore
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 
+# A session setting that names a new folder, in which the next job keeps what it writes.
+OUTPUT_ROOT = "spark.docferry.outputRoot"
 # The fields of a typed record, in the order in which jobs return them.
 RECORD_FIELDS = (
     "doc_id",
@@ -34,9 +36,16 @@ CHANGED_FIELDS = ("tenant_id", "boolean_datum", "decimal_datum", "integer_datum"
 BREED_FIELDS = ("breed", "height_low_inches", "height_high_inches", "weight_low_lbs", "weight_high_lbs")
 
 
-def open_store(spark: SparkSession, data_dir: str, file_format: str = "parquet") -> FileStore:
-    """An empty store of the job's own, through which the tables can be read as indexes."""
-    return FileStore(spark, scratch_folder(spark, "indexes"), file_format, tables=data_dir)
+def output_folder(spark: SparkSession) -> str:
+    """Where a job leaves its indexes and checkpoints: ``OUTPUT_ROOT`` if it is set, or else scratch space."""
+    return spark.conf.get(OUTPUT_ROOT, None) or scratch_folder(spark, "indexes")
+
+
+def open_store(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet", root: str | None = None
+) -> FileStore:
+    """The job's own store, through which the tables can be read as indexes."""
+    return FileStore(spark, root or output_folder(spark), file_format, tables=data_dir)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.session import session_settings
 
 # How many tasks Spark aims to give a scan; the number of cores unless it is set.
 SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
@@ -43,18 +42,23 @@ def fill_cores(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = int(spark.conf.get(SCAN_PARALLELISM, None) or spark.sparkContext.defaultParallelism)
-    if rows.isStreaming or partition_count(rows) > cores or len(rows.inputFiles()) >= cores:
+    if rows.isStreaming or len(rows.inputFiles()) >= cores or partition_count(rows) > cores:
         return rows
     return rows.repartition(cores)
 
 
 def partition_count(rows: DataFrame) -> int:
-    """How many partitions ``rows`` has, empty ones included, without computing any of them.
+    """How many partitions ``rows`` is planned to have, empty ones included, without computing any of them.
 
-    Adaptive execution is off while asking, since it would run every shuffle to find the answer.
+    Adaptive execution would run every shuffle to find the answer, so a copy of the session is asked
+    that has it turned off.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        return rows.select("*").rdd.getNumPartitions()
+    spark = rows.sparkSession
+    planner = spark._jsparkSession.cloneSession()
+    planner.conf().set("spark.sql.adaptive.enabled", "false")
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    planned = datasets.ofRows(planner, rows._jdf.queryExecution().analyzed())
+    return planned.queryExecution().toRdd().getNumPartitions()
 
 
 def partition_sizes(rows: DataFrame, partition: Column, num_partitions: int) -> DataFrame:

@@ -32,7 +32,8 @@ def extract(
 
     The view is lazy, so the filters and field lists of later queries reach the source. With
     ``persist`` it is cached and counted at once instead; the caller releases it by
-    ``result.rows.unpersist()``. ``params`` go to the reader unchanged.
+    ``result.rows.unpersist()``. ``params`` go to the reader unchanged. With ``partition_by`` alone,
+    Spark settles the number of partitions as it runs, so it is reported only for a cached view.
 
     An index cannot be followed as a stream. In a ``streaming`` job it is therefore not opened, and
     the view has neither rows nor columns.
@@ -45,10 +46,11 @@ def extract(
         rows = distribute(documents, num_partitions, partition_by)
         report["inputFiles"] = len(documents.inputFiles())
         report["outputColumns"] = len(rows.columns)
-        report["numPartitions"] = num_partitions or partition_count(rows)
+        report["numPartitions"] = num_partitions or (None if partition_by else partition_count(rows))
         publish(rows, output_view, immutable_views)
         if persist:
             report["records"] = rows.persist(storage_level).count()
+            report["numPartitions"] = report["numPartitions"] or rows.select("*").rdd.getNumPartitions()
     return StageResult(rows, report)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.documents import RESERVED_FIELD, drop_reserved
 from docferry.functions.schemas import view_identifier
-from docferry.operators.distribute import distribute
+from docferry.operators.distribute import distribute, partition_count
 from docferry.operators.stage import Report, StageResult, logger, masked, new_report, running
 from docferry.session import observed
 from docferry.sources.files import FileStore
@@ -43,8 +43,9 @@ def load(
 
     A batch follows ``save_mode``, **Overwrite unless told otherwise**, and is shuffled only for
     ``num_partitions``, ``partition_by`` or ``split_hot_keys``; see ``distribute``. Its ``records``
-    are counted while they are written. A ``label`` makes the load safe to repeat: a file store skips
-    a label that it has seen.
+    are counted while they are written, if the store allows. Unless it was set, ``numPartitions`` is
+    that of the view for a connector, and the number of writers for a file index. A ``label`` makes
+    the load safe to repeat: a file store skips a label that it has seen.
 
     A stream follows ``output_mode`` and ``trigger``, and saves its progress at ``checkpoint``. That
     defaults to one place per index and view name, so two unnamed streams into one index each need
@@ -75,8 +76,9 @@ def load(
                 state_partitions=state_partitions,
             )
         else:
-            report["numPartitions"] = num_partitions
-            rows = distribute(rows, num_partitions, partition_by, split_hot_keys)
+            is_file_index = isinstance(store, FileStore)
+            report["numPartitions"] = num_partitions or (None if is_file_index else partition_count(rows))
+            view, rows = rows, distribute(rows, num_partitions, partition_by, split_hot_keys)
             counted, counts = observed(
                 rows, records=F.count("*"), writers=F.max(F.spark_partition_id() + 1)
             )
@@ -85,9 +87,13 @@ def load(
             )
             if not written:
                 report.update(skipped=True, records=0)
-            elif store.counts_records:
+            elif not store.counts_records:
+                # Whether an Ignore wrote anything is known to the connector alone.
+                report["records"] = None if save_mode == SaveMode.IGNORE else view.count()
+            else:
                 report["records"] = counts.get["records"]
-                report["numPartitions"] = num_partitions or counts.get["writers"] or 0
+                if is_file_index:
+                    report["numPartitions"] = num_partitions or counts.get["writers"] or 0
     return StageResult(rows, report, query)
 
 

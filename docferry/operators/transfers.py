@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType
 
 from docferry.functions.documents import drop_reserved
-from docferry.functions.schemas import field
+from docferry.functions.schemas import WHOLE_NUMBERS, field
 from docferry.functions.temporal import temporal_to_millis
 from docferry.operators.extract import extract, publish
 from docferry.operators.load import load
 from docferry.operators.reconcile import Verdict, require_equal, verify
 from docferry.sources.csv_files import read_csv
-from docferry.sources.store import IndexStore
+from docferry.sources.store import IndexStore, Params
 
 
 def load_csv(
@@ -41,3 +42,23 @@ def round_trip(store: IndexStore, rows: DataFrame, index: str, view: str = "roun
     load(store, rows, index)
     extracted = extract(store, index, view).rows
     return verify(temporal_to_millis(drop_reserved(rows)), temporal_to_millis(extracted))
+
+
+def extract_verified(
+    store: IndexStore, index: str, source: DataFrame, params: Params | None = None, view: str = "extracted"
+) -> DataFrame:
+    """Extract an index that was loaded from ``source``; fail if a distinct row is only in one of them.
+
+    Times come back as epoch milliseconds. A connector may guess narrower types for whole numbers, or
+    none for nulls, so these get the source's again. It need not create an index for no rows at all.
+    """
+    expected = temporal_to_millis(drop_reserved(source))
+    if expected.isEmpty():
+        return expected
+    found = temporal_to_millis(extract(store, index, view, params=params).rows)
+    for one in expected.schema:
+        guess = found.schema[one.name].dataType if one.name in found.columns else None
+        if guess == NullType() or (guess in WHOLE_NUMBERS and one.dataType in WHOLE_NUMBERS):
+            found = found.withColumn(one.name, field(one.name).cast(one.dataType))
+    require_equal(expected, found)
+    return found

@@ -20,7 +20,7 @@ class ConnectorStore:
     such as nodes, port and TLS. A stage's own params win over them.
 
     Turn ``counts_records`` on for a connector built on Data Source V2. Older ones write outside the
-    plan that Spark observes, so their loads report no record count.
+    plan that Spark observes, so their loads read the view a second time to count its records.
     """
 
     spark: SparkSession

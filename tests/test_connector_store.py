@@ -7,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from docferry import ConnectorStore, StageError, extract, load
+from docferry import ConnectorStore, StageError, VerificationError, extract, load
+from docferry.jobs.loading.connectors import connector_roundtrip_job
 from docferry.operators.transfers import round_trip
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 from docferry.streaming.sources import replay_table
@@ -27,7 +28,19 @@ def test_keys_and_times_are_left_to_the_connector(spark, tmp_path):
     report = load(store, rows, str(index), partition_by=["owner"]).report
     assert sorted(folder.name for folder in index.glob("owner=*")) == ["owner=0", "owner=1"]
     assert dict(store.read(str(index)).dtypes)["day"] == "date"
-    assert "records" not in report
+    assert report["records"] == 4
+
+
+@pytest.mark.parametrize(("settings", "n_partitions"), [({}, 7), ({"partition_by": ["id"]}, 7), ({"num_partitions": 2}, 2)])
+def test_every_batch_load_reports_its_partitions_and_records(spark, tmp_path, settings, n_partitions):
+    rows = spark.sql("SELECT id % 2 AS id, 'x' AS text FROM range(3)").repartition(7)
+    report = load(ConnectorStore(spark, "orc"), rows, str(tmp_path / "docs"), **settings).report
+    assert (report["numPartitions"], report["records"]) == (n_partitions, 3)
+
+
+def test_the_round_trip_job_fails_on_a_connector_that_loses_values(spark, odd_dir):
+    with pytest.raises(VerificationError):
+        connector_roundtrip_job(spark, odd_dir, "csv", {"header": "true"})
 
 
 def test_save_modes_are_left_to_the_connector(spark, tmp_path):

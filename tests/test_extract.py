@@ -28,7 +28,7 @@ def test_a_lazy_extract_reports_without_reading(spark, store):
         "params": {"any": "thing"},
         "inputFiles": 2,
         "outputColumns": 2,
-        "numPartitions": 8,
+        "numPartitions": None,
     }
     assert spark.table("view").count() == 10
 
@@ -107,3 +107,11 @@ def test_compound_keys_go_to_exactly_n_partitions(spark, data_dir):
     assert {(one["tenant_id"], one["boolean_datum"]): one["n_rows"] for one in keys} == sizes
     assert {(one["n_partitions"], one["view_partitions"]) for one in keys} == {(1, 5)}
     assert {one["partition_no"] for one in keys} <= set(range(5))
+
+
+def test_a_keyed_extract_reports_no_partition_count_that_its_view_lacks(spark, store):
+    store.write(spark.range(100), "docs")
+    assert extract(store, "docs", "keyed", partition_by=["id"]).report["numPartitions"] is None
+    cached = extract(store, "docs", "keyed", partition_by=["id"], persist=True)
+    assert cached.report["numPartitions"] == spark.table("keyed").rdd.getNumPartitions()
+    cached.rows.unpersist()

@@ -11,6 +11,7 @@ JOBS = ready_made_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 # Jobs in which no rows at all take a path of their own.
 SPECIAL_WHEN_EMPTY = [
+    "connector_roundtrip_job",
     "dataset_diff",
     "incremental_load",
     "index_export_job",
@@ -24,6 +25,7 @@ SPECIAL_WHEN_EMPTY = [
     "stream_load_job",
     "stream_monthly_load",
     "stream_quarantine_load",
+    "stream_window_rollup",
     "write_overwrite",
 ]
 
