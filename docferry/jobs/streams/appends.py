@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from docferry.errors import VerificationError
 from docferry.functions.temporal import instant
 from docferry.jobs.workspace import catching_up, open_store, table_path, view_of
+from docferry.operators.distribute import partition_count
 from docferry.operators.extract import extract
 from docferry.operators.gaps import counter_gaps
 from docferry.operators.load import load
 from docferry.operators.lookup import enrich
 from docferry.operators.repair import compact_index
 from docferry.streaming.change_log import load_once_per_id
+from docferry.streaming.sinks import state_partitions_for
 from docferry.streaming.sources import counter_stream, replay_table
 
 HANDOVER = datetime(2025, 5, 1, tzinfo=UTC)
@@ -65,7 +67,9 @@ def stream_dedup_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = open_store(spark, data_dir)
     changes = view_of(replay_table(spark, table_path(data_dir, "doc_changes")), "change_stream")
-    load_once_per_id(store, changes, "changes", "change_id", **catching_up(store, "changes")).wait()
+    n_stores = state_partitions_for(spark, partition_count(store.read("doc_changes")))
+    settings = {"state_partitions": n_stores, **catching_up(store, "changes")}
+    load_once_per_id(store, changes, "changes", "change_id", **settings).wait()
     return store.read("changes")
 
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import time
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from docferry.functions.temporal import instant
 from docferry.jobs.workspace import CHANGED_FIELDS, catching_up, open_store, view_of
+from docferry.operators.extract import extract
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed
-from docferry.session import report_table, scratch_folder, session_settings
+from docferry.session import materialize, report_table, scratch_folder, session_settings
 from docferry.streaming.change_log import UpsertIndex
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 from docferry.streaming.sources import LandingFolder
 
 FIRST_STOP = datetime(2025, 4, 1, tzinfo=UTC)
 LATER_DELIVERY = datetime(2025, 6, 1, tzinfo=UTC)
+N_PORTIONS = 4
 
 
 def _deliveries(rows: DataFrame, arrival: str, cut: datetime = FIRST_STOP) -> list[DataFrame]:
@@ -60,7 +64,7 @@ def stream_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep an index current from the feed's writes and deletes, across a stop halfway.
+    """Keep an index current from the feed's writes and deletes, across two stops.
 
     The highest version wins whichever batch brings it, and a late write does not undo a delete.
     """
@@ -69,8 +73,57 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     index = UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS))
     landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
     before_stop, after_stop = _deliveries(feed, "arrived_ts")
-    for backlog in ([before_stop], _deliveries(after_stop, "arrived_ts", LATER_DELIVERY)):
-        for arrivals in backlog:
-            landing.deliver(arrivals)
-        index.follow(landing.stream(batches=3), **catching_up(store, index.name)).wait()
+    for arrivals in (before_stop, *_deliveries(after_stop, "arrived_ts", LATER_DELIVERY)):
+        landing.deliver(arrivals)
+        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
     return index.documents()
+
+
+def stream_stop_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stop a stream that has no end of its own in mid-run, resume it, and count each tick both times.
+
+    The ticks arrive in four portions. The stop comes as the second is taken up, without waiting for
+    its batch. Index, checkpoint and arrivals stay under ``root``, a new folder, if one is given.
+    """
+    store = open_store(spark, data_dir, root=root)
+    ticks = store.read("rate_ticks")
+    turn = (F.monotonically_increasing_id() + F.spark_partition_id()) % N_PORTIONS
+    dealt = materialize(ticks.withColumn("portion", turn))
+    portions = [dealt.where(F.col("portion") == number).drop("portion") for number in range(N_PORTIONS)]
+    landing = LandingFolder(spark, f"{store.root}/_arrivals", ticks.schema)
+    landing.deliver(ticks.limit(0))
+
+    def run_until_stopped(awaited: list[DataFrame], under_way: DataFrame | None) -> tuple[DataFrame, bool]:
+        query = load(store, view_of(landing.stream(), "tick_stream"), "ticks").query
+        try:
+            for portion in awaited:
+                landing.deliver(portion)
+            query.processAllAvailable()
+            if under_way is not None:
+                landing.deliver(under_way)
+                _await_next_batch(query)
+            was_running = query.isActive
+        finally:
+            query.stop()
+        return extract(store, "ticks", "ticks").rows, was_running
+
+    at_stop, ran_at_stop = run_until_stopped(portions[:1], under_way=portions[1])
+    at_end, ran_at_end = run_until_stopped(portions[2:], under_way=None)
+    is_final = F.col("is_final")
+    return (
+        at_end.withColumn("is_final", F.lit(True))
+        .union(at_stop.withColumn("is_final", F.lit(False)))
+        .groupBy("run_id", "tick_value")
+        .agg(
+            F.max("tick_ts").alias("tick_ts"),
+            F.count_if(is_final).alias("n_docs"),
+            F.count_if(~is_final).alias("n_at_stop"),
+        )
+        .withColumn("was_running", F.lit(ran_at_stop and ran_at_end))
+    )
+
+
+def _await_next_batch(query: StreamingQuery, patience: float = 1.0) -> None:
+    deadline = time.monotonic() + patience
+    while not query.status["isDataAvailable"] and time.monotonic() < deadline:
+        time.sleep(0.01)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from docferry.jobs.workspace import catching_up, open_store, table_path, view_of
 from docferry.operators.distribute import partition_count
-from docferry.operators.load import load
-from docferry.sources.files import FileStore
-from docferry.sources.store import OutputMode
-from docferry.streaming.change_log import KeyedIndex
+from docferry.operators.load import load, load_each_batch
+from docferry.operators.stage import StageResult
+from docferry.sources.store import OutputMode, SaveMode
+from docferry.streaming.change_log import KeyedIndex, SummedIndex
 from docferry.streaming.rollups import hourly_totals, lateness
+from docferry.streaming.sinks import state_partitions_for
 from docferry.streaming.sources import replay_table
 
 ALLOWED_DELAY = timedelta(hours=1)
@@ -29,7 +30,15 @@ def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("op_type") == "delete").alias("n_deletes"),
         F.max("event_ts").alias("last_event_ts"),
     )
-    return _keep_complete(store, view_of(totals, "tenant_totals"), "tenant-totals")
+    load(
+        store,
+        view_of(totals, "tenant_totals"),
+        "tenant-totals",
+        output_mode=OutputMode.COMPLETE,
+        state_partitions=state_partitions_for(spark),
+        **catching_up(store, "tenant-totals"),
+    ).wait()
+    return store.read("tenant-totals")
 
 
 def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +59,7 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
         index.name,
         output_mode=OutputMode.UPDATE,
         each_batch=index.compact_if_due,
-        state_partitions=_state_partitions(spark, partition_count(store.read("doc_changes"))),
+        state_partitions=state_partitions_for(spark, partition_count(store.read("doc_changes"))),
         **catching_up(store, index.name),
     ).wait()
     return index.documents()
@@ -59,42 +68,23 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per operation. Late and undated changes go to a side index instead.
 
-    The two loads run side by side on the same input, so every row ends up in exactly one of them.
+    Each batch is read once and split, so every row ends up in exactly one of the two. It adds to the
+    totals only for the hours that it touches.
     """
     store = open_store(spark, data_dir)
-    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
-    judged = changes.withColumn("reason", lateness("event_ts", "arrived_ts", ALLOWED_DELAY))
-    totals = hourly_totals(
-        judged.where("reason IS NULL"),
-        "event_ts",
-        ["op_type"],
-        F.count("*").alias("n_rows"),
-        F.sum("integer_datum").alias("integer_sum"),
-    )
-    set_aside = view_of(judged.where("reason IS NOT NULL"), "changes_set_aside")
-    side_output = load(store, set_aside, "set-aside", **catching_up(store, "set-aside"))
-    try:
-        return _keep_complete(store, view_of(totals, "hourly_totals"), "hourly-totals")
-    finally:
-        side_output.wait()
-
+    totals = SummedIndex(store, "hourly-totals", ["window_start", "op_type"])
+    sums = F.count("*").alias("n_rows"), F.sum("integer_datum").alias("integer_sum")
+
+    def count_or_set_aside(batch: DataFrame, label: str) -> StageResult:
+        judged = batch.withColumn("reason", lateness("event_ts", "arrived_ts", ALLOWED_DELAY)).persist()
+        try:
+            load(store, judged.where("reason IS NOT NULL"), "set-aside", save_mode=SaveMode.APPEND, label=label)
+            hours = hourly_totals(judged.where("reason IS NULL"), "event_ts", ["op_type"], *sums)
+            return load(store, totals.compact_if_due(hours), totals.name, save_mode=SaveMode.APPEND, label=label)
+        finally:
+            judged.unpersist()
 
-def _keep_complete(store: FileStore, view: str, index: str) -> DataFrame:
-    load(
-        store,
-        view,
-        index,
-        output_mode=OutputMode.COMPLETE,
-        state_partitions=_state_partitions(store.spark),
-        **catching_up(store, index),
-    ).wait()
-    return store.read(index)
-
-
-def _state_partitions(spark: SparkSession, input_splits: int = 0) -> int:
-    """A state store per core, or per input split where state grows with the input.
-
-    Every store commits at every trigger, so more than that, up to the session's setting, is waste.
-    """
-    wanted = max(spark.sparkContext.defaultParallelism, input_splits)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    changes = replay_table(spark, table_path(data_dir, "doc_changes"))
+    load_each_batch(changes, count_or_set_aside, **catching_up(store, totals.name)).wait()
+    totals.compact()
+    return store.read(totals.name)

@@ -2,59 +2,87 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import KW_ONLY, dataclass
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.schemas import field
+from docferry.errors import IndexChangedError
+from docferry.functions.schemas import field, view_identifier
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed, latest_by_key, not_yet_stored
 from docferry.operators.stage import StageResult
-from docferry.sources.files import FileStore
-from docferry.streaming.sinks import REVISION
+from docferry.session import materialize
+from docferry.sources.files import APPEND, REWRITE, FileStore
+from docferry.streaming.sinks import REVISION, label_prefix
 
 MAX_LOADS = 64
 
 
 @dataclass(frozen=True)
-class KeyedIndex:
-    """An index in which, per key, the row that is greatest by ``order`` is the current document.
+class MergedIndex(ABC):
+    """An index in which a document is the ``merge`` of all stored rows with its ``keys``.
 
-    A batch is merged by appending its own winners, so a trigger costs as much as its changes. Once
-    ``max_loads`` have piled up they are folded into one. The default order fits what a load in
-    output mode Update writes.
+    A trigger only appends, so it costs as much as its batch. Once ``max_loads`` batches have piled up,
+    they are folded into one without touching anything older. ``compact`` folds everything, and may run
+    as a job of its own while the stream goes on.
     """
 
     store: FileStore
     name: str
     keys: Sequence[str]
-    order: Sequence[str] = (REVISION,)
+    _: KW_ONLY
     max_loads: int = MAX_LOADS
 
+    @abstractmethod
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the same columns. Merging in several steps must give the same."""
+
     def documents(self) -> DataFrame:
-        return self._winners(self.store.read(self.name)).drop(REVISION)
+        return self.merge(self.store.read(self.name)).drop(REVISION)
 
     def compact(self) -> None:
         """Rewrite the index with one row per key; what it holds stays the same."""
-        self.store.write(self._winners(self.store.read(self.name)), self.name)
+        self.store.rewrite(self.name, self.merge)
 
     def compact_if_due(self, batch: DataFrame) -> DataFrame:
         """A step for ``load(each_batch=...)`` that tidies up between batches."""
-        if len(self.store.current(self.name)) >= self.max_loads:
-            self.compact()
+        loads = self.store.current(self.name)
+        n_batches = len(list(takewhile(lambda load: load.mode == APPEND, reversed(loads))))
+        if n_batches >= self.max_loads:
+            with suppress(IndexChangedError):
+                self.store.rewrite(self.name, self.merge, first_load=len(loads) - n_batches)
         return batch
 
     def merge_step(self, batch: DataFrame) -> DataFrame:
         """A step for ``load(each_batch=...)`` for batches that may hold a key several times."""
-        return self._winners(self.compact_if_due(batch))
+        return self.merge(self.compact_if_due(batch))
+
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class KeyedIndex(MergedIndex):
+    """Per key, the row that is greatest by ``order`` wins. The default fits output mode Update."""
+
+    order: Sequence[str] = (REVISION,)
+
+    def merge(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, self.order)
 
 
+@dataclass(frozen=True)
+class SummedIndex(MergedIndex):
+    """Per key, all other columns are added up, so a batch writes only its own share of the totals."""
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        totals = [F.sum(field(name)).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*map(field, self.keys)).agg(*totals)
+
+
 @dataclass(frozen=True)
 class UpsertIndex:
     """An index kept current from a stream of whole-document writes and deletes.
@@ -70,7 +98,7 @@ class UpsertIndex:
 
     @property
     def _log(self) -> KeyedIndex:
-        return KeyedIndex(self.store, self.name, [self.feed.key], self.feed.order, self.max_loads)
+        return KeyedIndex(self.store, self.name, [self.feed.key], self.feed.order, max_loads=self.max_loads)
 
     def follow(self, changes: DataFrame, **settings: Any) -> StageResult:
         """Start merging a stream of changes; ``settings`` are those of ``load``."""
@@ -86,13 +114,18 @@ def load_once_per_id(
 ) -> StageResult:
     """Start appending an at-least-once stream so that the index holds each id once.
 
-    The index is its own record of what has been seen. So a copy is caught however late it comes,
-    also after a restart or a batch backfill, and no stream state grows with the feed. A row without
-    an id stops the stream, since it could not be told from a copy.
+    The ids that were seen are the stream's state. It lies on the executors' disks and in the checkpoint,
+    and never expires, so a copy is caught however late it comes and no trigger reads the index. Only if
+    others have loaded the index too, as in a backfill, is each batch also held against the stored ids
+    in its range. A row without an id stops the stream, since it could not be told from a copy.
     """
     has_id = F.assert_true(field(id_column).isNotNull(), f"a row has no {id_column}").isNull()
+    rows = store.spark.table(view_identifier(source)) if isinstance(source, str) else source
 
-    def unseen(batch: DataFrame) -> DataFrame:
-        return not_yet_stored(store, batch.where(has_id), index, id_column, ids_grow=True)
+    def unless_backfilled(batch: DataFrame) -> DataFrame:
+        own = label_prefix(batch)
+        if all(one.label.startswith(own) or one.mode.startswith(REWRITE) for one in store.history(index)):
+            return batch
+        return not_yet_stored(store, materialize(batch), index, id_column, ids_grow=True)
 
-    return load(store, source, index, each_batch=unseen, **settings)
+    return load(store, rows.where(has_id).dropDuplicates([id_column]), index, each_batch=unless_backfilled, **settings)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -87,18 +87,31 @@ class IndexSink:
         return self.store.write(rows, self.index, save_mode, self.params, label=label)
 
 
+def label_prefix(batch: DataFrame) -> str:
+    """While a micro-batch is being written, what the labels of all batches of its stream begin with."""
+    return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-"
+
+
 def _labelled(write: BatchWrite) -> Callable[[DataFrame, int], None]:
     """Label each write with its stream and batch number, which makes a replay after a crash harmless."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not write(batch, f"stream-{stream_id}-{batch_id}"):
+        if not write(batch, f"{label_prefix(batch)}{batch_id}"):
             # A replayed batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
 
     return on_batch
 
 
+def state_partitions_for(spark: SparkSession, input_splits: int = 0) -> int:
+    """A state store per core, or per input split where state grows with the input.
+
+    Every store commits at every trigger, so more than that, up to the session's setting, is waste.
+    """
+    wanted = max(spark.sparkContext.defaultParallelism, input_splits)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def _starting(
     rows: DataFrame,

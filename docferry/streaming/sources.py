@@ -8,11 +8,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.schemas import field
 from docferry.session import scratch_folder
 
+MAX_BATCH_BYTES = 64 << 30
+# Files are never quite equal, so a batch may exceed an even share of its table by this factor.
+FILE_SIZE_SLACK = 1.1
+
 
 @dataclass(frozen=True)
 class LandingFolder:
@@ -25,33 +30,40 @@ class LandingFolder:
     def deliver(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 
-    def stream(self, batches: int | None = None) -> DataFrame:
-        """The files that are there or arrive later, each read once.
-
-        ``batches`` limits the size of a micro-batch to that fraction of the files there now.
-        """
-        reader = self.spark.readStream.schema(self.schema)
-        if batches is not None:
-            n_files = len(self.spark.read.schema(self.schema).parquet(self.path).inputFiles())
-            reader = reader.option("maxFilesPerTrigger", max(1, math.ceil(n_files / batches)))
+    def stream(self, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+        """The files that are there or arrive later, each read once, ``batch_bytes`` or one file at a time."""
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(self.path)
 
 
 def replay_table(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    batches: int = 3,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream a stored Parquet table, or some of its ``columns``, in about ``batches`` batches.
+    """Stream a stored Parquet table, or some of its ``columns``, in ``batches`` or more batches.
 
-    A table with enough files is streamed where it lies. One with fewer is first cut into more
-    files in scratch space, without a shuffle, since a file is the least that a batch can hold.
+    No batch exceeds its share of the table or ``max_batch_bytes``. A file is the least that a batch
+    can hold, so a table with a file that is too large is first cut finer in scratch space.
     """
     table = spark.read.parquet(path)
     if columns is not None:
         table = table.select(*map(field, columns))
-    if len(table.inputFiles()) < max(batches, 2):
+    size, largest = _file_sizes(spark, path)
+    n_batches = max(batches, math.ceil(size / max_batch_bytes))
+    if largest > FILE_SIZE_SLACK * size / n_batches:
         path = f"{scratch_folder(spark, 'replay')}/rows"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-    return LandingFolder(spark, path, table.schema).stream(batches)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_batches)).parquet(path)
+        size, _ = _file_sizes(spark, path)
+    batch_bytes = min(math.ceil(FILE_SIZE_SLACK * size / n_batches), max_batch_bytes)
+    return LandingFolder(spark, path, table.schema).stream(batch_bytes)
+
+
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes of all files of a table and of its largest. No file is opened."""
+    return tuple(spark.read.format("binaryFile").load(path).agg(F.sum("length"), F.max("length")).first())
 
 
 def counter_stream(spark: SparkSession, rows_per_batch: int) -> DataFrame:

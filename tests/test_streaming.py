@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -11,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from docferry import FileStore, StageError, load, load_each_batch, load_routed
 from docferry.jobs.streams.appends import rate_source
+from docferry.jobs.streams.restarts import stream_stop_job
 from docferry.operators.merge import ChangeFeed
 from docferry.operators.quarantine import load_or_quarantine
-from docferry.streaming.change_log import KeyedIndex, UpsertIndex, load_once_per_id
+from docferry.streaming.change_log import KeyedIndex, SummedIndex, UpsertIndex, load_once_per_id
 from docferry.streaming.rollups import lateness
 from docferry.streaming.sinks import REVISION, STATE_ON_DISK, UNTIL_CAUGHT_UP
 from docferry.streaming.sources import LandingFolder, replay_table
@@ -154,7 +156,7 @@ def test_a_late_write_does_not_undo_a_delete_even_after_compaction(spark, store,
     ):
         index.follow(feed.arrive(values), **feed.settings).wait()
     assert_same_rows(index.documents(), [(2, 5, 2, "new"), (3, 1, 4, "kept")])
-    assert [one.mode for one in store.current("docs")] == ["overwrite", "append"]
+    assert [one.mode.partition("-")[0] for one in store.current("docs")] == ["rewrite", "append"]
 
 
 def test_a_table_is_replayed_in_several_batches(spark, store, tmp_path):
@@ -166,6 +168,63 @@ def test_a_table_is_replayed_in_several_batches(spark, store, tmp_path):
         assert (path in query.lastProgress["sources"][0]["description"]) == (n_files == 6)
 
 
+def test_no_batch_exceeds_its_limit_in_bytes(spark, store, tmp_path):
+    spark.range(0, 60, numPartitions=12).write.parquet(str(tmp_path / "table"))
+    largest = max(part.stat().st_size for part in tmp_path.glob("table/part-*"))
+    stream = replay_table(spark, str(tmp_path / "table"), max_batch_bytes=2 * largest)
+    query = load(store, stream, "docs", trigger=UNTIL_CAUGHT_UP).wait().query
+    assert [batch["numInputRows"] for batch in query.recentProgress] == [10] * 6
+
+
+@pytest.fixture
+def loads_read(monkeypatch) -> list[int]:
+    """How many loads each read of a file index opens."""
+    counts, read = [], FileStore._read_loads
+
+    def counting(store, loads, *rest):
+        counts.append(sum(map(len, loads.values())))
+        return read(store, loads, *rest)
+
+    monkeypatch.setattr(FileStore, "_read_loads", counting)
+    return counts
+
+
+def test_deduplicating_never_reads_the_index_and_reads_each_batch_once(spark, store, tmp_path, loads_read):
+    feed = Feed(spark, tmp_path)
+    for number in range(1, 7):
+        feed.arrive(f"(0), ({number})")
+    stream = feed.landing.stream(batch_bytes=1)
+    query = load_once_per_id(store, stream, "docs", "id", state_partitions=1, **feed.settings).wait().query
+    assert not loads_read and [batch["numInputRows"] for batch in query.recentProgress] == [2] * 6
+    assert_same_rows(store.read("docs"), [(number,) for number in range(7)])
+
+
+@pytest.mark.parametrize("kind", [partial(KeyedIndex, order=["n"]), SummedIndex])
+def test_a_trigger_merges_only_recent_batches_and_never_the_base(spark, store, tmp_path, loads_read, kind):
+    feed, index = Feed(spark, tmp_path, "id bigint, n bigint"), kind(store, "docs", ["id"], max_loads=3)
+    load(store, spark.sql("SELECT id, 0L AS n FROM range(1000)"), "docs")
+    base = store.current("docs")[0]
+    for number in range(10):
+        feed.arrive(f"({number}, 5)")
+    load(store, feed.landing.stream(batch_bytes=1), "docs", each_batch=index.merge_step, **feed.settings).wait()
+    assert loads_read == [3, 3, 3] and store.current("docs")[0] == base and len(store.current("docs")) == 5
+    assert_same_rows(index.documents(), [(number, 5 * (number < 10)) for number in range(1000)])
+
+
+def test_a_stream_that_is_stopped_midway_resumes_and_its_index_stays_where_it_was_asked_for(spark, data_dir, tmp_path):
+    found = records(stream_stop_job(spark, data_dir, root=str(tmp_path / "kept")))
+    ticks = Counter((tick["run_id"], tick["tick_value"]) for tick in table_records(data_dir, "rate_ticks"))
+    assert {(row["run_id"], row["tick_value"]): row["n_docs"] for row in found} == ticks
+    assert all(row["was_running"] and row["n_at_stop"] <= row["n_docs"] for row in found)
+    assert 0 < sum(row["n_at_stop"] for row in found) < ticks.total() and not spark.streams.active
+    assert FileStore(spark, str(tmp_path / "kept")).read("ticks").count() == ticks.total()
+    assert list(tmp_path.glob("kept/ticks/_progress/*/commits/*"))
+
+
+def test_a_stream_without_any_input_can_be_stopped_and_resumed(spark, empty_dir):
+    assert stream_stop_job(spark, empty_dir).isEmpty()
+
+
 def test_lateness_depends_on_the_row_alone(spark):
     rows = spark.sql(
         "SELECT timestamp_micros(event) AS event, timestamp_micros(1000000) AS arrival"
