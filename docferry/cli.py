@@ -14,12 +14,15 @@ from pyspark.sql import SparkSession
 
 from docferry.errors import StageError, VerificationError
 from docferry.jobs.catalog import ready_made_jobs
+from docferry.jobs.workspace import OUTPUT_ROOT
 from docferry.operators.extract import publish
 from docferry.operators.transfers import round_trip
 from docferry.plans.definition import JobDefinitionError, read_stages
 from docferry.plans.runner import run_job
+from docferry.session import session_settings
 from docferry.sources.connector import ConnectorStore
 from docferry.sources.files import FileStore
+from docferry.sources.filesystem import SharedPath
 from docferry.sources.store import IndexStore
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 from docferry.streaming.sources import LandingFolder
@@ -70,7 +73,11 @@ def _round_trip(options: argparse.Namespace) -> int:
 
 
 def _job(options: argparse.Namespace) -> int:
-    result = ready_made_jobs()[options.name](_session(), options.data_dir)
+    spark = _session()
+    if options.root and SharedPath(spark, options.root).names():
+        raise FileExistsError(f"{options.root} is not empty")
+    with session_settings(spark, {OUTPUT_ROOT: options.root} if options.root else {}):
+        result = ready_made_jobs()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -136,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a ready-made job over a folder of tables")
     job.add_argument("name", choices=ready_made_jobs(), metavar="name")
     job.add_argument("data_dir")
+    job.add_argument("--root", help="a new folder that keeps the indexes and checkpoints of the job")
     job.add_argument("--output", help="a new folder for the result; without it, some rows are shown")
     job.set_defaults(command=_job)
 
