@@ -198,14 +198,16 @@ def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
         counted = np.bincount(slots, counts * (senders == COUNTED)).astype(np.int64)
         trained = np.bincount(slots, counts * (senders != UNSEEN)).astype(np.int64)
         own_slots, once = np.split(slots, np.cumsum(lengths)[:-1]), np.arange(len(asked)) == 0
-        without_own = (_pack(counted[own]) if role == DELETED else None for own, role in zip(own_slots, roles, strict=True))
+        without_deleted = [
+            _pack(counted[own]) if role == DELETED else None for own, role in zip(own_slots, roles, strict=True)
+        ]
         return pa.table(
             {
                 "block": asked["block"],
                 "order": np.full(len(asked), order),
                 "shard": asked["shard"],
                 "trained": [_pack(trained[own]) for own in own_slots],
-                "counted": pa.array(without_own, pa.binary()),
+                "counted": pa.array(without_deleted, pa.binary()),
                 "n_trained": once * np.count_nonzero(trained),
                 "n_counted": once * np.count_nonzero(counted),
             }
@@ -231,7 +233,8 @@ def _estimates(
         parts = answers.filter(pc.equal(answers["order"], n)).sort_by("shard")["counts"]
         counts.append(np.concatenate([_unpack(part) for part in parts])[np.unique(ngrams, return_inverse=True)[1]])
     # Every word is followed by some token, so a context was seen as often as the n-gram that it is.
-    contexts = [np.full(n_tokens, totals.n_tokens), *(_previous(one, offsets, totals.n_documents) for one in counts[:-1])]
+    contexts = [np.full(n_tokens, totals.n_tokens)]
+    contexts += [_previous(one, offsets, totals.n_documents) for one in counts[:-1]]
     buckets, estimates = np.zeros(n_tokens, np.int64), [np.full(n_tokens, 1 / (totals.n_distinct + 1))]
     for n, (count, context) in enumerate(zip(counts, contexts, strict=True), 1):
         estimates.append(count / np.maximum(context, 1))
@@ -261,7 +264,8 @@ def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order
     deleted = _with_answers(blocks.where(F.col("role") == DELETED), answers, "counted")
     cells = deleted.applyInArrow(histogram, "bucket long, cell long, count long").groupBy("bucket", "cell")
     buckets = cells.agg(F.sum("count").alias("count")).groupBy("bucket")
-    return _weights_for_all_buckets(dict(buckets.applyInArrow(fit, "bucket long, weights array<double>").collect()), order)
+    fitted = buckets.applyInArrow(fit, "bucket long, weights array<double>").collect()
+    return _weights_for_all_buckets(dict(fitted), order)
 
 
 def _weights_for_all_buckets(fitted: Mapping[int, list[float]], order: int) -> np.ndarray:

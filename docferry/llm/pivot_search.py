@@ -68,11 +68,13 @@ def top_inner_products(
             for row in range(len(batch)):
                 yield _search_tile(*(batch[name][row] for name in ("asked", "rows", "pivots", "distances")), k)
 
+    def for_each(blocks: DataFrame, other_side: str, count: int) -> DataFrame:
+        copies = blocks.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        return copies.repartition(n_asked * n_blocks, "asked_block", "block")
+
     indexed = index.mapInArrow(add_pivots, f"{index.schema.toDDL()}, pivots array<long>, distances binary")
-    index_copies = indexed.withColumn("asked_block", F.explode(F.sequence(F.lit(0), F.lit(n_asked - 1))))
-    asked_copies = asked.toDF("asked_block", "asked").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    tile, n_tiles = ["asked_block", "block"], n_asked * n_blocks
-    tiles = index_copies.repartition(n_tiles, *tile).join(asked_copies.repartition(n_tiles, *tile).hint("shuffle_hash"), tile)
+    asked_copies = for_each(asked.toDF("asked_block", "asked"), "block", n_blocks).hint("shuffle_hash")
+    tiles = for_each(indexed, "asked_block", n_asked).join(asked_copies, ["asked_block", "block"])
     found = tiles.mapInArrow(search, "query_id long, id long, score long")
     best = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -35,15 +35,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels and score every text; the rest can test the scores."""
     docs, held_out = _documents(spark, data_dir), _in_fold(3, 1)
     network = train_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_quality(docs, network).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every text, with counts and a digest of the spans that are certain."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -83,7 +83,8 @@ def write_archives(
         field(id).cast("long").alias("id"), field(url).alias("url"), text_of(html).cast("binary").alias("payload")
     )
     # SHA-1 is what archives state, but it can be made to collide, so it does not decide what is equal.
-    contents = save(rows.select("id", F.unhex(F.sha2("payload", 256)).alias("content"), F.length("payload").alias("size")))
+    content = F.unhex(F.sha2("payload", 256)).alias("content")
+    contents = save(rows.select("id", content, F.length("payload").alias("size")))
     n_archives = math.ceil((contents.agg(F.sum(F.col("size") + 512)).first()[0] or 1) / archive_bytes)
     eligible = contents.where(F.col("id").isNotNull() & (F.col("size") >= min_revisit_bytes))
     repeated = summarise(eligible, "content", "id", original=F.min("id"), copies=F.count("*")).where("copies > 1")
@@ -251,15 +252,16 @@ def _decode(decompressor: zstandard.ZstdDecompressor, frame: memoryview, max_byt
 
 
 def _record(page: dict[str, Any], originals: dict[tuple[int, bytes], int], date: str) -> bytes:
-    payload, url = page["payload"], re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank")
-    content = hashlib.sha256(payload).digest()
+    url = re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), page["url"] or "about:blank")
+    payload, content = page["payload"], hashlib.sha256(page["payload"]).digest()
     original = originals.get((page["id"], content))
-    anonymous = page["id"] is None
+    if page["id"] is None:
+        record_id = uuid.uuid5(uuid.NAMESPACE_URL, url + content.hex()).urn
+    else:
+        record_id = f"{RECORD_ID_PREFIX}{page['id']}"
     headers = {
         "WARC-Type": "response" if original is None else "revisit",
-        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, url + content.hex()).urn}>"
-        if anonymous
-        else f"<{RECORD_ID_PREFIX}{page['id']}>",
+        "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": url,
         "WARC-Payload-Digest": _sha1(payload),

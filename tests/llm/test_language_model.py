@@ -43,7 +43,8 @@ def test_scores_over_many_blocks_and_shards_are_those_of_plain_counting(spark, m
     small_units = Interpolation(deleted_one_in=3, block_bytes=4_000, tokens_per_shard=5_000)
     scored = score_texts(with_clashing_columns(documents(spark, texts)), trains, model=small_units)
     training_texts = [text for doc_id, text in enumerate(texts) if doc_id % 4 > 1]
-    for row, expected in zip(scored.orderBy("doc_id").collect(), plain_scores(training_texts, texts, learned[0]), strict=True):
+    rows = scored.orderBy("doc_id").collect()
+    for row, expected in zip(rows, plain_scores(training_texts, texts, learned[0]), strict=True):
         assert row["trains"] == (row["doc_id"] % 4 > 1) and row[2:] == pytest.approx(expected)
     assert learned[0].sum(axis=1) == pytest.approx(1) and len(np.unique(learned[0], axis=0)) > 6
 

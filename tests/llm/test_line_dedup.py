@@ -32,7 +32,8 @@ def test_estimates_near_the_threshold_are_settled_exactly(spark):
     """With so few registers, the sketch alone would misjudge many of these lines."""
     spreads = range(170, 231)
     texts = ["\n".join(f"on {spread} sites" for spread in spreads if site < spread) for site in range(230)]
-    cleaned = remove_boilerplate(documents(spark, texts, sources=list(map(str, range(230)))), min_sites=200, precision=7)
+    docs = documents(spark, texts, sources=list(map(str, range(230))))
+    cleaned = remove_boilerplate(docs, min_sites=200, precision=7)
     assert cleaned.where("doc_id = 0").first()["text"] == "\n".join(f"on {spread} sites" for spread in range(170, 200))
 
 

@@ -56,7 +56,8 @@ def test_contradictory_targets_stay_finite_and_the_last_prevails():
 
 
 def test_tempering_names_the_largest_values_and_pools_the_rest(spark):
-    cells = spark.createDataFrame([("a", 81), ("b", 16), ("c", 9), (None, 4), ("d", None)], "source string, n_tokens int")
+    sizes = [("a", 81), ("b", 16), ("c", 9), (None, 4), ("d", None)]
+    cells = spark.createDataFrame(sizes, "source string, n_tokens int")
     assert mixing.tempered_target(cells, "source", 0.5, named_values=2) == Target({"a": 9, "b": 4}, rest=5)
 
 

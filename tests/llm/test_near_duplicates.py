@@ -42,7 +42,8 @@ def brute_force(texts_by_id):
         for shingle in own:
             holders[shingle].append(doc_id)
     shared = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
-    root = smallest_reachable((a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n))
+    links = [(a, b) for (a, b), n in shared.items() if 100 * n >= 75 * (len(sets[a]) + len(sets[b]) - n)]
+    root = smallest_reachable(links)
     return [(doc_id, len(own), root(doc_id), root(doc_id) == doc_id) for doc_id, own in sets.items()]
 
 

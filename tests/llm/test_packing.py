@@ -44,7 +44,8 @@ def test_the_sample_corpus_is_packed_whole_and_tightly(spark, sample_dir):
 
 @pytest.mark.parametrize("tokenizer_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_long_and_repeated_texts_get_the_ids_of_the_tokenizer(spark, tokenizer_name):
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "a <|endoftext|>b ΣΑΣ ́x it 's \x01 a\x01", prose(1, 20_000), "x" * 5_000, "one"]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "a <|endoftext|>b ΣΑΣ ́x it 's \x01 a\x01"]
+    texts += [prose(1, 20_000), "x" * 5_000, "one"]
     ids = [None, *range(len(texts) - 2), 2]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, texts, ids)), tokenizer_file(tokenizer_name), 1, 64)
     assert_same_rows(pieces, plain_pieces(tokenizer_name, zip(ids, texts, strict=True), 64))

@@ -57,8 +57,8 @@ def test_random_and_odd_texts_have_the_spans_of_the_plain_patterns(spark):
     parts = [*"..--  @@+()_a🙂é\n", "1", "25", "256", "0007", "b.c", "4111111111111111", "+1 555 010 0199", "1.2.3.4"]
     texts = ["".join(chance.choices(parts, k=40)) for _ in range(1_500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "99999999999999999999.1.1.1", "🙂 a@b.c " * 3_000]
-    found = [[(one["kind"], one["start"], one["end"]) for one in spans if one["certain"]] for spans in spans_of(spark, texts)]
-    assert found == list(map(plain_spans, texts))
+    for text, spans in zip(texts, spans_of(spark, texts), strict=True):
+        assert [(one["kind"], one["start"], one["end"]) for one in spans if one["certain"]] == plain_spans(text)
 
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import operator
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ VECTORS = "vec_id long, embedding array<long>"
 
 def brute_force(asked, candidates, k):
     for query_id, query in asked:
-        scores = {(-sum(a * b for a, b in zip(query, vector, strict=False)), one) for one, vector in candidates if one != query_id}
+        scores = {(-sum(map(operator.mul, query, vector)), one) for one, vector in candidates if one != query_id}
         for rank, (loss, one) in enumerate(sorted(scores)[:k], 1):
             yield query_id, rank, one, -loss
 
@@ -31,7 +32,8 @@ def test_many_blocks_ties_repeats_and_uneven_lengths(spark):
     rows += [rows[0], rows[401], (700, []), (710, [5]), (720, [1, 1, 1, 1, 10**9]), (730, [0, 0, 0, 0, -(10**9)])]
     unusable = [(None, [9, 9, 9, 9]), (800, None), (810, [9, None, 9, 9]), (820, [2**40])]
     vectors = with_clashing_columns(spark.createDataFrame(rows + unusable, VECTORS))
-    found = top_inner_products(vectors.where("vec_id IS NULL OR vec_id % 10 = 0"), vectors, k=3, n_pivots=4, block_rows=50)
+    asked = vectors.where("vec_id IS NULL OR vec_id % 10 = 0")
+    found = top_inner_products(asked, vectors, k=3, n_pivots=4, block_rows=50)
     assert_same_rows(found, set(brute_force([row for row in rows if row[0] % 10 == 0], rows, 3)))
 
 
@@ -41,7 +43,8 @@ def test_pivots_rule_out_most_of_clustered_data_and_lose_nothing():
     index = PivotIndex(np.arange(4_000), vectors, *pivot_table(vectors, 32))
     for query_id in range(0, 4_000, 200):
         scores = np.where(np.arange(4_000) == query_id, -(10**9), vectors @ vectors[query_id])
-        assert index.search(query_id, vectors[query_id], 5)[0].tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
+        best, _ = index.search(query_id, vectors[query_id], 5)
+        assert best.tolist() == np.argsort(-scores, kind="stable")[:5].tolist()
     assert index.n_scored < 20 * 4_000 / 4
 
 

@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from docferry.llm import queries
-from docferry.llm.quality_classifier import CHUNK, Training, fit_network, gradients, score_quality, train_quality_classifier
+from docferry.llm.quality_classifier import (
+    CHUNK,
+    Training,
+    fit_network,
+    gradients,
+    score_quality,
+    train_quality_classifier,
+)
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records, table_records
 
@@ -22,7 +29,7 @@ def network(spark):
     texts = [*map(prose, range(40)), *map(junk, range(40, 80)), None, ""]
     marks = [(doc_id, int(doc_id < 40)) for doc_id in range(82)] + [(0, 1), (1, None), (2, 7), (None, 0), (999, 0)]
     labels = spark.createDataFrame(marks, "doc_id long, quality int")
-    return train_quality_classifier(with_clashing_columns(documents(spark, texts)), with_clashing_columns(labels), training=BRIEF)
+    return train_quality_classifier(*map(with_clashing_columns, (documents(spark, texts), labels)), training=BRIEF)
 
 
 def test_held_out_labels_of_the_sample_corpus_are_predicted(spark, sample_dir):

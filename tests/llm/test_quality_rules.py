@@ -58,7 +58,8 @@ def test_divergence_rejects_junk_and_the_guards_spare_what_cannot_be_judged(spar
         (" ".join(no_common_words[:30]), "en", True),
     ]
     texts, langs, kept = zip(*cases, strict=True)
-    assert_same_rows(apply_quality_rules(documents(spark, texts, langs=langs)).select("doc_id", "kept"), enumerate(kept))
+    verdicts = apply_quality_rules(documents(spark, texts, langs=langs))
+    assert_same_rows(verdicts.select("doc_id", "kept"), enumerate(kept))
 
 
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
