@@ -34,7 +34,10 @@ def stage_definition_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_view_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loads that would fail in some environment because their view is not published there."""
+    """The loads that would fail in some environment because their view is not published there.
+
+    A stage without a list of environments runs in all; a null environment is any that the job does not name.
+    """
     return unpublished_views(read_table(spark, data_dir, "job_files"))
 
 

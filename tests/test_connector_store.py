@@ -31,7 +31,9 @@ def test_keys_and_times_are_left_to_the_connector(spark, tmp_path):
     assert report["records"] == 4
 
 
-@pytest.mark.parametrize(("settings", "n_partitions"), [({}, 7), ({"partition_by": ["id"]}, 7), ({"num_partitions": 2}, 2)])
+@pytest.mark.parametrize(
+    ("settings", "n_partitions"), [({}, 7), ({"partition_by": ["id"]}, 7), ({"num_partitions": 2}, 2)]
+)
 def test_every_batch_load_reports_its_partitions_and_records(spark, tmp_path, settings, n_partitions):
     rows = spark.sql("SELECT id % 2 AS id, 'x' AS text FROM range(3)").repartition(7)
     report = load(ConnectorStore(spark, "orc"), rows, str(tmp_path / "docs"), **settings).report

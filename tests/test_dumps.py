@@ -40,7 +40,8 @@ def assert_restores(store, dump) -> None:
         assert version == row["_version"]
         if unparsed != row["_source"]:
             expected = {name: value for name, value in exact(row["_source"]).items() if value is not None}
-            assert {name: Decimal(repr(one)) if isinstance(one, float) else one for name, one in fields.items()} == expected
+            doubles = {name: Decimal(repr(one)) for name, one in fields.items() if isinstance(one, float)}
+            assert fields | doubles == expected
 
 
 def test_every_document_of_every_index_is_restored_whole(spark, store, data_dir):

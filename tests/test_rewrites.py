@@ -38,7 +38,9 @@ def test_an_append_between_the_read_and_the_publish_survives(spark, store, monke
     assert ("n_copies" in store.read("docs").columns) == (rewrite is deduplicate_index)
 
 
-@pytest.mark.parametrize("rival", [lambda store: load(store, store.spark.range(9), "docs"), lambda store: compact_index(store, "docs")])
+@pytest.mark.parametrize(
+    "rival", [lambda store: load(store, store.spark.range(9), "docs"), lambda store: compact_index(store, "docs")]
+)
 def test_a_rewrite_that_was_overtaken_fails_and_changes_nothing(spark, store, monkeypatch, rival):
     load(store, spark.range(9), "docs")
     before_next_publish(monkeypatch, lambda: rival(store))
@@ -50,9 +52,10 @@ def test_a_rewrite_that_was_overtaken_fails_and_changes_nothing(spark, store, mo
 def test_applying_the_corrections_to_a_copy_gives_the_source(spark):
     schema = "id int, text string"
     source = [(1, "same"), (2, "new"), (3, "missing"), (4, "doubled"), (None, "wanted"), (None, "absent")]
-    index = [(1, "same"), (2, "old"), (4, "doubled"), (4, "doubled"), (5, "gone"), (None, "wanted"), *[(None, "stray")] * 2]
+    index = [(1, "same"), (2, "old"), (4, "doubled"), (4, "doubled"), (5, "gone"), (None, "wanted")]
+    index += [(None, "stray")] * 2
     copy = Counter(index)
-    for change in records(corrections(spark.createDataFrame(source, schema), spark.createDataFrame(index, schema), "id")):
+    for change in records(corrections(*(spark.createDataFrame(rows, schema) for rows in (source, index)), "id")):
         document = change["id"], change["text"]
         assert change["op_type"] != "delete" or change["id"] is not None
         if change["id"] is not None:
