@@ -56,7 +56,8 @@ def remove_boilerplate(
         .groupBy(F.col("row").alias(key))
         .agg(F.collect_set("position").alias(unwanted))
     )
-    marked = docs.withColumn(key, row_key).join(save(removals), key, "left")
+    # The removals grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    marked = docs.withColumn(key, row_key).join(save(removals).hint("shuffle_hash"), key, "left")
 
     def cleaned(parts: Column) -> Column:
         left = F.transform(F.array_except(positions(F.size(parts)), unwanted), lambda at: parts[at])
