@@ -97,9 +97,9 @@ class FileStore:
         ``partition_by`` does not shape the folders, because a folder name cannot keep ``''`` apart
         from null. ``subfolders`` does, for indexes that are only ever overwritten.
         """
-        if not self._accepts(index, save_mode, label):
+        fields = self._fields_after(index, save_mode, rows.schema, label)
+        if fields is None:
             return False
-        fields = self._fields_after(index, save_mode, rows.schema)
         folder = uuid.uuid4().hex
         target = str(self._home(index) / folder)
         self._writer(rows, params).save(target, partitionBy=list(subfolders) or None)
@@ -144,8 +144,8 @@ class FileStore:
         self._writer(rows.withColumn(ROUTE, route), params).save(str(staging), partitionBy=ROUTE)
 
         routes = [name.partition("=")[2] for name in staging.names() if name.startswith(ROUTE)]
-        accepted = [name for name in routes if self._accepts(name, save_mode, label)]
-        fields = {name: self._fields_after(name, save_mode, rows.schema) for name in accepted}
+        fields = {name: self._fields_after(name, save_mode, rows.schema, label) for name in routes}
+        accepted = [name for name in routes if fields[name] is not None]
         for name in accepted:
             (staging / f"{ROUTE}={name}").move_to(self._home(name) / folder)
             self._publish(name, _mode(save_mode), folder, fields[name], label)
@@ -172,17 +172,7 @@ class FileStore:
 
     def current(self, index: str) -> list[Load]:
         """The loads whose documents the index holds now."""
-        loads: list[Load] = []
-        for load in self.history(index):
-            if load.mode == APPEND:
-                loads.append(load)
-            elif load.mode == OVERWRITE:
-                loads = [load]
-            else:
-                start, count, digest = map(int, load.mode.split("-")[1:])
-                if _digest(loads[start : start + count]) == digest:
-                    loads[start : start + count] = [load]
-        return loads
+        return _in_effect(self.history(index))
 
     def labels(self, index: str) -> set[str]:
         """The labels of all finished loads. They outlive rewrites of the index."""
@@ -216,22 +206,24 @@ class FileStore:
         typed = rows.drop(*untyped) if untyped else rows
         return typed.write.format(self.format).options(**(params or {}))
 
-    def _accepts(self, index: str, save_mode: SaveMode, label: str | None) -> bool:
+    def _fields_after(self, index: str, save_mode: SaveMode, new: StructType, label: str | None) -> StructType | None:
+        """The index's fields once ``new`` is loaded, or None if the load is to be skipped.
+
+        A refused save mode or a type conflict fails here, before anything is written.
+        """
         if self._table(index):
             raise IndexExistsError(f"{index} is a read-only table in {self.tables}")
-        if label is not None and _safe(label) in self.labels(index):
-            return False
-        if save_mode in (SaveMode.APPEND, SaveMode.OVERWRITE) or not self.history(index):
-            return True
+        history = self.history(index)
+        if label is not None and _safe(label) in {load.label for load in history}:
+            return None
+        if not history or save_mode == SaveMode.OVERWRITE:
+            return new
+        if save_mode == SaveMode.APPEND:
+            return merge_types(self._fields(index, _in_effect(history)), new)
         if save_mode == SaveMode.IGNORE:
-            return False
+            return None
         raise IndexExistsError(f"index {index} already exists under {self.root}")
 
-    def _fields_after(self, index: str, save_mode: SaveMode, new: StructType) -> StructType:
-        """The index's fields once ``new`` is loaded; fails before the write on a type conflict."""
-        loads = self.current(index) if save_mode == SaveMode.APPEND else []
-        return merge_types(self._fields(index, loads), new) if loads else new
-
     def _publish(self, index: str, mode: str, folder: str, fields: StructType, label: str | None) -> None:
         home = self._home(index)
         (home / folder / FIELDS_FILE).create_file(fields.json())
@@ -274,6 +266,21 @@ def writer_of_document() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
+def _in_effect(history: Sequence[Load]) -> list[Load]:
+    """Replay a history. A rewrite counts only if the loads that it read are still in their places."""
+    loads: list[Load] = []
+    for load in history:
+        if load.mode == APPEND:
+            loads.append(load)
+        elif load.mode == OVERWRITE:
+            loads = [load]
+        else:
+            start, count, digest = map(int, load.mode.split("-")[1:])
+            if _digest(loads[start : start + count]) == digest:
+                loads[start : start + count] = [load]
+    return loads
+
+
 def _mode(save_mode: SaveMode) -> str:
     return APPEND if save_mode == SaveMode.APPEND else OVERWRITE
 
