@@ -74,9 +74,11 @@ def write_archives(
     url are percent-encoded. Repeated rows each get a record. A page without an id is a response that
     nothing refers to. Other columns are ignored, and an empty table writes no file.
     """
-    if SharedPath(pages.sparkSession, folder).names():
+    home = SharedPath(pages.sparkSession, folder)
+    if home.names():
         raise FileExistsError(f"{folder} is not empty")
-    files, path = _file_system(folder)
+    location = home.uri().rstrip("/")
+    files, path = _file_system(location)
     files.create_dir(path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(
@@ -94,7 +96,7 @@ def write_archives(
         originals = {(one["id"], one["content"]): one["original"] for one in own_revisits.to_pylist()}
         ordered = own.sort_by([(name, "ascending") for name in ("id", "url", "payload")]).to_pylist()
         records = [_record(page, originals, date) for page in ordered]
-        path, archive = f"{folder.rstrip('/')}/{key[0].as_py():08d}.warc.zst", compress_archive(records)
+        path, archive = f"{location}/{key[0].as_py():08d}.warc.zst", compress_archive(records)
         _publish(path, archive)
         return pa.table({"archive": [path], "n_records": [len(records)], "n_bytes": [len(archive)]})
 
