@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.arrays import offsets_of
@@ -21,7 +21,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """From links ``id, root`` to one row ``id, root`` for each node that is not its component's smallest.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star.
-    The number of passes grows with the logarithm of a component's size, not with its diameter.
+    The number of passes grows with the logarithm of a component's size, not with its diameter. Both
+    steps are salted, so a node may have any share of the links.
     """
     ordered = links.select(F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root"))
     links = save(ordered.where("id != root").distinct())
@@ -34,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = join_summary(upwards, nodes, "node", "neighbour").select(
             F.col("neighbour").alias("id"), F.least("node", "least").alias("root")
         )
-        small = large.withColumn("least", F.min("root").over(Window.partitionBy("id"))).select(
+        small = join_summary(large, summarise(large, "id", "root", least=F.min("root")), "id", "root").select(
             F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root")).alias("id"),
             F.col("least").alias("root"),
         )

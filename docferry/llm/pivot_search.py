@@ -25,6 +25,8 @@ from docferry.operators.joins import share_of
 
 # Vectors must be shorter than this, squared, so that no score can overflow a long.
 MAX_SQUARED_NORM = 2.0**62
+# With more pairs of blocks than this, a task takes several in turn.
+MAX_TASKS = 100_000
 _FIRST_STEP = 64
 
 
@@ -70,10 +72,10 @@ def top_inner_products(
 
     def for_each(blocks: DataFrame, other_side: str, count: int) -> DataFrame:
         copies = blocks.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(n_asked * n_blocks, "asked_block", "block")
+        return copies.repartition(min(n_asked * n_blocks, MAX_TASKS), "asked_block", "block")
 
     indexed = index.mapInArrow(add_pivots, f"{index.schema.toDDL()}, pivots array<long>, distances binary")
-    asked_copies = for_each(asked.toDF("asked_block", "asked"), "block", n_blocks).hint("shuffle_hash")
+    asked_copies = for_each(asked.toDF("asked_block", "asked"), "block", n_blocks).hint("merge")
     tiles = for_each(indexed, "asked_block", n_asked).join(asked_copies, ["asked_block", "block"])
     found = tiles.mapInArrow(search, "query_id long, id long, score long")
     best = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
