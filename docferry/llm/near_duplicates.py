@@ -4,7 +4,7 @@
 2. Documents with equal fingerprints are copies; only the first goes on.
 3. Those that share a band key are compared by their sketches, with a wide margin for error. What
    this connects is a cluster of suspects.
-4. Within each cluster, links are confirmed on the full sets. Only here does any text move.
+4. Within each cluster, links are confirmed on the full sets. Only this step shuffles texts.
 """
 
 from __future__ import annotations
@@ -64,11 +64,16 @@ def group_near_duplicates(
     signatures = save(_signatures(texts, similarity))
     linkable = signatures.where("id IS NOT NULL AND n_shingles > 0")
 
-    sets = summarise(linkable, "fingerprint", "id", root=F.min("id"), size=F.count("*")).where("size > 1")
-    copies = save(join_summary(linkable.select("id", "fingerprint"), sets, "fingerprint", "id").where("id != root"))
-    originals = save(linkable.join(copies, ["id", "fingerprint"], "anti").drop("fingerprint"))
+    shared = {name: F.first(name) for name in ("n_shingles", "bands", "sketch")}
+    sets = save(summarise(linkable, "fingerprint", "id", root=F.min("id"), size=F.count("*"), **shared))
+    copied = sets.where("size > 1").select("fingerprint", "salts", "root")
+    copies = join_summary(linkable.select("id", "fingerprint"), copied, "fingerprint", "id")
+    originals = sets.withColumnRenamed("root", "id")
 
-    buckets = originals.select(F.explode("bands").alias("group"), "id", F.lit(1).cast("long").alias("weight"))
+    # Nearly all buckets hold one document, so they are weeded out while the rows are at their narrowest.
+    bands = originals.select(F.explode("bands").alias("group"), "id")
+    crowded = summarise(bands, "group", "id", size=F.count("*")).where("size > 1").drop("size")
+    buckets = save(join_summary(bands, crowded, "group", "id")).withColumn("weight", F.lit(1).cast("long"))
     sketches = originals.select("id", F.col("sketch").alias("payload"))
     suspects = connected_components(
         link_within_groups(buckets, sketches, _sketch_matcher(similarity), similarity.sketches_per_block)
@@ -76,7 +81,8 @@ def group_near_duplicates(
 
     clusters = suspects.union(suspects.select("root", "root").distinct()).toDF("id", "group")
     clusters = save(clusters.join(originals.select("id", F.col("n_shingles").alias("weight")), "id"))
-    full_texts = save(texts.join(clusters, "id", "semi").withColumnRenamed("text", "payload"))
+    # The suspects grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    full_texts = save(texts.join(clusters.hint("shuffle_hash"), "id", "semi").withColumnRenamed("text", "payload"))
     links = link_within_groups(clusters, full_texts, _exact_matcher(similarity), similarity.shingles_per_block)
 
     components = connected_components(links.union(copies.select("id", "root")))
