@@ -24,9 +24,11 @@ from docferry.llm.tables import save
 from docferry.operators.joins import share_of
 
 SLICE_BYTES, SLICE_ROWS = 4 << 20, 10_000
-# A task forgets the words that it has tokenized once there are this many.
+# A worker forgets the words that it has tokenized once there are this many.
 REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 128
+# A control character that is put between words, to see where the ids of each end.
+_DIVIDER = "\x01"
 _PROBE = "It's  a\tProbe,\n\nin 2 lines. "
 
 
@@ -46,13 +48,14 @@ def cut_into_pieces(
     A null or empty text is one piece that holds ``end_id``. Every row is cut by itself, also if its id
     is null or repeated. Other columns are ignored, and an empty table gives an empty one.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    # A Python worker keeps a broadcast value between its tasks, and so the encoder with all that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in text_slices(batches, SLICE_BYTES, SLICE_ROWS):
-            encoder = encoder or TextEncoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = TextEncoder(shared.value["definition"])
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // max_tokens)
             row, piece = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
@@ -160,7 +163,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_PROBE, *_PROBE.split()])
+        self._divider, whole, *words = self._encode([_DIVIDER, _PROBE, *_PROBE.split()])
         self._by_word = whole == list(chain.from_iterable(words))
         self._forget()
 
@@ -173,7 +176,9 @@ class TextEncoder:
             self._forget()
         words = split_words(texts)
         vocabulary = words.vocabulary.cast(pa.large_string())
-        entries = pc.index_in(vocabulary, self._known).fill_null(-1).to_numpy().astype(np.int64)
+        # The small side is hashed and the large one looked up, which is much the cheaper way round.
+        places, entries = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy(), np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._known) + np.arange(len(new))
         self._learn(vocabulary.take(new))
@@ -184,14 +189,19 @@ class TextEncoder:
         return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: pa.Array) -> None:
-        ids, lengths, listed = [self._ids], [self._lengths], words.to_pylist()
-        for start in range(0, len(listed), _WORDS_PER_CALL):
-            some = listed[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, "<u4"))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        self._known = pa.concat_arrays([self._known, words])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        listed = words.to_pylist()
+        parts = (self._encode_words(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
+        ids, lengths = map(np.concatenate, zip((self._ids, self._lengths), *parts, strict=True))
+        self._known, self._ids, self._lengths = pa.concat_arrays([self._known, words]), ids, lengths
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and how many each has. One call is cheapest, unless a word mimics the divider."""
+        ids = np.array(self._encode(["".join(f"{word} {_DIVIDER} " for word in words)])[0], "<u4")
+        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
+        if len(ends) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = self._encode(words)
+        return np.fromiter(chain.from_iterable(each), "<u4"), np.array([len(own) for own in each])
 
     def _forget(self) -> None:
         self._known = pa.array([], pa.large_string())
