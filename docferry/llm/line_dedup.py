@@ -81,7 +81,8 @@ def _widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataF
     # The sketch ignores empty strings, so it is given a hash of each site.
     site_key = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
     estimates = summarise(lines, "line", "row", sites=F.hll_sketch_estimate(F.hll_sketch_agg(site_key, precision)))
-    likely = save(estimates.where(F.col("sites") >= min_sites - margin))
+    # Spark would judge this by its files and miss that salting copies each row, so it must not broadcast it.
+    likely = save(estimates.where(F.col("sites") >= min_sites - margin)).hint("shuffle_hash")
     surely = F.col("sites") >= min_sites + margin
     doubtful = likely.where(~surely)
     confirmed = (
@@ -90,4 +91,5 @@ def _widespread_lines(lines: DataFrame, min_sites: int, precision: int) -> DataF
         .agg(F.count_distinct("site").alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return likely.where(surely).unionByName(doubtful.join(confirmed, "line", "semi")).select("line", "salts")
+    widespread = likely.where(surely).unionByName(doubtful.join(confirmed, "line", "semi"))
+    return widespread.select("line", "salts").hint("shuffle_hash")
