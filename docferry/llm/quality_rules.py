@@ -103,7 +103,7 @@ def apply_quality_rules(
     def measure(content: Column, words: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            _class_counts(content).alias("classes"),
+            _class_counts(content, words).alias("classes"),
             F.length(F.regexp_replace(content, f"[^{SYMBOLS}]+", "")).cast("long").alias("n_symbols"),
             _repeated_lines(content).cast("long").alias("n_dup_lines"),
             _repeated_words(words, rules.repeat_window).alias("n_repeat_words"),
@@ -186,8 +186,8 @@ def _literal(references: Mapping[str, LanguageReference]) -> Column:
     return F.array(*(row(lang, reference) for lang, reference in references.items()))
 
 
-def _class_counts(content: Column) -> Column:
-    """Strip class after class: once the small letters are gone, little is left to scan."""
+def _class_counts(content: Column, words: Column) -> Column:
+    """Strip class after class. White space and small letters go first and in long runs, which leaves little."""
 
     def counts(rest: Column, classes: Sequence[str]) -> Column:
         if not classes:
@@ -197,7 +197,12 @@ def _class_counts(content: Column) -> Column:
             lambda less: F.array_prepend(counts(less, classes[1:]), F.length(rest) - F.length(less)),
         )
 
-    return counts(content, list(CHARACTER_CLASSES.values()))
+    white_space, small_letters, *others = CHARACTER_CLASSES.values()
+    in_words = F.length(F.array_join(words, ""))
+    return let(
+        F.regexp_replace(content, f"[{white_space}{small_letters}]+", ""),
+        lambda rest: F.concat(F.array(F.length(content) - in_words, in_words - F.length(rest)), counts(rest, others)),
+    )
 
 
 def _occurrences(words: Column, wanted: Sequence[str]) -> Column:
@@ -229,5 +234,8 @@ def _repeated_words(words: Column, width: int) -> Column:
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(let(F.sort_array(starts_of_repeats(windows)), covered))
 
-    windows = F.transform(positions(F.size(words) - width + 1), lambda at: F.xxhash64(F.slice(words, at + 1, width)))
-    return let(windows, count)
+    def window_keys(hashes: Column) -> Column:
+        starts = positions(F.size(hashes) - width + 1)
+        return F.transform(starts, lambda at: F.xxhash64(*(hashes[at + step] for step in range(width))))
+
+    return let(let(F.transform(words, lambda word: F.xxhash64(word)), window_keys), count)

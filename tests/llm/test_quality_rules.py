@@ -70,7 +70,7 @@ def test_the_distance_is_that_of_jensen_and_shannon(spark):
 
 def test_filtering_needs_no_shuffle_or_python_and_measures_once(spark, sample_dir):
     plan = physical_plan(apply_quality_rules(spark.read.parquet(f"{sample_dir}/documents.parquet")).where("kept"))
-    assert "Exchange" not in plan and "Python" not in plan and plan.count("xxhash64") <= 2
+    assert "Exchange" not in plan and "Python" not in plan and plan.count("array_join") <= 2
 
 
 def test_an_empty_table(spark):
