@@ -50,8 +50,8 @@ class Interpolation:
     order: int = 3
     # One in so many training documents is deleted to learn the weights.
     deleted_one_in: int = 10
-    block_bytes: int = 8 << 20
-    tokens_per_shard: int = 2_000_000
+    block_bytes: int = 4 << 20
+    tokens_per_shard: int = 1_000_000
 
 
 @dataclass(frozen=True)
