@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from docferry.sources.files import FileStore, usable_index_name
 
 KEY_COLUMNS = ("_id", "_version")
 UNPARSED = "_unparsed"
+# Most indexes of a dump are too small to fill the cluster by themselves.
+LOADS_AT_ONCE = 8
 MAX_DECIMAL_DIGITS = 38
 # A number with more digits than the parser's decimals or doubles can hold.
 OVERLONG_NUMBER = r"[0-9][0-9.]{38}|[0-9.]{17}[eE]|[0-9][eE][+-]?[0-9]{3}"
@@ -40,10 +44,15 @@ def restore_dump(store: FileStore, dump: DataFrame) -> dict[str, str]:
     fields = defaultdict(list)
     for found in _field_shapes(staged).collect():
         fields[found["index_name"], found["part"]].append(found)
-    for (name, part), own in fields.items():
+
+    @inheritable_thread_target(spark)
+    def restore(name: str, part: str) -> tuple[str, str]:
         documents = parse_documents(spark.read.schema(dump.schema).parquet(f"{folder}/part={part}"))
-        load(store, documents.select(_columns(own)), usable_index_name(name))
-    return {name: usable_index_name(name) for name, _ in sorted(fields)}
+        load(store, documents.select(_columns(fields[name, part])), usable_index_name(name))
+        return name, usable_index_name(name)
+
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        return dict(pool.map(lambda key: restore(*key), sorted(fields)))
 
 
 def _field_shapes(dump: DataFrame) -> DataFrame:
