@@ -2,7 +2,7 @@
 
 The documents are summed into cells, one for each combination of values. Iterative proportional
 fitting then finds a factor for every value, such that sampling each cell with the product of its
-factors gives all the wanted marginals. Only the table of cells reaches the driver, and the targets
+factors gives all the wanted marginals. Only the table of cells is collected, and the targets
 bound its size: values that they do not name are pooled.
 """
 
