@@ -1,8 +1,8 @@
 """Following links without a limit on depth: parents of documents, and indexes that feed indexes.
 
-Both operators double the distance they cover with each pass, so a chain of a million links takes
-twenty. A pass writes only what it changed to shared storage, which keeps plans short and survives
-lost executors. Its join is salted, since all walks of a thread meet at its root, and many paths at a hub.
+Both operators at least double the distance they cover with each pass, so a chain of a million links
+takes twenty or fewer. A pass writes only what it changed to shared storage, which keeps plans short and
+survives lost executors. Joins are salted, since all walks of a thread meet at its root, and many paths at a hub.
 """
 
 from __future__ import annotations
@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.operators.joins import salted_join
+from docferry.operators.joins import CROWD_COPIES, salted_join
 from docferry.session import materialize, observed
 
+# Once too few walks are open to crowd any node, a pass makes this many jumps and needs no salt.
+LATE_JUMPS = 3
+
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """For each ``node``: the ``root_id`` and ``depth`` of its chain of parents, and a ``status``.
@@ -25,12 +28,18 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """
     walking, finished, reach = _first_steps(nodes, node, parent), [], 1
     while True:
-        saved, goes_deeper = _save_walks(walking, reach)
+        saved, n_unfinished = _save_walks(walking, reach)
         finished.append(saved.where("status IS NOT NULL"))
         walking = saved.where("status IS NULL")
-        if not goes_deeper:
+        if not n_unfinished:
             break
-        walking, reach = _jump(walking, reduce(DataFrame.union, finished, walking)), 2 * reach
+        ahead = reduce(DataFrame.union, finished, walking).toDF("reached", "reached_next", "depth_next", "status_next")
+        if n_unfinished >= CROWD_COPIES:
+            walking, reach = _extended(salted_join(walking, ahead, "reached", "node")), 2 * reach
+        else:
+            for _ in range(LATE_JUMPS):
+                walking = _extended(walking.join(ahead, "reached"))
+            reach *= LATE_JUMPS + 1
     ended = reduce(DataFrame.union, finished).select(
         "node", F.col("reached").alias("root_id"), F.col("depth").cast("int"), "status"
     )
@@ -52,10 +61,9 @@ def _first_steps(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
-    """Extend each open walk by that of the node it has reached."""
-    ahead = walks.toDF("reached", "reached_next", "depth_next", "status_next")
-    return salted_join(walking, ahead, "reached", "node").select(
+def _extended(joined: DataFrame) -> DataFrame:
+    """Extend each walk by that of the node it has reached. One that has ended stays as it is."""
+    return joined.select(
         "node",
         F.col("reached_next").alias("reached"),
         (F.col("depth") + F.col("depth_next")).alias("depth"),
@@ -63,8 +71,8 @@ def _jump(walking: DataFrame, walks: DataFrame) -> DataFrame:
     )
 
 
-def _save_walks(walks: DataFrame, reach: int) -> tuple[DataFrame, bool]:
-    """Save walks of which all with a depth below ``reach`` have ended, and say if more can end.
+def _save_walks(walks: DataFrame, reach: int) -> tuple[DataFrame, int]:
+    """Save walks of which all with a depth below ``reach`` have ended, and say how many may still end.
 
     A deeper chain has a node at every depth. So if no walk ended at the very edge of the reach, the
     open ones are all caught in cycles.
@@ -72,7 +80,8 @@ def _save_walks(walks: DataFrame, reach: int) -> tuple[DataFrame, bool]:
     is_open = F.col("status").isNull()
     at_edge = ~is_open & (F.col("depth") == reach - 1)
     counted, counts = observed(walks, n_open=F.count_if(is_open), n_at_edge=F.count_if(at_edge))
-    return materialize(counted), all(counts.get.values())
+    saved = materialize(counted)
+    return saved, counts.get["n_open"] if counts.get["n_at_edge"] else 0
 
 
 def shortest_paths(links: DataFrame, start: str, end: str) -> DataFrame:

@@ -74,8 +74,9 @@ def test_a_salted_join_deals_a_hot_key_over_all_partitions_and_keeps_every_row(s
 
 
 def test_a_root_and_a_hub_with_a_third_of_all_rows(spark):
-    nodes = spark.range(9_000).selectExpr("id", "CASE WHEN id % 3 = 1 THEN 0 WHEN id % 3 = 2 THEN id - 1 END AS parent")
+    nodes = spark.range(33_000).selectExpr("id", "CASE id % 3 WHEN 1 THEN 0 WHEN 2 THEN id - 1 END AS parent")
     roots = graphs.resolve_roots(nodes, "id", "parent").select("id", "root_id", "depth")
-    assert_same_rows(roots, [(n, 0 if n % 3 else n, n % 3) for n in range(9_000)])
+    assert_same_rows(roots, [(n, 0 if n % 3 else n, n % 3) for n in range(33_000)])
     links = nodes.where("parent IS NOT NULL").union(spark.sql("SELECT 0, -1"))
-    assert bag(graphs.shortest_paths(links, "id", "parent").select("hops")) == {(1,): 6_001, (2,): 6_000, (3,): 3_000}
+    hops = bag(graphs.shortest_paths(links, "id", "parent").select("hops"))
+    assert hops == {(1,): 22_001, (2,): 22_000, (3,): 11_000}
