@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ def connector_roundtrip_job(
     params: Params | None = None,
     index_prefix: str | None = None,
 ) -> DataFrame:
-    """Prove a connector with four loads: plain, by key, by key into five writers, and from a stream.
+    """Prove a connector with four loads side by side: plain, by key, by key into five writers, and streamed.
 
     Each index is extracted again and must equal the source. The result sums it up per tenant, beside
     the report of its load. Indexes are named ``index_prefix`` plus their case; by default they are
@@ -41,22 +43,22 @@ def connector_roundtrip_job(
         "keyed_n": (batch, {"partition_by": ["tenant_id"], "num_partitions": 5}),
         "stream": (stream, {"checkpoint": f"{folder}/_progress", "trigger": UNTIL_CAUGHT_UP}),
     }
-    summaries = []
-    for case, (view, settings) in cases.items():
-        index = f"{index_prefix or folder + '/'}{case}"
+
+    @inheritable_thread_target(spark)
+    def round_trip(case: str) -> DataFrame:
+        (view, settings), index = cases[case], f"{index_prefix or folder + '/'}{case}"
         report = load(store, view, index, params=params, **settings).wait().report
-        totals = (
-            extract_verified(store, index, source, params)
-            .groupBy(F.lit(case).alias("load_case"), "tenant_id")
-            .agg(
-                F.count("*").alias("n_docs"),
-                F.sum("integer_datum").alias("integer_sum"),
-                F.max("timestamp_datum").alias("last_ts"),
-            )
+        extracted = extract_verified(store, index, source, params, view=f"extracted_{case}")
+        totals = extracted.groupBy(F.lit(case).alias("load_case"), "tenant_id").agg(
+            F.count("*").alias("n_docs"),
+            F.sum("integer_datum").alias("integer_sum"),
+            F.max("timestamp_datum").alias("last_ts"),
+        )
+        return totals.select(
+            "*",
+            F.lit(report.get("numPartitions")).cast("int").alias("num_partitions"),
+            F.lit(report.get("records")).cast("bigint").alias("records"),
         )
-        reported = {
-            "num_partitions": F.lit(report.get("numPartitions")).cast("int"),
-            "records": F.lit(report.get("records")).cast("bigint"),
-        }
-        summaries.append(totals.withColumns(reported))
-    return reduce(DataFrame.union, summaries)
+
+    with ThreadPoolExecutor(len(cases)) as pool:
+        return reduce(DataFrame.union, pool.map(round_trip, cases))
