@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.columns import let, positions, spare_name, text_of, with_fields
+from docferry.llm.columns import NOT_WHITE_SPACE, let, positions, spare_name, text_of, with_fields
 from docferry.llm.tables import save
 from docferry.operators.joins import join_summary, summarise
 
@@ -28,12 +28,17 @@ def remove_boilerplate(
     site: str = "source",
     min_sites: int = 5,
     precision: int = 12,
+    keep_mirrors: bool = False,
 ) -> DataFrame:
     """Remove from ``text`` every line that ``min_sites`` or more sites have; add ``n_lines`` and ``n_removed``.
 
     Lines end at ``\\n`` and are compared by a 64-bit hash, without the white space around them. The
     others stay as they are, in order. A sketch has ``2 ** precision`` registers.
 
+    A page that many sites mirror has only widespread lines, so no copy of it would be left. With
+    ``keep_mirrors``, a text that would lose all its words stays whole, for near-duplicate removal to
+    choose one copy.
+
     Every row is returned, with an empty text if nothing is left of it. Blank lines are never removed,
     and null and empty texts stay so. A null site counts as no site, but its documents are cleaned
     too. Repeated lines and rows add nothing to a spread, and ids may be null or repeated. Input
@@ -60,13 +65,16 @@ def remove_boilerplate(
     marked = docs.withColumn(key, row_key).join(save(removals).hint("shuffle_hash"), key, "left")
 
     def cleaned(parts: Column) -> Column:
-        left = F.transform(F.array_except(positions(F.size(parts)), unwanted), lambda at: parts[at])
-        touched = F.col(unwanted).isNotNull()
-        return F.struct(
-            F.when(touched, F.array_join(left, "\n")).otherwise(field(text)).alias(text),
-            F.when(text_of(text) == "", 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
-            F.when(touched, F.size(unwanted)).otherwise(0).cast("long").alias("n_removed"),
-        )
+        def outcome(left: Column) -> Column:
+            changed = left.rlike(NOT_WHITE_SPACE) if keep_mirrors else left.isNotNull()
+            return F.struct(
+                F.when(changed, left).otherwise(field(text)).alias(text),
+                F.when(text_of(text) == "", 0).otherwise(F.size(parts)).cast("long").alias("n_lines"),
+                F.when(changed, F.size(unwanted)).otherwise(0).cast("long").alias("n_removed"),
+            )
+
+        others = F.transform(F.array_except(positions(F.size(parts)), unwanted), lambda at: parts[at])
+        return let(F.when(F.col(unwanted).isNotNull(), F.array_join(others, "\n")), outcome)
 
     return with_fields(marked, let(F.split(text_of(text), "\n"), cleaned)).drop(key, unwanted)
 

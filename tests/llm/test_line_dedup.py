@@ -28,6 +28,15 @@ def test_only_the_spread_over_sites_counts(spark):
     assert_same_rows(cleaned.select("doc_id", "text", "n_removed", "row", "unwanted"), expected)
 
 
+def test_mirrored_pages_can_be_left_whole(spark):
+    page = "first half\n\nsecond half\nmenu\n"
+    texts = [page, page, page, "own words\nmenu", *ODD_TEXTS]
+    docs = documents(spark, texts, sources=["a", "b"] + ["c"] * (len(texts) - 2))
+    assert remove_boilerplate(docs, min_sites=3).where("doc_id = 0").first()["text"] == "\n"
+    expected = [(page, 0)] * 3 + [("own words", 1)] + [(text, 0) for text in ODD_TEXTS]
+    assert_same_rows(remove_boilerplate(docs, min_sites=3, keep_mirrors=True).select("text", "n_removed"), expected)
+
+
 def test_estimates_near_the_threshold_are_settled_exactly(spark):
     """With so few registers, the sketch alone would misjudge many of these lines."""
     spreads = range(170, 231)
