@@ -77,6 +77,10 @@ class FileStore:
             raise IndexNotFoundError(f"no index {', '.join(absent)} under {self.root}")
         return self._read_loads(current, params)
 
+    def read_loads(self, index: str, loads: Sequence[Load]) -> DataFrame:
+        """The documents of some of the ``current`` loads, whatever becomes of the index meanwhile."""
+        return self._read_loads({index: list(loads)})
+
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Dates and times become epoch milliseconds, as they do in a search index."""
         return temporal_to_millis(rows)
@@ -106,20 +110,23 @@ class FileStore:
         self._publish(index, _mode(save_mode), folder, fields, label)
         return True
 
-    def rewrite(self, index: str, change: Callable[[DataFrame], DataFrame], first_load: int = 0) -> None:
+    def rewrite(
+        self, index: str, change: Callable[[DataFrame], DataFrame], first_load: int = 0, label: str | None = None
+    ) -> None:
         """Replace the current loads, or those from place ``first_load`` on, by ``change`` of their documents.
 
         Appends that land meanwhile stay. If the loads were overwritten or rewritten by someone else
-        meanwhile, that stands, and ``IndexChangedError`` is raised.
+        meanwhile, that stands, and ``IndexChangedError`` is raised. ``label`` tells readers what was done.
         """
+        label = label and _safe(label)
         loads = self.current(index)[first_load:]
         if not loads:
             raise IndexNotFoundError(f"no loads of {index} to rewrite under {self.root}")
-        rows, folder = change(self._read_loads({index: loads})), uuid.uuid4().hex
+        rows, folder = change(self.read_loads(index, loads)), uuid.uuid4().hex
         self._writer(rows, None).save(str(self._home(index) / folder))
         if later := self.current(index)[first_load + len(loads) :]:
             merge_types(rows.schema, self._fields(index, later))
-        self._publish(index, f"{REWRITE}-{first_load}-{len(loads)}-{_digest(loads)}", folder, rows.schema, None)
+        self._publish(index, f"{REWRITE}-{first_load}-{len(loads)}-{_digest(loads)}", folder, rows.schema, label)
         if all(load.folder != folder for load in self.current(index)):
             raise IndexChangedError(f"{index} was replaced while it was being rewritten")
 

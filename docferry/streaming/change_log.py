@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import suppress
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.errors import IndexChangedError
-from docferry.functions.schemas import field, view_identifier
+from docferry.functions.schemas import field, quoted, view_identifier
+from docferry.operators.joins import fits_broadcast
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed, latest_by_key, not_yet_stored
 from docferry.operators.stage import StageResult
@@ -30,7 +32,8 @@ class MergedIndex(ABC):
 
     A trigger only appends, so it costs as much as its batch. Once ``max_loads`` batches have piled up,
     they are folded into one without touching anything older. ``compact`` folds everything, and may run
-    as a job of its own while the stream goes on.
+    as a job of its own while the stream goes on. After that, a read regroups only the keys that have
+    changed since, as long as these are few enough to broadcast.
     """
 
     store: FileStore
@@ -44,11 +47,17 @@ class MergedIndex(ABC):
         """One row per key, with the same columns. Merging in several steps must give the same."""
 
     def documents(self) -> DataFrame:
-        return self.merge(self.store.read(self.name)).drop(REVISION)
+        loads = self.store.current(self.name)
+        if not loads or loads[0].label != self._label:
+            return self.merge(self.store.read(self.name)).drop(REVISION)
+        rows = self.store.read_loads(self.name, loads)
+        if len(loads) > 1:
+            rows = self._merge_changed(rows, self.store.read_loads(self.name, loads[1:]))
+        return rows.drop(REVISION)
 
     def compact(self) -> None:
         """Rewrite the index with one row per key; what it holds stays the same."""
-        self.store.rewrite(self.name, self.merge)
+        self.store.rewrite(self.name, self.merge, label=self._label)
 
     def compact_if_due(self, batch: DataFrame) -> DataFrame:
         """A step for ``load(each_batch=...)`` that tidies up between batches."""
@@ -56,13 +65,27 @@ class MergedIndex(ABC):
         n_batches = len(list(takewhile(lambda load: load.mode == APPEND, reversed(loads))))
         if n_batches >= self.max_loads:
             with suppress(IndexChangedError):
-                self.store.rewrite(self.name, self.merge, first_load=len(loads) - n_batches)
+                self.store.rewrite(self.name, self.merge, len(loads) - n_batches, self._label)
         return batch
 
     def merge_step(self, batch: DataFrame) -> DataFrame:
         """A step for ``load(each_batch=...)`` for batches that may hold a key several times."""
         return self.merge(self.compact_if_due(batch))
 
+    @property
+    def _label(self) -> str:
+        """Marks the loads that are known to hold one row for each of these keys."""
+        return f"merged-{zlib.crc32(repr(list(self.keys)).encode())}"
+
+    def _merge_changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge the rows whose key is among ``changes``. The others pass without a shuffle."""
+        changed = changes.select(*map(field, self.keys)).distinct()
+        if not fits_broadcast(changed):
+            return self.merge(rows)
+        rows, changed = rows.alias("stored"), F.broadcast(changed.alias("changed"))
+        same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in map(quoted, self.keys)]
+        return self.merge(rows.join(changed, same_key, "semi")).unionByName(rows.join(changed, same_key, "anti"))
+
 
 @dataclass(frozen=True)
 class KeyedIndex(MergedIndex):
@@ -108,6 +131,10 @@ class UpsertIndex:
     def documents(self) -> DataFrame:
         return self._log.documents().where(self.feed.is_live()).drop(self.feed.operation)
 
+    def compact(self) -> None:
+        """Keep only each id's winning change, which may be the marker of a delete."""
+        self._log.compact()
+
 
 def load_once_per_id(
     store: FileStore, source: str | DataFrame, index: str, id_column: str, **settings: Any

@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry import FileStore, StageError, load, load_each_batch, load_routed
+from docferry import FileStore, SaveMode, StageError, load, load_each_batch, load_routed
 from docferry.jobs.streams.appends import rate_source
 from docferry.jobs.streams.restarts import stream_stop_job
 from docferry.operators.merge import ChangeFeed
 from docferry.operators.quarantine import load_or_quarantine
+from docferry.operators.repair import compact_index
+from docferry.streaming import change_log
 from docferry.streaming.change_log import KeyedIndex, SummedIndex, UpsertIndex, load_once_per_id
 from docferry.streaming.rollups import lateness
 from docferry.streaming.sinks import REVISION, STATE_ON_DISK, UNTIL_CAUGHT_UP
 from docferry.streaming.sources import LandingFolder, replay_table
-from tests.support import assert_same_rows, records, table_records
+from tests.support import assert_same_rows, physical_plan, records, shuffled_rows, table_records
 
 
 class Feed:
@@ -157,6 +159,9 @@ def test_a_late_write_does_not_undo_a_delete_even_after_compaction(spark, store,
         index.follow(feed.arrive(values), **feed.settings).wait()
     assert_same_rows(index.documents(), [(2, 5, 2, "new"), (3, 1, 4, "kept")])
     assert [one.mode.partition("-")[0] for one in store.current("docs")] == ["rewrite", "append"]
+    index.compact()
+    index.follow(feed.arrive("(1, 3, 8, 'index', 'later still')"), **feed.settings).wait()
+    assert_same_rows(index.documents(), [(2, 5, 2, "new"), (3, 1, 4, "kept")])
 
 
 def test_a_table_is_replayed_in_several_batches(spark, store, tmp_path):
@@ -211,6 +216,32 @@ def test_a_trigger_merges_only_recent_batches_and_never_the_base(spark, store, t
     assert_same_rows(index.documents(), [(number, 5 * (number < 10)) for number in range(1000)])
 
 
+@pytest.mark.parametrize("kind, merged", [(partial(KeyedIndex, order=["n"]), 5), (SummedIndex, 6)])
+def test_a_compacted_index_regroups_only_the_keys_that_changed_since(spark, store, monkeypatch, kind, merged):
+    index = kind(store, "docs", ["a.b"])
+    load(store, spark.sql("SELECT nullif(id, 0) AS `a.b`, 1L AS n FROM range(1000)"), "docs")
+    index.compact()
+    assert "Exchange" not in physical_plan(index.documents())
+
+    changes = spark.sql("SELECT * FROM VALUES (NULL, 5L), (7L, 5L), (1000L, 5L) AS rows(`a.b`, n)")
+    load(store, changes, "docs", save_mode=SaveMode.APPEND)
+    expected = [(None, merged), (1000, 5), *((number, merged if number == 7 else 1) for number in range(1, 1000))]
+    documents = index.documents()
+    assert_same_rows(documents, expected)
+    assert max(shuffled_rows(documents)) <= 5
+
+    monkeypatch.setattr(change_log, "fits_broadcast", lambda rows: False)
+    assert "Broadcast" not in physical_plan(index.documents())
+    assert_same_rows(index.documents(), expected)
+
+
+def test_a_rewrite_that_did_not_merge_by_these_keys_is_not_trusted(spark, store):
+    load(store, spark.sql("SELECT 1 AS id, id AS part, 2L AS n FROM range(3)"), "docs")
+    for rewrite in (partial(compact_index, store, "docs"), SummedIndex(store, "docs", ["id", "part"]).compact):
+        rewrite()
+        assert_same_rows(SummedIndex(store, "docs", ["id"]).documents(), [(1, 3, 6)])
+
+
 def test_a_stream_that_is_stopped_midway_resumes_and_its_index_stays_where_it_was_asked_for(spark, data_dir, tmp_path):
     found = records(stream_stop_job(spark, data_dir, root=str(tmp_path / "kept")))
     ticks = Counter((tick["run_id"], tick["tick_value"]) for tick in table_records(data_dir, "rate_ticks"))
