@@ -2,22 +2,24 @@
 
 The documents are summed into cells, one for each combination of values. Iterative proportional
 fitting then finds a factor for every value, such that sampling each cell with the product of its
-factors gives all the wanted marginals. Only the table of cells is collected, and the targets
-bound its size: values that they do not name are pooled.
+factors gives all the wanted marginals. Cells, weights and factors are tables, so a column may
+have any number of values. Tables that are measured to be small are fitted in memory, by the same steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.columns import let, text_of, with_fields, words_of
+from docferry.llm.columns import let, spare_name, text_of, with_fields, words_of
 from docferry.llm.tables import save
+from docferry.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, salted_join
 
 MAX_SWEEPS = 1_000
 TOLERANCE = 1e-9
@@ -42,11 +44,13 @@ class Target:
 
 @dataclass(frozen=True)
 class Mixture:
-    """A fitted mixture. For each column, the lists follow its target's values and end with the rest."""
+    """A fitted mixture: for each column a table of ``value, factor, expected_tokens``.
 
-    targets: Mapping[str, Target]
-    factors: Mapping[str, Sequence[float]]
-    expected_tokens: Mapping[str, Sequence[float]]
+    The rest of a ``Target`` stands under the value null.
+    """
+
+    targets: Mapping[str, Target | DataFrame]
+    factors: Mapping[str, DataFrame]
 
 
 def with_tokens_and_topic(
@@ -77,26 +81,27 @@ def token_cells(docs: DataFrame, columns: Sequence[str], tokens: str = "n_tokens
     return save(docs.groupBy(*map(field, columns)).agg(F.sum(_token_count(tokens)).alias(tokens)))
 
 
-def tempered_target(
-    docs: DataFrame, column: str, exponent: float, tokens: str = "n_tokens", named_values: int = 100
-) -> Target:
+def tempered_target(docs: DataFrame, column: str, exponent: float, tokens: str = "n_tokens") -> DataFrame:
     """Weigh each value by its tokens to the power ``exponent``: 1 keeps the shares, 0 makes them equal.
 
-    The ``named_values`` largest values are named. The weights of all others add up to that of the rest.
+    The result has a row of ``value, weight`` for every value that has tokens, null included.
     """
     sizes = docs.groupBy(field(column).cast("string").alias("value")).agg(F.sum(_token_count(tokens)).alias("size"))
-    weights = sizes.where("size > 0").select("value", F.pow("size", exponent).alias("weight"))
-    largest = weights.where("value IS NOT NULL").orderBy(F.desc("weight"), "value").limit(named_values)
-    named = dict(largest.collect())
-    rest = weights.where(F.col("value").isNull() | ~F.col("value").isin(list(named)))
-    return Target(named, rest.agg(F.sum("weight")).first()[0] or 0.0)
+    return sizes.where("size > 0").select("value", F.pow("size", exponent).alias("weight"))
 
 
 def fit_mixture(
-    docs: DataFrame, targets: Mapping[str, Target], keep_share: float, tokens: str = "n_tokens"
+    docs: DataFrame,
+    targets: Mapping[str, Target | DataFrame],
+    keep_share: float,
+    tokens: str = "n_tokens",
+    max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> Mixture:
     """Rake the sampling probabilities so that ``keep_share`` of the tokens meet all ``targets``.
 
+    A target may be a table of ``value, weight``, in which null is a value like any other. If the cells
+    or a target exceed ``max_bytes``, the executors do the raking, with the same result.
+
     No document is drawn twice, so a value with too few tokens gives all that it has, and the others
     make up the difference in proportion. If the targets contradict each other, the last column's
     prevails; ``expected_tokens`` tells what was reached. Null or negative token counts are zero.
@@ -104,32 +109,33 @@ def fit_mixture(
     if not 0 < keep_share <= 1:
         raise ValueError(f"keep_share must lie above 0 and not above 1, not {keep_share}")
     strata = [_stratum(column, target).alias(f"stratum_{i}") for i, (column, target) in enumerate(targets.items())]
-    cells = docs.groupBy(*strata).agg(F.sum(_token_count(tokens))).collect()
-    table = np.array(sorted(cells), dtype=np.int64).reshape(len(cells), len(targets) + 1)
-    values, sizes = table[:, :-1].T, table[:, -1].astype(float)
-    weights = [np.array([*target.weights.values(), target.rest], float) for target in targets.values()]
-    factors, expected = rake(values, sizes, weights, keep_share * sizes.sum())
-    return Mixture(
-        targets,
-        {column: one.tolist() for column, one in zip(targets, factors, strict=True)},
-        {column: one.tolist() for column, one in zip(targets, expected, strict=True)},
-    )
+    cells = save(docs.groupBy(*strata).agg(F.sum(_token_count(tokens)).alias("size")))
+    weights = [_weights(docs.sparkSession, target) for target in targets.values()]
+    if all(fits_broadcast(table, max_bytes) for table in (cells, *weights)):
+        factors = _rake_collected(cells, weights, keep_share)
+    else:
+        factors = _rake_tables(cells, weights, keep_share, max_bytes)
+    return Mixture(targets, dict(zip(targets, factors, strict=True)))
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture, id: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add each row's ``probability`` and whether it is ``sampled``, without a shuffle.
+def sample_mixture(
+    docs: DataFrame, mixture: Mixture, id: str = "doc_id", seed: int = 0, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add each row's ``probability`` and whether it is ``sampled``.
+
+    A column's factors are broadcast if they fit ``max_bytes``; otherwise a salted join shuffles the rows.
 
     The draw is a hash of the id and the seed, so it is the same on every attempt, and rows with equal
-    or null ids share theirs. Null values belong to the rest. Texts play no part, and a document without
-    tokens is drawn like the others of its cell. Input columns named like an output are replaced, and
-    all others are kept. An empty table gives an empty one.
+    or null ids share theirs. A value that its target gives no weight is never drawn. Texts play no part,
+    and a document without tokens is drawn like the others of its cell. Input columns named like an output
+    are replaced, and all others are kept. An empty table gives an empty one.
     """
-    product = F.lit(1.0)
-    for column, target in mixture.targets.items():
-        product = product * F.lit(list(mixture.factors[column]))[_stratum(column, target)]
-    probability = F.least(product, F.lit(1.0))
+    strata = [_stratum(column, target) for column, target in mixture.targets.items()]
+    factors = [mixture.factors[column] for column in mixture.targets]
+    small = [fits_broadcast(table, max_bytes) for table in factors]
+    drawn = _with_probability(docs, strata, factors, small, field(id))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mixture {seed}"), field(id)), 11) / float(2**53)
-    return docs.withColumns({"probability": probability, "sampled": draw < probability})
+    return drawn.withColumn("sampled", draw < F.col("probability"))
 
 
 def rake(
@@ -141,28 +147,81 @@ def rake(
     """
     factors = [(one > 0).astype(float) for one in weights]
 
-    def marginal(dimension: int) -> np.ndarray:
+    def marginal(dimension: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that each value yields, and those of them from cells that could yield more."""
         product = np.prod([factor[value] for factor, value in zip(factors, values, strict=True)], axis=0)
         drawn = sizes * np.minimum(product, 1.0)
-        return np.bincount(values[dimension], drawn, len(weights[dimension])).astype(float)
-
-    def sweep(dimensions: Sequence[int], limit: float) -> bool:
-        """Fit each dimension in turn, and say whether they all fitted already."""
-        worst = 0.0
-        for d in dimensions:
-            reached = marginal(d)
-            step = np.divide(wanted[d], reached, out=np.ones_like(reached), where=reached > 0)
-            factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1 / limit, limit), 0.0)
-            worst = max(worst, np.abs(step - 1).max())
-        return worst < TOLERANCE
+        parts = drawn, drawn * (product < 1)
+        return tuple(np.bincount(values[dimension], part, len(weights[dimension])).astype(float) for part in parts)
+
+    def fit(d: int, limit: float) -> float:
+        reached, free = marginal(d)
+        missing = wanted[d] - reached
+        movable = np.where(missing > 0, free, reached)
+        step = 1 + np.divide(missing, movable, out=np.zeros_like(reached), where=movable > 0)
+        factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1 / limit, limit), 0.0)
+        return np.divide(np.abs(missing), reached, out=np.zeros_like(reached), where=reached > 0).max()
 
     every = range(len(weights))
-    wanted = [_allot(budget, weights[d], marginal(d)) for d in every]
+    wanted = [_allot(budget, weights[d], marginal(d)[0]) for d in every]
+    _sweep(every, fit)
+    return factors, [marginal(d)[0] for d in every]
+
+
+def _sweep(every: Sequence[int], fit: Callable[[int, float], float]) -> None:
+    """Fit each dimension in turn until all fit. ``fit`` says by what share the worst value missed its target."""
     # Contradictory targets drive the factors apart without end. So they are limited, and the last has the final say.
     for dimensions, limit in ((every, 1e12), (every[-1:], 1e100)):
-        if any(sweep(dimensions, limit) for _ in range(MAX_SWEEPS)):
+        if any(max(fit(d, limit) for d in dimensions) < TOLERANCE for _ in range(MAX_SWEEPS)):
             break
-    return factors, [marginal(d) for d in every]
+
+
+def _rake_collected(cells: DataFrame, weights: Sequence[DataFrame], keep_share: float) -> list[DataFrame]:
+    """``rake`` in memory. The last place of each dimension is for the values that have no weight."""
+    named = [dict(table.orderBy("value").collect()) for table in weights]
+    places = [{value: place for place, value in enumerate(one)} for one in named]
+    numbered = [
+        (*(place.get(value, len(place)) for place, value in zip(places, strata, strict=True)), size)
+        for *strata, size in cells.collect()
+    ]
+    table = np.array(sorted(numbered), dtype=np.int64).reshape(len(numbered), len(weights) + 1)
+    values, sizes = table[:, :-1].T, table[:, -1].astype(float)
+    fitted = rake(values, sizes, [np.array([*one.values(), 0.0]) for one in named], keep_share * sizes.sum())
+    return [
+        _value_table(cells.sparkSession, list(one), factor=factors[:-1], expected_tokens=expected[:-1])
+        for one, factors, expected in zip(named, *fitted, strict=True)
+    ]
+
+
+def _rake_tables(cells: DataFrame, weights: Sequence[DataFrame], keep_share: float, max_bytes: int) -> list[DataFrame]:
+    """The steps of ``rake`` as joins and sums, which collect nothing but totals."""
+    every = range(len(weights))
+    strata = [F.col(f"stratum_{d}") for d in every]
+    tables = [table.withColumn("factor", (F.col("weight") > 0).cast("double")) for table in weights]
+    small = [fits_broadcast(table, max_bytes) for table in tables]
+    factor, reached, drawn = F.col("factor"), F.col("reached"), F.col("size") * F.col("probability")
+
+    def marginal(d: int) -> DataFrame:
+        rows = _with_probability(cells, strata, tables, small, F.xxhash64(*strata))
+        free = F.when(F.col("probability") < 1, drawn)
+        sums = rows.groupBy(strata[d]).agg(F.sum(drawn).alias("reached"), F.sum(free).alias("free"))
+        return tables[d].join(sums, F.col("value").eqNullSafe(strata[d]), "left").fillna(0.0, ["reached", "free"])
+
+    def fit(d: int, limit: float) -> float:
+        missing = F.col("wanted") - reached
+        movable = F.when(missing > 0, F.col("free")).otherwise(reached)
+        step = 1 + F.when(movable > 0, missing / movable).otherwise(0.0)
+        moved = F.when(factor > 0, F.least(F.greatest(factor * step, F.lit(1 / limit)), F.lit(limit))).otherwise(0.0)
+        miss = F.when(reached > 0, F.abs(missing) / reached)
+        tables[d] = save(marginal(d).select("value", "wanted", moved.alias("factor"), miss.alias("miss")))
+        return tables[d].agg(F.max("miss")).first()[0] or 0.0
+
+    budget = keep_share * (cells.agg(F.sum("size")).first()[0] or 0)
+    for d in every:
+        available = save(marginal(d))
+        tables[d] = available.select("value", "factor", _allotted(budget, available).alias("wanted"))
+    _sweep(every, fit)
+    return [save(marginal(d).select("value", "factor", reached.alias("expected_tokens"))) for d in every]
 
 
 def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
@@ -177,11 +236,59 @@ def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndar
     return available
 
 
-def _stratum(column: str, target: Target) -> Column:
-    """The place of the row's value among those of the target; one past the last for the rest."""
-    names = F.lit(list(target.weights)).cast("array<string>")
-    place = F.nullifzero(F.array_position(names, field(column).cast("string"))) - 1
-    return F.coalesce(place, F.lit(len(target.weights))).cast("int")
+def _allotted(budget: float, values: DataFrame) -> Column:
+    """``_allot`` for a table of ``weight`` and the tokens that can be ``reached``."""
+    weight, available = F.col("weight"), F.col("reached")
+    level, n_open = 0.0, None
+    while True:
+        is_open = (available > 0) & (weight * level <= available)
+        sums = F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open, available))
+        count, open_weight, given = values.agg(*sums).first()
+        if count in (0, n_open):
+            return F.least(weight * level, available)
+        level, n_open = max(level, (budget - (given or 0.0)) / open_weight), count
+
+
+def _with_probability(
+    rows: DataFrame, strata: Sequence[Column], factors: Sequence[DataFrame], small: Sequence[bool], spread_by: Column
+) -> DataFrame:
+    """Add ``probability``, the product of each row's factors up to 1. The ``small`` tables are broadcast."""
+
+    def key(value: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("="), value), F.lit(""))
+
+    # The rows travel as a struct, so that their names cannot clash with those of the joins.
+    keys = [key(stratum).alias(f"key_{d}") for d, stratum in enumerate(strata)]
+    joined, product = rows.select(F.struct("*").alias("row"), spread_by.alias("spread"), *keys), F.lit(1.0)
+    for d, table in enumerate(factors):
+        lookup = table.select(key(F.col("value")).alias(f"key_{d}"), F.col("factor").alias(f"factor_{d}"))
+        if small[d]:
+            joined = joined.join(F.broadcast(lookup), f"key_{d}", "left")
+        else:
+            joined = salted_join(joined, lookup, f"key_{d}", "spread", "left")
+        product = product * F.coalesce(f"factor_{d}", F.lit(0.0))
+    holder = spare_name(rows, "product")
+    joined = joined.select("row.*", product.alias(holder))
+    return joined.withColumn("probability", F.least(F.col(holder), F.lit(1.0))).drop(holder)
+
+
+def _weights(spark: SparkSession, target: Target | DataFrame) -> DataFrame:
+    """One row of ``value, weight`` for each stratum of the target."""
+    if isinstance(target, Target):
+        return _value_table(spark, [*target.weights, None], weight=[*target.weights.values(), target.rest])
+    weight = F.coalesce(F.sum(F.col("weight").cast("double")), F.lit(0.0))
+    return save(target.groupBy(F.col("value").cast("string").alias("value")).agg(weight.alias("weight")))
+
+
+def _value_table(spark: SparkSession, values: Sequence[str | None], **numbers: Sequence[float]) -> DataFrame:
+    columns = {name: pa.array(column, pa.float64()) for name, column in numbers.items()}
+    return spark.createDataFrame(pa.table({"value": pa.array(values, pa.string()), **columns}))
+
+
+def _stratum(column: str, target: Target | DataFrame) -> Column:
+    """The row's value as text; null for the rest of a ``Target``."""
+    value = field(column).cast("string")
+    return F.when(value.isin(list(target.weights)), value) if isinstance(target, Target) else value
 
 
 def _token_count(tokens: str) -> Column:

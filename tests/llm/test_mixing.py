@@ -55,10 +55,45 @@ def test_contradictory_targets_stay_finite_and_the_last_prevails():
     assert np.isfinite(factors).all() and expected[1] == pytest.approx([5, 45])
 
 
-def test_tempering_names_the_largest_values_and_pools_the_rest(spark):
+def test_tempering_gives_every_value_its_own_weight(spark):
     sizes = [("a", 81), ("b", 16), ("c", 9), (None, 4), ("d", None)]
     cells = spark.createDataFrame(sizes, "source string, n_tokens int")
-    assert mixing.tempered_target(cells, "source", 0.5, named_values=2) == Target({"a": 9, "b": 4}, rest=5)
+    assert dict(mixing.tempered_target(cells, "source", 0.5).collect()) == {"a": 9, "b": 4, "c": 3, None: 2}
+
+
+def test_each_of_hundreds_of_unequal_sources_meets_its_own_target(spark):
+    sizes = {f"site{number}": 4 if number % 2 else 400 + number for number in range(600)}
+    docs = documents(spark, ["word " * size for size in sizes.values()], sources=list(sizes))
+    large = {source: size**0.5 for source, size in sizes.items() if size > 4}
+    level = (0.6 * sum(sizes.values()) - 4 * 300) / sum(large.values())
+    wanted = {source: level * large[source] if source in large else 4 for source in sizes}
+    assert tokens_by(queries.draw_balanced_mixture(docs), "source", "probability") == pytest.approx(wanted, rel=1e-6)
+
+
+def test_tables_too_large_to_collect_or_broadcast_give_the_same_mixture(spark, monkeypatch):
+    docs = spark.range(1_200, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        "CASE id % 300 WHEN 0 THEN NULL WHEN 1 THEN '' ELSE concat('s', id % 300) END AS source",
+        "CASE id DIV 300 WHEN 0 THEN 'de' WHEN 1 THEN 'xx' ELSE 'en' END AS lang",
+        "IF(id % 3 = 0, 1, 400 + id % 300) AS n_tokens",
+        "'kept' AS salt",
+    )
+    targets = {"lang": Target({"en": 2, "de": 1}), "source": mixing.tempered_target(docs, "source", 0.5)}
+    collected = mixing.sample_mixture(docs, mixing.fit_mixture(docs, targets, 0.3))
+    monkeypatch.delattr(mixing, "rake")
+    mixture = mixing.fit_mixture(docs, targets, 0.3, max_bytes=1_000)
+    joined = mixing.sample_mixture(docs, mixture, max_bytes=1_000)
+    assert_same_rows(joined.drop("probability"), collected.drop("probability"))
+    for column in ("doc_id", *targets):
+        assert tokens_by(joined, column, "probability") == pytest.approx(tokens_by(collected, column, "probability"))
+    expected = dict(mixture.factors["source"].select("value", "expected_tokens").collect())
+    assert expected == pytest.approx(tokens_by(joined, "source", "probability"))
+
+
+def test_a_scarce_value_gives_even_its_smallest_cell_whole():
+    values, sizes = np.array([[0, 1, 0, 1], [0, 0, 1, 1]]), np.array([1e6, 1.0, 1e8, 1e8])
+    factors, _ = mixing.rake(values, sizes, [np.array([9.0, 1]), np.array([1.0, 1])], 5e7)
+    assert factors[0][1] * factors[1][0] >= 1 - 1e-6
 
 
 def test_the_sample_corpus_gives_its_share_of_tokens(spark, sample_dir):
