@@ -162,13 +162,12 @@ def _spans(content: Column, detector: Detector, rank: int) -> Column:
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
 
         def span(end: Column, i: Column) -> Column:
-            near = F.concat_ws(" ", F.right(gaps[i], F.lit(CONTEXT_BEFORE)), F.left(gaps[i + 1], F.lit(CONTEXT_AFTER)))
             found = F.struct(
                 (end - F.length(matches[i])).alias("start"),
                 F.lit(rank).alias("detector"),
                 end.alias("end"),
                 F.lit(detector.kind).alias("kind"),
-                _score(near, detector).alias("score"),
+                let(_context(matches, gaps, i), lambda near: _score(near, detector)).alias("score"),
                 F.lit(detector.certain).alias("certain"),
             )
             return F.when(detector.confirms(matches[i]), found) if detector.confirms else found
@@ -182,6 +181,27 @@ def _spans(content: Column, detector: Detector, rank: int) -> Column:
     return let(F.regexp_extract_all(content, F.lit(detector.pattern), 0), if_any)
 
 
+def _context(matches: Column, gaps: Column, i: Column) -> Column:
+    """The text before and after match ``i``, other matches included.
+
+    It is pieced together from the neighbours, since cutting it out would walk the text from its start for
+    each match. No match is empty, so as many neighbours as characters are always enough.
+    """
+    before, after = F.lit(CONTEXT_BEFORE), F.lit(CONTEXT_AFTER)
+
+    def prepend(near: Column, j: Column) -> Column:
+        longer = F.concat_ws("", F.right(F.get(matches, j - 1), before), F.right(gaps[j], before), near)
+        return F.when(F.length(near) < before, longer).otherwise(near)
+
+    def append(near: Column, j: Column) -> Column:
+        longer = F.concat_ws("", near, F.left(gaps[j], after), F.left(F.get(matches, j), after))
+        return F.when(F.length(near) < after, longer).otherwise(near)
+
+    leading = F.aggregate(F.sequence(i, F.greatest(i - before, F.lit(0))), F.lit(""), prepend)
+    trailing = F.aggregate(F.sequence(i + 1, F.least(i + after, F.size(matches))), F.lit(""), append)
+    return F.concat_ws(" ", F.right(leading, before), F.left(trailing, after))
+
+
 def _score(near: Column, detector: Detector) -> Column:
     def mentions(words: Sequence[str]) -> Column:
         return near.rlike(rf"(?iu)(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})").cast("int")

@@ -83,6 +83,20 @@ def test_checksums_and_context_words_decide_the_further_kinds(spark):
         assert [(one["kind"], text[one["start"] : one["end"]]) for one in spans] == expected
 
 
+def test_a_context_word_reaches_past_neighbouring_numbers_as_far_as_its_window(spark):
+    phones = ["555-555-0121", "555-555-0122", "555-555-0123", "555-555-0124"]
+    cases = {
+        "Phone: " + ", ".join(phones): phones[:3],
+        ", ".join(phones) + " (fax)": phones[2:],
+        "SSN: 123-45-6789, 234-56-7890": ["123-45-6789", "234-56-7890"],
+        f"tel {phones[0]}{'🙂' * 24}{phones[1]}": phones[:2],
+        f"tel {phones[0]}{'🙂' * 25}{phones[1]}": phones[:1],
+        ", ".join(phones): [],
+    }
+    for (text, expected), spans in zip(cases.items(), spans_of(spark, list(cases)), strict=True):
+        assert [text[one["start"] : one["end"]] for one in spans] == expected
+
+
 def test_context_moves_the_score_but_never_drops_a_certain_span(spark):
     scores = [spans[0]["score"] for spans in spans_of(spark, ["version 1.2.3.4", "see 1.2.3.4", "server 1.2.3.4"])]
     assert scores == [0.3, 0.6, 0.95]
