@@ -2,13 +2,16 @@
 
 The text is covered by overlapping chunks. In each, learned filters slide over the bytes and keep
 their strongest response. A hidden layer turns these into evidence about the chunk, and the mean
-evidence of all chunks gives the probability. Training uses a bounded sample; scoring reads every
-byte and needs no shuffle.
+evidence of all chunks gives the probability. Training reads every byte of a bounded number of texts;
+scoring reads every byte of all texts and needs no shuffle.
 """
 
 from __future__ import annotations
 
+import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.arrays import bytes_of, ranges
+from docferry.llm.arrays import bytes_of, offsets_of, ranges, run_sums
 from docferry.llm.columns import text_of
 from docferry.llm.tables import save
 
@@ -24,15 +27,15 @@ CHUNK, STRIDE = 128, 120
 # No UTF-8 text holds this byte, so it can fill up a text that is shorter than a chunk.
 PADDING = 0xFF
 _CHUNKS_AT_ONCE = 256
+_FETCHED_AT_ONCE = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Training:
     """The size of the network and of its training."""
 
-    # The sample: at most so many labelled texts, and so many chunks spread evenly over each.
+    # The sample: at most so many labelled texts, each of them whole.
     max_examples: int = 8_192
-    chunks_per_example: int = 12
     filter_width: int = 4
     n_filters: int = 32
     n_hidden: int = 16
@@ -78,6 +81,25 @@ class ByteNetwork:
         return self.probabilities(sums / counts[:, None])
 
 
+@dataclass(frozen=True)
+class _StoredExamples(Sequence[np.ndarray]):
+    """All chunks of each text, read on demand from its offset and length in a file."""
+
+    file: BinaryIO
+    places: Sequence[tuple[int, int]]
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def __getitem__(self, example: int) -> np.ndarray:
+        offset, length = self.places[example]
+        self.file.seek(offset)
+        data, offsets = np.frombuffer(self.file.read(length), np.uint8), np.array([0, length])
+        numbers = np.arange(_chunk_counts(np.diff(offsets))[0])
+        parts = (numbers[some] for some in _slices(len(numbers)))
+        return np.concatenate([_chunks(data, offsets, np.zeros_like(part), part) for part in parts])
+
+
 def train_quality_classifier(
     docs: DataFrame,
     labels: DataFrame,
@@ -90,25 +112,26 @@ def train_quality_classifier(
 
     The sample is chosen by a hash of the id, so training is repeatable. Other labels, null ones and
     those without a document are ignored, and differing labels of one id are averaged. With no
-    examples at all, every text scores 0.5.
+    examples at all, every text scores 0.5. The sampled texts wait in a temporary file, so that only
+    those of one batch need to be in memory.
     """
     marked = labels.where(field(label).try_cast("double").isin(0, 1)).join(docs.select(field(id)), id, "semi")
     targets = marked.groupBy(field(id).alias("id")).agg(F.avg(field(label).cast("double")).alias("target"))
     chosen = save(targets.orderBy(F.xxhash64("id"), "id").limit(training.max_examples))
     examples = docs.select(field(id).alias("id"), text_of(text).alias("text")).join(F.broadcast(chosen), "id")
+    sample = save(examples.withColumn("digest", F.sha2("text", 256)))
+    listed = sample.select("id", "digest", "target", F.octet_length("text").alias("length"))
+    listed = save(listed.orderBy("id", "digest").limit(training.max_examples))
+    rows = listed.orderBy("id", "digest").collect()
 
-    @F.arrow_udf("binary")
-    def spread_chunks(texts: pa.Array) -> pa.Array:
-        data, offsets = bytes_of(texts)
-        steps = (np.arange(training.chunks_per_example) + 0.5) / training.chunks_per_example
-        numbers = (_chunk_counts(np.diff(offsets))[:, None] * steps).astype(np.int64)
-        rows = (_chunks(data, offsets, np.full_like(own, row), own).tobytes() for row, own in enumerate(numbers))
-        return pa.array(rows, pa.binary())
-
-    sample = save(examples.select("id", "target", spread_chunks("text").alias("chunks")))
-    sample = sample.orderBy("id", "chunks").limit(training.max_examples).toArrow()
-    chunks = bytes_of(sample["chunks"].combine_chunks())[0].reshape(-1, training.chunks_per_example, CHUNK)
-    return fit_network(chunks, sample["target"].to_numpy(), training)
+    texts = sample.join(F.broadcast(listed), "digest", "semi").select("digest", F.col("text").cast("binary")).distinct()
+    n_parts = 1 + sum(row["length"] for row in rows) // _FETCHED_AT_ONCE
+    with tempfile.TemporaryFile() as file:
+        places = {}
+        for digest, content in texts.repartition(n_parts).toLocalIterator():
+            places[digest] = file.tell(), file.write(content)
+        stored = _StoredExamples(file, [places[row["digest"]] for row in rows])
+        return fit_network(stored, np.array([row["target"] for row in rows]), training)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
@@ -125,8 +148,8 @@ def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") ->
     return docs.withColumn("score", score(text_of(text)))
 
 
-def fit_network(chunks: np.ndarray, targets: np.ndarray, training: Training) -> ByteNetwork:
-    """Minimise the cross-entropy by Adam, for ``chunks[example, chunk, byte]``."""
+def fit_network(examples: Sequence[np.ndarray], targets: np.ndarray, training: Training) -> ByteNetwork:
+    """Minimise the cross-entropy by Adam, for ``examples[example][chunk, byte]`` with any numbers of chunks."""
     random = np.random.default_rng(training.seed)
     network = ByteNetwork(
         random.normal(0, 0.05, (training.filter_width, 256, training.n_filters)).astype(np.float32),
@@ -140,7 +163,7 @@ def fit_network(chunks: np.ndarray, targets: np.ndarray, training: Training) ->
     for step in range(1, training.steps + 1 if len(targets) else 0):
         batch = random.integers(len(targets), size=training.batch_size)
         rate = training.learning_rate * (1 - step / (training.steps + 1))
-        slopes = gradients(network, chunks[batch], targets[batch])
+        slopes = gradients(network, [examples[one] for one in batch], targets[batch])
         for weight, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -148,27 +171,34 @@ def fit_network(chunks: np.ndarray, targets: np.ndarray, training: Training) ->
     return network
 
 
-def gradients(network: ByteNetwork, examples: np.ndarray, targets: np.ndarray) -> list[np.ndarray]:
+def gradients(network: ByteNetwork, examples: Sequence[np.ndarray], targets: np.ndarray) -> list[np.ndarray]:
     """Of the mean cross-entropy, for each of the network's weights in their order."""
-    n_examples, per_example, _ = examples.shape
-    chunks = examples.reshape(-1, CHUNK)
-    responses = network.responses(chunks)
-    strongest = responses.argmax(axis=0)
-    pooled = np.take_along_axis(responses, strongest[None], axis=0)[0]
+    chunks, counts = np.concatenate(examples), np.array([len(example) for example in examples])
+    shape = len(chunks), len(network.hidden)
+    strongest, pooled = np.empty(shape, np.uint8), np.empty(shape, network.filters.dtype)
+    for some in _slices(len(chunks)):
+        responses = network.responses(chunks[some])
+        strongest[some] = responses.argmax(axis=0)
+        pooled[some] = np.take_along_axis(responses, strongest[None, some], axis=0)[0]
     evidence = network.evidence(pooled)
-    mean_evidence = evidence.reshape(n_examples, per_example, -1).mean(axis=1)
+    mean_evidence = run_sums(evidence, offsets_of(counts)) / counts[:, None]
 
-    at_output = (network.probabilities(mean_evidence) - targets) / n_examples
-    at_hidden = np.repeat(at_output / per_example, per_example)[:, None] * network.output * (1 - evidence**2)
-    at_pooled = at_hidden @ network.hidden.T
+    at_output = (network.probabilities(mean_evidence) - targets) / len(examples)
+    at_hidden = np.repeat(at_output / counts, counts)[:, None] * network.output * (1 - evidence**2)
     at_filters = np.zeros_like(network.filters)
-    for place, table in enumerate(at_filters):
-        seen = np.take_along_axis(chunks, strongest + place, axis=1).astype(np.int64)
-        cells = seen * table.shape[1] + np.arange(table.shape[1])
-        table += np.bincount(cells.ravel(), at_pooled.ravel(), table.size).reshape(table.shape)
+    for some in _slices(len(chunks)):
+        at_pooled = at_hidden[some] @ network.hidden.T
+        for place, table in enumerate(at_filters):
+            seen = np.take_along_axis(chunks[some], strongest[some] + place, axis=1).astype(np.int64)
+            cells = seen * table.shape[1] + np.arange(table.shape[1])
+            table += np.bincount(cells.ravel(), at_pooled.ravel(), table.size).reshape(table.shape)
     return [at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), at_output @ mean_evidence, at_output.sum()]
 
 
+def _slices(n_chunks: int) -> list[slice]:
+    return [slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, n_chunks, _CHUNKS_AT_ONCE)]
+
+
 def _chunk_counts(lengths: np.ndarray) -> np.ndarray:
     return 1 + -(-np.maximum(lengths - CHUNK, 0) // STRIDE)
 

@@ -7,6 +7,7 @@ import pytest
 from docferry.llm import queries
 from docferry.llm.quality_classifier import (
     CHUNK,
+    STRIDE,
     Training,
     fit_network,
     gradients,
@@ -56,6 +57,30 @@ def test_every_part_of_a_text_counts(network):
     assert network.score(pa.array([text + junk(8) * 10]))[0] < 0.5
 
 
+def test_training_sees_defects_anywhere_in_a_long_text(spark):
+    def pair(seed):
+        """A text of 24 chunks, and a copy that is deliberately corrupted inside every other one; both made up."""
+        text = spoiled = prose(seed, 700)[: CHUNK + 23 * STRIDE]
+        for at in range(20, len(text), 2 * STRIDE):
+            spoiled = spoiled[:at] + junk(at)[:80] + spoiled[at + 80 :]
+        return text, spoiled
+
+    docs = documents(spark, [text for seed in range(20) for text in pair(seed)])
+    labels = spark.range(40).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
+    good, bad = train_quality_classifier(docs, labels).score(pa.array(pair(100)))
+    assert good > 0.9 and bad < 0.1
+
+
+def test_texts_of_unequal_lengths_weigh_the_same_in_a_batch():
+    chance = np.random.default_rng(0)
+    examples = [chance.integers(97, 110, (count, CHUNK), np.uint8) for count in (1, 300, 7)]
+    targets = np.array([0.0, 1, 1])
+    network = fit_network(examples, targets, Training(steps=3, batch_size=3))
+    alone = [gradients(network, examples[i : i + 1], targets[i : i + 1]) for i in range(3)]
+    for together, *each in zip(gradients(network, examples, targets), *alone, strict=True):
+        assert np.allclose(together, np.mean(each, axis=0), atol=1e-6)
+
+
 def test_the_gradients_are_those_of_the_loss():
     chance = np.random.default_rng(0)
     examples, targets = chance.integers(97, 110, (4, 2, CHUNK), np.uint8), np.array([0.0, 1, 1, 0])
