@@ -1,6 +1,6 @@
 """The corpus operators at work on a folder of tables, each with the settings for a production run.
 
-They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+They read ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
 """
 
@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from docferry.jobs.workspace import read_table
 from docferry.llm import mixing, packing, pivot_search, warc
+from docferry.llm.fill_in_middle import fill_in_middle, restored_text
 from docferry.llm.language_model import score_texts
 from docferry.llm.line_dedup import remove_boilerplate
+from docferry.llm.manifest import Manifest, build_manifest
 from docferry.llm.near_duplicates import group_near_duplicates
 from docferry.llm.personal_data import find_personal_data
 from docferry.llm.quality_classifier import score_quality, train_quality_classifier
 from docferry.llm.quality_rules import apply_quality_rules
+from docferry.llm.toxicity import score_toxicity, train_toxicity_model
 from docferry.operators.distribute import fill_cores
 from docferry.session import scratch_folder
 
@@ -24,6 +27,9 @@ TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
 # Large sources are damped most and large languages less, while the topics keep their shares.
 MIXTURE_EXPONENTS = {"topic": 1.0, "lang": 0.7, "source": 0.5}
 MIXTURE_SHARE = 0.6
+# Letting a toxic text through costs more than losing a clean one.
+TOXIC_FROM = 0.3
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +116,32 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, then score every text and list its toxic passages."""
+    held_out = _in_fold(4, 2)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = train_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(_documents(spark, data_dir), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every text around a middle of whole lines, with digests of the result and of its undoing."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        *("form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> Manifest:
+    """The Merkle manifest of all documents, with a tree for each language."""
+    return build_manifest(_documents(spark, data_dir), DOCUMENT_FIELDS)
+
+
 def draw_balanced_mixture(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_tokens``, ``topic``, ``probability`` and ``sampled``, by ``MIXTURE_EXPONENTS``."""
     described = mixing.with_tokens_and_topic(docs)

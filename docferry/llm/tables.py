@@ -1,15 +1,37 @@
-"""Cutting lineage between the steps of an operator."""
+"""Cutting lineage between the steps of an operator, and numbering the rows of a table."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docferry.session import materialize, session_settings
 
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark's increasing ids hold the row's number within its partition in so many low bits.
+_ROW_BITS = 33
 
 
 def save(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, free the shuffles that made them, and read them back."""
     with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
         return materialize(rows)
+
+
+def with_rank(saved: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``rank``, which numbers the rows of a saved table from 0 in ``order``, without gaps.
+
+    Each task numbers one range of the rows, and the driver adds up one count per task. Rows that tie
+    may lie in several ranges, so any share of them may be equal.
+    """
+    ranges = saved.withColumn("rank", F.monotonically_increasing_id()).repartitionByRange(*order, "rank")
+    numbered = save(ranges.sortWithinPartitions(*order, "rank").withColumn("rank", F.monotonically_increasing_id()))
+    task = F.shiftright("rank", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(task).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<long>"), task)
+    return numbered.withColumn("rank", start + F.col("rank") % (1 << _ROW_BITS))

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.llm import queries, warc
+from docferry.llm.fill_in_middle import fill_in_middle
 from docferry.llm.language_model import score_texts
 from docferry.llm.line_dedup import remove_boilerplate
+from docferry.llm.manifest import audit_copy, build_manifest
 from docferry.llm.near_duplicates import group_near_duplicates
 from docferry.llm.packing import pack_pieces
 from docferry.llm.tables import save
+from docferry.llm.toxicity import score_toxicity, train_toxicity_model
 from docferry.session import scratch_folder
 from tests.llm.corpora import documents, edited, prose
 from tests.support import assert_same_rows
@@ -31,9 +34,19 @@ def packed(docs):
     return pack_pieces(queries.training_pieces(docs))
 
 
-@pytest.mark.parametrize(
-    "operator", [group_near_duplicates, remove_boilerplate, queries.draw_balanced_mixture, archived, scored, packed]
-)
+def judged(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    return score_toxicity(docs, train_toxicity_model(docs, labels))
+
+
+def audited(docs):
+    return audit_copy(build_manifest(docs, queries.DOCUMENT_FIELDS, group="source"), docs)
+
+
+OPERATORS = [group_near_duplicates, remove_boilerplate, queries.draw_balanced_mixture, fill_in_middle]
+
+
+@pytest.mark.parametrize("operator", [*OPERATORS, archived, scored, packed, judged, audited])
 def test_the_result_is_the_same(spark, operator):
     texts = [edited(prose(seed % 20), seed % 2, seed) + "\nfooter" for seed in range(60)]
     docs = save(documents(spark, texts, sources=[f"site{number % 7}" for number in range(60)]))
