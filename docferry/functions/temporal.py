@@ -97,3 +97,7 @@ def utc_hour(instant: Column) -> Column:
 def instant(moment: datetime) -> Column:
     """A zone-aware moment as a literal that scans can filter on, exact to the microsecond."""
     return F.timestamp_micros(F.lit((moment - EPOCH) // timedelta(microseconds=1)))
+
+
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
