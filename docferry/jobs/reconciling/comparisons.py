@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from docferry.functions.documents import fingerprint
 from docferry.functions.temporal import temporal_to_millis
 from docferry.jobs.workspace import open_store, read_table, source_and_index, view_of
-from docferry.operators import reconcile
+from docferry.operators import checksums, reconcile
 from docferry.operators.load import load
 from docferry.operators.stage import logger
 from docferry.session import report_table
 
+AUDIT_WIDTHS = (65_536, 1_024, 16)
+
 
 def load_verify_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for a fresh load and for the existing index whether each equals the source.
@@ -39,8 +41,9 @@ def roundtrip_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that only the source or only the index has, exact to the microsecond.
 
     A changed document shows twice, as ``missing`` and as ``unexpected``. Repeats make no difference.
+    Only the ranges of ids whose checksums differ are compared row by row.
     """
-    return reconcile.distinct_differences(*source_and_index(spark, data_dir))
+    return checksums.drifted_distinct_rows(*source_and_index(spark, data_dir), "doc_id")
 
 
 def row_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,11 +61,23 @@ def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every copy of an unmatched row is listed, but extra copies of a matched one are not.
     """
-    diff = reconcile.unmatched_rows(*source_and_index(spark, data_dir))
+    diff = checksums.drifted_rows(*source_and_index(spark, data_dir), "doc_id")
     logger.info("source and index are %s", "equal" if diff.is_equal else "different")
     return diff.rows
 
 
+def drift_range_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of ids, from wide to narrow, in which the index differs from its source and needs reloading.
+
+    The checksums of all ranges stay in the index ``drift-checksums`` and the unmatched rows in ``drift-rows``.
+    The verdict goes to the log.
+    """
+    source, index = source_and_index(spark, data_dir)
+    audit = checksums.audit_ranges(source, index, "doc_id", AUDIT_WIDTHS, keep_in=open_store(spark, data_dir))
+    logger.info("source and index are %s", "equal" if audit.is_equal else "different")
+    return audit.rows
+
+
 def keyed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document id, whether it is missing, unexpected, changed (and where) or held twice."""
     source, index = map(temporal_to_millis, source_and_index(spark, data_dir))

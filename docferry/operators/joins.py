@@ -18,6 +18,8 @@ CROWD_COPIES = 10_000
 MAX_CROWDS = 1_000
 # As many as a long has bits, so that one number records which of them a group uses.
 SALTS = 64
+# The size of a sieve. At 64 bits to a row of two longs, a full one is MAX_BROADCAST_BYTES.
+SIEVE_BITS = 1 << 27
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
@@ -26,6 +28,24 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> boo
     return size <= max_bytes
 
 
+def sift(rows: DataFrame, number: Column, wanted: DataFrame) -> DataFrame:
+    """Without a shuffle of ``rows``, all whose ``number`` is in the one column of ``wanted``, and a few others.
+
+    The wanted numbers, null among them, are folded into a bitmap of a fixed size, which is broadcast.
+    Another number passes only if it equals one of them modulo ``SIEVE_BITS``.
+    """
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.coalesce(value.cast("long"), F.lit(-1)), F.lit(SIEVE_BITS))
+        return F.shiftright(slot, 6), (slot % 64).cast("int")
+
+    word, bit = word_and_bit(F.col("number"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    sieve = wanted.toDF("number").groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    word, bit = word_and_bit(number)
+    return rows.join(F.broadcast(sieve), (word == sieve["_word"]) & (F.bit_get(sieve["_bits"], bit) == 1), "semi")
+
+
 def largest_crowds(tally: DataFrame, copies: str) -> DataFrame:
     """The rows of ``tally`` with the most ``copies``, to be settled by broadcast ahead of a shuffle.
 
