@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,15 @@ from docferry.jobs.workspace import BREED_FIELDS, CHANGED_FIELDS, open_store, re
 from docferry.operators.dumps import matching_indexes, newest_documents
 from docferry.operators.incremental import load_increment
 from docferry.operators.load import load
-from docferry.operators.merge import ChangeFeed, apply_changes, load_by_content, order_conflicts, upsert
+from docferry.operators.merge import (
+    ChangeFeed,
+    Merge,
+    apply_changes,
+    load_by_content,
+    merge_into,
+    order_conflicts,
+    upsert,
+)
 from docferry.session import report_table
 
 # When the scheduled load runs, and so which arrivals it can see; None means after the last one.
@@ -37,12 +44,10 @@ def partial_update_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_feed(spark, data_dir, apply_changes)
 
 
-def _merge_feed(
-    spark: SparkSession, data_dir: str, merge: Callable[[DataFrame, DataFrame, ChangeFeed], DataFrame]
-) -> DataFrame:
+def _merge_feed(spark: SparkSession, data_dir: str, merge: Merge) -> DataFrame:
     store, feed = open_store(spark, data_dir), ChangeFeed(CHANGED_FIELDS)
     load(store, store.read("source_rows").select(feed.key, *feed.fields), "records")
-    load(store, merge(store.read("records"), store.read("doc_changes"), feed), "records")
+    merge_into(store, "records", store.read("doc_changes"), feed, merge)
     return store.read("records")
 
 

@@ -6,7 +6,7 @@ with a third of all changes costs its task no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +46,9 @@ class ChangeFeed:
         return field(self.operation) != DELETE
 
 
+Merge = Callable[[DataFrame, DataFrame, ChangeFeed], DataFrame]
+
+
 def latest_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *summaries: Column
 ) -> DataFrame:
@@ -112,6 +115,11 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
     return merged.select(field(feed.key), *values)
 
 
+def merge_into(store: FileStore, index: str, changes: DataFrame, feed: ChangeFeed, merge: Merge = upsert) -> None:
+    """Rewrite an index by ``upsert`` or ``apply_changes``. A failure loses nothing, and appends meanwhile stay."""
+    store.rewrite(index, lambda stored: merge(stored, store.as_stored(changes), feed))
+
+
 def order_conflicts(changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The documents that writes and deletes would leave wrong if applied by position alone.
 

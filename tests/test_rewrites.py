@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from docferry import FileStore, IndexChangedError, load
+from docferry.operators.merge import ChangeFeed, apply_changes, merge_into, upsert
 from docferry.operators.repair import compact_index, corrections, deduplicate_index, repair_index
 from tests.support import assert_same_rows, bag, records
 
@@ -38,6 +39,16 @@ def test_an_append_between_the_read_and_the_publish_survives(spark, store, monke
     assert ("n_copies" in store.read("docs").columns) == (rewrite is deduplicate_index)
 
 
+@pytest.mark.parametrize("merge", [upsert, apply_changes])
+def test_an_append_during_a_merge_survives(spark, store, monkeypatch, merge):
+    documents = spark.range(6).selectExpr("id AS doc_id", "'stored' AS text")
+    load(store, documents.where("doc_id < 3"), "docs")
+    before_next_publish(monkeypatch, lambda: load(store, documents.where("doc_id >= 3"), "docs", save_mode="Append"))
+    changes = spark.sql("SELECT 0L AS doc_id, 1 AS doc_version, 1 AS change_id, 'index' AS op_type, 'new' AS text")
+    merge_into(store, "docs", changes, ChangeFeed(["text"]), merge)
+    assert_same_rows(store.read("docs").drop("doc_version"), [(0, "new"), *((n, "stored") for n in range(1, 6))])
+
+
 @pytest.mark.parametrize(
     "rival", [lambda store: load(store, store.spark.range(9), "docs"), lambda store: compact_index(store, "docs")]
 )
