@@ -44,7 +44,10 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
 def kind(value: Column) -> Column:
     """``boolean``, ``long``, ``double``, ``string``, ``array`` or ``object``; null for null."""
-    type_name = F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
+    return kind_of_type(F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1))
+
+
+def kind_of_type(type_name: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain(*KINDS.items()))), type_name)
 
 

@@ -12,6 +12,8 @@ from docferry.operators.dumps import (
     DOCUMENT,
     discover_schemas,
     matching_indexes,
+    nested_paths,
+    nested_paths_of_texts,
     read_fields,
     type_conflicts,
 )
@@ -32,6 +34,15 @@ def index_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return discover_schemas(read_table(spark, data_dir, "index_docs"))
 
 
+def nested_field_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field path at any depth with its kinds of value and how often it is filled, to plan nested fields.
+
+    It covers each index of the dump and, under a null name, the bodies of the logged search responses.
+    """
+    in_responses = nested_paths_of_texts(read_table(spark, data_dir, "search_responses"), "body")
+    return nested_paths(read_table(spark, data_dir, "index_docs")).union(in_responses)
+
+
 def field_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log fields that change kind, and so would break reading the months as one view.
 

@@ -12,7 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.json_values import kind, with_json_object
+from docferry.functions.json_paths import walk
+from docferry.functions.json_values import kind, kind_of_type, with_json_object
+from docferry.functions.schemas import computed_once, field
 from docferry.operators.distribute import fill_cores
 from docferry.operators.merge import latest_by_key
 
@@ -20,6 +22,7 @@ from docferry.operators.merge import latest_by_key
 DOCUMENT = "document"
 DOCUMENT_KEY = ("index_name", "document_id")
 
+
 def matching_indexes(dump: DataFrame, pattern: str) -> DataFrame:
     """The documents of the indexes whose name fits a pattern in which ``*`` stands for anything."""
     like = re.sub(r"([%_\\])", r"\\\1", pattern).replace("*", "%")
@@ -73,6 +76,49 @@ def discover_schemas(dump: DataFrame) -> DataFrame:
     return per_field.agg(field_type.alias("field_type"), F.sum(filled).alias("n_filled"))
 
 
+def nested_paths(dump: DataFrame) -> DataFrame:
+    """Every path of every index, through objects and arrays at any depth and however rare; see ``json_paths``.
+
+    ``value_kinds`` lists the kinds found there. ``n_values`` counts the values that are not null, and ``n_docs``
+    the documents that have any. A source that is not one complete JSON object has no paths.
+    """
+    return _tally_paths(read_fields(dump, {"outline": _outline()}))
+
+
+def nested_paths_of_texts(rows: DataFrame, text: str, index_name: str | None = None) -> DataFrame:
+    """``nested_paths`` for a column of JSON in which every row is a document, equal ones too."""
+    documents = with_json_object(fill_cores(rows.select(field(text).alias("_source"))), "_source", DOCUMENT)
+    named = F.lit(index_name).cast("string").alias("index_name")
+    return _tally_paths(documents.select(named, computed_once(_outline()).alias("outline")))
+
+
+def _outline() -> Column:
+    """The path and the type of each value of ``DOCUMENT``, in order."""
+
+    def entry(path: Column, type_name: Column, _: Column) -> Column:
+        return F.struct(path.alias("path"), type_name.alias("type"))
+
+    return F.sort_array(walk(F.col(DOCUMENT), entry, "struct<path: string, type: string>"))
+
+
+def _tally_paths(documents: DataFrame) -> DataFrame:
+    """A document counts with the first value at each path, so no ids are shuffled. ``VOID`` sorts after all types."""
+
+    def counted(entry: Column, place: Column) -> Column:
+        is_first = ~F.get("outline", place - 1)["path"].eqNullSafe(entry["path"])
+        return entry.withField("is_first", is_first)
+
+    values = documents.select("index_name", F.inline_outer(F.transform("outline", counted))).where("path IS NOT NULL")
+    per_type = values.groupBy("index_name", "path", "type").agg(
+        F.count("*").alias("n_values"), F.count_if("is_first").alias("n_docs")
+    )
+    value_kind = kind_of_type(F.col("type"))
+    return per_type.groupBy("index_name", F.col("path").alias("field_path")).agg(
+        F.array_join(F.sort_array(F.collect_set(value_kind)), ",").alias("value_kinds"),
+        *(F.sum(F.when(value_kind.isNull(), 0).otherwise(F.col(name))).alias(name) for name in ("n_values", "n_docs")),
+    )
+
+
 def type_conflicts(dump: DataFrame) -> DataFrame:
     """For each field with values of several kinds, how common each kind is and where it occurs."""
     per_kind = (
