@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from docferry.functions.documents import json_document
 from docferry.functions.json_values import as_string
-from docferry.jobs.workspace import RECORD_FIELDS, open_store
+from docferry.jobs.workspace import RECORD_FIELDS, open_store, output_folder, read_table
 from docferry.operators.dumps import DOCUMENT, matching_indexes, read_fields
 from docferry.operators.export import EXPORT_MONTH, export_by_month
 from docferry.operators.extract import extract
 from docferry.operators.fill import held_out_accuracy, predict_labels
 from docferry.operators.load import load
-from docferry.operators.restore import KEY_COLUMNS, restore_dump
+from docferry.operators.restore import KEY_COLUMNS, restore_by_schema
 from docferry.operators.retention import mark_expired
 from docferry.operators.stage import logger
 from docferry.plans.runner import reindex
 from docferry.session import materialize, observed, report_table
+from docferry.sources.files import FileStore, original_index_of_document
 
 RETENTION_DATE = datetime(2025, 7, 1, tzinfo=UTC)
 
@@ -94,14 +95,15 @@ def index_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore every index of the raw dump as a typed index of its own, with no schema given.
 
-    Their schemas differ, so each document is read back as the JSON of its typed ``fields``.
+    Objects and arrays become structs and arrays. Indexes with one schema are loaded and read together, and
+    since the schemas differ, each document is returned as the JSON of its typed ``fields``.
     """
-    store = open_store(spark, data_dir)
+    store = FileStore(spark, output_folder(spark))
     restored = [report_table(spark, [], "index_name string, document_id string, doc_version bigint, fields string")]
-    for name, index in restore_dump(store, store.read("index_docs")).items():
-        documents = store.read(index)
+    for alike in restore_by_schema(store, read_table(spark, data_dir, "index_docs")):
+        documents = store.read(",".join(alike))
         fields = json_document(documents.drop(*KEY_COLUMNS).columns)
-        restored.append(documents.select(F.lit(name), *KEY_COLUMNS, fields))
+        restored.append(documents.select(original_index_of_document(), *KEY_COLUMNS, fields))
     return reduce(DataFrame.union, restored)
 
 

@@ -5,19 +5,22 @@ from __future__ import annotations
 import time
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.functions.temporal import instant
+from docferry.functions.temporal import instant, utc_date
 from docferry.jobs.workspace import CHANGED_FIELDS, catching_up, open_store, view_of
+from docferry.operators.distribute import partition_count
 from docferry.operators.extract import extract
 from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed
 from docferry.session import materialize, report_table, scratch_folder, session_settings
+from docferry.sources.files import FileStore
 from docferry.streaming.change_log import UpsertIndex
-from docferry.streaming.sinks import UNTIL_CAUGHT_UP
-from docferry.streaming.sources import LandingFolder
+from docferry.streaming.reports import counting_input
+from docferry.streaming.sinks import UNTIL_CAUGHT_UP, state_partitions_for
+from docferry.streaming.sources import LandingFolder, Portions
 
 FIRST_STOP = datetime(2025, 4, 1, tzinfo=UTC)
 LATER_DELIVERY = datetime(2025, 6, 1, tzinfo=UTC)
@@ -30,6 +33,11 @@ def _deliveries(rows: DataFrame, arrival: str, cut: datetime = FIRST_STOP) -> li
     return [rows.where(is_early), rows.where(~is_early)]
 
 
+def _upsert_index(store: FileStore, feed: DataFrame) -> UpsertIndex:
+    n_buckets = state_partitions_for(store.spark, partition_count(feed))
+    return UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS), n_buckets=n_buckets)
+
+
 def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed in three runs on one checkpoint, and stamp each document with its run.
 
@@ -67,10 +75,11 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep an index current from the feed's writes and deletes, across two stops.
 
     The highest version wins whichever batch brings it, and a late write does not undo a delete.
+    Batches are stored in buckets by id, so reading the index shuffles nothing.
     """
     store = open_store(spark, data_dir)
     feed = store.read("doc_changes")
-    index = UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS))
+    index = _upsert_index(store, feed)
     landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
     before_stop, after_stop = _deliveries(feed, "arrived_ts")
     for arrivals in (before_stop, *_deliveries(after_stop, "arrived_ts", LATER_DELIVERY)):
@@ -79,6 +88,52 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.documents()
 
 
+def stream_bucket_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the buckets of an index that a stream keeps current, after each of two runs, and count its documents.
+
+    Only touched buckets are rewritten. The markers of deletes stay, so a late write in the second run
+    still cannot bring back what the first has deleted.
+    """
+    store = open_store(spark, data_dir)
+    feed, runs = store.read("doc_changes"), []
+    index = _upsert_index(store, feed)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
+    for run_no, arrivals in enumerate(_deliveries(feed, "arrived_ts", LATER_DELIVERY), start=1):
+        landing.deliver(arrivals)
+        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
+        index.compact()
+        runs.append(index.documents().withColumn("run_no", F.lit(run_no)))
+    totals = F.count("*").alias("n_docs"), F.max("change_id").alias("last_change_id")
+    return runs[0].unionByName(runs[1]).groupBy("run_no", "tenant_id").agg(*totals)
+
+
+def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed a month at a time, without its no-ops, and return the load's own report of each batch.
+
+    The stream is stopped after the first month. Its reports lie with its checkpoint, so they go on from there.
+    """
+    store, day = open_store(spark, data_dir), utc_date(F.col("arrived_ts"))
+    months = Portions(store.read("doc_changes"), 12 * F.year(day) + F.month(day))
+    view = view_of(counting_input(months.stream()).where("NOT op_type <=> 'noop'"), "change_stream")
+    for run in (months.numbers[:1], months.numbers[1:]):
+        loading = load(store, view, "changes", checkpoint=store.progress_folder("changes", view))
+        try:
+            for month in run:
+                months.release(month)
+                loading.query.processAllAvailable()
+        finally:
+            loading.stop()
+    so_far = Window.orderBy("batchId")
+    return loading.batches().where("inputRows > 0").select(
+        F.row_number().over(so_far).alias("batch_no"),
+        F.col("inputRows").alias("input_rows"),
+        "records",
+        F.sum("records").over(so_far).alias("total_records"),
+        F.col("durationMs").alias("duration_ms"),
+        F.lit(store.read("changes").count()).cast("bigint").alias("index_count"),
+    )
+
+
 def stream_stop_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stop a stream that has no end of its own in mid-run, resume it, and count each tick both times.
 

@@ -12,7 +12,7 @@ from docferry.operators.distribute import partition_count
 from docferry.operators.load import load, load_each_batch
 from docferry.operators.stage import StageResult
 from docferry.sources.store import OutputMode, SaveMode
-from docferry.streaming.change_log import KeyedIndex, SummedIndex
+from docferry.streaming.change_log import BucketedIndex, SummedIndex
 from docferry.streaming.rollups import hourly_totals, lateness
 from docferry.streaming.sinks import state_partitions_for
 from docferry.streaming.sources import replay_table
@@ -42,7 +42,10 @@ def stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running totals per document. They are many, so each trigger writes only those it touched."""
+    """Running totals per document. They are many, so each trigger writes only those it touched.
+
+    The index is bucketed like the stream's state, so neither storing a batch nor reading the index shuffles.
+    """
     store = open_store(spark, data_dir)
     columns = ["doc_id", "doc_version", "integer_datum", "arrived_ts"]
     changes = replay_table(spark, table_path(data_dir, "doc_changes"), columns)
@@ -52,16 +55,9 @@ def stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("integer_datum").alias("integer_sum"),
         F.max("arrived_ts").alias("last_arrived_ts"),
     )
-    index = KeyedIndex(store, "document-totals", ["doc_id"])
-    load(
-        store,
-        view_of(totals, "document_totals"),
-        index.name,
-        output_mode=OutputMode.UPDATE,
-        each_batch=index.compact_if_due,
-        state_partitions=state_partitions_for(spark, partition_count(store.read("doc_changes"))),
-        **catching_up(store, index.name),
-    ).wait()
+    n_buckets = state_partitions_for(spark, partition_count(store.read("doc_changes")))
+    index = BucketedIndex(store, "document-totals", ["doc_id"], n_buckets=n_buckets)
+    index.follow(view_of(totals, "document_totals"), OutputMode.UPDATE, **catching_up(store, index.name)).wait()
     return index.documents()
 
 

@@ -12,9 +12,11 @@ from docferry.functions.schemas import view_identifier
 from docferry.operators.distribute import distribute, partition_count
 from docferry.operators.stage import Report, StageResult, logger, masked, new_report, running
 from docferry.session import observed
+from docferry.sources.counting import write_counted
 from docferry.sources.files import FileStore
 from docferry.sources.store import IndexStore, OutputMode, Params, SaveMode
-from docferry.streaming.sinks import BatchStep, Trigger, start_batches, start_load
+from docferry.streaming.reports import Reporter
+from docferry.streaming.sinks import BatchOutcome, BatchStep, Trigger, start_batches, start_load
 
 
 def load(
@@ -43,7 +45,7 @@ def load(
 
     A batch follows ``save_mode``, **Overwrite unless told otherwise**, and is shuffled only for
     ``num_partitions``, ``partition_by`` or ``split_hot_keys``; see ``distribute``. Its ``records``
-    are counted while they are written, if the store allows. Unless it was set, ``numPartitions`` is
+    are counted by the tasks that write them. Unless it was set, ``numPartitions`` is
     that of the view for a connector, and the number of writers for a file index. A ``label`` makes
     the load safe to repeat: a file store skips a label that it has seen.
 
@@ -51,26 +53,27 @@ def load(
     defaults to one place per index and view name, so two unnamed streams into one index each need
     their own. ``each_batch`` may reshape every micro-batch before it is written. ``state_partitions``
     sets how many state stores its aggregates get, which a checkpoint fixes for good. The query is
-    left running; ``result.wait()`` waits for it.
+    left running; ``result.wait()`` waits for it, and ``result.batches()`` reports each batch.
     """
     report = _settings(source, index, params, name, description)
     report.update(
         partitionBy=list(partition_by), saveMode=save_mode.lower(), outputMode=output_mode.lower()
     )
-    query = None
+    query = reporter = None
     with running(report):
         save_mode, output_mode = SaveMode(save_mode), OutputMode(output_mode)
         rows = _documents(store, source, report)
         if rows.isStreaming:
             if num_partitions is not None or partition_by:
                 logger.warning("the stream into %s ignores its partition settings", index)
+            reporter = Reporter(rows.sparkSession, checkpoint or _saved_progress(store, index, source))
             query = start_load(
                 store,
                 rows,
                 index,
                 output_mode,
                 params,
-                checkpoint=checkpoint or _saved_progress(store, index, source),
+                reporter=reporter,
                 trigger=trigger,
                 each_batch=each_batch,
                 state_partitions=state_partitions,
@@ -78,23 +81,15 @@ def load(
         else:
             is_file_index = isinstance(store, FileStore)
             report["numPartitions"] = num_partitions or (None if is_file_index else partition_count(rows))
-            view, rows = rows, distribute(rows, num_partitions, partition_by, split_hot_keys)
-            counted, counts = observed(
-                rows, records=F.count("*"), writers=F.max(F.spark_partition_id() + 1)
-            )
-            written = store.write(
-                counted, index, save_mode, params, partition_by=partition_by, label=label
-            )
-            if not written:
+            rows = distribute(rows, num_partitions, partition_by, split_hot_keys)
+            written = write_counted(store, rows, index, save_mode, params, partition_by=partition_by, label=label)
+            if written is None:
                 report.update(skipped=True, records=0)
-            elif not store.counts_records:
-                # Whether an Ignore wrote anything is known to the connector alone.
-                report["records"] = None if save_mode == SaveMode.IGNORE else view.count()
             else:
-                report["records"] = counts.get["records"]
+                report["records"] = written.records
                 if is_file_index:
-                    report["numPartitions"] = num_partitions or counts.get["writers"] or 0
-    return StageResult(rows, report, query)
+                    report["numPartitions"] = num_partitions or written.writers
+    return StageResult(rows, report, query, reporter)
 
 
 def load_routed(
@@ -129,6 +124,7 @@ def load_each_batch(
     *,
     checkpoint: str,
     trigger: Trigger | None = None,
+    state_partitions: int | None = None,
     name: str | None = None,
     description: str | None = None,
 ) -> StageResult:
@@ -138,13 +134,15 @@ def load_each_batch(
     a stage that crashed between two indexes goes on with the second and leaves the first alone.
     """
 
-    def write(batch: DataFrame, label: str) -> bool:
-        return not stage(batch, label).report.get("skipped")
+    def write(batch: DataFrame, label: str) -> BatchOutcome:
+        own = stage(batch, label).report
+        return BatchOutcome(None, is_replay=True) if own.get("skipped") else BatchOutcome(own.get("records"))
 
     report = new_report(name, description, outputMode=OutputMode.APPEND.lower())
+    reporter = Reporter(stream.sparkSession, checkpoint)
     with running(report):
-        query = start_batches(stream, write, checkpoint=checkpoint, trigger=trigger)
-    return StageResult(stream, report, query)
+        query = start_batches(stream, write, reporter=reporter, trigger=trigger, state_partitions=state_partitions)
+    return StageResult(stream, report, query, reporter)
 
 
 def _settings(

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from docferry.functions.documents import RESERVED_FIELD
-from docferry.functions.schemas import computed_once
+from docferry.functions.json_paths import ELEMENT, last_name, walk
+from docferry.functions.json_values import elements, kind, with_json_object
 from docferry.operators.dumps import DOCUMENT, parse_documents
-from docferry.operators.load import load
-from docferry.session import scratch_folder
-from docferry.sources.files import FileStore, usable_index_name
+from docferry.operators.load import load_routed
+from docferry.session import materialize, scratch_folder
+from docferry.sources.files import ROUTE, FileStore, original_index_name, usable_index_name
+from docferry.sources.store import SaveMode
 
 KEY_COLUMNS = ("_id", "_version")
 UNPARSED = "_unparsed"
-# Most indexes of a dump are too small to fill the cluster by themselves.
+# Most schemas of a dump have too few documents to fill the cluster by themselves.
 LOADS_AT_ONCE = 8
+# An inner object with more names than this uses them as data. It stays JSON text, and so does all that lies deeper.
+MAX_STRUCT_FIELDS, MAX_TYPED_DEPTH = 1_000, 12
 MAX_DECIMAL_DIGITS = 38
 # A number with more digits than the parser's decimals or doubles can hold.
 OVERLONG_NUMBER = r"[0-9][0-9.]{38}|[0-9.]{17}[eE]|[0-9][eE][+-]?[0-9]{3}"
@@ -29,63 +35,154 @@ OVERLONG_NUMBER = r"[0-9][0-9.]{38}|[0-9.]{17}[eE]|[0-9][eE][+-]?[0-9]{3}"
 def restore_dump(store: FileStore, dump: DataFrame) -> dict[str, str]:
     """Load each index of a dump into one of its own, and return their names in the store by those in the dump.
 
-    A document keeps ``_id`` and ``_version``, and each top-level field becomes a column of the type
-    that holds all its values exactly: boolean, long, decimal, double or string. Any other field is
-    JSON text, so that ``200`` and ``"200"`` stay apart. A name that clashes with another gains
-    underscores. A column's metadata has its ``field`` name and whether it ``is_json``. A source that is
-    no object, or has a number too long to parse exactly, is also kept as it is in ``_unparsed``.
+    A document keeps ``_id`` and ``_version``. At every depth, a field gets the type that holds all its values
+    exactly: boolean, long, decimal, double, string, array or struct. Plain values of several kinds become JSON
+    text, so that ``200`` and ``"200"`` stay apart. Where objects or arrays mix with other kinds, a struct has a
+    member for each, named ``object``, ``array`` and ``value``. A null field is stored like an absent one.
 
-    The dump is shuffled once, to remove copies and sort it by index. Each load reads only its part.
+    A name that clashes with another gains underscores. Metadata gives each field's own name as ``field``, and
+    says by ``is_json`` whether its strings are JSON text. A source that is no object, or has a number too long
+    to parse exactly, is also kept as it is in ``_unparsed``.
+    """
+    return {original_index_name(index): index for alike in restore_by_schema(store, dump) for index in alike}
+
+
+def restore_by_schema(store: FileStore, dump: DataFrame) -> list[list[str]]:
+    """``restore_dump``, returning the names in the store grouped by schema, so that each group reads as one table.
+
+    The driver sees each distinct schema once, and all indexes that share it are loaded by one job.
     """
     spark, folder = store.spark, f"{scratch_folder(store.spark, 'restore')}/dump"
-    parts = dump.distinct().withColumn("part", F.concat(F.lit("p"), F.md5("_index")))
-    parts.write.partitionBy("part").parquet(folder)
-    staged = spark.read.schema(parts.schema).parquet(folder)
-    fields = defaultdict(list)
-    for found in _field_shapes(staged).collect():
-        fields[found["index_name"], found["part"]].append(found)
+    shapes = materialize(index_shapes(dump).withColumn("part", F.concat(F.lit("p"), F.sha2(F.to_json("shape"), 256))))
+    parts = dump.distinct().join(shapes.select(F.col("index_name").alias("_index"), "part"), "_index")
+    # An index goes to as few tasks as its size allows, so it is not scattered over many small files.
+    parts.hint("rebalance", "part", "_index").write.partitionBy("part").parquet(folder)
 
     @inheritable_thread_target(spark)
-    def restore(name: str, part: str) -> tuple[str, str]:
-        documents = parse_documents(spark.read.schema(dump.schema).parquet(f"{folder}/part={part}"))
-        load(store, documents.select(_columns(fields[name, part])), usable_index_name(name))
-        return name, usable_index_name(name)
+    def restore(found: Row) -> list[str]:
+        own = spark.read.schema(dump.schema).parquet(f"{folder}/part={found.part}")
+        columns = usable_index_name(F.col("_index")).alias(ROUTE), *KEY_COLUMNS, *_Shape(found.shape).columns()
+        documents = with_json_object(own, "_source", DOCUMENT).select(*columns)
+        return load_routed(store, documents, F.col(ROUTE), save_mode=SaveMode.OVERWRITE).report["output"]
 
     with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
-        return dict(pool.map(lambda key: restore(*key), sorted(fields)))
-
-
-def _field_shapes(dump: DataFrame) -> DataFrame:
-    """Per index and field, the types of its values and the digits that its numbers have on each side of the point."""
-    values = parse_documents(dump).select("index_name", "part", F.explode_outer(DOCUMENT).alias("name", "value"))
-    values = values.withColumn("type", computed_once(F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)))
-    number = F.when(F.col("type").isin("BIGINT", "DECIMAL"), F.col("value").cast("string"))
-    return values.groupBy("index_name", "part", "name").agg(
-        F.collect_set(F.nullif("type", F.lit("VOID"))).alias("types"),
-        F.max(F.length(F.regexp_extract(number, "^-?0?([0-9]*)", 1))).alias("whole_digits"),
-        F.max(F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))).alias("scale"),
+        return list(pool.map(restore, shapes.select("part", "shape").distinct().collect()))
+
+
+def index_shapes(dump: DataFrame) -> DataFrame:
+    """For each ``index_name`` its ``shape``: every ``path`` to be typed, its ``containers`` and its ``scalar`` type."""
+
+    def digits(path: Column, type_name: Column, value: Column) -> Column:
+        number = F.when(type_name.isin("BIGINT", "DECIMAL"), value.cast("string"))
+        return F.struct(path.alias("path"), type_name.alias("type"), number.alias("number"))
+
+    found = walk(F.col(DOCUMENT), digits, "struct<path: string, type: string, number: string>")
+    is_container = F.col("type").isin("OBJECT", "ARRAY")
+    seen = parse_documents(dump).select("index_name", F.inline_outer(found)).groupBy("index_name", "path").agg(
+        F.sort_array(F.collect_set(F.when(is_container, F.lower("type")))).alias("containers"),
+        F.collect_set(F.when(~is_container, F.nullif("type", F.lit("VOID")))).alias("types"),
+        F.max(F.length(F.ltrim(F.substring_index("number", ".", 1), F.lit("-0")))).alias("whole_digits"),
+        F.max(F.length(F.split_part("number", F.lit("."), F.lit(2)))).alias("scale"),
     )
+    paths = materialize(seen.select("index_name", "path", "containers", _exact_type().alias("scalar")))
+
+    parent = F.regexp_extract("path", "(?s)^.*/", 0).alias("parent")
+    wide = paths.groupBy(F.col("index_name").alias("owner"), parent).count()
+    wide = wide.where((F.col("count") > MAX_STRUCT_FIELDS) & (F.col("parent") != "/"))
+    is_inside = (F.col("index_name") == F.col("owner")) & F.col("path").startswith(F.col("parent"))
+    is_shallow = F.regexp_count("path", F.lit("/")) <= MAX_TYPED_DEPTH
+    shape = F.sort_array(F.collect_list(F.when(is_shallow, F.struct("path", "containers", "scalar"))))
+    return paths.join(wide, is_inside, "anti").groupBy("index_name").agg(shape.alias("shape"))
+
+
+def _exact_type() -> Column:
+    types, precision = F.col("types"), F.greatest(F.col("whole_digits") + F.col("scale"), F.lit(1))
+    are_numbers = F.size(F.array_except(types, F.lit(["BIGINT", "DECIMAL"]))) == 0
+    return (
+        F.when(F.size(types) == 0, None)
+        .when((F.size(types) == 1) & (types[0] != "DECIMAL"), F.lower(types[0]))
+        .when(are_numbers & (precision <= MAX_DECIMAL_DIGITS), F.format_string("decimal(%d,%d)", precision, "scale"))
+        .otherwise("json")
+    )
+
+
+class _Typing(NamedTuple):
+    """What the values at one path become, and how a variant gets there."""
+
+    data_type: DataType
+    convert: Callable[[Column], Column]
+    is_json: bool = False
+
+
+_AS_JSON = _Typing(StringType(), lambda value: F.when(~F.is_variant_null(value), F.to_json(value)), is_json=True)
+
+
+class _Shape:
+    """Turns the paths of one schema into columns."""
+
+    def __init__(self, paths: Sequence[Row]) -> None:
+        self._children = defaultdict(dict)
+        for one in paths:
+            parent, _, step = one.path.rpartition("/")
+            self._children[parent][step] = one
+
+    def columns(self) -> list[Column]:
+        document, source = F.col(DOCUMENT), F.col("_source")
+        typed = [
+            convert(document).cast(one.dataType).alias(one.name, metadata=one.metadata)
+            for one, convert in self._members("", taken={*KEY_COLUMNS, UNPARSED, RESERVED_FIELD, ROUTE, "_metadata"})
+        ]
+        return [*typed, F.when(document.isNull() | source.rlike(OVERLONG_NUMBER), source).alias(UNPARSED)]
+
+    def _members(self, path: str, taken: Iterable[str] = ()) -> list[tuple[StructField, Callable[[Column], Column]]]:
+        """The fields of the objects at ``path``, and how each is taken from their map of names to variants."""
+        named = {last_name(step): one for step, one in self._children[path].items() if step != ELEMENT}
+        taken, members = {"", *taken}, []
+        for own_name in sorted(named, key=lambda name: (name != name.lower(), name)):
+            name, typing = own_name, self._typing(named[own_name])
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            described = StructField(name, typing.data_type, metadata={"field": own_name, "is_json": typing.is_json})
+            members.append((described, lambda fields, key=own_name, typing=typing: typing.convert(fields[key])))
+        return members
+
+    def _typing(self, one: Row) -> _Typing:
+        forms = {name: self._object(one.path) if name == "object" else self._array(one.path) for name in one.containers}
+        if one.scalar or not forms:
+            forms["value"] = _AS_JSON if one.scalar == "json" else _cast_to(DataType.fromDDL(one.scalar or "string"))
+        return _one_of(forms) if len(forms) > 1 else next(iter(forms.values()))
+
+    def _object(self, path: str) -> _Typing:
+        if not (members := self._members(path)):
+            return _AS_JSON
+
+        def convert(value: Column) -> Column:
+            # As the element of an array, the object is taken apart once for all its members.
+            opened = F.array_compact(F.array(F.try_variant_get(value, "$", "map<string, variant>")))
+            return F.get(F.transform(opened, lambda fields: F.struct(*(take(fields) for _, take in members))), 0)
+
+        return _Typing(StructType([described for described, _ in members]), convert)
+
+    def _array(self, path: str) -> _Typing:
+        element = self._children[path].get(ELEMENT)
+        data_type, convert, is_json = self._typing(element) if element else _AS_JSON
+        return _Typing(ArrayType(data_type), lambda value: F.transform(elements(value), convert), is_json)
+
+
+def _cast_to(data_type: DataType) -> _Typing:
+    return _Typing(data_type, lambda value: value.cast(data_type))
+
+
+def _one_of(forms: dict[str, _Typing]) -> _Typing:
+    """A struct in which only the member for the value's own form is filled."""
+
+    def convert(value: Column) -> Column:
+        def filled(own: Column) -> Column:
+            form = F.when(own.isin("object", "array"), own).otherwise("value")
+            return F.struct(*(F.when(form == name, typing.convert(value)) for name, typing in forms.items()))
 
+        return F.get(F.transform(F.array_compact(F.array(kind(value))), filled), 0)
 
-def _columns(fields: Sequence[Row]) -> list[Column]:
-    document, source = F.col(DOCUMENT), F.col("_source")
-    taken, columns = {*KEY_COLUMNS, UNPARSED, RESERVED_FIELD, ""}, []
-    named = (one for one in fields if one["name"] is not None)
-    for one in sorted(named, key=lambda one: (one["name"] != one["name"].lower(), one["name"])):
-        name, data_type, value = one["name"], _exact_type(one), document[one["name"]]
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        typed = value.cast(data_type) if data_type else F.when(~F.is_variant_null(value), F.to_json(value))
-        columns.append(typed.alias(name, metadata={"field": one["name"], "is_json": data_type is None}))
-    unparsed = F.when(document.isNull() | source.rlike(OVERLONG_NUMBER), source)
-    return [F.col("document_id").alias("_id"), F.col("_version"), *columns, unparsed.alias(UNPARSED)]
-
-
-def _exact_type(shape: Row) -> str | None:
-    types = set(shape["types"]) or {"STRING"}
-    if len(types) == 1 and types <= {"BOOLEAN", "BIGINT", "DOUBLE", "STRING"}:
-        return types.pop()
-    if types <= {"BIGINT", "DECIMAL"} and shape["whole_digits"] + shape["scale"] <= MAX_DECIMAL_DIGITS:
-        return f"decimal({max(shape['whole_digits'] + shape['scale'], 1)}, {shape['scale']})"
-    return None
+    members = [StructField(name, one.data_type, metadata={"is_json": one.is_json}) for name, one in forms.items()]
+    return _Typing(StructType(members), convert)

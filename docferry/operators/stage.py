@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docferry.errors import StageError
 from docferry.sources.store import Params
+from docferry.streaming.reports import Reporter
 
 logger = logging.getLogger("docferry")
 
@@ -32,14 +33,26 @@ class StageResult:
     rows: DataFrame
     report: Report
     query: StreamingQuery | None = None
+    reporter: Reporter | None = None
 
     def wait(self) -> StageResult:
         """Block until a streaming load has stopped; its failure is raised with the report."""
         if self.query is not None:
             with failures_carry(self.report):
                 self.query.awaitTermination()
+                self.reporter.catch_up()
         return self
 
+    def stop(self) -> None:
+        """Stop a streaming load at once. A batch that is cut short is loaded when the stream resumes."""
+        if self.query is not None:
+            self.query.stop()
+            self.reporter.catch_up()
+
+    def batches(self) -> DataFrame:
+        """For a streaming load, running or not, the report of each batch so far; see ``batch_reports``."""
+        return self.reporter.batches()
+
 
 def new_report(name: str | None, description: str | None, **settings: Any) -> Report:
     """Start a report; its keys are spelled like those of a job definition."""

@@ -19,8 +19,9 @@ class ConnectorStore:
     if its streaming sink has another. ``connection`` holds the params that every stage shares,
     such as nodes, port and TLS. A stage's own params win over them.
 
-    Turn ``counts_records`` on for a connector built on Data Source V2. Older ones write outside the
-    plan that Spark observes, so their loads read the view a second time to count its records.
+    Every load counts its records as they are written. Connectors older than Data Source V2 plan their
+    input anew, so they get rows that are planned already. Turn ``counts_records`` on for a newer one:
+    it then gets the view's own plan, and a load that it refuses runs no shuffle.
     """
 
     spark: SparkSession

@@ -19,7 +19,9 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import reduce
 from typing import ClassVar, NamedTuple
@@ -31,6 +33,7 @@ from pyspark.sql.types import StructType
 from docferry.errors import IndexChangedError, IndexExistsError, IndexNotFoundError
 from docferry.functions.schemas import merge_types, untyped_fields
 from docferry.functions.temporal import temporal_to_millis
+from docferry.sources.buckets import Buckets, buckets_among
 from docferry.sources.filesystem import SharedPath
 from docferry.sources.store import Params, SaveMode
 
@@ -42,6 +45,8 @@ MARKERS = "_loads"
 FIELDS_FILE = "_fields.json"
 ROUTE = "_route"
 APPEND, OVERWRITE, REWRITE = "append", "overwrite", "rewrite"
+# Within ``listing_once``, the names found so far in each folder of markers.
+_LISTINGS: ContextVar[dict[str, list[str]]] = ContextVar("listings")
 
 
 class Load(NamedTuple):
@@ -58,13 +63,15 @@ class FileStore:
     """Indexes under ``root``, in any file format that Spark has.
 
     ``tables`` may name a folder of ``<name>.parquet`` tables that were written elsewhere. They can
-    be read like indexes, in place, but not loaded into.
+    be read like indexes, in place, but not loaded into. With ``buckets``, plain loads and rewrites are
+    bucketed by key, and an index that has only such loads is read bucket by bucket.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     tables: str | None = None
+    buckets: Buckets | None = None
     counts_records: ClassVar[bool] = True
 
     def read(self, index: str, params: Params | None = None) -> DataFrame:
@@ -77,9 +84,9 @@ class FileStore:
             raise IndexNotFoundError(f"no index {', '.join(absent)} under {self.root}")
         return self._read_loads(current, params)
 
-    def read_loads(self, index: str, loads: Sequence[Load]) -> DataFrame:
+    def read_loads(self, index: str, loads: Sequence[Load], params: Params | None = None) -> DataFrame:
         """The documents of some of the ``current`` loads, whatever becomes of the index meanwhile."""
-        return self._read_loads({index: list(loads)})
+        return self._read_loads({index: list(loads)}, params)
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Dates and times become epoch milliseconds, as they do in a search index."""
@@ -104,10 +111,7 @@ class FileStore:
         fields = self._fields_after(index, save_mode, rows.schema, label)
         if fields is None:
             return False
-        folder = uuid.uuid4().hex
-        target = str(self._home(index) / folder)
-        self._writer(rows, params).save(target, partitionBy=list(subfolders) or None)
-        self._publish(index, _mode(save_mode), folder, fields, label)
+        self._publish(index, _mode(save_mode), self._save(rows, index, params, subfolders), fields, label)
         return True
 
     def rewrite(
@@ -118,15 +122,22 @@ class FileStore:
         Appends that land meanwhile stay. If the loads were overwritten or rewritten by someone else
         meanwhile, that stands, and ``IndexChangedError`` is raised. ``label`` tells readers what was done.
         """
-        label = label and _safe(label)
         loads = self.current(index)[first_load:]
         if not loads:
             raise IndexNotFoundError(f"no loads of {index} to rewrite under {self.root}")
-        rows, folder = change(self.read_loads(index, loads)), uuid.uuid4().hex
-        self._writer(rows, None).save(str(self._home(index) / folder))
+        self.replace_loads(index, first_load, loads, change(self.read_loads(index, loads)), label)
+
+    def replace_loads(
+        self, index: str, first_load: int, loads: Sequence[Load], rows: DataFrame, label: str | None = None
+    ) -> None:
+        """The second half of ``rewrite``, for a caller that has made ``rows`` of these ``loads`` by itself."""
+        label = label and _safe(label)
+        folder = self._save(rows, index, None)
+        self._list_anew(index)
         if later := self.current(index)[first_load + len(loads) :]:
             merge_types(rows.schema, self._fields(index, later))
         self._publish(index, f"{REWRITE}-{first_load}-{len(loads)}-{_digest(loads)}", folder, rows.schema, label)
+        self._list_anew(index)
         if all(load.folder != folder for load in self.current(index)):
             raise IndexChangedError(f"{index} was replaced while it was being rewritten")
 
@@ -151,7 +162,8 @@ class FileStore:
         self._writer(rows.withColumn(ROUTE, route), params).save(str(staging), partitionBy=ROUTE)
 
         routes = [name.partition("=")[2] for name in staging.names() if name.startswith(ROUTE)]
-        fields = {name: self._fields_after(name, save_mode, rows.schema, label) for name in routes}
+        schema = rows.drop(ROUTE).schema
+        fields = {name: self._fields_after(name, save_mode, schema, label) for name in routes}
         accepted = [name for name in routes if fields[name] is not None]
         for name in accepted:
             (staging / f"{ROUTE}={name}").move_to(self._home(name) / folder)
@@ -174,7 +186,10 @@ class FileStore:
 
     def history(self, index: str) -> list[Load]:
         """Every finished load of an index, oldest first."""
-        markers = (name.split(".", 3) for name in (self._home(index) / MARKERS).names())
+        folder, listings = self._home(index) / MARKERS, _LISTINGS.get({})
+        if str(folder) not in listings:
+            listings[str(folder)] = folder.names()
+        markers = (name.split(".", 3) for name in listings[str(folder)])
         return [Load(int(number), *rest) for number, *rest in markers]
 
     def current(self, index: str) -> list[Load]:
@@ -185,6 +200,16 @@ class FileStore:
         """The labels of all finished loads. They outlive rewrites of the index."""
         return {load.label for load in self.history(index)}
 
+    def is_bucketed(self, index: str, loads: Sequence[Load]) -> bool:
+        """Whether all these loads lie in this store's ``buckets``, so that they can be read as such."""
+        if not (self.buckets and loads and self.format in TYPED_FORMATS):
+            return False
+        mark = self.buckets.mark(self._fields(index, loads))
+        return all(load.folder.endswith(mark) for load in loads)
+
+    def filled_buckets(self, index: str, load: Load) -> set[int]:
+        return buckets_among((self._home(index) / load.folder).names())
+
     def superseded_folders(self, index: str) -> list[str]:
         """Folders of replaced or failed loads. Ask while no load of the index is running."""
         home = self._home(index)
@@ -204,9 +229,25 @@ class FileStore:
         fields = reduce(merge_types, (self._fields(index, own) for index, own in loads.items()))
         nulls = {name: F.lit(None) for name in untyped_fields(fields)}
         in_files = StructType([one for one in fields if one.name not in nulls])
-        documents = reader.load(folders, self.format, in_files)
+        (index, own), *others = loads.items()
+        if not others and not params and self.is_bucketed(index, own):
+            names = [load.folder for load in own]
+            documents = self.buckets.read(self.spark, str(self._home(index)), names, self.format, in_files)
+        else:
+            documents = reader.load(folders, self.format, in_files)
         return documents.withColumns(nulls) if nulls else documents
 
+    def _save(self, rows: DataFrame, index: str, params: Params | None, subfolders: Sequence[str] = ()) -> str:
+        """Write ``rows`` to a new folder, and return its name."""
+        if self.buckets is None or subfolders:
+            folder = uuid.uuid4().hex
+            self._writer(rows, params).save(str(self._home(index) / folder), partitionBy=list(subfolders) or None)
+        else:
+            folder = uuid.uuid4().hex + self.buckets.mark(rows.schema)
+            writer = self._writer(self.buckets.deal(rows), params)
+            self.buckets.save(rows.sparkSession, writer, str(self._home(index) / folder))
+        return folder
+
     def _writer(self, rows: DataFrame, params: Params | None) -> DataFrameWriter:
         """Untyped null columns stay out of the files, which leaves their type to a later load."""
         untyped = untyped_fields(rows.schema)
@@ -235,7 +276,12 @@ class FileStore:
         home = self._home(index)
         (home / folder / FIELDS_FILE).create_file(fields.json())
         number = max((load.number for load in self.history(index)), default=0) + 1
-        (home / MARKERS / f"{number:010d}.{mode}.{folder}.{label or folder}").create_file()
+        marker = f"{number:010d}.{mode}.{folder}.{label or folder}"
+        (home / MARKERS / marker).create_file()
+        _LISTINGS.get({}).get(str(home / MARKERS), []).append(marker)
+
+    def _list_anew(self, index: str) -> None:
+        _LISTINGS.get({}).pop(str(self._home(index) / MARKERS), None)
 
     def _fields(self, index: str, loads: Sequence[Load]) -> StructType:
         """An append records all fields so far. It may have missed those of a rewrite that ran beside it."""
@@ -257,10 +303,38 @@ class FileStore:
         return str(table) if table.exists() else None
 
 
-def usable_index_name(name: str) -> str:
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """Within the block, this thread lists the history of an index once and then follows its own loads.
+
+    Rewrites still look again. A load that misses one loses nothing, since their order does not matter.
+    """
+    token = _LISTINGS.set({})
+    try:
+        yield
+    finally:
+        _LISTINGS.reset(token)
+
+
+def usable_index_name(name: Column) -> Column:
     """``name`` if any file system can hold it, or else ``0x`` and its bytes in hex. No two names merge."""
-    is_usable = re.fullmatch(SAFE_NAME, name) and name == name.lower() and not name.startswith("0x")
-    return name if is_usable else f"0x{name.encode().hex()}"
+    is_usable = name.rlike(rf"\A{SAFE_NAME}\z") & (name == F.lower(name)) & ~name.startswith("0x")
+    return F.when(is_usable, name).otherwise(F.concat(F.lit("0x"), F.lower(F.hex(name))))
+
+
+def original_index_name(usable: str) -> str:
+    return bytes.fromhex(usable[2:]).decode() if usable.startswith("0x") else usable
+
+
+def original_index_of_document() -> Column:
+    """``index_of_document`` as it was spelled before ``usable_index_name``."""
+    usable = index_of_document()
+    return F.when(usable.startswith("0x"), F.unhex(F.substr(usable, F.lit(3))).cast("string")).otherwise(usable)
+
+
+def load_of_document() -> Column:
+    """For rows read from a ``FileStore``, the folder of the load that each came from."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
 
 def index_of_document() -> Column:

@@ -52,6 +52,10 @@ class SharedPath:
         finally:
             stream.close()
 
+    def create_folder(self) -> None:
+        if not self._files.mkdirs(self._path):
+            raise OSError(f"cannot make the folder {self}")
+
     def create_temporary_folder(self) -> None:
         """Make a folder that does not exist yet and have it removed when the application ends."""
         if self.exists() or not self._files.mkdirs(self._path):

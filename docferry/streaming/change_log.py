@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import suppress
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from itertools import takewhile
 from typing import Any
 
@@ -20,10 +21,13 @@ from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed, latest_by_key, not_yet_stored
 from docferry.operators.stage import StageResult
 from docferry.session import materialize
-from docferry.sources.files import APPEND, REWRITE, FileStore
+from docferry.sources.buckets import Buckets, bucket_of_document
+from docferry.sources.files import APPEND, REWRITE, FileStore, Load, load_of_document
+from docferry.sources.store import OutputMode
 from docferry.streaming.sinks import REVISION, label_prefix
 
 MAX_LOADS = 64
+N_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -65,13 +69,18 @@ class MergedIndex(ABC):
         n_batches = len(list(takewhile(lambda load: load.mode == APPEND, reversed(loads))))
         if n_batches >= self.max_loads:
             with suppress(IndexChangedError):
-                self.store.rewrite(self.name, self.merge, len(loads) - n_batches, self._label)
+                self._home.rewrite(self.name, self.merge, len(loads) - n_batches, self._label)
         return batch
 
     def merge_step(self, batch: DataFrame) -> DataFrame:
         """A step for ``load(each_batch=...)`` for batches that may hold a key several times."""
         return self.merge(self.compact_if_due(batch))
 
+    @property
+    def _home(self) -> FileStore:
+        """The store as this index lays out its loads."""
+        return self.store
+
     @property
     def _label(self) -> str:
         """Marks the loads that are known to hold one row for each of these keys."""
@@ -97,6 +106,86 @@ class KeyedIndex(MergedIndex):
         return latest_by_key(rows, self.keys, self.order)
 
 
+@dataclass(frozen=True)
+class BucketedIndex(KeyedIndex):
+    """A keyed index in which every load is dealt into the same ``n_buckets`` by key.
+
+    One task merges a bucket from all loads, so a read never shuffles, however many batches have come, and a
+    lookup by key reads one bucket. A bucket should hold about a gigabyte. After a load from elsewhere or a
+    change of ``n_buckets``, reads are still right but shuffle until the next ``compact``.
+    """
+
+    _: KW_ONLY
+    n_buckets: int = N_BUCKETS
+
+    def follow(self, source: str | DataFrame, output_mode: str = OutputMode.APPEND, **settings: Any) -> StageResult:
+        """Start a stream into the index; ``settings`` are those of ``load``.
+
+        The stream's aggregates get one partition per bucket, so a batch is not shuffled again to be stored.
+        """
+        step = self.compact_if_due if output_mode == OutputMode.UPDATE else self.merge_step
+        settings = {"state_partitions": self.n_buckets} | settings
+        return load(self._home, source, self.name, output_mode=output_mode, each_batch=step, **settings)
+
+    def documents(self) -> DataFrame:
+        """Only the buckets that were touched since they were last compacted are merged."""
+        loads = self.store.current(self.name)
+        if not self._home.is_bucketed(self.name, loads):
+            return super().documents()
+        rows, layers = self._home.read_loads(self.name, loads), self._layers(loads)
+        if not layers:
+            return self.merge(rows).drop(REVISION)
+        touched = self._touched(loads[len(layers) :])
+        documents = self._in_force(rows, loads, layers, set(range(self.n_buckets)) - touched)
+        if touched:
+            documents = self.merge(self._in_force(rows, loads, layers, touched)).unionByName(documents)
+        return documents.drop(REVISION)
+
+    def compact(self) -> None:
+        """Rewrite the buckets that were touched since the last time, and leave the files of all others alone.
+
+        The result is a layer that takes the place of the batches, and hides its buckets in the layers
+        before it. It absorbs the latest of these if it hides them whole, or if there are ``max_loads``.
+        """
+        loads = self.store.current(self.name)
+        if not self._home.is_bucketed(self.name, loads):
+            self._home.rewrite(self.name, self.merge, label=self._layer_label)
+            return
+        layers = self._layers(loads)
+        first, touched = len(layers), self._touched(loads[len(layers) :])
+        if first == len(loads):
+            return
+        while first and (layers[first - 1] <= touched or first >= self.max_loads):
+            first, touched = first - 1, touched | layers[first - 1]
+        rows = self._in_force(self._home.read_loads(self.name, loads), loads, layers, touched)
+        self._home.replace_loads(self.name, first, loads[first:], self.merge(rows), self._layer_label)
+
+    @property
+    def _home(self) -> FileStore:
+        return replace(self.store, buckets=Buckets(self.keys, self.n_buckets))
+
+    @property
+    def _layer_label(self) -> str:
+        return f"{self._label}-layer"
+
+    def _layers(self, loads: Sequence[Load]) -> list[set[int]]:
+        """The buckets of each layer. Layers always come before all other loads."""
+        layers = takewhile(lambda load: load.label == self._layer_label, loads)
+        return [self.store.filled_buckets(self.name, layer) for layer in layers]
+
+    def _touched(self, batches: Sequence[Load]) -> set[int]:
+        return set().union(*(self.store.filled_buckets(self.name, batch) for batch in batches))
+
+    def _in_force(
+        self, rows: DataFrame, loads: Sequence[Load], layers: Sequence[set[int]], buckets: Collection[int]
+    ) -> DataFrame:
+        """The rows of ``buckets``, each from its latest layer on. All other files stay unopened."""
+        latest = {bucket: place for place, own in enumerate(layers) for bucket in own}
+        firsts = [latest.get(bucket, 0) if bucket in buckets else len(loads) for bucket in range(self.n_buckets)]
+        first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<int>"), bucket_of_document())
+        return rows.where(F.array_position(F.lit([load.folder for load in loads]), load_of_document()) > first)
+
+
 @dataclass(frozen=True)
 class SummedIndex(MergedIndex):
     """Per key, all other columns are added up, so a batch writes only its own share of the totals."""
@@ -111,22 +200,24 @@ class UpsertIndex:
     """An index kept current from a stream of whole-document writes and deletes.
 
     Versions decide, not the order of arrival. A delete stays behind as a marker row, so a late,
-    older write cannot bring its document back. The stream itself needs no state.
+    older write cannot bring its document back. The stream itself needs no state, and the
+    documents lie in a ``BucketedIndex``.
     """
 
     store: FileStore
     name: str
     feed: ChangeFeed
     max_loads: int = MAX_LOADS
+    n_buckets: int = N_BUCKETS
 
     @property
-    def _log(self) -> KeyedIndex:
-        return KeyedIndex(self.store, self.name, [self.feed.key], self.feed.order, max_loads=self.max_loads)
+    def _log(self) -> BucketedIndex:
+        layout = {"max_loads": self.max_loads, "n_buckets": self.n_buckets}
+        return BucketedIndex(self.store, self.name, [self.feed.key], self.feed.order, **layout)
 
     def follow(self, changes: DataFrame, **settings: Any) -> StageResult:
         """Start merging a stream of changes; ``settings`` are those of ``load``."""
-        relevant = self.feed.whole_document_changes(changes)
-        return load(self.store, relevant, self.name, each_batch=self._log.merge_step, **settings)
+        return self._log.follow(self.feed.whole_document_changes(changes), **settings)
 
     def documents(self) -> DataFrame:
         return self._log.documents().where(self.feed.is_live()).drop(self.feed.operation)

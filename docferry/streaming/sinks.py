@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,22 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from docferry.session import session_settings
 from docferry.sources.connector import ConnectorStore
-from docferry.sources.files import FileStore
+from docferry.sources.counting import write_counted
+from docferry.sources.files import FileStore, listing_once
 from docferry.sources.store import IndexStore, OutputMode, Params, SaveMode
+from docferry.streaming.reports import Reporter, counting_output
+
+
+class BatchOutcome(NamedTuple):
+    """The documents that a micro-batch stored, if they are known, and whether an earlier attempt had done so."""
+
+    records: int | None
+    is_replay: bool = False
+
 
 BatchStep = Callable[[DataFrame], DataFrame]
-# Writes a micro-batch under a label, and says whether it did or had done so before.
-BatchWrite = Callable[[DataFrame, str], bool]
+# Writes a micro-batch under a label.
+BatchWrite = Callable[[DataFrame, str], BatchOutcome]
 Trigger = Mapping[str, Any]
 
 # Load everything that is there, in as many batches as the source asks for, and then stop.
@@ -42,25 +53,32 @@ def start_load(
     output_mode: OutputMode,
     params: Params | None,
     *,
-    checkpoint: str,
+    reporter: Reporter,
     trigger: Trigger | None = None,
     each_batch: BatchStep | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start writing ``rows`` to ``index``: on a connector's own sink, or else batch by batch."""
-    with _starting(rows, output_mode, checkpoint, trigger, state_partitions) as writer:
-        if isinstance(store, ConnectorStore) and each_batch is None:
-            return store.start_stream(writer, index, params)
+    has_own_sink = isinstance(store, ConnectorStore) and each_batch is None
+    rows = counting_output(rows) if has_own_sink else rows
+    with _starting(rows, output_mode, reporter.checkpoint, trigger, state_partitions) as writer:
+        if has_own_sink:
+            return reporter.follow(store.start_stream(writer, index, params))
         sink = IndexSink(store, index, output_mode, params, each_batch)
-        return writer.options(**(params or {})).foreachBatch(_labelled(sink)).start()
+        return reporter.follow(writer.options(**(params or {})).foreachBatch(_labelled(sink, reporter)).start())
 
 
 def start_batches(
-    rows: DataFrame, write: BatchWrite, *, checkpoint: str, trigger: Trigger | None = None
+    rows: DataFrame,
+    write: BatchWrite,
+    *,
+    reporter: Reporter,
+    trigger: Trigger | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start handing the new rows of each trigger to ``write``."""
-    with _starting(rows, OutputMode.APPEND, checkpoint, trigger) as writer:
-        return writer.foreachBatch(_labelled(write)).start()
+    with _starting(rows, OutputMode.APPEND, reporter.checkpoint, trigger, state_partitions) as writer:
+        return reporter.follow(writer.foreachBatch(_labelled(write, reporter)).start())
 
 
 @dataclass(frozen=True)
@@ -77,14 +95,17 @@ class IndexSink:
     params: Params | None = None
     each_batch: BatchStep | None = None
 
-    def __call__(self, batch: DataFrame, label: str) -> bool:
+    def __call__(self, batch: DataFrame, label: str) -> BatchOutcome:
         rows = self.each_batch(batch) if self.each_batch else batch
         if self.output_mode == OutputMode.UPDATE and isinstance(self.store, FileStore):
             revision = len(self.store.history(self.index)) + 1
             rows = rows.withColumn(REVISION, F.lit(revision).cast("bigint"))
         is_complete = self.output_mode == OutputMode.COMPLETE
         save_mode = SaveMode.OVERWRITE if is_complete else SaveMode.APPEND
-        return self.store.write(rows, self.index, save_mode, self.params, label=label)
+        if written := write_counted(self.store, rows, self.index, save_mode, self.params, label=label):
+            return BatchOutcome(written.records)
+        earlier = [load for load in self.store.history(self.index) if load.label == label]
+        return BatchOutcome(self.store.read_loads(self.index, earlier, self.params).count(), is_replay=True)
 
 
 def label_prefix(batch: DataFrame) -> str:
@@ -92,13 +113,17 @@ def label_prefix(batch: DataFrame) -> str:
     return f"stream-{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-"
 
 
-def _labelled(write: BatchWrite) -> Callable[[DataFrame, int], None]:
+def _labelled(write: BatchWrite, reporter: Reporter) -> Callable[[DataFrame, int], None]:
     """Label each write with its stream and batch number, which makes a replay after a crash harmless."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if not write(batch, f"{label_prefix(batch)}{batch_id}"):
+        started = time.monotonic()
+        with listing_once():
+            records, is_replay = write(batch, f"{label_prefix(batch)}{batch_id}")
+        if is_replay:
             # A replayed batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
+        reporter.note(batch_id, records=records, durationMs=round(1000 * (time.monotonic() - started)))
 
     return on_batch
 

@@ -7,12 +7,13 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.schemas import field
 from docferry.session import scratch_folder
+from docferry.sources.filesystem import SharedPath
 
 MAX_BATCH_BYTES = 64 << 30
 # Files are never quite equal, so a batch may exceed an even share of its table by this factor.
@@ -36,6 +37,49 @@ class LandingFolder:
         return reader.parquet(self.path)
 
 
+class Portions:
+    """A table cut by the whole number ``portion``, in one pass, whose portions reach a stream as they are released.
+
+    A portion's folder is moved in at one stroke, so no batch sees only a part of it. That takes scratch space
+    with atomic renames, as checkpoints do. An empty table is one empty portion.
+    """
+
+    def __init__(self, rows: DataFrame, portion: Column) -> None:
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._waiting = SharedPath(self._spark, scratch_folder(self._spark, "portions")) / "rows"
+        self._released = SharedPath(self._spark, scratch_folder(self._spark, "landing"))
+        rows.withColumn("_portion", portion).write.partitionBy("_portion").parquet(str(self._waiting))
+        self.numbers = sorted(int(name.partition("=")[2]) for name in self._waiting.names() if "=" in name)
+        if not self.numbers:
+            rows.write.parquet(str(self._waiting / "_portion=0"))
+            self.numbers = [0]
+
+    def release(self, number: int) -> None:
+        (self._waiting / f"_portion={number}").move_to(self._released / str(number))
+
+    def stream(self) -> DataFrame:
+        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(str(self._released))
+
+
+def in_order_of(
+    spark: SparkSession, path: str, arrival: str, batches: int = 3, batch_bytes: int = MAX_BATCH_BYTES
+) -> Portions:
+    """A stored Parquet table in ``batches`` or more even portions of about ``batch_bytes`` at most, by ``arrival``."""
+    table, moment = spark.read.parquet(path), F.unix_micros(field(arrival))
+    n_batches = max(batches, math.ceil(_file_sizes(spark, path)[0] / batch_bytes))
+    shares = [(number + 1) / n_batches for number in range(n_batches)]
+    ends = sorted(set(table.agg(F.percentile_approx(moment, shares, 100 * n_batches)).first()[0] or [0]))
+
+    def portion(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(moment <= ends[middle], portion(first, middle)).otherwise(portion(middle + 1, last))
+
+    return Portions(table, portion(0, len(ends) - 1))
+
+
 def replay_table(
     spark: SparkSession,
     path: str,

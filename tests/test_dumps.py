@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import random
 from decimal import Decimal
 
+from pyspark.sql.types import ArrayType, StructType
+
 from docferry.jobs.maintaining.copies import dump_restore
+from docferry.operators import restore
 from docferry.operators.restore import restore_dump
 from tests.support import assert_same_rows, records, table_records
-
-DUMP = "_index string, _id string, _version bigint, _source string"
+from tests.test_nested_paths import DUMP, any_object
 
 
 def dump_of(spark, *sources: str, index: str = "docs"):
@@ -20,17 +23,33 @@ def exact(text: str):
     return json.loads(text, parse_float=Decimal)
 
 
+def without_null_fields(value):
+    if isinstance(value, dict):
+        return {name: without_null_fields(item) for name, item in value.items() if item is not None}
+    return list(map(without_null_fields, value)) if isinstance(value, list) else value
+
+
+def rebuilt(value, data_type, is_json: bool = False):
+    """The JSON value that a typed one stands for, by nothing but its schema."""
+    if value is None:
+        return None
+    if isinstance(data_type, ArrayType):
+        return [rebuilt(item, data_type.elementType, is_json) for item in value]
+    if not isinstance(data_type, StructType):
+        return exact(value) if is_json else Decimal(repr(value)) if isinstance(value, float) else value
+    filled = [one for one in data_type if one.metadata and value[one.name] is not None]
+    members = [rebuilt(value[one.name], one.dataType, one.metadata["is_json"]) for one in filled]
+    names = [one.metadata.get("field") for one in filled]
+    return members[0] if names == [None] else dict(zip(names, members, strict=True))
+
+
 def assert_restores(store, dump) -> None:
     """Each source can be put together again from its typed row, apart from fields that are null."""
     restored = {}
     for name, index in restore_dump(store, dump).items():
         documents = store.read(index)
         for row in records(documents):
-            fields = {
-                one.metadata["field"]: exact(row[one.name]) if one.metadata["is_json"] else row[one.name]
-                for one in documents.schema
-                if one.metadata and row[one.name] is not None
-            }
+            fields = without_null_fields(rebuilt(row, documents.schema))
             assert (name, row["_id"]) not in restored
             restored[name, row["_id"]] = row["_version"], row["_unparsed"], fields
     rows = records(dump.distinct())
@@ -39,9 +58,7 @@ def assert_restores(store, dump) -> None:
         version, unparsed, fields = restored[row["_index"], row["_id"]]
         assert version == row["_version"]
         if unparsed != row["_source"]:
-            expected = {name: value for name, value in exact(row["_source"]).items() if value is not None}
-            doubles = {name: Decimal(repr(one)) for name, one in fields.items() if isinstance(one, float)}
-            assert fields | doubles == expected
+            assert fields == without_null_fields(exact(row["_source"]))
 
 
 def test_every_document_of_every_index_is_restored_whole(spark, store, data_dir):
@@ -64,7 +81,7 @@ def test_each_field_gets_the_type_that_holds_all_its_values_exactly(spark, store
     assert_restores(store, dump)
     types = dict(store.read("docs").dtypes)
     assert [types[name] for name in "abcdefi"] == [
-        *("bigint", "decimal(17,1)", "boolean", "string", "string", "double", "decimal(10,10)")
+        *("bigint", "decimal(17,1)", "boolean", "string", "array<bigint>", "double", "decimal(10,10)")
     ]
     assert store.read("docs").where("_id = '1'").first()["_unparsed"] == records(dump)[1]["_source"]
 
@@ -81,3 +98,39 @@ def test_indexes_keep_their_own_names_and_schemas(spark, store):
     dump = spark.createDataFrame([(name, "1", 1, f'{{"own{number}":1}}') for number, name in enumerate(names)], DUMP)
     restored = restore_dump(store, dump)
     assert [store.read(restored[name]).columns[2:-1] for name in names] == [[f"own{n}"] for n in range(len(names))]
+
+
+def test_objects_and_arrays_are_typed_at_every_depth(spark, store):
+    dump = dump_of(
+        spark,
+        '{"client":{"host":"h","tls":true},"visits":[{"at":[1,2.5]},null,{}],"tags":["a"],"grid":[[1],[]]}',
+        '{"client":{"Host":7,"geo":{"lat":1e0}},"visits":[],"tags":"b","grid":null,"mixed":[1,"1"]}',
+    )
+    assert_restores(store, dump)
+    assert dict(store.read("docs").dtypes[2:-1]) == {
+        "client": "struct<geo:struct<lat:double>,host:string,tls:boolean,Host_:bigint>",
+        "grid": "array<array<bigint>>",
+        "mixed": "array<string>",
+        "tags": "struct<array:array<string>,value:string>",
+        "visits": "array<struct<at:array<decimal(2,1)>>>",
+    }
+
+
+def test_random_nested_documents_are_restored_whole(spark, store):
+    assert_restores(store, dump_of(spark, *(json.dumps(any_object(random.Random(seed), 2)) for seed in range(40))))
+
+
+def test_objects_that_use_names_as_data_or_lie_very_deep_stay_json(spark, store):
+    prices = [json.dumps({"prices": {f"sku{number}": {"n": number}}}) for number in range(1_001)]
+    assert_restores(store, dump_of(spark, *prices, '{"a":' * 40 + "1" + "}" * 40))
+    types = dict(store.read("docs").dtypes)
+    assert types["prices"] == "string" and types["a"].count("struct") == restore.MAX_TYPED_DEPTH - 1
+
+
+def test_500_indexes_of_one_shape_take_one_write(spark, store, monkeypatch):
+    writes, load_routed = [], restore.load_routed
+    monkeypatch.setattr(restore, "load_routed", lambda *own, **more: writes.append(own) or load_routed(*own, **more))
+    rows = [(f"day-{number}", "1", 1, json.dumps({"at": {"n": number}})) for number in range(500)]
+    (alike,) = restore.restore_by_schema(store, spark.createDataFrame(rows, DUMP))
+    assert len(writes) == 1 and sorted(alike) == sorted(row[0] for row in rows)
+    assert_same_rows(store.read("day-7,day-499").select("at.n"), [(7,), (499,)])
