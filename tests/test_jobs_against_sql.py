@@ -11,8 +11,10 @@ JOBS = ready_made_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 # Jobs in which no rows at all take a path of their own.
 SPECIAL_WHEN_EMPTY = [
+    "as_of_version_lookup",
     "connector_roundtrip_job",
     "dataset_diff",
+    "drift_range_audit",
     "incremental_load",
     "index_export_job",
     "index_lineage",
@@ -20,12 +22,18 @@ SPECIAL_WHEN_EMPTY = [
     "monthly_index_load",
     "option_passthrough",
     "root_routing_load",
+    "roundtrip_except",
+    "stream_bucket_compaction",
     "stream_complete",
     "stream_dedup_load",
     "stream_load_job",
     "stream_monthly_load",
     "stream_quarantine_load",
+    "stream_session_load",
+    "stream_update",
     "stream_window_rollup",
+    "stream_write_delete_match",
+    "version_history_load",
     "write_overwrite",
 ]
 
