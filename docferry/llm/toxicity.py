@@ -27,6 +27,7 @@ from docferry.llm.columns import text_of, with_fields
 from docferry.llm.segments import ExtremeValues, Segments, fit_extreme_values, maximal_segments
 from docferry.llm.tables import save
 from docferry.llm.tokens import Tokens, find_tokens, tally_tokens
+from docferry.operators.joins import sift
 
 SLICE_BYTES, SLICE_ROWS = 1 << 19, 4_096
 # Log-odds are summed as whole numbers of this many to the unit, so no sum depends on a text's neighbours.
@@ -109,8 +110,11 @@ def train_toxicity_model(
     The driver receives the lexicon, which ``priors`` bounds, and two histograms of rounded scores.
     """
     marks = labels.select(field(id).alias("id"), field(label).try_cast("double").alias("mark"))
-    marks = marks.where("mark IN (0, 1)").groupBy("id").agg(F.avg("mark").alias("mark"))
-    marked = docs.select(field(id).alias("id"), text_of(text).alias("text")).join(save(marks), "id")
+    marks = save(marks.where("mark IN (0, 1)").groupBy("id").agg(F.avg("mark").alias("mark")))
+    # Labels grow with the corpus, so only a sieve of their ids is broadcast. It keeps the other texts from the shuffle.
+    number = F.coalesce(F.col("id").cast("string").try_cast("long"), F.xxhash64("id"))
+    texts = sift(docs.select(field(id).alias("id"), text_of(text).alias("text")), number, marks.select(number))
+    marked = texts.join(marks.hint("shuffle_hash"), "id")
     examples = save(marked.groupBy("text").agg((F.avg("mark") >= 0.5).cast("int").alias("label")))
     lexicon = _fit_lexicon(save(count_tokens(examples)), priors)
     scanned = save(_scan_left_out(examples, lexicon))
