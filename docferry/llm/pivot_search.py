@@ -4,36 +4,48 @@ By the triangle inequality, ``|d(q, p) - d(x, p)|`` is a lower bound on ``d(q, x
 ``p``. Since ``2 q.x = |q|^2 + |x|^2 - d(q, x)^2``, the largest of these bounds limits the score of
 ``x`` from above. Candidates are scored in the order of that limit, until none can reach the k-th best.
 
-Candidates and queries are each dealt into blocks, and a task searches one block of candidates for
-one block of queries. Nothing is broadcast, so both sides may be of any size.
+Candidates and queries are dealt into blocks by the nearest of a few common centres. A query first searches
+a block of its own centre, which gives it a k-th score to beat. It then travels only to the blocks whose
+enclosing ball can reach that score. Only the centres are broadcast, so both sides may be of any size.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.arrays import ranges
+from docferry.llm.arrays import offsets_of, ranges
 from docferry.llm.tables import save
-from docferry.operators.joins import share_of
+from docferry.operators.joins import salted_join, share_of
 
-# Vectors must be shorter than this, squared, so that no score can overflow a long.
+# Two vectors shorter than this, squared, cannot overflow a long. Longer ones are scored with unbounded integers.
 MAX_SQUARED_NORM = 2.0**62
-# With more pairs of blocks than this, a task takes several in turn.
+# The centres are chosen among so many candidates each. They only decide where a row is searched.
+MAX_CENTRES, SAMPLED_PER_CENTRE = 512, 8
+# With more blocks than this, a task takes several in turn.
 MAX_TASKS = 100_000
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 _FIRST_STEP = 64
+_FOUND = "query_id long, id long, overflow long, score long"
 
 
 def quantized(vectors: DataFrame, vector: str, scale: int) -> DataFrame:
-    """Replace each component ``x`` by ``floor(scale * x)``, or by null if it is not finite or too large."""
-    scaled = F.transform(field(vector), lambda x: x.cast("double") * scale)
-    return vectors.withColumn(vector, F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x))))
+    """Replace each component ``x`` by the double ``floor(scale * x)``, or by null if it is not finite."""
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        floored = F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+        return F.when(F.abs(x) < math.inf, floored)
+
+    return vectors.withColumn(vector, F.transform(field(vector), whole))
 
 
 def top_inner_products(
@@ -47,40 +59,46 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` (from 1), the candidate's id and ``score``.
 
-    Ids and components are whole numbers. A candidate with the query's own id is skipped, ties go to
-    the smaller id, and with fewer than ``k`` candidates all are returned.
+    Ids and components are whole numbers, the latter as longs or doubles of any size. A candidate with the
+    query's own id is skipped, ties go to the smaller id, and with fewer than ``k`` candidates all are returned.
+    It is an error if a score that would be returned does not fit a long.
 
-    Rows take no part if their id or vector is null, a component is null, or the vector is too long
-    (``MAX_SQUARED_NORM``). Shorter vectors, empty ones too, are filled up with zeros. Rows that repeat
-    an id are one query or candidate, which counts with its best score. Other columns are ignored,
-    and an empty side gives an empty result.
+    Rows take no part if their id, their vector or a component is null. Shorter vectors, empty ones too, are
+    filled up with zeros. Rows that repeat an id are one query or candidate, which counts with its best score.
+    Other columns are ignored, and an empty side gives an empty result.
     """
-    index, n_blocks = _in_blocks(candidates, id, vector, block_rows)
-    asked, n_asked = _in_blocks(queries, id, vector, block_rows)
-
-    def add_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                pivots, distances = pivot_table(_unpack(batch["rows"][row].values)[1], n_pivots)
-                block = batch.slice(row, 1).append_column("pivots", pa.array([pivots]))
-                yield block.append_column("distances", pa.array([distances.tobytes()]))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                yield _search_tile(*(batch[name][row] for name in ("asked", "rows", "pivots", "distances")), k)
-
-    def for_each(blocks: DataFrame, other_side: str, count: int) -> DataFrame:
-        copies = blocks.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(min(n_asked * n_blocks, MAX_TASKS), "asked_block", "block")
+    rows = _usable(candidates, id, vector)
+    centres = _centres(rows, min(MAX_CENTRES, math.ceil(rows.count() / block_rows)))
+    stored, asked = (_in_blocks(side, centres, block_rows) for side in (rows, _usable(queries, id, vector)))
+    index = save(_with_pivots(stored.blocks, n_pivots))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_lanes = min(asked.count, math.ceil(2 * n_cores / stored.count))
+
+    def search(visits: DataFrame) -> DataFrame:
+        """Where blocks are few, each is copied to several lanes, which share its visits."""
+
+        def dealt(side: DataFrame) -> DataFrame:
+            placed = side.withColumn("task", (F.col("block") * n_lanes + F.col("lane")).cast("int"))
+            return placed.repartitionById(min(stored.count * n_lanes, MAX_TASKS), "task")
+
+        copies = dealt(index.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1)))))
+        guests = dealt(visits.withColumn("lane", F.col("origin") % n_lanes))
+        return _searched(guests.join(copies.select("task", "rows", "pivots", "distances").hint("merge"), "task"), k)
+
+    at_home = asked.blocks.select(
+        _looked_up(stored.homes, "centre").alias("block"),
+        F.col("block").alias("origin"),
+        F.transform("rows", lambda row: row.withField("least", F.lit(LOWEST))).alias("asked"),
+    )
+    first = save(search(at_home))
+    found = first.union(search(_further_visits(first, index, stored.count, block_rows))).select(F.inline("found"))
 
-    indexed = index.mapInArrow(add_pivots, f"{index.schema.toDDL()}, pivots array<long>, distances binary")
-    asked_copies = for_each(asked.toDF("asked_block", "asked"), "block", n_blocks).hint("merge")
-    tiles = for_each(indexed, "asked_block", n_asked).join(asked_copies, ["asked_block", "block"])
-    found = tiles.mapInArrow(search, "query_id long, id long, score long")
-    best = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return best.select("query_id", rank.alias("rank"), F.col("id").alias(id), "score").where(F.col("rank") <= k)
+    pairs = found.repartition("query_id").groupBy("query_id", "id")
+    best = pairs.agg(F.max(F.struct("overflow", "score")).alias("own"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("own"), "id"))
+    score = F.when(F.col("own.overflow") == 0, F.col("own.score")).otherwise(F.raise_error("a score overflows a long"))
+    top = best.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.select("query_id", "rank", F.col("id").alias(id), score.alias("score"))
 
 
 def pivot_table(vectors: np.ndarray, n_pivots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,67 +121,182 @@ class PivotIndex:
         self._squares = (vectors * vectors).sum(axis=1).astype(float)
         self.n_scored = 0
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best, in order."""
+    def search(self, query_id: int, query: np.ndarray, k: int, least: int = LOWEST) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the ``k`` best that reach ``least``, in order."""
         limits = self._score_limits(query.astype(float))
-        order = np.argsort(-limits)
-        order = order[self._ids[order] != query_id]
+        order = np.flatnonzero((limits >= least) & (self._ids != query_id))
+        order = order[np.argsort(-limits[order])]
         ids = scores = np.empty(0, np.int64)
         start, step = 0, _FIRST_STEP
         while start < len(order):
             rows, start, step = order[start : start + step], start + step, 2 * step
-            least = scores[-1] if len(ids) == k else np.iinfo(np.int64).min
+            least = scores[-1] if len(ids) == k else least
             rows = rows[limits[rows] >= least]
             if not len(rows):
                 break
             self.n_scored += len(rows)
             new = self._vectors[rows] @ query
-            ids, scores = _best(np.append(ids, self._ids[rows[new >= least]]), np.append(scores, new[new >= least]), k)
+            if (reaches := new >= least).any():
+                ids, scores = _best(np.append(ids, self._ids[rows[reaches]]), np.append(scores, new[reaches]), k)
         return ids, scores
 
     def _score_limits(self, query: np.ndarray) -> np.ndarray:
         to_pivots = np.linalg.norm(self._pivots - query, axis=1).astype(np.float32)
         gaps = self._distances - to_pivots[:, None]
-        apart = np.abs(gaps, out=gaps).max(axis=0).astype(float)
+        apart = np.abs(gaps, out=gaps).max(axis=0, initial=0).astype(float)
         # Rounding must never tighten a limit, so each is loosened by far more than rounding can do.
-        slack = 1e-5 * (query @ query + self._squares.max()) + 1
+        slack = 1e-5 * (query @ query + self._squares.max(initial=0)) + 1
         return (query @ query + self._squares - apart**2) / 2 + slack
 
 
+class _Blocks(NamedTuple):
+    """A table of ``block, centre, rows``, the number of blocks, and for each centre a block that has rows."""
+
+    blocks: DataFrame
+    count: int
+    homes: list[int]
+
+
+def _usable(vectors: DataFrame, id: str, vector: str) -> DataFrame:
+    kind = "double" if vectors.schema[vector].dataType.elementType.typeName() in ("float", "double") else "long"
+    rows = vectors.select(field(id).cast("long").alias("id"), field(vector).cast(f"array<{kind}>").alias("vector"))
+    return save(rows.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull)))
+
+
+def _centres(rows: DataFrame, count: int) -> np.ndarray:
+    if count <= 1:
+        return np.zeros((1, 0))
+    sample = rows.orderBy(F.xxhash64("id", "vector")).limit(SAMPLED_PER_CENTRE * count).toArrow()
+    points = _matrix(sample["vector"].combine_chunks()).astype(float)
+    return points[pivot_table(points, count)[0]]
+
+
+def _in_blocks(rows: DataFrame, centres: np.ndarray, block_rows: int) -> _Blocks:
+    """A centre with more than ``block_rows`` rows, even equal ones, is dealt into several blocks by id."""
+
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        points = _matrix(vectors, centres.shape[1])[:, : centres.shape[1]]
+        return pa.array((2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1), pa.int32())
+
+    rows = rows.withColumn("centre", F.lit(0))
+    if len(centres) > 1:
+        rows = save(rows.withColumn("centre", nearest("vector")))
+    draw = F.xxhash64("id", "vector")
+    found = {centre: rest for centre, *rest in rows.groupBy("centre").agg(F.count("*"), F.min(draw)).collect()}
+    counts = [math.ceil(found.get(centre, [0])[0] / block_rows) for centre in range(len(centres))]
+    *firsts, total = offsets_of(np.array(counts)).tolist()
+    block = _looked_up(firsts, "centre") + F.pmod(draw, _looked_up(counts, "centre"))
+    blocks = rows.groupBy(block.alias("block"), "centre").agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
+    filled = {centre: firsts[centre] + least % counts[centre] for centre, (_, least) in found.items()}
+    spare = min(filled.values(), default=0)
+    return _Blocks(blocks, max(total, 1), [filled.get(centre, spare) for centre in range(len(centres))])
+
+
+def _looked_up(numbers: list[int], place: str) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(numbers)), "array<long>"), F.col(place))
+
+
+def _with_pivots(blocks: DataFrame, n_pivots: int) -> DataFrame:
+    """Add each block's pivot table, and the ``middle`` and ``radius`` of a ball around its rows."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _each_row(batches):
+            points = _matrix(block["rows"].flatten().field("vector")).astype(float)
+            (pivots, distances), middle = pivot_table(points[_is_short(points)], n_pivots), points.mean(axis=0)
+            added = pivots, distances.tobytes(), middle, np.linalg.norm(points - middle, axis=1).max()
+            names = [*block.column_names, "pivots", "distances", "middle", "radius"]
+            yield pa.record_batch([*block.columns, *(pa.array([one]) for one in added)], names)
+
+    added = "pivots array<long>, distances binary, middle array<double>, radius double"
+    return blocks.mapInArrow(describe, f"{blocks.schema.toDDL()}, {added}")
+
+
+def _further_visits(first: DataFrame, index: DataFrame, n_blocks: int, block_rows: int) -> DataFrame:
+    """For each block, those of the ``asked`` that it might still have a candidate for."""
+    n_lists, visits = math.ceil(n_blocks / block_rows), first.select("block", "origin", "asked")
+    ball = F.struct("block", "middle", "radius")
+    balls = index.groupBy(share_of(n_lists, "block").alias("list")).agg(F.collect_list(ball).alias("balls"))
+    copies = visits.withColumn("list", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_lists - 1))))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _each_row(batches):
+            asked, others = row["asked"].flatten(), row["balls"].flatten()
+            queries, middles = (one.astype(float) for one in _matrices(asked.field("vector"), others.field("middle")))
+            lengths, least = np.linalg.norm(queries, axis=1), asked.field("least").to_numpy()
+            for block, middle, radius in zip(others.field("block"), middles, others.field("radius"), strict=True):
+                reach = 1.000001 * radius.as_py() + 1e-6 * np.linalg.norm(middle)
+                hopeful = asked.filter(~(queries @ middle + lengths * reach + 1 < least))
+                if len(hopeful) and block != row["block"][0]:
+                    listed = pa.ListArray.from_arrays([0, len(hopeful)], hopeful, row["asked"].type)
+                    yield pa.record_batch({"block": [block.as_py()], "origin": row["origin"], "asked": listed})
+
+    return salted_join(copies, save(balls), "list", "origin").mapInArrow(choose, visits.schema)
+
+
+def _searched(tiles: DataFrame, k: int) -> DataFrame:
+    """Each visit with what it ``found``, and with the score that each of its queries has to reach from now on."""
+    schema = f"{tiles.select('block', 'origin', 'asked').schema.toNullable().toDDL()}, found array<struct<{_FOUND}>>"
+    found_type = pa.list_(pa.struct(dict.fromkeys(["query_id", "id", "overflow", "score"], pa.int64())))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in _each_row(batches):
+            asked, found, floors = tile["asked"].flatten(), [], []
+            for query_id, best in zip(asked.field("id").to_pylist(), _search_tile(asked, tile, k), strict=True):
+                found += [(query_id, one, *_within_long(score)) for one, score in best]
+                floors.append(found[-1][-1] if len(best) == k else LOWEST)
+            asked = pa.StructArray.from_arrays([*asked.flatten()[:2], floors], ["id", "vector", "least"])
+            visit = {"block": tile["block"], "origin": tile["origin"]}
+            listed = pa.ListArray.from_arrays([0, len(asked)], asked)
+            yield pa.record_batch(visit | {"asked": listed, "found": pa.array([found], found_type)})
+
+    return tiles.mapInArrow(search, schema)
+
+
+def _search_tile(asked: pa.StructArray, tile: pa.RecordBatch, k: int) -> Iterator[list[tuple[int, int]]]:
+    rows = tile["rows"].flatten()
+    ids, (queries, vectors) = rows.field("id").to_numpy(), _matrices(asked.field("vector"), rows.field("vector"))
+    short, pivots = _is_short(vectors), tile["pivots"].flatten().to_numpy()
+    table = np.frombuffer(tile["distances"][0].as_py()).reshape(len(pivots), short.sum())
+    index = PivotIndex(ids[short], vectors[short].astype(np.int64), pivots, table)
+    unbounded, too_long = np.frompyfunc(int, 1, 1), np.flatnonzero(~short)
+    labels = (asked.field(name).to_pylist() for name in ("id", "least"))
+    for query, is_short, query_id, least in zip(queries, _is_short(queries), *labels, strict=True):
+        best, scores = index.search(query_id, query.astype(np.int64), k, least) if is_short else (ids[:0], ids[:0])
+        rest = too_long if is_short else np.arange(len(ids))
+        if len(rest := rest[ids[rest] != query_id]):
+            exact = unbounded(vectors[rest]) @ unbounded(query)
+            best, scores = _best(np.append(best, ids[rest]), np.append(scores.astype(object), exact), k)
+        yield list(zip(best.tolist(), scores.tolist(), strict=True))
+
+
+def _within_long(score: int) -> tuple[int, int]:
+    """On which side a score overflows a long, if on any, and the nearest long."""
+    return (score > HIGHEST) - (score < LOWEST), min(max(score, LOWEST), HIGHEST)
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    order = np.lexsort((ids, -scores))
+    by_id = np.argsort(ids)
+    order = by_id[np.argsort(-scores[by_id], kind="stable")]
     firsts = np.sort(np.unique(ids[order], return_index=True)[1])[:k]
     return ids[order[firsts]], scores[order[firsts]]
 
 
-def _in_blocks(vectors: DataFrame, id: str, vector: str, block_rows: int) -> tuple[DataFrame, int]:
-    rows = vectors.select(field(id).cast("long").alias("id"), field(vector).cast("array<long>").alias("vector"))
-    # A null vector or component makes the sum null, which fails the test.
-    square = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
-    rows = save(rows.where(F.col("id").isNotNull() & (square < MAX_SQUARED_NORM)))
-    n_blocks = max(1, math.ceil(rows.count() / block_rows))
-    blocks = rows.groupBy(share_of(n_blocks, "id", "vector").cast("int").alias("block"))
-    return blocks.agg(F.collect_list(F.struct("id", "vector")).alias("rows")), n_blocks
-
-
-def _unpack(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = rows.field("vector").value_lengths().to_numpy().astype(np.int64)
-    matrix = np.zeros((len(rows), lengths.max()), np.int64)
-    matrix.reshape(-1)[ranges(np.arange(len(rows)) * matrix.shape[1], lengths)] = rows.field("vector").flatten()
-    return rows.field("id").to_numpy(), matrix
-
-
-def _search_tile(asked: pa.Scalar, rows: pa.Scalar, pivots: pa.Scalar, distances: pa.Scalar, k: int) -> pa.RecordBatch:
-    (query_ids, queries), (ids, vectors) = _unpack(asked.values), _unpack(rows.values)
-    width = max(queries.shape[1], vectors.shape[1])
-    queries, vectors = (np.pad(one, ((0, 0), (0, width - one.shape[1]))) for one in (queries, vectors))
-    table = np.frombuffer(distances.as_buffer()).reshape(-1, len(ids))
-    index = PivotIndex(ids, vectors, pivots.values.to_numpy(), table)
-    found = [index.search(query_id, query, k) for query_id, query in zip(query_ids, queries, strict=True)]
-    return pa.record_batch(
-        {
-            "query_id": np.repeat(query_ids, [len(best) for best, _ in found]),
-            "id": np.concatenate([best for best, _ in found]),
-            "score": np.concatenate([scores for _, scores in found]),
-        }
-    )
+def _is_short(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors.astype(float)).sum(axis=1) < MAX_SQUARED_NORM
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+
+
+def _matrices(*sides: pa.ListArray) -> list[np.ndarray]:
+    width = max(side.value_lengths().to_numpy().max() for side in sides)
+    return [_matrix(side, width) for side in sides]
+
+
+def _matrix(vectors: pa.ListArray, min_width: int = 0) -> np.ndarray:
+    lengths, values = vectors.value_lengths().to_numpy().astype(np.int64), vectors.flatten().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max(initial=min_width)), values.dtype)
+    matrix.reshape(-1)[ranges(np.arange(len(vectors)) * matrix.shape[1], lengths)] = values
+    return matrix

@@ -4,12 +4,13 @@ import math
 import operator
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from docferry.llm import queries
+from docferry.llm import pivot_search, queries
 from docferry.llm.pivot_search import PivotIndex, pivot_table, quantized, top_inner_products
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_matches_its_sql, assert_same_rows
+from tests.support import assert_matches_its_sql, assert_same_rows, table_records
 
 VECTORS = "vec_id long, embedding array<long>"
 
@@ -22,7 +23,33 @@ def brute_force(asked, candidates, k):
 
 
 def test_the_sample_embeddings_have_the_neighbours_of_a_full_scan(spark, sample_dir):
-    assert_matches_its_sql(queries.nearest_embeddings, queries.nearest_embeddings(spark, sample_dir), sample_dir)
+    found = queries.nearest_embeddings(spark, sample_dir)
+    assert_matches_its_sql(queries.nearest_embeddings, found, sample_dir)
+    stored = table_records(sample_dir, "embeddings")
+    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored]
+    assert_same_rows(found, brute_force([row for row in rows if row[0] % 50 == 0], rows, 5))
+
+
+def test_very_long_vectors_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    floats = [(0, [1.0, 0, 0]), (1, [1e7, 0, 0]), (2, [2.0, 1e30, -1e30]), (3, [0.5, 1, 1]), (4, [-1e30, 0, 0])]
+    rows = [(number, [math.floor(256 * x) for x in vector]) for number, vector in floats]
+    table = [(number, list(map(float, vector))) for number, vector in floats]
+    vectors = quantized(spark.createDataFrame(table, "vec_id long, embedding array<double>"), "embedding", 256)
+    asked = vectors.where("vec_id < 4")
+    assert_same_rows(top_inner_products(asked, vectors, k=3, block_rows=2), brute_force(rows[:4], rows, 3))
+    with pytest.raises(Exception, match="overflows a long"):
+        top_inner_products(asked, vectors, k=4).collect()
+
+
+def test_queries_skip_the_blocks_of_other_clusters(spark, monkeypatch):
+    chance, visits, choose = np.random.default_rng(1), [], pivot_search._further_visits
+    monkeypatch.setattr(pivot_search, "_further_visits", lambda *given: visits.append(choose(*given)) or visits[0])
+    points = np.repeat(chance.integers(-200, 200, (20, 32)), 100, axis=0) + chance.integers(-5, 6, (2_000, 32))
+    rows = list(enumerate(points.tolist()))
+    vectors = spark.createDataFrame(rows, VECTORS)
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=5, block_rows=100)
+    assert_same_rows(found, brute_force(rows[::20], rows, 5))
+    assert visits[0].select(F.explode("asked")).count() < 0.05 * 100 * 19
 
 
 def test_many_blocks_ties_repeats_and_uneven_lengths(spark):
@@ -30,7 +57,8 @@ def test_many_blocks_ties_repeats_and_uneven_lengths(spark):
     rows = list(enumerate(chance.integers(-3, 4, (400, 4)).tolist()))
     rows += [(400 + number, [3, 3, 3, 3]) for number in range(200)]
     rows += [rows[0], rows[401], (700, []), (710, [5]), (720, [1, 1, 1, 1, 10**9]), (730, [0, 0, 0, 0, -(10**9)])]
-    unusable = [(None, [9, 9, 9, 9]), (800, None), (810, [9, None, 9, 9]), (820, [2**40])]
+    rows += [(820, [2**40])]
+    unusable = [(None, [9, 9, 9, 9]), (800, None), (810, [9, None, 9, 9])]
     vectors = with_clashing_columns(spark.createDataFrame(rows + unusable, VECTORS))
     asked = vectors.where("vec_id IS NULL OR vec_id % 10 = 0")
     found = top_inner_products(asked, vectors, k=3, n_pivots=4, block_rows=50)
@@ -49,8 +77,8 @@ def test_pivots_rule_out_most_of_clustered_data_and_lose_nothing():
 
 
 def test_components_are_floored_and_those_that_are_not_finite_become_null(spark):
-    rows = spark.createDataFrame([([0.5, -0.001, math.nan, math.inf, None, 1e30],)], "embedding array<float>")
-    assert quantized(rows, "embedding", 256).first()[0] == [128, -1, None, None, None, None]
+    rows = spark.createDataFrame([([0.5, -0.001, math.nan, math.inf, None, 2.0**100],)], "embedding array<float>")
+    assert quantized(rows, "embedding", 256).first()[0] == [128, -1, None, None, None, 2.0**108]
 
 
 def test_few_candidates_and_empty_sides(spark):
