@@ -55,16 +55,21 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     anchors = F.array(F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")))
     groups = summarise(members, "group", "id", size=F.count("*"), blocks=_blocks(block_weight), anchors=anchors)
     placed = join_summary(members, groups.where("size > 1"), "group", "id").join(payloads, "id")
-    is_anchor = (F.col("blocks") > 1) & F.array_contains("anchors", F.col("id"))
-    blocks = F.when(is_anchor, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
-    first_pass = placed.withColumns({"root": F.col("id"), "leads": is_anchor, "probes": F.lit(True)})
-    settled = save(_merge_tiles(first_pass.withColumn("block", F.explode(blocks)), ["group", "block"], matcher))
+    first_pass = seat_in_blocks(placed).withColumns({"root": F.col("id"), "probes": F.lit(True)})
+    settled = save(_merge_tiles(first_pass, ["group", "block"], matcher))
     links, split = settled.select("id", "root"), settled.where("blocks > 1")
     if split.isEmpty():
         return links
     return links.union(_link_strays(split, payloads, matcher, block_weight))
 
 
+def seat_in_blocks(members: DataFrame) -> DataFrame:
+    """Give each member one of its group's ``blocks``. Its ``anchors`` get a seat in all of them, and lead."""
+    leads = F.array_contains("anchors", F.col("id"))
+    blocks = F.when(leads, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    return members.withColumn("leads", leads).withColumn("block", F.explode(blocks))
+
+
 def _link_strays(split: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
     parts = split.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "root"))
@@ -109,14 +114,14 @@ def _merge_tiles(seats: DataFrame, tile: list[str], matcher: Matcher) -> DataFra
             former, payloads = members.field("root").to_numpy(), members.field("payload")
             probes, roots = members.field("probes").to_numpy(zero_copy_only=False), former.copy()
             for start, stop in zip(offsets[:-1], offsets[1:], strict=True):
-                _merge_matches(roots[start:stop], int(probes[start:stop].sum()), matcher(payloads[start:stop]))
+                merge_matches(roots[start:stop], int(probes[start:stop].sum()), matcher(payloads[start:stop]))
             carried = {name: members.field(name) for name in ("group", "id", "weight", "blocks")}
             yield pa.record_batch({**carried, "former_root": former, "root": roots})
 
     return tiles.mapInArrow(merge, "group long, id long, weight long, blocks long, former_root long, root long")
 
 
-def _merge_matches(roots: np.ndarray, n_probes: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> None:
+def merge_matches(roots: np.ndarray, n_probes: int, matches: Callable[[int, np.ndarray], np.ndarray]) -> None:
     """Give one root to all who are connected, testing each probe against later members outside its component."""
     for probe in range(min(n_probes, len(roots) - 1)):
         others = probe + 1 + np.flatnonzero(roots[probe + 1 :] != roots[probe])

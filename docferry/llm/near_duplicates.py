@@ -3,14 +3,16 @@
 1. One pass gives each document a fingerprint of its set, MinHash band keys and an odd sketch.
 2. Documents with equal fingerprints are copies; only the first goes on.
 3. Those that share a band key are compared by their sketches, with a wide margin for error. What
-   this connects is a cluster of suspects.
-4. Within each cluster, links are confirmed on the full sets. Only this step shuffles texts.
+   this connects is a cluster of suspects. In a crowded bucket, all are suspects without comparison.
+4. Within each cluster, links are confirmed on the full sets. A large cluster is broken up first, so
+   that its members are not all compared with each other. Only this step shuffles texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,7 @@ from docferry.llm import odd_sketches
 from docferry.llm.arrays import binary_runs, bytes_of, mix, offsets_of, ranges, run_sums, text_slices
 from docferry.llm.columns import text_of
 from docferry.llm.components import Matcher, connected_components, link_within_groups
+from docferry.llm.crowds import break_up_crowds
 from docferry.llm.tables import save
 from docferry.operators.joins import join_summary, summarise
 
@@ -41,8 +44,9 @@ class Similarity:
     n_bands: int = 48
     band_width: int = 5
     sketch_margin: float = 0.14
-    # How much of a bucket or cluster one task takes at a time. These change no result.
-    sketches_per_block: int = 4_096
+    # How large a bucket or cluster is compared pair by pair, and how much a task takes at a time. None loses a link.
+    sketches_per_block: int = 512
+    texts_per_cluster: int = 64
     shingles_per_block: int = 500_000
 
 
@@ -72,18 +76,15 @@ def group_near_duplicates(
 
     # Nearly all buckets hold one document, so they are weeded out while the rows are at their narrowest.
     bands = originals.select(F.explode("bands").alias("group"), "id")
-    crowded = summarise(bands, "group", "id", size=F.count("*")).where("size > 1").drop("size")
-    buckets = save(join_summary(bands, crowded, "group", "id")).withColumn("weight", F.lit(1).cast("long"))
-    sketches = originals.select("id", F.col("sketch").alias("payload"))
-    suspects = connected_components(
-        link_within_groups(buckets, sketches, _sketch_matcher(similarity), similarity.sketches_per_block)
-    )
+    shared_keys = summarise(bands, "group", "id", size=F.count("*")).where("size > 1")
+    buckets = save(join_summary(bands, shared_keys, "group", "id"))
+    suspects = connected_components(_suspicions(buckets, originals, similarity))
 
     clusters = suspects.union(suspects.select("root", "root").distinct()).toDF("id", "group")
     clusters = save(clusters.join(originals.select("id", F.col("n_shingles").alias("weight")), "id"))
     # The suspects grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
     full_texts = save(texts.join(clusters.hint("shuffle_hash"), "id", "semi").withColumnRenamed("text", "payload"))
-    links = link_within_groups(clusters, full_texts, _exact_matcher(similarity), similarity.shingles_per_block)
+    links = _confirmed_links(clusters, full_texts, similarity)
 
     components = connected_components(links.union(copies.select("id", "root")))
     return signatures.select("id", "n_shingles").join(components, "id", "left").select(
@@ -94,6 +95,30 @@ def group_near_duplicates(
     )
 
 
+def _suspicions(buckets: DataFrame, originals: DataFrame, similarity: Similarity) -> DataFrame:
+    is_crowded = F.col("size") > similarity.sketches_per_block
+    members = buckets.where(~is_crowded).select("group", "id", F.lit(1).cast("long").alias("weight"))
+    sketches = originals.select("id", F.col("sketch").alias("payload"))
+    compared = link_within_groups(members, sketches, _sketch_matcher(similarity), similarity.sketches_per_block)
+    crowded = buckets.where(is_crowded)
+    together = join_summary(crowded, summarise(crowded, "group", "id", root=F.min("id")), "group", "id")
+    return compared.union(together.select("id", "root"))
+
+
+def _confirmed_links(clusters: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    matcher = _exact_matcher(similarity)
+    links, clusters = break_up_crowds(
+        clusters,
+        texts,
+        matcher,
+        shingle_words=similarity.shingle_words,
+        min_percent=similarity.min_percent,
+        max_size=similarity.texts_per_cluster,
+        block_weight=similarity.shingles_per_block,
+    )
+    return reduce(DataFrame.union, links, link_within_groups(clusters, texts, matcher, similarity.shingles_per_block))
+
+
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES, SLICE_ROWS):

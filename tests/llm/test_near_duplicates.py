@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docferry.llm import odd_sketches, queries
+from docferry.llm import near_duplicates, odd_sketches, queries
 from docferry.llm.components import connected_components
 from docferry.llm.near_duplicates import Similarity, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, with_clashing_columns, words
@@ -85,6 +85,32 @@ def test_a_crowd_that_is_cut_into_blocks_loses_no_link(spark):
     assert_same_rows(group_near_duplicates(documents(spark, texts), similarity=tiny_blocks), expected)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_their_near_copies_are_found(spark, monkeypatch):
+    n_compared, exact = spark.sparkContext.accumulator(0), near_duplicates._exact_matcher(Similarity())
+
+    def counting(payloads):
+        matches = exact(payloads)
+        return lambda probe, others: n_compared.add(len(others)) or matches(probe, others)
+
+    monkeypatch.setattr(near_duplicates, "_exact_matcher", lambda _: counting)
+    # Two pages share 70% of their shingles.
+    pages = [f"{numbered_words(0, 165)} {numbered_words(1_000 * n, 1_000 * n + 35)}" for n in range(1, 4_001)]
+    texts = pages + [edited(page, 2, seed) for seed, page in enumerate(pages[:1_000])]
+    found = group_near_duplicates(documents(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(found, [(number, number % 4_000) for number in range(5_000)])
+    assert n_compared.value < 8 * len(texts)
+
+
+def test_breaking_up_pages_of_unequal_lengths_around_the_threshold_loses_no_link(spark):
+    chance, texts = random.Random(4), []
+    for number in range(1, 400):
+        start, section = 200 * (number % 2) + chance.randrange(8), 500 + 20 * chance.randrange(25)
+        own = numbered_words(1_000 * number, 1_000 * number + chance.randrange(2, 30))
+        texts.append(f"{numbered_words(start, start + 80)} {numbered_words(section, section + 12)} {own}")
+    found = group_near_duplicates(documents(spark, texts), similarity=Similarity(texts_per_cluster=8))
+    assert_same_rows(found, brute_force(dict(enumerate(texts))))
+
+
 def test_null_and_repeated_ids(spark):
     first, second = prose(1), prose(2)
     docs = documents(spark, [first, first, first, second, second, first], [None, 5, 5, 5, 7, 9])
