@@ -2,16 +2,17 @@
 
 The text is covered by overlapping chunks. In each, learned filters slide over the bytes and keep
 their strongest response. A hidden layer turns these into evidence about the chunk, and the mean
-evidence of all chunks gives the probability. Training reads every byte of a bounded number of texts;
-scoring reads every byte of all texts and needs no shuffle.
+evidence of all chunks gives the probability. Scoring reads every byte of all texts and needs no shuffle.
+
+Training takes a bounded number of whole texts, dealt into shards in shared storage. In each round, the
+executors take some gradient steps on every shard, and their updates are averaged (McMahan et al., 2017).
 """
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,14 @@ from docferry.functions.schemas import field
 from docferry.llm.arrays import bytes_of, offsets_of, ranges, run_sums
 from docferry.llm.columns import text_of
 from docferry.llm.tables import save
+from docferry.operators.joins import share_of
 
 CHUNK, STRIDE = 128, 120
 # No UTF-8 text holds this byte, so it can fill up a text that is shorter than a chunk.
 PADDING = 0xFF
 _CHUNKS_AT_ONCE = 256
-_FETCHED_AT_ONCE = 16 * 1024 * 1024
+# The driver gets one sum of weights from each task, as whole multiples of the step so that no order matters.
+_MAX_TASKS, _WEIGHT_STEP = 256, 2.0**-32
 
 
 @dataclass(frozen=True)
@@ -40,9 +43,16 @@ class Training:
     n_filters: int = 32
     n_hidden: int = 16
     steps: int = 500
-    batch_size: int = 24
-    learning_rate: float = 0.02
+    batch_size: int = 12
+    learning_rate: float = 0.07
     seed: int = 0
+    # A shard has about so many texts, or fewer if they are long.
+    shard_examples: int = 1_024
+    shard_bytes: int = 4 << 20
+    # Long texts end a batch or a round early, so that a task's work is bounded. A text is never cut.
+    steps_per_round: int = 100
+    batch_bytes: int = 1 << 18
+    round_bytes: int = 8 << 20
 
 
 @dataclass
@@ -55,6 +65,14 @@ class ByteNetwork:
     output: np.ndarray
     output_bias: np.ndarray
 
+    def flat(self) -> np.ndarray:
+        return np.concatenate([weight.ravel() for weight in vars(self).values()])
+
+    def with_weights(self, flat: np.ndarray) -> ByteNetwork:
+        weights = list(vars(self).values())
+        parts = np.split(flat, np.cumsum([weight.size for weight in weights[:-1]]))
+        return ByteNetwork(*(new.reshape(old.shape).astype(old.dtype) for new, old in zip(parts, weights, strict=True)))
+
     def responses(self, chunks: np.ndarray) -> np.ndarray:
         """By position, chunk and filter."""
         by_position, n_windows = chunks.T, CHUNK - len(self.filters) + 1
@@ -82,22 +100,19 @@ class ByteNetwork:
 
 
 @dataclass(frozen=True)
-class _StoredExamples(Sequence[np.ndarray]):
-    """All chunks of each text, read on demand from its offset and length in a file."""
+class _Chunked(Sequence[np.ndarray]):
+    """All chunks of each text, cut on demand from the texts laid end to end."""
 
-    file: BinaryIO
-    places: Sequence[tuple[int, int]]
+    data: np.ndarray
+    offsets: np.ndarray
 
     def __len__(self) -> int:
-        return len(self.places)
+        return len(self.offsets) - 1
 
     def __getitem__(self, example: int) -> np.ndarray:
-        offset, length = self.places[example]
-        self.file.seek(offset)
-        data, offsets = np.frombuffer(self.file.read(length), np.uint8), np.array([0, length])
-        numbers = np.arange(_chunk_counts(np.diff(offsets))[0])
+        numbers = np.arange(_chunk_counts(self.offsets[example + 1] - self.offsets[example]))
         parts = (numbers[some] for some in _slices(len(numbers)))
-        return np.concatenate([_chunks(data, offsets, np.zeros_like(part), part) for part in parts])
+        return np.concatenate([_chunks(self.data, self.offsets, np.full_like(part, example), part) for part in parts])
 
 
 def train_quality_classifier(
@@ -111,27 +126,27 @@ def train_quality_classifier(
     """Fit a network to the texts of ``docs`` that ``labels`` marks as 0 or 1.
 
     The sample is chosen by a hash of the id, so training is repeatable. Other labels, null ones and
-    those without a document are ignored, and differing labels of one id are averaged. With no
-    examples at all, every text scores 0.5. The sampled texts wait in a temporary file, so that only
-    those of one batch need to be in memory.
+    those without a document are ignored, as are all other columns. Differing labels of one id are averaged,
+    and of its texts the greatest counts. A null text is an empty one, and a very long one is read whole.
+    With no examples at all, every text scores 0.5. No text reaches the driver.
     """
     marked = labels.where(field(label).try_cast("double").isin(0, 1)).join(docs.select(field(id)), id, "semi")
     targets = marked.groupBy(field(id).alias("id")).agg(F.avg(field(label).cast("double")).alias("target"))
     chosen = save(targets.orderBy(F.xxhash64("id"), "id").limit(training.max_examples))
     examples = docs.select(field(id).alias("id"), text_of(text).alias("text")).join(F.broadcast(chosen), "id")
-    sample = save(examples.withColumn("digest", F.sha2("text", 256)))
-    listed = sample.select("id", "digest", "target", F.octet_length("text").alias("length"))
-    listed = save(listed.orderBy("id", "digest").limit(training.max_examples))
-    rows = listed.orderBy("id", "digest").collect()
-
-    texts = sample.join(F.broadcast(listed), "digest", "semi").select("digest", F.col("text").cast("binary")).distinct()
-    n_parts = 1 + sum(row["length"] for row in rows) // _FETCHED_AT_ONCE
-    with tempfile.TemporaryFile() as file:
-        places = {}
-        for digest, content in texts.repartition(n_parts).toLocalIterator():
-            places[digest] = file.tell(), file.write(content)
-        stored = _StoredExamples(file, [places[row["digest"]] for row in rows])
-        return fit_network(stored, np.array([row["target"] for row in rows]), training)
+    sample = save(examples.groupBy("id", "target").agg(F.max("text").alias("text")))
+    n_examples, n_bytes = sample.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    network = _new_network(training)
+    if not n_examples:
+        return network
+    n_shards = math.ceil(max(n_examples / training.shard_examples, n_bytes / training.shard_bytes))
+    dealt = sample.withColumn("shard", share_of(n_shards, F.lit("shard"), "id").cast("int"))
+    members = F.sort_array(F.collect_list(F.struct("id", "target", "text"))).alias("examples")
+    shards = save(dealt.repartitionById(min(n_shards, _MAX_TASKS), "shard").groupBy("shard").agg(members))
+    for first in range(0, training.steps, training.steps_per_round):
+        steps = range(first, min(first + training.steps_per_round, training.steps))
+        network = _after_round(shards, network, training, steps)
+    return network
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") -> DataFrame:
@@ -148,26 +163,35 @@ def score_quality(docs: DataFrame, network: ByteNetwork, text: str = "text") ->
     return docs.withColumn("score", score(text_of(text)))
 
 
-def fit_network(examples: Sequence[np.ndarray], targets: np.ndarray, training: Training) -> ByteNetwork:
-    """Minimise the cross-entropy by Adam, for ``examples[example][chunk, byte]`` with any numbers of chunks."""
-    random = np.random.default_rng(training.seed)
-    network = ByteNetwork(
-        random.normal(0, 0.05, (training.filter_width, 256, training.n_filters)).astype(np.float32),
-        random.normal(0, training.n_filters**-0.5, (training.n_filters, training.n_hidden)),
-        np.zeros(training.n_hidden),
-        np.zeros(training.n_hidden),
-        np.zeros(1),
-    )
-    weights = list(vars(network).values())
+def fit_network(
+    examples: Sequence[np.ndarray],
+    targets: np.ndarray,
+    training: Training,
+    start: ByteNetwork | None = None,
+    steps: range | None = None,
+    shard: int = 0,
+) -> ByteNetwork:
+    """Lower the cross-entropy by Adam, for ``examples[example][chunk, byte]`` with any numbers of chunks.
+
+    ``steps`` says which part of the whole training this is, and ``start`` is where the earlier parts led.
+    """
+    network = start.with_weights(start.flat()) if start else _new_network(training)
+    steps = steps or range(training.steps)
+    random, weights, n_read = np.random.default_rng([training.seed, shard, steps[0]]), list(vars(network).values()), 0
     means, squares = [np.zeros_like(one) for one in weights], [np.zeros_like(one) for one in weights]
-    for step in range(1, training.steps + 1 if len(targets) else 0):
-        batch = random.integers(len(targets), size=training.batch_size)
-        rate = training.learning_rate * (1 - step / (training.steps + 1))
-        slopes = gradients(network, [examples[one] for one in batch], targets[batch])
+    for n_taken, step in enumerate(steps, start=1):
+        drawn, batch, n_before = random.integers(len(targets), size=training.batch_size), [], n_read
+        while len(batch) < len(drawn) and n_read - n_before < training.batch_bytes:
+            batch.append(examples[drawn[len(batch)]])
+            n_read += batch[-1].size
+        rate = training.learning_rate * (1 - step / training.steps)
+        slopes = gradients(network, batch, targets[drawn[: len(batch)]])
         for weight, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
-            weight -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            weight -= rate * (mean / (1 - 0.9**n_taken)) / (np.sqrt(square / (1 - 0.99**n_taken)) + 1e-8)
+        if n_read >= training.round_bytes:
+            break
     return network
 
 
@@ -195,6 +219,34 @@ def gradients(network: ByteNetwork, examples: Sequence[np.ndarray], targets: np.
     return [at_filters, pooled.T @ at_hidden, at_hidden.sum(axis=0), at_output @ mean_evidence, at_output.sum()]
 
 
+def _new_network(training: Training) -> ByteNetwork:
+    random = np.random.default_rng(training.seed)
+    return ByteNetwork(
+        random.normal(0, 0.05, (training.filter_width, 256, training.n_filters)).astype(np.float32),
+        random.normal(0, training.n_filters**-0.5, (training.n_filters, training.n_hidden)),
+        np.zeros(training.n_hidden),
+        np.zeros(training.n_hidden),
+        np.zeros(1),
+    )
+
+
+def _after_round(shards: DataFrame, network: ByteNetwork, training: Training, steps: range) -> ByteNetwork:
+    """The mean of the networks that the shards lead to, each weighed by its number of examples."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, sums = 0, np.zeros(len(network.flat()), np.int64)
+        for batch in batches:
+            for shard, listed in zip(batch["shard"].to_pylist(), batch["examples"], strict=True):
+                examples, targets = _Chunked(*bytes_of(listed.values.field("text"))), listed.values.field("target")
+                trained = fit_network(examples, targets.to_numpy(), training, network, steps, shard)
+                count += len(examples)
+                sums += len(examples) * np.rint(trained.flat() / _WEIGHT_STEP).astype(np.int64)
+        yield pa.record_batch({"n_examples": [count], "sums": [sums.tobytes()]})
+
+    counts, sums = zip(*shards.coalesce(_MAX_TASKS).mapInArrow(train, "n_examples long, sums binary").collect())
+    return network.with_weights(sum(np.frombuffer(one, np.int64) for one in sums) * _WEIGHT_STEP / sum(counts))
+
+
 def _slices(n_chunks: int) -> list[slice]:
     return [slice(start, start + _CHUNKS_AT_ONCE) for start in range(0, n_chunks, _CHUNKS_AT_ONCE)]
 

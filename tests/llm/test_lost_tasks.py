@@ -12,6 +12,8 @@ from docferry.llm.line_dedup import remove_boilerplate
 from docferry.llm.manifest import audit_copy, build_manifest
 from docferry.llm.near_duplicates import group_near_duplicates
 from docferry.llm.packing import pack_pieces
+from docferry.llm.pivot_search import top_inner_products
+from docferry.llm.quality_classifier import Training, score_quality, train_quality_classifier
 from docferry.llm.tables import save
 from docferry.llm.toxicity import score_toxicity, train_toxicity_model
 from docferry.session import scratch_folder
@@ -34,6 +36,17 @@ def packed(docs):
     return pack_pieces(queries.training_pieces(docs))
 
 
+def classified(docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    network = train_quality_classifier(docs, labels, training=Training(steps=6, steps_per_round=3, shard_examples=20))
+    return score_quality(docs, network).withColumn("score", F.round("score", 9))
+
+
+def searched(docs):
+    vectors = docs.selectExpr("doc_id AS vec_id", "array(hash(text) % 50, hash(source) % 50) AS embedding")
+    return top_inner_products(vectors, vectors, k=2, block_rows=20)
+
+
 def judged(docs):
     labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
     return score_toxicity(docs, train_toxicity_model(docs, labels))
@@ -46,7 +59,7 @@ def audited(docs):
 OPERATORS = [group_near_duplicates, remove_boilerplate, queries.draw_balanced_mixture, fill_in_middle]
 
 
-@pytest.mark.parametrize("operator", [*OPERATORS, archived, scored, packed, judged, audited])
+@pytest.mark.parametrize("operator", [*OPERATORS, archived, scored, packed, classified, searched, judged, audited])
 def test_the_result_is_the_same(spark, operator):
     texts = [edited(prose(seed % 20), seed % 2, seed) + "\nfooter" for seed in range(60)]
     docs = save(documents(spark, texts, sources=[f"site{number % 7}" for number in range(60)]))

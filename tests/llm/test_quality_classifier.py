@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from docferry.llm import queries
 from docferry.llm.quality_classifier import (
     CHUNK,
+    PADDING,
     STRIDE,
     Training,
     fit_network,
@@ -50,6 +53,30 @@ def test_odd_long_and_repeated_texts_are_scored(spark, network):
     assert scores[2] == pytest.approx(scores[3]) and scores[4] == pytest.approx(scores[5])
 
 
+@pytest.mark.parametrize("text", ["", "é short", "x" * CHUNK, prose(3, 60)])
+def test_the_score_is_that_of_a_convolution_in_plain_loops(network, text):
+    data, filters = [*text.encode()], network.filters.tolist()
+    data += [PADDING] * (CHUNK - len(data))
+    starts, evidence = [*range(0, len(data) - CHUNK, STRIDE), len(data) - CHUNK], []
+    for start in starts:
+        windows = [data[at : at + len(filters)] for at in range(start, start + CHUNK - len(filters) + 1)]
+        pooled = [
+            max(sum(filters[place][byte][one] for place, byte in enumerate(window)) for window in windows)
+            for one in range(len(network.hidden))
+        ]
+        evidence.append(np.tanh(np.dot(pooled, network.hidden) + network.hidden_bias))
+    log_odds = np.dot(np.mean(evidence, axis=0), network.output) + network.output_bias[0]
+    assert network.score(pa.array([text]))[0] == pytest.approx(1 / (1 + math.exp(-log_odds)), rel=1e-4)
+
+
+def test_texts_of_a_megabyte_are_learned_whole_in_several_shards(spark):
+    texts = [(make(seed) * 2_000)[: 1 << 20] for seed in range(8) for make in (junk, prose)]
+    labels = spark.range(16).selectExpr("id AS doc_id", "id % 2 AS quality")
+    trained = train_quality_classifier(documents(spark, texts), labels)
+    good, bad = trained.score(pa.array([prose(100), junk(100)]))
+    assert good > 0.6 and bad < 0.4
+
+
 def test_every_part_of_a_text_counts(network):
     text = prose(7, 150)
     spoiled = [text[:at] + "!! X" + text[at + 4 :] for at in range(0, len(text) - 3, 17)] + [text[:-1] + "!"]
