@@ -35,6 +35,8 @@ class Detector:
     needs: str = "[0-9]"
     # Confirmed matches are reported whatever their score, and wherever they lie.
     certain: bool = False
+    # For a pattern that takes a whole run of groups: the ``start`` and ``length`` of each valid part of it.
+    valid_parts: Callable[[Column], Column] | None = None
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -77,7 +79,25 @@ def _is_account(match: Column) -> Column:
     return let(compact, lambda account: F.length(account).between(15, 34) & passes_mod_97(account))
 
 
+def _in_groups(opening: str, group_counts: Sequence[int], confirms: Callable[[Column], Column]) -> Callable:
+    """In a run of groups of four, the longest valid stretch from each group that fits ``opening``."""
+
+    def longest(groups: Column, first: Column) -> Column:
+        stretches = F.transform(F.lit(list(group_counts)), lambda n: F.array_join(F.slice(groups, first + 1, n), " "))
+        return F.array_max(F.transform(stretches, lambda stretch: F.when(confirms(stretch), F.length(stretch))))
+
+    def parts(groups: Column) -> Column:
+        def part(group: Column, first: Column) -> Column:
+            length = F.when(group.rlike(f"^(?:{opening})"), longest(groups, first))
+            return F.struct((5 * first).alias("start"), length.alias("length"))
+
+        return F.filter(F.transform(groups, part), lambda one: one["length"].isNotNull())
+
+    return lambda run: let(F.split(run, r"[\x20-]"), parts)
+
+
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CARD_ISSUERS = "2[2-7]|[3-6]"
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "credit", "debit", "carte", "karte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
 DETECTORS = (
@@ -101,18 +121,18 @@ DETECTORS = (
     Detector("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.65, _PHONE_WORDS, _is_phone, certain=True),
     Detector(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}\b|(?:\x20[A-Z0-9]{4}\b){2,}+(?:\x20[A-Z0-9]{1,3}\b)?+)",
         0.85,
         ("iban", "account", "bank", "compte", "konto", "cuenta"),
-        _is_account,
+        valid_parts=_in_groups("[A-Z]{2}[0-9]{2}", range(4, 10), _is_account),
     ),
     # A card number that other digits stand next to, so that the run as a whole is not one.
     Detector(
         "card",
-        r"(?<![0-9])(?:[0-9]{15,16}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])",
+        r"(?<![0-9])(?:[0-9]{15,16}(?![0-9])|[0-9]{4}(?:[\x20-][0-9]{4}(?![0-9])){3,}+)",
         0.55,
         _CARD_WORDS,
-        _is_card,
+        valid_parts=_in_groups(_CARD_ISSUERS, [4], _is_card),
     ),
     # The last two have no checksum, so they count only beside a context word.
     Detector("phone", r"(?<![0-9])(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])", 0.3, _PHONE_WORDS),
@@ -161,18 +181,26 @@ def _spans(content: Column, detector: Detector, rank: int) -> Column:
     def located(matches: Column, gaps: Column) -> Column:
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
 
-        def span(end: Column, i: Column) -> Column:
-            found = F.struct(
-                (end - F.length(matches[i])).alias("start"),
-                F.lit(rank).alias("detector"),
-                end.alias("end"),
-                F.lit(detector.kind).alias("kind"),
-                let(_context(matches, gaps, i), lambda near: _score(near, detector)).alias("score"),
-                F.lit(detector.certain).alias("certain"),
-            )
-            return F.when(detector.confirms(matches[i]), found) if detector.confirms else found
+        def spans(end: Column, i: Column) -> Column:
+            def span(part: Column, start: Column, score: Column) -> Column:
+                return F.struct(
+                    (start + part["start"]).alias("start"),
+                    F.lit(rank).alias("detector"),
+                    (start + part["start"] + part["length"]).alias("end"),
+                    F.lit(detector.kind).alias("kind"),
+                    score.alias("score"),
+                    F.lit(detector.certain).alias("certain"),
+                )
+
+            def scored(parts: Column) -> Column:
+                score = let(_context(matches, gaps, i), lambda near: _score(near, detector))
+                match = F.struct((end - F.length(matches[i])).alias("start"), score.alias("score"))
+                found = let(match, lambda own: F.transform(parts, lambda part: span(part, own["start"], own["score"])))
+                return F.when(F.size(parts) > 0, found).otherwise(F.array().cast(SPANS))
+
+            return let(_valid_parts(matches[i], detector), scored)
 
-        return F.filter(F.transform(let(strides, _running_totals), span), lambda one: one.isNotNull())
+        return F.flatten(F.transform(let(strides, _running_totals), spans))
 
     def if_any(matches: Column) -> Column:
         spans = let(F.split(content, detector.pattern), lambda gaps: located(matches, gaps))
@@ -181,6 +209,13 @@ def _spans(content: Column, detector: Detector, rank: int) -> Column:
     return let(F.regexp_extract_all(content, F.lit(detector.pattern), 0), if_any)
 
 
+def _valid_parts(match: Column, detector: Detector) -> Column:
+    if detector.valid_parts:
+        return detector.valid_parts(match)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.length(match).alias("length")))
+    return F.when(detector.confirms(match), whole) if detector.confirms else whole
+
+
 def _context(matches: Column, gaps: Column, i: Column) -> Column:
     """The text before and after match ``i``, other matches included.
 

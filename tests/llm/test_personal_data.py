@@ -63,7 +63,8 @@ def test_random_and_odd_texts_have_the_spans_of_the_plain_patterns(spark):
 
 def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
     runs = ["7" * 500_000, "1 " * 250_000, "a" * 500_000 + " @", "+1" + " " * 500_000, "a@" + "b." * 200_000 + "c"]
-    assert [len(spans) for spans in spans_of(spark, runs)] == [0, 0, 0, 0, 1]
+    runs += ["AB12 " * 20_000, "4111 1111 1111 1111 " * 10_000]
+    assert [len(spans) for spans in spans_of(spark, runs)] == [0, 0, 0, 0, 1, 0, 10_000]
 
 
 def test_checksums_and_context_words_decide_the_further_kinds(spark):
@@ -73,6 +74,12 @@ def test_checksums_and_context_words_decide_the_further_kinds(spark):
         "pay to DE89370400440532013001.": [],
         "4111111111111111 5500000000000004": [("card", "4111111111111111"), ("card", "5500000000000004")],
         "4111111111111112": [],
+        "BE68 5390 0754 7034 EUR 50": [("iban", "BE68 5390 0754 7034")],
+        "ES91 2100 0418 4502 0005 1332 BIC ABCD": [("iban", "ES91 2100 0418 4502 0005 1332")],
+        "🙂 AB13 BE68 5390 0754 7034 BE68 5390 0754 7034 PAID": [("iban", "BE68 5390 0754 7034")] * 2,
+        "card 2024 4111 1111 1111 1111": [("card", "4111 1111 1111 1111")],
+        "4111-1111-1111-1111 5500 0000 0000 0004": [("card", "4111-1111-1111-1111"), ("card", "5500 0000 0000 0004")],
+        " ".join(map(str, range(1990, 2030))): [],
         "SSN: 123-45-6789": [("ssn", "123-45-6789")],
         "lot 123-45-6789": [],
         "call (555) 555-0123": [("phone", "(555) 555-0123")],
