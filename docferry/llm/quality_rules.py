@@ -7,14 +7,16 @@ expression, so there is no shuffle and no Python.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.schemas import field
+from docferry.functions.schemas import computed_once, field
 from docferry.llm.columns import NOT_WHITE_SPACE, let, positions, text_of, total, with_fields, words_of
+from docferry.llm.tables import save
 
 SYMBOLS = r"#*$%&|<>"
 # A character counts for the first class that it fits. A last class takes whatever is left.
@@ -24,7 +26,7 @@ CHARACTER_CLASSES = {
     "capitals": r"\p{Lu}",
     "other letters": r"\p{L}\p{M}",
     "digits": r"\p{N}",
-    "punctuation": ".,;:?¿¡'’\"“”„«»()–—-",
+    "punctuation": ".,;:?¿¡'’\"“”„«»()–—、。，：；？「」『』（）《》،؛؟।-",
 }
 
 
@@ -61,6 +63,11 @@ REFERENCES = {
          "se": 1.3, "del": 1.2, "las": 1.1, "un": 1.0, "por": 1.0, "con": 0.9, "no": 0.9, "una": 0.8},
     ),
 }
+# For any other language, prose with and without spaces between its words. Small letters of all scripts are one class.
+ANY_LANGUAGE = (
+    LanguageReference((15.5, 0.0, 2.2, 78.5, 0.7, 2.9, 0.2), {}),
+    LanguageReference((2.0, 0.0, 0.5, 87.0, 1.5, 8.5, 0.5), {}),
+)
 
 
 @dataclass(frozen=True)
@@ -92,12 +99,15 @@ def apply_quality_rules(
     - ``character_distance`` and ``word_distance``: null where the text is too short to tell;
     - ``kept``: no rule is broken. A limit is widened by what chance does to a text of that length.
 
-    A null or empty text has zero counts and is rejected. A text of unknown (null) language is held
-    against the nearest reference; one whose language has no reference is judged by the base rules
-    alone. Texts are read whole, and repeated rows are judged alike. Input columns named like an
-    output are replaced, and all others are kept. An empty table gives an empty one.
+    A null or empty text has zero counts and is rejected. Only the first part of a language tag counts,
+    in any case, so ``en-US`` is ``en``. If the tag is null or has no reference, the characters are held
+    against the nearer of ``ANY_LANGUAGE`` and the words against nothing; ``fit_references`` adds languages.
+    Texts are read whole, and repeated rows are judged alike. Input columns named like an output are
+    replaced, and all others are kept. An empty table gives an empty one.
     """
-    usable = F.filter(_literal(references), lambda one: F.coalesce(one["lang"] == field(lang), F.lit(True)))
+    known = _literal([*references.items(), *((None, reference) for reference in ANY_LANGUAGE)])
+    tag = let(_primary_tag(lang), lambda own: F.when(own.isin(list(references)), own))
+    usable = let(tag, lambda own: F.filter(known, lambda one: one["lang"].eqNullSafe(own)))
     common = sorted({word for reference in references.values() for word in reference.words})
 
     def measure(content: Column, words: Column) -> Column:
@@ -115,6 +125,35 @@ def apply_quality_rules(
     return with_fields(docs, let(measures, lambda measured: _verdict(measured, rules)))
 
 
+def fit_references(
+    docs: DataFrame, text: str = "text", lang: str = "lang", min_share: float = 0.001, min_word_percent: float = 0.5
+) -> dict[str, LanguageReference]:
+    """References from all texts of a corpus that is known to be good, by two aggregates.
+
+    A language needs ``min_share`` of all words, and a common word ``min_word_percent`` of its language's,
+    which bounds the result. Null texts and tags add nothing, and an empty table gives no references.
+    """
+    tagged = docs.select(_primary_tag(lang).alias("tag"), text_of(text).alias("content")).where("tag != ''")
+    tagged = tagged.withColumn("words", words_of(F.col("content")))
+    counts = F.array_prepend(_class_counts(F.col("content"), F.col("words")), F.size("words"))
+    sums = [F.sum(F.col("counts")[place]) for place in range(len(CHARACTER_CLASSES) + 2)]
+    sizes = save(tagged.select("tag", computed_once(counts).alias("counts")).groupBy("tag").agg(F.array(*sums)))
+    n_words = field(sizes.columns[1])[0]
+    least = max(min_share * (sizes.agg(F.sum(n_words)).first()[0] or 0), 1)
+    languages = dict(sizes.where(n_words >= least).collect())
+
+    seen = tagged.select("tag", F.explode("words").alias("word")).groupBy("tag", F.lower("word").alias("word")).count()
+    sized = seen.join(F.broadcast(sizes.where(n_words >= least)), "tag")
+    percent = 100 * F.col("count") / n_words
+    common = {tag: {} for tag in languages}
+    for tag, word, share in sorted(sized.where(percent >= min_word_percent).select("tag", "word", percent).collect()):
+        common[tag][word] = share
+    return {
+        tag: LanguageReference([100 * count / sum(classes) for count in classes], common[tag])
+        for tag, (_, *classes) in languages.items()
+    }
+
+
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
     """Between two arrays of shares that each add up to 1."""
 
@@ -129,7 +168,10 @@ def _verdict(measured: Column, rules: Rules) -> Column:
     n_words, n_chars = measured["n_words"], total(measured["classes"])
 
     def character_distance(reference: Column) -> Column:
-        shares = let(n_chars, lambda length: F.transform(measured["classes"], lambda count: count / length))
+        space, a_to_z, capitals, letters, *rest = (measured["classes"][at] for at in range(len(CHARACTER_CLASSES) + 1))
+        in_any_script = F.array(space, F.lit(0), capitals, a_to_z + letters, *rest)
+        classes = F.when(reference["lang"].isNull(), in_any_script).otherwise(measured["classes"])
+        shares = let(n_chars, lambda length: F.transform(classes, lambda count: count / length))
         return jensen_shannon_distance(shares, reference["characters"])
 
     def word_distance(reference: Column) -> Column:
@@ -138,7 +180,7 @@ def _verdict(measured: Column, rules: Rules) -> Column:
             reference["words"], lambda word: (F.size(found) - F.size(F.array_remove(found, word))) / n_words
         )
         shares = let(listed, lambda known: F.array_append(known, 1 - total(known, "double")))
-        return jensen_shannon_distance(shares, reference["word_shares"])
+        return F.when(F.size(reference["words"]) > 0, jensen_shannon_distance(shares, reference["word_shares"]))
 
     def nearest(distance, long_enough: Column) -> Column:
         return F.when(long_enough, F.array_min(F.transform(measured["references"], distance)))
@@ -173,17 +215,22 @@ def _exceeds(distance: Column, limit: float, sample_size: Column) -> Column:
     return F.when(distance.isNull(), False).otherwise(distance * distance > limit**2 + 3 / sample_size)
 
 
-def _literal(references: Mapping[str, LanguageReference]) -> Column:
-    def row(lang: str, reference: LanguageReference) -> Column:
-        word_percent = [*reference.words.values(), 100 - sum(reference.words.values())]
-        return F.struct(
-            F.lit(lang).alias("lang"),
-            F.lit([one / sum(reference.characters) for one in reference.characters]).alias("characters"),
-            F.lit(list(reference.words)).alias("words"),
-            F.lit([one / 100 for one in word_percent]).alias("word_shares"),
-        )
+def _primary_tag(lang: str) -> Column:
+    return F.lower(F.regexp_extract(field(lang).cast("string"), r"^\s*([^\s_-]*)", 1))
+
 
-    return F.array(*(row(lang, reference) for lang, reference in references.items()))
+def _literal(references: Sequence[tuple[str | None, LanguageReference]]) -> Column:
+    rows = [
+        {
+            "lang": lang,
+            "characters": [one / sum(own.characters) for one in own.characters],
+            "words": list(own.words),
+            "word_shares": [one / 100 for one in (*own.words.values(), 100 - sum(own.words.values()))],
+        }
+        for lang, own in references
+    ]
+    fields = "lang string, characters array<double>, words array<string>, word_shares array<double>"
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
 
 
 def _class_counts(content: Column, words: Column) -> Column:
@@ -206,8 +253,8 @@ def _class_counts(content: Column, words: Column) -> Column:
 
 
 def _occurrences(words: Column, wanted: Sequence[str]) -> Column:
-    short = F.filter(words, lambda word: F.octet_length(word) <= max(len(one.encode()) for one in wanted))
-    return F.filter(F.transform(short, lambda word: F.lower(word)), lambda word: word.isin(*wanted))
+    short = F.filter(words, lambda word: F.octet_length(word) <= max((len(one.encode()) for one in wanted), default=0))
+    return F.filter(F.transform(short, lambda word: F.lower(word)), lambda word: word.isin(list(wanted)))
 
 
 def _repeated_lines(content: Column) -> Column:

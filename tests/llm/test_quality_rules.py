@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.llm import queries
-from docferry.llm.quality_rules import apply_quality_rules, jensen_shannon_distance
+from docferry.llm.quality_rules import apply_quality_rules, fit_references, jensen_shannon_distance
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.support import assert_same_rows, physical_plan, records, table_records
 
@@ -51,7 +51,7 @@ def test_divergence_rejects_junk_and_the_guards_spare_what_cannot_be_judged(spar
         (clean, "de", False),
         (clean.upper(), "en", False),
         (clean.upper(), None, False),
-        (clean.upper(), "no reference", True),
+        (clean.upper(), "no reference", False),
         (clean.replace(" ", "$$$ "), "en", False),
         (" ".join(str(number**3) for number in range(200)), "en", False),
         (" ".join(no_common_words), "en", False),
@@ -62,6 +62,37 @@ def test_divergence_rejects_junk_and_the_guards_spare_what_cannot_be_judged(spar
     assert_same_rows(verdicts.select("doc_id", "kept"), enumerate(kept))
 
 
+def test_junk_is_rejected_under_any_tag_and_prose_of_any_script_stays(spark):
+    # These sentences and the junk are made up for the test.
+    good = {
+        "it": "La città si sveglia presto, e il mercato apre prima delle sette. Gli abitanti comprano pane, frutta e"
+        " formaggio, poi tornano a casa lungo il fiume.",
+        "ru": "Город просыпается рано, и рынок открывается до семи часов. Жители покупают хлеб, фрукты и сыр, а потом"
+        " идут домой вдоль тихой реки.",
+        "zh-Hans": "\n".join(f"第{n}天，城市醒得很早，市场在七点以前就开门了。" for n in range(1, 25)),
+        "EN_us": prose(4, 300),
+    }
+    junk, salad = " ".join(f"#{n}$%&|<>" for n in range(300)), " ".join(w for w in prose(4, 300).split() if len(w) > 4)
+    cases = [(text, tag, True) for lang, text in good.items() for tag in (lang, None)]
+    cases += [(junk, tag, False) for tag in ("EN", "en-US", "it", "zh", "", None)]
+    texts, langs, kept = zip(*cases, (good["ru"].upper(), "ru", False), (salad, " En-GB", False), strict=True)
+    verdicts = apply_quality_rules(documents(spark, texts, langs=langs))
+    assert_same_rows(verdicts.select("doc_id", "kept"), enumerate(kept))
+
+
+def test_fitted_references_are_the_shares_in_the_corpus_and_judge_its_language(spark):
+    texts = [prose(seed, 300)[::-1] for seed in range(30)]
+    docs = with_clashing_columns(documents(spark, [*texts, None, "untagged"], langs=["XX-y"] * 31 + [None]))
+    references, counts = fit_references(docs), Counter(words(" ".join(texts).lower()))
+    shares = {word: 100 * n / counts.total() for word, n in counts.items()}
+    assert list(references) == ["xx"] and not fit_references(documents(spark, []))
+    assert references["xx"].words == pytest.approx({word: share for word, share in shares.items() if share >= 0.5})
+    unseen = prose(99, 300)[::-1]
+    trial = documents(spark, [unseen, " ".join(w for w in unseen.split() if len(w) > 4)], langs=["xx"] * 2)
+    verdicts = apply_quality_rules(trial, references=references)
+    assert_same_rows(verdicts.select("doc_id", "kept"), [(0, True), (1, False)])
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     pairs = [([1.0, 0.0], [0.0, 1.0]), ([0.3, 0.7], [0.3, 0.7]), ([1.0, 0.0], [0.5, 0.5])]
     found = spark.range(1).select(*(jensen_shannon_distance(F.lit(one), F.lit(other)) for one, other in pairs)).first()
