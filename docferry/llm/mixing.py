@@ -17,20 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.columns import let, spare_name, text_of, with_fields, words_of
+from docferry.llm.columns import spare_name
 from docferry.llm.tables import save
 from docferry.operators.joins import MAX_BROADCAST_BYTES, fits_broadcast, salted_join
 
 MAX_SWEEPS = 1_000
-TOLERANCE = 1e-9
-# A starter list of words that signal a topic.
-TOPIC_WORDS = {
-    "business": ("market", "price", "company", "customer", "invoice", "marché", "markt", "mercado"),
-    "health": ("health", "patient", "disease", "doctor", "santé", "gesundheit", "salud"),
-    "law": ("license", "licensed", "copyright", "court", "law", "droit", "gesetz", "ley"),
-    "science": ("research", "experiment", "theory", "recherche", "forschung", "ciencia"),
-    "technology": ("software", "server", "token", "code", "function", "logiciel"),
-}
+# Raking ends once no value misses its target by this share, or after so many sweeps without progress.
+TOLERANCE, PATIENCE = 1e-9, 50
+# Targets count as met if no value misses by more.
+ACCEPTED_MISS = 1e-3
+
+
+class TargetsNotMetError(ValueError):
+    """Raking found no mixture with all the wanted shares, most likely because they contradict each other."""
 
 
 @dataclass(frozen=True)
@@ -46,34 +45,13 @@ class Target:
 class Mixture:
     """A fitted mixture: for each column a table of ``value, factor, expected_tokens``.
 
-    The rest of a ``Target`` stands under the value null.
+    The rest of a ``Target`` stands under the value null. ``miss`` is the largest share by which any value
+    misses its target.
     """
 
     targets: Mapping[str, Target | DataFrame]
     factors: Mapping[str, DataFrame]
-
-
-def with_tokens_and_topic(
-    docs: DataFrame, text: str = "text", topics: Mapping[str, Sequence[str]] = TOPIC_WORDS
-) -> DataFrame:
-    """Add ``n_tokens`` (words) and ``topic``, for a corpus that has no labels of its own.
-
-    The topic is the one with most of its words in the text, the first in a tie, or else "general".
-    """
-    signals = F.lit(sorted({word for words in topics.values() for word in words}))
-
-    def topic(present: Column) -> Column:
-        votes = F.array(*(F.size(F.array_intersect(present, F.lit(list(words)))) for words in topics.values()))
-        winner = F.element_at(F.lit(list(topics)), F.array_position(votes, F.array_max(votes)).cast("int"))
-        return F.when(F.size(present) > 0, winner).otherwise("general")
-
-    def described(words: Column) -> Column:
-        return F.struct(
-            F.size(words).cast("long").alias("n_tokens"),
-            let(F.array_intersect(words, signals), topic).alias("topic"),
-        )
-
-    return with_fields(docs, let(words_of(F.lower(text_of(text))), described))
+    miss: float
 
 
 def token_cells(docs: DataFrame, columns: Sequence[str], tokens: str = "n_tokens") -> DataFrame:
@@ -96,6 +74,7 @@ def fit_mixture(
     keep_share: float,
     tokens: str = "n_tokens",
     max_bytes: int = MAX_BROADCAST_BYTES,
+    last_prevails: bool = False,
 ) -> Mixture:
     """Rake the sampling probabilities so that ``keep_share`` of the tokens meet all ``targets``.
 
@@ -103,8 +82,9 @@ def fit_mixture(
     or a target exceed ``max_bytes``, the executors do the raking, with the same result.
 
     No document is drawn twice, so a value with too few tokens gives all that it has, and the others
-    make up the difference in proportion. If the targets contradict each other, the last column's
-    prevails; ``expected_tokens`` tells what was reached. Null or negative token counts are zero.
+    make up the difference in proportion. Targets that cannot all be met raise ``TargetsNotMetError``.
+    With ``last_prevails``, the last column's is met instead, and ``miss`` and ``expected_tokens`` tell what
+    became of the others. Null or negative token counts are zero, and other columns are ignored.
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"keep_share must lie above 0 and not above 1, not {keep_share}")
@@ -112,10 +92,12 @@ def fit_mixture(
     cells = save(docs.groupBy(*strata).agg(F.sum(_token_count(tokens)).alias("size")))
     weights = [_weights(docs.sparkSession, target) for target in targets.values()]
     if all(fits_broadcast(table, max_bytes) for table in (cells, *weights)):
-        factors = _rake_collected(cells, weights, keep_share)
+        factors, miss = _rake_collected(cells, weights, keep_share)
     else:
-        factors = _rake_tables(cells, weights, keep_share, max_bytes)
-    return Mixture(targets, dict(zip(targets, factors, strict=True)))
+        factors, miss = _rake_tables(cells, weights, keep_share, max_bytes)
+    if miss > ACCEPTED_MISS and not last_prevails:
+        raise TargetsNotMetError(f"a value of {', '.join(targets)} still misses its target by {miss:.2%}")
+    return Mixture(targets, dict(zip(targets, factors, strict=True)), miss)
 
 
 def sample_mixture(
@@ -140,8 +122,8 @@ def sample_mixture(
 
 def rake(
     values: np.ndarray, sizes: np.ndarray, weights: Sequence[np.ndarray], budget: float
-) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The factors of each dimension's values, and the tokens that they are expected to yield.
+) -> tuple[list[np.ndarray], list[np.ndarray], float]:
+    """The factors of each dimension's values, the tokens that they are expected to yield, and the worst miss.
 
     Cell ``c`` has ``sizes[c]`` tokens and the value ``values[d][c]`` in dimension ``d``.
     """
@@ -154,29 +136,43 @@ def rake(
         parts = drawn, drawn * (product < 1)
         return tuple(np.bincount(values[dimension], part, len(weights[dimension])).astype(float) for part in parts)
 
-    def fit(d: int, limit: float) -> float:
+    def fit(d: int, limit: float | None) -> float:
         reached, free = marginal(d)
         missing = wanted[d] - reached
         movable = np.where(missing > 0, free, reached)
         step = 1 + np.divide(missing, movable, out=np.zeros_like(reached), where=movable > 0)
-        factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1 / limit, limit), 0.0)
-        return np.divide(np.abs(missing), reached, out=np.zeros_like(reached), where=reached > 0).max()
+        if limit:
+            factors[d] = np.where(factors[d] > 0, np.clip(factors[d] * step, 1 / limit, limit), 0.0)
+        return np.divide(np.abs(missing), wanted[d], out=np.zeros_like(reached), where=wanted[d] > 0).max()
 
     every = range(len(weights))
     wanted = [_allot(budget, weights[d], marginal(d)[0]) for d in every]
-    _sweep(every, fit)
-    return factors, [marginal(d)[0] for d in every]
+    miss = _sweep(every, fit)
+    return factors, [marginal(d)[0] for d in every], miss
+
+
+def _sweep(every: Sequence[int], fit: Callable[[int, float | None], float]) -> float:
+    """Fit each dimension in turn, and return the largest miss that is left. If that is too much, the last prevails.
+
+    ``fit`` says by what share the worst value misses its target, and then moves the factors unless it has no limit.
+    """
 
+    def settle(dimensions: Sequence[int], limit: float) -> float:
+        misses = []
+        for _ in range(MAX_SWEEPS):
+            misses.append(max(fit(d, limit) for d in dimensions))
+            if misses[-1] < TOLERANCE or (len(misses) > PATIENCE and misses[-1] > 0.999 * misses[-PATIENCE]):
+                break
+        return misses[-1]
 
-def _sweep(every: Sequence[int], fit: Callable[[int, float], float]) -> None:
-    """Fit each dimension in turn until all fit. ``fit`` says by what share the worst value missed its target."""
-    # Contradictory targets drive the factors apart without end. So they are limited, and the last has the final say.
-    for dimensions, limit in ((every, 1e12), (every[-1:], 1e100)):
-        if any(max(fit(d, limit) for d in dimensions) < TOLERANCE for _ in range(MAX_SWEEPS)):
-            break
+    # Contradictory targets drive the factors apart without end, so they are limited.
+    if (miss := settle(every, 1e12)) > ACCEPTED_MISS:
+        settle(every[-1:], 1e100)
+        miss = max(fit(d, None) for d in every)
+    return float(miss)
 
 
-def _rake_collected(cells: DataFrame, weights: Sequence[DataFrame], keep_share: float) -> list[DataFrame]:
+def _rake_collected(cells: DataFrame, weights: Sequence[DataFrame], keep_share: float) -> tuple[list[DataFrame], float]:
     """``rake`` in memory. The last place of each dimension is for the values that have no weight."""
     named = [dict(table.orderBy("value").collect()) for table in weights]
     places = [{value: place for place, value in enumerate(one)} for one in named]
@@ -186,14 +182,17 @@ def _rake_collected(cells: DataFrame, weights: Sequence[DataFrame], keep_share:
     ]
     table = np.array(sorted(numbered), dtype=np.int64).reshape(len(numbered), len(weights) + 1)
     values, sizes = table[:, :-1].T, table[:, -1].astype(float)
-    fitted = rake(values, sizes, [np.array([*one.values(), 0.0]) for one in named], keep_share * sizes.sum())
-    return [
+    *fitted, miss = rake(values, sizes, [np.array([*one.values(), 0.0]) for one in named], keep_share * sizes.sum())
+    tables = [
         _value_table(cells.sparkSession, list(one), factor=factors[:-1], expected_tokens=expected[:-1])
         for one, factors, expected in zip(named, *fitted, strict=True)
     ]
+    return tables, miss
 
 
-def _rake_tables(cells: DataFrame, weights: Sequence[DataFrame], keep_share: float, max_bytes: int) -> list[DataFrame]:
+def _rake_tables(
+    cells: DataFrame, weights: Sequence[DataFrame], keep_share: float, max_bytes: int
+) -> tuple[list[DataFrame], float]:
     """The steps of ``rake`` as joins and sums, which collect nothing but totals."""
     every = range(len(weights))
     strata = [F.col(f"stratum_{d}") for d in every]
@@ -207,12 +206,12 @@ def _rake_tables(cells: DataFrame, weights: Sequence[DataFrame], keep_share: flo
         sums = rows.groupBy(strata[d]).agg(F.sum(drawn).alias("reached"), F.sum(free).alias("free"))
         return tables[d].join(sums, F.col("value").eqNullSafe(strata[d]), "left").fillna(0.0, ["reached", "free"])
 
-    def fit(d: int, limit: float) -> float:
+    def fit(d: int, limit: float | None) -> float:
         missing = F.col("wanted") - reached
         movable = F.when(missing > 0, F.col("free")).otherwise(reached)
         step = 1 + F.when(movable > 0, missing / movable).otherwise(0.0)
-        moved = F.when(factor > 0, F.least(F.greatest(factor * step, F.lit(1 / limit)), F.lit(limit))).otherwise(0.0)
-        miss = F.when(reached > 0, F.abs(missing) / reached)
+        limited = F.least(F.greatest(factor * step, F.lit(1 / limit)), F.lit(limit)) if limit else factor
+        moved, miss = F.when(factor > 0, limited).otherwise(0.0), F.try_divide(F.abs(missing), "wanted")
         tables[d] = save(marginal(d).select("value", "wanted", moved.alias("factor"), miss.alias("miss")))
         return tables[d].agg(F.max("miss")).first()[0] or 0.0
 
@@ -220,8 +219,8 @@ def _rake_tables(cells: DataFrame, weights: Sequence[DataFrame], keep_share: flo
     for d in every:
         available = save(marginal(d))
         tables[d] = available.select("value", "factor", _allotted(budget, available).alias("wanted"))
-    _sweep(every, fit)
-    return [save(marginal(d).select("value", "factor", reached.alias("expected_tokens"))) for d in every]
+    miss = _sweep(every, fit)
+    return [save(marginal(d).select("value", "factor", reached.alias("expected_tokens"))) for d in every], miss
 
 
 def _allot(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docferry.jobs.workspace import read_table
 from docferry.llm import mixing, packing, pivot_search, warc
+from docferry.llm.columns import text_of, words_of
 from docferry.llm.fill_in_middle import fill_in_middle, restored_text
 from docferry.llm.language_model import score_texts
 from docferry.llm.line_dedup import remove_boilerplate
@@ -19,13 +20,15 @@ from docferry.llm.near_duplicates import group_near_duplicates
 from docferry.llm.personal_data import find_personal_data
 from docferry.llm.quality_classifier import score_quality, train_quality_classifier
 from docferry.llm.quality_rules import apply_quality_rules
+from docferry.llm.topics import fit_topics, with_topics
 from docferry.llm.toxicity import score_toxicity, train_toxicity_model
 from docferry.operators.distribute import fill_cores
+from docferry.operators.stage import logger
 from docferry.session import scratch_folder
 
 TOKENIZER, END_OF_DOCUMENT, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
-# Large sources are damped most and large languages less, while the topics keep their shares.
-MIXTURE_EXPONENTS = {"topic": 1.0, "lang": 0.7, "source": 0.5}
+# Large sources are damped most, large languages less and large topics least.
+MIXTURE_EXPONENTS = {"topic": 0.8, "lang": 0.7, "source": 0.5}
 MIXTURE_SHARE = 0.6
 # Letting a toxic text through costs more than losing a clean one.
 TOXIC_FROM = 0.3
@@ -101,7 +104,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixture_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability in a balanced mixture of 60% of the tokens, and whether it is drawn."""
     drawn = draw_balanced_mixture(_documents(spark, data_dir))
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled")
+    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "sampled", "target_miss")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,11 +146,22 @@ def document_manifest(spark: SparkSession, data_dir: str) -> Manifest:
 
 
 def draw_balanced_mixture(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``n_tokens``, ``topic``, ``probability`` and ``sampled``, by ``MIXTURE_EXPONENTS``."""
-    described = mixing.with_tokens_and_topic(docs)
+    """``docs`` with ``n_tokens``, ``probability`` and ``sampled``, by ``MIXTURE_EXPONENTS``.
+
+    Topics are learned from the texts unless there is a column ``topic``. If the targets contradict each other,
+    as when each source has one language, those of the sources prevail. That is logged as a warning, and
+    ``target_miss`` always gives the largest share by which any value misses its target.
+    """
+    if "topic" in docs.columns:
+        described = docs.withColumn("n_tokens", F.size(words_of(text_of("text"))).cast("long"))
+    else:
+        described = with_topics(docs, fit_topics(docs))
     cells = mixing.token_cells(described, list(MIXTURE_EXPONENTS))
     targets = {column: mixing.tempered_target(cells, column, power) for column, power in MIXTURE_EXPONENTS.items()}
-    return mixing.sample_mixture(described, mixing.fit_mixture(cells, targets, MIXTURE_SHARE))
+    mixture = mixing.fit_mixture(cells, targets, MIXTURE_SHARE, last_prevails=True)
+    if mixture.miss > mixing.ACCEPTED_MISS:
+        logger.warning("the targets of the mixture contradict each other; one is missed by %.1f%%", 100 * mixture.miss)
+    return mixing.sample_mixture(described, mixture).withColumn("target_miss", F.lit(mixture.miss))
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:

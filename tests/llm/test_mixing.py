@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from docferry.llm import mixing, queries
 from docferry.llm.mixing import Target
+from docferry.llm.topics import fit_topics, with_topics
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words
 from tests.support import assert_same_rows, table_records
 
@@ -51,8 +54,41 @@ def test_a_scarce_value_gives_all_it_has_and_an_unwanted_one_nothing(skewed):
 
 def test_contradictory_targets_stay_finite_and_the_last_prevails():
     same = np.array([[0, 1], [0, 1]])
-    factors, expected = mixing.rake(same, np.array([100.0, 100.0]), [np.array([9.0, 1]), np.array([1.0, 9])], 50)
-    assert np.isfinite(factors).all() and expected[1] == pytest.approx([5, 45])
+    factors, expected, miss = mixing.rake(same, np.array([100.0, 100.0]), [np.array([9.0, 1]), np.array([1.0, 9])], 50)
+    assert np.isfinite(factors).all() and expected[1] == pytest.approx([5, 45]) and miss == pytest.approx(8)
+
+
+def test_no_target_is_given_up_unasked(spark):
+    docs = spark.range(2).selectExpr("id AS source", "id AS lang", "100 AS n_tokens")
+    targets = {"lang": Target({"0": 9, "1": 1}), "source": Target({"0": 1, "1": 9})}
+    with pytest.raises(mixing.TargetsNotMetError, match="800.00%"):
+        mixing.fit_mixture(docs, targets, 0.25)
+    assert mixing.fit_mixture(docs, targets, 0.25, last_prevails=True).miss == pytest.approx(8)
+
+
+def test_the_probabilities_are_those_of_a_plain_raking_loop(skewed):
+    docs = skewed.where("doc_id < 500 AND source IS NOT NULL")
+    shares = {"source": {"hot": 0.4, "s0": 0.2, "s1": 0.2, "s2": 0.2}, "lang": {"en": 0.5, "de": 0.5}}
+    shares["topic"] = {"law": 0.4, "general": 0.6}
+    rows = docs.collect()
+    chances, budget = dict.fromkeys(rows, 1.0), 0.2 * sum(row.n_tokens for row in rows)
+    for column, value in [(column, value) for column in shares for value in shares[column]] * 50:
+        own = [row for row in rows if row[column] == value]
+        step = budget * shares[column][value] / sum(row.n_tokens * chances[row] for row in own)
+        chances |= {row: step * chances[row] for row in own}
+    mixture = mixing.fit_mixture(docs, {column: Target(wanted) for column, wanted in shares.items()}, 0.2)
+    found = dict(mixing.sample_mixture(docs, mixture).select("doc_id", "probability").collect())
+    assert found == pytest.approx({row.doc_id: chance for row, chance in chances.items()}) and mixture.miss < 1e-8
+
+
+def test_learned_topics_follow_the_subjects_and_not_the_languages(spark):
+    def text(number: int) -> str:
+        vocabulary = [f"subject{number % 3}-{n}" for n in range(20)] + [f"lang{number % 2}-{n}" for n in range(60)]
+        return " ".join(random.Random(number).choices(vocabulary, k=200))
+
+    docs = documents(spark, list(map(text, range(240))), langs=["aa", "bb"] * 120)
+    found = with_topics(docs, fit_topics(docs, n_topics=3)).select(F.col("doc_id") % 3, "topic").distinct().collect()
+    assert len(found) == len({topic for _, topic in found}) == 3
 
 
 def test_tempering_gives_every_value_its_own_weight(spark):
@@ -92,7 +128,7 @@ def test_tables_too_large_to_collect_or_broadcast_give_the_same_mixture(spark, m
 
 def test_a_scarce_value_gives_even_its_smallest_cell_whole():
     values, sizes = np.array([[0, 1, 0, 1], [0, 0, 1, 1]]), np.array([1e6, 1.0, 1e8, 1e8])
-    factors, _ = mixing.rake(values, sizes, [np.array([9.0, 1]), np.array([1.0, 1])], 5e7)
+    factors, *_ = mixing.rake(values, sizes, [np.array([9.0, 1]), np.array([1.0, 1])], 5e7)
     assert factors[0][1] * factors[1][0] >= 1 - 1e-6
 
 
@@ -101,15 +137,18 @@ def test_the_sample_corpus_gives_its_share_of_tokens(spark, sample_dir):
     counts = [(row["doc_id"], len(words(row["text"]))) for row in table_records(sample_dir, "documents")]
     assert_same_rows(drawn.select("doc_id", "n_tokens"), counts)
     assert sum(tokens_by(drawn, "lang", "probability").values()) == pytest.approx(0.6 * sum(n for _, n in counts))
+    assert drawn.first()["target_miss"] < 1e-6 and len(tokens_by(drawn, "topic", "sampled")) == 8
 
 
-def test_odd_rows_with_clashing_columns(spark):
+@pytest.mark.parametrize(("dropped", "topic"), [([], "stray"), (["topic"], "topic 0")])
+def test_odd_rows_with_clashing_columns(spark, dropped, topic):
     texts = [*ODD_TEXTS, "The Court ruled on the license of the software", "word " * 200_000, "twin", "twin"]
     ids, nulls = [None, *range(len(texts) - 3), 99, 99], [None] * 3 + ["x"] * (len(texts) - 3)
-    drawn = queries.draw_balanced_mixture(with_clashing_columns(documents(spark, texts, ids, nulls, nulls[::-1])))
+    docs = with_clashing_columns(documents(spark, texts, ids, nulls, nulls[::-1]))
+    drawn = queries.draw_balanced_mixture(docs.select(*(f"`{name}`" for name in docs.columns if name not in dropped)))
     assert_same_rows(drawn.select("doc_id", "n_tokens"), zip(ids, (len(words(text)) for text in texts), strict=True))
     assert drawn.where("probability BETWEEN 0 AND 1 AND sampled IS NOT NULL").count() == len(texts)
-    assert drawn.where("topic = 'law'").count() == drawn.where("doc_id = 99").distinct().count() == 1
+    assert drawn.where(F.col("topic") != topic).isEmpty() and drawn.where("doc_id = 99").distinct().count() == 1
 
 
 def test_an_empty_table_and_one_without_tokens(spark):
