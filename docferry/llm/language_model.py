@@ -8,7 +8,8 @@ deleted from the counts for that purpose; scoring then counts all training docum
 The counts are never gathered in one place, and no n-gram is pruned. Documents are encoded in blocks.
 Each block sends its distinct n-grams, as 64-bit hashes with its own counts, to the shards that own
 them, and each shard answers with the totals. A frequent n-gram thus travels once per block, so there
-are no hot keys.
+are no hot keys. With very many shards, the requests pass through relays that merge them, so that nobody
+sends to more than a fixed number of others and the messages grow only in proportion to the corpus.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ LEVELS_PER_BIT, ZERO_LEVEL = 4, 255
 # A bucket is the order of the longest seen context times this, plus the binary logarithm of its count.
 BUCKETS_PER_ORDER = 64
 EM_STEPS, PRIOR_COUNT = 200, 0.5
+_REQUESTS = "shard long, block long, role int, key_gaps binary, counts binary"
+_ANSWERS = "block long, shard long, trained binary, counted binary, n_trained long, n_counted long"
 
 
 @dataclass(frozen=True)
@@ -52,13 +55,16 @@ class Interpolation:
     deleted_one_in: int = 10
     block_bytes: int = 4 << 20
     tokens_per_shard: int = 1_000_000
+    max_fan_out: int = 256
 
 
 @dataclass(frozen=True)
 class _Totals:
+    """The size of the training data. The last two may be given for each token that is scored."""
+
     n_documents: int
-    n_tokens: int
-    n_distinct: int
+    n_tokens: int | np.ndarray
+    n_distinct: int | np.ndarray
 
 
 def score_texts(
@@ -69,11 +75,13 @@ def score_texts(
     Tokens are the words, with A to Z in lower case, and one end token. Returns the id, ``trains``,
     ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``, and two log10 probabilities
     of the whole text: ``base_score`` by unigrams with one added to each count, ``score`` by the model.
-    All unknown words together have the share of one more word.
+    All unknown words together have the share of one more word. A training text's own counts flatter it, so
+    ``left_out_score`` leaves them out. That is the score to filter by; for other texts it equals ``score``.
 
     A null or empty text is its end token alone. Every row is counted and scored by itself, also if its
     id is null or repeated, and a null ``trains`` is false. With nothing to learn from, scores are 0.
-    Other columns are ignored, and an empty table gives an empty one.
+    A very long text is read whole, as a block by itself. Other columns are ignored, and an empty table
+    gives an empty one.
     """
     if not 1 <= model.order <= 6:
         raise ValueError(f"the order must be from 1 to 6, not {model.order}")
@@ -85,30 +93,38 @@ def score_texts(
     counted, removed, unseen = (np.array(sizes.get(one, (0, 0))) for one in (COUNTED, DELETED, UNSEEN))
     n_shards = max(1, math.ceil((counted + removed + unseen)[1] / model.tokens_per_shard))
 
-    answers = [save(_count_ngrams(blocks, order, n_shards)) for order in range(1, model.order + 1)]
+    answers = [save(_count_ngrams(blocks, n, n_shards, model.max_fan_out)) for n in range(1, model.order + 1)]
     distinct = answers[0].agg(*(F.zeroifnull(F.sum(name)) for name in ("n_counted", "n_trained"))).first()
     answers = reduce(DataFrame.union, answers)
     weights = _learn_weights(blocks, answers, _Totals(*counted.tolist(), distinct[0]), model.order)
     totals = _Totals(*(counted + removed).tolist(), distinct[1])
 
     def score(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        offsets, unigram_counts, buckets, estimates = _estimates(block, own_answers, totals, model.order)
-        mixed = sum(weights[buckets, order] * estimate for order, estimate in enumerate(estimates))
-        base = (unigram_counts + 1) / (totals.n_tokens + totals.n_distinct + 1)
-        n_documents = len(offsets) - 1
+        def log_probabilities(counts: list[np.ndarray], totals: _Totals) -> np.ndarray:
+            buckets, estimates = _estimates(offsets, counts, totals)
+            return run_sums(np.log10(sum(weights[buckets, n] * one for n, one in enumerate(estimates))), offsets)
+
+        offsets, keys = _ngrams(block, model.order)
+        counts, n_documents = _counts(keys, own_answers), len(offsets) - 1
+        base = (counts[0] + 1) / (totals.n_tokens + totals.n_distinct + 1)
+        scores = left_out = log_probabilities(counts, totals)
+        if is_trained := block["role"][0].as_py() != UNSEEN:
+            left_out = log_probabilities(*_without_own(offsets, keys, counts, totals))
         return pa.table(
             {
                 "id": block["ids"][0].values,
-                "trains": np.full(n_documents, block["role"][0].as_py() != UNSEEN),
+                "trains": np.full(n_documents, is_trained),
                 "n_tokens": np.diff(offsets),
-                "n_known": run_sums((unigram_counts > 0).astype(np.int64), offsets),
+                "n_known": run_sums((counts[0] > 0).astype(np.int64), offsets),
                 "train_tokens": np.full(n_documents, totals.n_tokens),
                 "base_score": run_sums(np.log10(base), offsets),
-                "score": run_sums(np.log10(mixed), offsets),
+                "score": scores,
+                "left_out_score": left_out,
             }
         )
 
-    fields = "id long, trains boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    fields = "id long, trains boolean, n_tokens long, n_known long, train_tokens long"
+    fields += ", base_score double, score double, left_out_score double"
     return _with_answers(blocks, answers, "trained").applyInArrow(score, fields).withColumnRenamed("id", id)
 
 
@@ -172,50 +188,87 @@ def _previous(values: np.ndarray, offsets: np.ndarray, at_start: object) -> np.n
     return shifted
 
 
-def _count_ngrams(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """Per block and shard, the totals of the block's distinct n-grams, in the order of their hashes."""
+def _count_ngrams(blocks: DataFrame, order: int, n_shards: int, max_fan_out: int) -> DataFrame:
+    """Per block and range of hashes, the totals of the block's distinct n-grams, in the order of their hashes."""
+    n_relays = max(0, math.ceil(math.log(n_shards, max_fan_out) - 1e-9) - 1)
+    fan_out = math.ceil(n_shards ** (1 / (n_relays + 1)) - 1e-9)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in (batch.slice(row, 1) for row in range(len(batch))):
                 keys, counts = np.unique(_ngrams(block, order)[1][-1], return_counts=True)
-                owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
-                shards, starts = np.unique(owners, return_index=True)
-                yield pa.record_batch(
-                    {
-                        "shard": shards,
-                        **{name: pa.repeat(block[name][0], len(shards)) for name in ("block", "role")},
-                        "key_gaps": [_pack(np.diff(some, prepend=np.uint64(0))) for some in np.split(keys, starts[1:])],
-                        "counts": [_pack(some) for some in np.split(counts, starts[1:])],
-                    }
-                )
+                yield _requests(keys, counts, fan_out, block["block"][0], block["role"][0])
+
+    return _answers(blocks.mapInArrow(ask, _REQUESTS), fan_out, fan_out, n_relays).withColumn("order", F.lit(order))
+
+
+def _answers(requests: DataFrame, n_shards: int, fan_out: int, n_relays: int) -> DataFrame:
+    """One answer to each request. A relay asks for some senders of one role as if it were a block itself."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(gaps).view(np.uint64)) for gaps in asked["key_gaps"]]
-        lengths, roles = [len(some) for some in keys], asked["role"].to_numpy()
-        counts, senders = np.concatenate([_unpack(some) for some in asked["counts"]]), np.repeat(roles, lengths)
-        slots = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        _, slots, counts, lengths = _merged(asked)
+        senders = np.repeat(asked["role"].to_numpy(), lengths)
         counted = np.bincount(slots, counts * (senders == COUNTED)).astype(np.int64)
         trained = np.bincount(slots, counts * (senders != UNSEEN)).astype(np.int64)
-        own_slots, once = np.split(slots, np.cumsum(lengths)[:-1]), np.arange(len(asked)) == 0
-        without_deleted = [
-            _pack(counted[own]) if role == DELETED else None for own, role in zip(own_slots, roles, strict=True)
-        ]
-        return pa.table(
-            {
-                "block": asked["block"],
-                "order": np.full(len(asked), order),
-                "shard": asked["shard"],
-                "trained": [_pack(trained[own]) for own in own_slots],
-                "counted": pa.array(without_deleted, pa.binary()),
-                "n_trained": once * np.count_nonzero(trained),
-                "n_counted": once * np.count_nonzero(counted),
-            }
-        )
-
-    asked = blocks.mapInArrow(ask, "shard long, block long, role int, key_gaps binary, counts binary")
-    fields = "block long, order long, shard long, trained binary, counted binary, n_trained long, n_counted long"
-    return asked.groupBy("shard").applyInArrow(answer, fields)
+        return _replies(asked, slots, lengths, trained, counted, [np.count_nonzero(one) for one in (trained, counted)])
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, slots, counts, _ = _merged(asked)
+        sums = np.bincount(slots, counts).astype(np.int64)
+        return pa.table(_requests(keys, sums, n_shards * fan_out, asked["relay"][0], asked["role"][0]))
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        (_, slots, _, lengths), answers = _merged(asked), answers.sort_by("shard")
+        trained, counted = (_joined(answers[name].drop_null()) for name in ("trained", "counted"))
+        n_distinct = [pc.sum(answers[name]).as_py() for name in ("n_trained", "n_counted")]
+        return _replies(asked, slots, lengths, trained, counted, n_distinct)
+
+    if not n_relays:
+        return requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    relay = (UNSEEN + 1) * share_of(fan_out**n_relays, "block") + F.col("role")
+    relays = save(requests.withColumn("relay", relay)).groupBy("shard", "relay")
+    above = save(_answers(relays.applyInArrow(pass_on, _REQUESTS), n_shards * fan_out, fan_out, n_relays - 1))
+    returned = above.withColumn("parent", F.expr(f"shard div {fan_out}")).groupBy("parent", "block")
+    return relays.cogroup(returned).applyInArrow(pass_back, _ANSWERS)
+
+
+def _requests(keys: np.ndarray, counts: np.ndarray, n_shards: int, block: pa.Scalar, role: pa.Scalar) -> pa.RecordBatch:
+    """Sorted distinct hashes with their counts, as one row for each shard that owns any."""
+    owners = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(np.int64)
+    shards, starts = np.unique(owners, return_index=True)
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "block": pa.repeat(block, len(shards)),
+            "role": pa.repeat(role, len(shards)),
+            "key_gaps": [_pack(np.diff(some, prepend=np.uint64(0))) for some in np.split(keys, starts[1:])],
+            "counts": [_pack(some) for some in np.split(counts, starts[1:])],
+        }
+    )
+
+
+def _merged(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """The distinct hashes of some requests, the slot and count of each hash asked for, and the requests' lengths."""
+    keys = [np.cumsum(_unpack(gaps).view(np.uint64)) for gaps in asked["key_gaps"]]
+    return *np.unique(np.concatenate(keys), return_inverse=True), _joined(asked["counts"]), list(map(len, keys))
+
+
+def _replies(
+    asked: pa.Table, slots: np.ndarray, lengths: list[int], trained: np.ndarray, counted: np.ndarray, n_distinct: list
+) -> pa.Table:
+    """Only deleted blocks need the ``counted`` totals, and only the first reply says how many n-grams there are."""
+    own_slots, once = np.split(slots, np.cumsum(lengths)[:-1]), np.arange(len(asked)) == 0
+    senders = zip(own_slots, asked["role"].to_pylist(), strict=True)
+    return pa.table(
+        {
+            "block": asked["block"],
+            "shard": asked["shard"],
+            "trained": [_pack(trained[own]) for own in own_slots],
+            "counted": pa.array([_pack(counted[own]) if role == DELETED else None for own, role in senders], "binary"),
+            "n_trained": once * n_distinct[0],
+            "n_counted": once * n_distinct[1],
+        }
+    )
 
 
 def _with_answers(blocks: DataFrame, answers: DataFrame, counts: str):
@@ -223,15 +276,32 @@ def _with_answers(blocks: DataFrame, answers: DataFrame, counts: str):
     return blocks.groupBy("block").cogroup(chosen.groupBy("block"))
 
 
-def _estimates(
-    block: pa.Table, answers: pa.Table, totals: _Totals, order: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The offsets of the documents; by token, its count, its bucket and its estimates from order 0 up."""
-    offsets, keys = _ngrams(block, order)
-    n_tokens, counts = offsets[-1], []
-    for n, ngrams in enumerate(keys, 1):
-        parts = answers.filter(pc.equal(answers["order"], n)).sort_by("shard")["counts"]
-        counts.append(np.concatenate([_unpack(part) for part in parts])[np.unique(ngrams, return_inverse=True)[1]])
+def _counts(keys: list[np.ndarray], answers: pa.Table) -> list[np.ndarray]:
+    """For each order, how often training has the n-gram that ends at each token."""
+    parts = (answers.filter(pc.equal(answers["order"], n + 1)).sort_by("shard")["counts"] for n in range(len(keys)))
+    return [_joined(own)[np.unique(ngrams, return_inverse=True)[1]] for own, ngrams in zip(parts, keys, strict=True)]
+
+
+def _without_own(
+    offsets: np.ndarray, keys: list[np.ndarray], counts: list[np.ndarray], totals: _Totals
+) -> tuple[list[np.ndarray], _Totals]:
+    """For each token, the counts and totals of training without the token's own document."""
+    lengths = np.diff(offsets)
+    owners = np.repeat(np.arange(len(lengths), dtype=np.uint64) * GOLDEN, lengths)
+
+    def within_document(ngrams: np.ndarray) -> np.ndarray:
+        _, slots, found = np.unique(ngrams + owners, return_inverse=True, return_counts=True)
+        return found[slots]
+
+    others = [count - within_document(ngrams) for ngrams, count in zip(keys, counts, strict=True)]
+    own_words = np.rint(run_sums((others[0] == 0) / counts[0], offsets))
+    sizes = (np.repeat(size, lengths) for size in (totals.n_tokens - lengths, totals.n_distinct - own_words))
+    return others, _Totals(totals.n_documents - 1, *sizes)
+
+
+def _estimates(offsets: np.ndarray, counts: list[np.ndarray], totals: _Totals) -> tuple[np.ndarray, list[np.ndarray]]:
+    """By token, its bucket and its estimates from order 0 up."""
+    n_tokens = offsets[-1]
     # Every word is followed by some token, so a context was seen as often as the n-gram that it is.
     contexts = [np.full(n_tokens, totals.n_tokens)]
     contexts += [_previous(one, offsets, totals.n_documents) for one in counts[:-1]]
@@ -239,14 +309,15 @@ def _estimates(
     for n, (count, context) in enumerate(zip(counts, contexts, strict=True), 1):
         estimates.append(count / np.maximum(context, 1))
         buckets = np.where(context > 0, n * BUCKETS_PER_ORDER + np.frexp(context)[1] - 1, buckets)
-    return offsets, counts[0], buckets, estimates
+    return buckets, estimates
 
 
 def _learn_weights(blocks: DataFrame, answers: DataFrame, totals: _Totals, order: int) -> np.ndarray:
     """``weights[bucket, order]``. All deleted tokens enter, as a histogram of their rounded estimates."""
 
     def histogram(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        _, _, cells, estimates = _estimates(block, own_answers, totals, order)
+        offsets, keys = _ngrams(block, order)
+        cells, estimates = _estimates(offsets, _counts(keys, own_answers), totals)
         for estimate in estimates[1:]:
             level = np.minimum(np.rint(-LEVELS_PER_BIT * np.log2(np.maximum(estimate, 1e-300))), ZERO_LEVEL)
             cells = cells << 8 | level.astype(np.int64)
@@ -283,6 +354,10 @@ def _pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
+def _joined(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *map(_unpack, packed)])
+
+
 def _unpack(packed: pa.Scalar) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view(np.int64).ravel()

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from docferry.llm import language_model, queries
 from docferry.llm.language_model import BUCKETS_PER_ORDER, Interpolation, fit_weights, score_texts
+from docferry.llm.tables import save
+from docferry.operators.joins import share_of
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words
 from tests.support import records, table_records
 
@@ -18,15 +20,23 @@ def trigrams(text):
     return [tuple(padded[at : at + 3]) for at in range(len(padded) - 2)]
 
 
-def plain_scores(training_texts, texts, weights):
+def plain_counts(training_texts):
     seen = [gram[3 - order :] for text in training_texts for gram in trigrams(text) for order in (1, 2, 3)]
-    counts, contexts = Counter(seen), Counter(gram[:-1] for gram in seen)
-    n_distinct = sum(len(gram) == 1 for gram in counts)
+    counts = Counter(seen)
+    return counts, Counter(gram[:-1] for gram in seen), sum(len(gram) == 1 for gram in counts)
+
+
+def plain_estimates(gram, counts, contexts, n_distinct):
+    known = [gram[3 - order :] for order in (1, 2, 3) if contexts[gram[3 - order : -1]]]
+    bucket = len(known) * BUCKETS_PER_ORDER + contexts[known[-1][:-1]].bit_length() - 1
+    return bucket, [1 / (n_distinct + 1), *(counts[one] / contexts[one[:-1]] for one in known)]
+
+
+def plain_scores(training_texts, texts, weights):
+    counts, contexts, n_distinct = plain_counts(training_texts)
 
     def probability(gram):
-        known = [gram[3 - order :] for order in (1, 2, 3) if contexts[gram[3 - order : -1]]]
-        estimates = [1 / (n_distinct + 1), *(counts[one] / contexts[one[:-1]] for one in known)]
-        bucket = len(known) * BUCKETS_PER_ORDER + contexts[known[-1][:-1]].bit_length() - 1
+        bucket, estimates = plain_estimates(gram, counts, contexts, n_distinct)
         return np.dot(weights[bucket][: len(estimates)], estimates)
 
     for grams in map(trigrams, texts):
@@ -35,18 +45,50 @@ def plain_scores(training_texts, texts, weights):
         yield len(grams), known, contexts[()], base, sum(math.log10(probability(gram)) for gram in grams)
 
 
-def test_scores_over_many_blocks_and_shards_are_those_of_plain_counting(spark, monkeypatch):
+@pytest.mark.parametrize("max_fan_out", [256, 3])
+def test_scores_over_many_blocks_and_shards_are_those_of_plain_counting(spark, monkeypatch, max_fan_out):
     learned, learn = [], language_model._learn_weights
     monkeypatch.setattr(language_model, "_learn_weights", lambda *given: learned.append(learn(*given)) or learned[0])
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed % 70, 60) for seed in range(120)), prose(1, 30_000), "a " * 20_000]
     trains = F.when(F.col("doc_id") % 4 > 0, F.col("doc_id") % 4 > 1)
-    small_units = Interpolation(deleted_one_in=3, block_bytes=4_000, tokens_per_shard=5_000)
+    small_units = Interpolation(deleted_one_in=3, block_bytes=4_000, tokens_per_shard=5_000, max_fan_out=max_fan_out)
     scored = score_texts(with_clashing_columns(documents(spark, texts)), trains, model=small_units)
     training_texts = [text for doc_id, text in enumerate(texts) if doc_id % 4 > 1]
     rows = scored.orderBy("doc_id").collect()
     for row, expected in zip(rows, plain_scores(training_texts, texts, learned[0]), strict=True):
-        assert row["trains"] == (row["doc_id"] % 4 > 1) and row[2:] == pytest.approx(expected)
+        assert row["trains"] == (row["doc_id"] % 4 > 1) and row[2:-1] == pytest.approx(expected)
     assert learned[0].sum(axis=1) == pytest.approx(1) and len(np.unique(learned[0], axis=0)) > 6
+    for doc_id in (2, 3, 4, 18, 22, 134):
+        others = [text for number, text in enumerate(texts) if number % 4 > 1 and number != doc_id]
+        *_, expected = next(plain_scores(others, [texts[doc_id]], learned[0]))
+        assert rows[doc_id]["left_out_score"] == pytest.approx(expected)
+
+
+def test_the_weights_are_those_of_plain_expectation_maximisation_on_the_deleted_texts(spark, monkeypatch):
+    learned, learn = [], language_model._learn_weights
+    monkeypatch.setattr(language_model, "_learn_weights", lambda *given: learned.append(learn(*given)) or learned[0])
+    texts = [f"{prose(seed % 9, 20)} {prose(seed, 40)}" for seed in range(300)]
+    docs = documents(spark, texts)
+    score_texts(docs, F.lit(True), model=Interpolation(deleted_one_in=3))
+    deleted = {row.doc_id for row in docs.where(share_of(3, F.lit("deleted"), "doc_id") == 0).collect()}
+    counted, by_bucket = plain_counts([text for n, text in enumerate(texts) if n not in deleted]), defaultdict(list)
+    for bucket, estimates in (plain_estimates(gram, *counted) for n in deleted for gram in trigrams(texts[n])):
+        by_bucket[bucket].append(estimates)
+    for bucket, rows in by_bucket.items():
+        weights = np.full(len(rows[0]), 1 / len(rows[0]))
+        for _ in range(language_model.EM_STEPS):
+            shares = weights * np.array(rows)
+            credit = (shares / shares.sum(axis=1, keepdims=True)).sum(axis=0) + language_model.PRIOR_COUNT
+            weights = credit / credit.sum()
+        assert learned[0][bucket][: len(weights)] == pytest.approx(weights, abs=0.1 if len(rows) > 100 else 0.25)
+
+
+def test_nobody_sends_more_messages_than_the_fan_out_allows(spark, monkeypatch):
+    counts, answers = [], language_model._answers
+    monkeypatch.setattr(language_model, "_answers", lambda *given: counts.append(given[0].count()) or answers(*given))
+    texts = documents(spark, [prose(seed, 400) for seed in range(144)]).selectExpr("doc_id AS id", "0 AS role", "text")
+    language_model._count_ngrams(save(language_model._encode_blocks(texts, 1_000)), 2, n_shards=144, max_fan_out=12)
+    assert len(counts) == 2 and max(counts) <= 12 * 144
 
 
 def test_the_model_beats_add_one_unigrams_on_held_out_texts(spark, sample_dir):
