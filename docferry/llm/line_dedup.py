@@ -37,7 +37,7 @@ def remove_boilerplate(
 
     A page that many sites mirror has only widespread lines, so no copy of it would be left. With
     ``keep_mirrors``, a text that would lose all its words stays whole, for near-duplicate removal to
-    choose one copy.
+    choose one copy. A text of any length is cleaned whole.
 
     Every row is returned, with an empty text if nothing is left of it. Blank lines are never removed,
     and null and empty texts stay so. A null site counts as no site, but its documents are cleaned

@@ -74,6 +74,7 @@ def pack_pieces(
     open_bins: int = 2048,
     pieces_per_shard: int = 50_000,
     id: str = "doc_id",
+    tokens_per_shard: int = 16_000_000,
 ) -> DataFrame:
     """Add to each piece a ``sequence_id`` and its ``offset`` in that sequence, gapless from 0.
 
@@ -87,8 +88,8 @@ def pack_pieces(
     gives an empty one.
     """
     pieces = save(pieces.drop("sequence_id", "offset"))
-    n_pieces = pieces.count()
-    n_shards = max(1, math.ceil(n_pieces / pieces_per_shard))
+    n_pieces, n_tokens = pieces.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()
+    n_shards = math.ceil(max(1, n_pieces / pieces_per_shard, n_tokens / tokens_per_shard))
     n_runs = max(1, math.ceil(n_pieces / n_shards / open_bins))
     shard = spare_name(pieces, "shard")
 
@@ -107,8 +108,8 @@ def pack_pieces(
 
     run = share_of(n_runs, F.lit("run"), field(id), "piece")
     return (
-        pieces.withColumn(shard, share_of(n_shards, field(id), "piece"))
-        .repartition(n_shards, shard)
+        pieces.withColumn(shard, share_of(n_shards, field(id), "piece").cast("int"))
+        .repartitionById(n_shards, shard)
         .sortWithinPartitions(shard, run, F.desc("length"), field(id), "piece")
         .mapInArrow(place, StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long"))
     )

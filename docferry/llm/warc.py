@@ -72,7 +72,8 @@ def write_archives(
 
     A null html is an empty payload, a null url is ``about:blank``, and white space and controls in a
     url are percent-encoded. Repeated rows each get a record. A page without an id is a response that
-    nothing refers to. Other columns are ignored, and an empty table writes no file.
+    nothing refers to. A very long page is one record, whole, and makes its archive that much larger.
+    Other columns are ignored, and an empty table writes no file.
     """
     home = SharedPath(pages.sparkSession, folder)
     if home.names():
@@ -101,8 +102,8 @@ def write_archives(
         return pa.table({"archive": [path], "n_records": [len(records)], "n_bytes": [len(archive)]})
 
     def by_archive(table: DataFrame):
-        number = share_of(n_archives, F.coalesce("id", F.xxhash64(*table.columns)))
-        return table.withColumn("archive", number).repartition(n_archives, "archive").groupBy("archive")
+        number = share_of(n_archives, F.coalesce("id", F.xxhash64(*table.columns))).cast("int")
+        return table.withColumn("archive", number).repartitionById(n_archives, "archive").groupBy("archive")
 
     dealt = by_archive(rows).cogroup(by_archive(revisits.select("id", "content", "original")))
     return save(dealt.applyInArrow(write, "archive string, n_records long, n_bytes long"))
