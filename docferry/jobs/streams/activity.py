@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from docferry.jobs.workspace import open_store, table_path
 from docferry.operators.distribute import partition_count
 from docferry.operators.merge import DELETE, UPDATE, WRITE
-from docferry.streaming.event_time import EventClock, EventTimeLoad
+from docferry.session import session_settings
+from docferry.streaming.event_time import WITHOUT_IDLE_BATCHES, EventClock, EventTimeLoad
 from docferry.streaming.matches import load_matches
 from docferry.streaming.sessions import load_sessions
 from docferry.streaming.sinks import state_partitions_for
@@ -30,7 +33,8 @@ def stream_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
     store = open_store(spark, data_dir)
     feed = in_order_of(spark, table_path(data_dir, "doc_changes"), FEED_CLOCK.arrival)
     totals = F.count("*").alias("n_rows"), F.count_if(F.col("op_type") == DELETE).alias("n_deletes")
-    with load_sessions(
+    start = partial(
+        load_sessions,
         store,
         feed.stream(),
         "sessions",
@@ -41,9 +45,8 @@ def stream_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
         set_aside="set-aside",
         checkpoint=store.progress_folder("sessions", "stream"),
         state_partitions=state_partitions_for(spark),
-    ) as loading:
-        _deliver(feed, feed.numbers, loading)
-        loading.finish()
+    )
+    _replay(feed, start, [feed.numbers])
     left_out = store.read("set-aside").groupBy("tenant_id").agg(*totals)
     return store.read("sessions").unionByName(left_out, allowMissingColumns=True)
 
@@ -56,29 +59,23 @@ def stream_write_delete_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store, operation = open_store(spark, data_dir), F.col("op_type")
     feed = in_order_of(spark, table_path(data_dir, "doc_changes"), FEED_CLOCK.arrival)
-
-    def start() -> EventTimeLoad:
-        changes = feed.stream()
-        return load_matches(
-            store,
-            changes.where(operation.isin(WRITE, UPDATE)),
-            changes.where(operation == DELETE),
-            "matches",
-            clock=FEED_CLOCK,
-            key="doc_id",
-            id="change_id",
-            within=SHORT_LIFE,
-            set_aside="set-aside",
-            checkpoint=store.progress_folder("matches", "stream"),
-            state_partitions=state_partitions_for(spark, partition_count(store.read("doc_changes"))),
-        )
-
+    changes = feed.stream()
+    start = partial(
+        load_matches,
+        store,
+        changes.where(operation.isin(WRITE, UPDATE)),
+        changes.where(operation == DELETE),
+        "matches",
+        clock=FEED_CLOCK,
+        key="doc_id",
+        id="change_id",
+        within=SHORT_LIFE,
+        set_aside="set-aside",
+        checkpoint=store.progress_folder("matches", "stream"),
+        state_partitions=state_partitions_for(spark, partition_count(store.read("doc_changes"))),
+    )
     halfway = (len(feed.numbers) + 1) // 2
-    with start() as loading:
-        _deliver(feed, feed.numbers[:halfway], loading)
-    with start() as loading:
-        _deliver(feed, feed.numbers[halfway:], loading)
-        loading.finish()
+    _replay(feed, start, [feed.numbers[:halfway], feed.numbers[halfway:]])
     return store.read("matches").selectExpr(
         "change_id AS write_id",
         "doc_id",
@@ -88,7 +85,13 @@ def stream_write_delete_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _deliver(feed: Portions, numbers: list[int], loading: EventTimeLoad) -> None:
-    for number in numbers:
-        feed.release(number)
-        loading.catch_up()
+def _replay(feed: Portions, start: Callable[[], EventTimeLoad], runs: list[list[int]]) -> None:
+    """Start a load for each run, give it the portions of that run one by one, and stop it. The last run ends it."""
+    with session_settings(feed.spark, WITHOUT_IDLE_BATCHES):
+        for run in runs:
+            with start() as loading:
+                for number in run:
+                    feed.release(number)
+                    loading.catch_up()
+                if run is runs[-1]:
+                    loading.finish()

@@ -29,7 +29,7 @@ def as_of_join(
     forward: bool = False,
     strict: bool = False,
     within: timedelta | float | None = None,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = SLICE_ROWS,
 ) -> DataFrame:
     """Every probe once, with the latest row of ``versions`` at or before its ``time`` as the struct ``name``.
 

@@ -30,12 +30,13 @@ def pass_along(
     upcoming: Mapping[str, Column] | None = None,
     *,
     descending: bool = False,
-    slice_rows: int = SLICE_ROWS,
+    slice_rows: int | None = SLICE_ROWS,
 ) -> DataFrame:
     """Add each of ``latest`` as its last non-null value up to the row, and each of ``upcoming`` from the next row.
 
     Rows follow each other by ``order`` within their ``keys``, and only equal rows may tie. Null is a key like
-    any other and the least value in the order. A slice of a hot key has about ``slice_rows`` rows.
+    any other and the least value in the order. A slice of a hot key has about ``slice_rows`` rows. None spares
+    the sample, for rows that are known to be few.
     """
     following = {name: F.struct(value.alias("value")) for name, value in (upcoming or {}).items()}
     point, key = F.struct(*map(field, order)), F.struct(*map(field, keys))
@@ -49,7 +50,7 @@ def pass_along(
         from_before = {name: F.last(value, ignorenulls=True).over(so_far) for name, value in back.items()}
         return from_before | {name: F.lead(value).over(window) for name, value in ahead.items()}
 
-    sliced = _with_slices(rows, key, point, slice_rows)
+    sliced = _with_slices(rows, key, point, slice_rows) if slice_rows else None
     if sliced is None:
         filled = rows.withColumns(passed(along(keys, order), latest, following, 0))
     else:

@@ -26,6 +26,8 @@ from docferry.streaming.sources import LandingFolder
 CLOCK = "_clock"
 CLOCK_AHEAD = timedelta(days=5 * 146_097)
 END_OF_TIME = timedelta(days=50 * 146_097)
+# While a backlog is replayed, the next batch stores what the last one settled, so none need run just for that.
+WITHOUT_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def duration(span: timedelta) -> str:
@@ -96,9 +98,11 @@ class EventTimeLoad:
         It fails if a row was lost because it came out of the order of arrival.
         """
         self.catch_up()
-        last_row = self.end.spark.range(1, numPartitions=1)
-        self.end.deliver(last_row.select(F.timestamp_micros(F.lit(micros(END_OF_TIME))).alias(CLOCK)))
-        self.catch_up()
+        last_row = self.end.spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(micros(END_OF_TIME))))
+        # One batch moves the watermark, and only the next acts on it.
+        for _ in range(2):
+            self.end.deliver(last_row.toDF(CLOCK))
+            self.catch_up()
         self.stop()
         if not self.main.batches().where("droppedAsLate > 0").isEmpty():
             raise VerificationError("rows were dropped because they did not come in the order of their arrival")

@@ -17,6 +17,7 @@ from docferry.functions.schemas import field
 from docferry.functions.temporal import micros
 from docferry.operators.as_of import as_of_join
 from docferry.operators.load import load, load_each_batch
+from docferry.operators.sequences import SLICE_ROWS
 from docferry.operators.stage import StageResult
 from docferry.sources.store import IndexStore, SaveMode
 from docferry.streaming.event_time import CLOCK, EventClock, EventTimeLoad, duration, end_of_input
@@ -61,7 +62,9 @@ def load_matches(
         batch.persist()
         try:
             sides = (batch.where(which).select(columns) for which in ("_leads", "NOT _leads"))
-            found = as_of_join(*sides, [key], clock.event, [id], "follower", forward=True, strict=True, within=within)
+            reach = {"forward": True, "strict": True, "within": within}
+            slice_rows = SLICE_ROWS if batch.count() > SLICE_ROWS else None
+            found = as_of_join(*sides, [key], clock.event, [id], "follower", slice_rows=slice_rows, **reach)
             return load(store, found, index, save_mode=SaveMode.APPEND, label=label)
         finally:
             batch.unpersist()

@@ -45,9 +45,9 @@ class Portions:
     """
 
     def __init__(self, rows: DataFrame, portion: Column) -> None:
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._waiting = SharedPath(self._spark, scratch_folder(self._spark, "portions")) / "rows"
-        self._released = SharedPath(self._spark, scratch_folder(self._spark, "landing"))
+        self.spark, self._schema = rows.sparkSession, rows.schema
+        self._waiting = SharedPath(self.spark, scratch_folder(self.spark, "portions")) / "rows"
+        self._released = SharedPath(self.spark, scratch_folder(self.spark, "landing"))
         rows.withColumn("_portion", portion).write.partitionBy("_portion").parquet(str(self._waiting))
         self.numbers = sorted(int(name.partition("=")[2]) for name in self._waiting.names() if "=" in name)
         if not self.numbers:
@@ -58,7 +58,7 @@ class Portions:
         (self._waiting / f"_portion={number}").move_to(self._released / str(number))
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(str(self._released))
 
 
