@@ -49,7 +49,8 @@ def narrow_down(
 
     ``key`` holds whole numbers or nulls. Without one, ranges of the rows' own hashes are searched. Each
     width costs a scan, which sums only inside the ranges that differed at the width before. The search
-    stops when nothing differs, or when the ranges have no more rows than the next width would give them.
+    stops when another scan would not pay: if nothing differs, if all but a hundredth does, or if the ranges
+    have no more rows than the next width would give them.
     """
     hashed = digest(stacked(source, index).drop(IN_SOURCE).schema)
     position = field(key).cast("long") if key else F.shiftrightunsigned(hashed, 63 - source.count().bit_length())
@@ -66,7 +67,7 @@ def narrow_down(
         n_rows, n_suspects, n_ranges = (totals.get[name] for name in ("n_rows", "n_suspects", "n_ranges"))
         if 4 * n_suspects <= 3 * n_rows:
             sides = [_within(rows, position, differing, width) for rows in sides]
-        if n_suspects <= 2 * narrower * n_ranges:
+        if n_suspects <= 2 * narrower * n_ranges or 100 * n_suspects > 99 * n_rows:
             break
     return tuple(sides)
 
