@@ -18,6 +18,8 @@ from docferry.streaming.sinks import UNTIL_CAUGHT_UP
 from docferry.streaming.sources import replay_table
 
 VIEW_PARTITIONS = 7
+# Given keys through ``partitionBy``, Parquet would make a folder for each value, which no search index does.
+KEYS_PARAMS = {"parquet": "routing"}
 
 
 def connector_roundtrip_job(
@@ -33,7 +35,7 @@ def connector_roundtrip_job(
     the report of its load. Indexes are named ``index_prefix`` plus their case; by default they are
     folders of the job's own, which suits Spark's file formats in the role of the connector.
     """
-    store, folder = ConnectorStore(spark, connector), output_folder(spark)
+    store, folder = ConnectorStore(spark, connector, keys_param=KEYS_PARAMS.get(connector)), output_folder(spark)
     source = read_table(spark, data_dir, "source_rows")
     batch = view_of(source.repartition(VIEW_PARTITIONS), "records")
     stream = view_of(replay_table(spark, table_path(data_dir, "source_rows")), "record_stream")

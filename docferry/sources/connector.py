@@ -17,7 +17,8 @@ class ConnectorStore:
 
     ``format`` is the name under which the connector registers; ``stream_format`` is only needed
     if its streaming sink has another. ``connection`` holds the params that every stage shares,
-    such as nodes, port and TLS. A stage's own params win over them.
+    such as nodes, port and TLS. A stage's own params win over them. Partition keys go to the writer's
+    ``partitionBy``, or into the param ``keys_param`` for a connector that takes its routing keys so.
 
     Every load counts its records as they are written. Connectors older than Data Source V2 plan their
     input anew, so they get rows that are planned already. Turn ``counts_records`` on for a newer one:
@@ -29,6 +30,7 @@ class ConnectorStore:
     connection: Params = field(default_factory=dict, repr=False)
     stream_format: str | None = None
     counts_records: bool = False
+    keys_param: str | None = None
 
     def read(self, index: str, params: Params | None = None) -> DataFrame:
         return self.spark.read.format(self.format).options(**self._options(params)).load(index)
@@ -49,7 +51,9 @@ class ConnectorStore:
     ) -> bool:
         """Leave the save mode to the connector. It keeps no labels; document ids do that job."""
         writer = rows.write.format(self.format).options(**self._options(params))
-        if partition_by:
+        if partition_by and self.keys_param:
+            writer = writer.option(self.keys_param, ",".join(partition_by))
+        elif partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.mode(save_mode.lower()).save(index)
         return True

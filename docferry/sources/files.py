@@ -20,11 +20,12 @@ import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from functools import reduce
-from typing import ClassVar, NamedTuple
+from typing import Any, ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ TYPED_FORMATS = ("parquet", "orc")
 MARKERS = "_loads"
 FIELDS_FILE = "_fields.json"
 ROUTE = "_route"
+INDEXES_AT_ONCE = 16
 APPEND, OVERWRITE, REWRITE = "append", "overwrite", "rewrite"
 # Within ``listing_once``, the names found so far in each folder of markers.
 _LISTINGS: ContextVar[dict[str, list[str]]] = ContextVar("listings")
@@ -163,12 +165,15 @@ class FileStore:
 
         routes = [name.partition("=")[2] for name in staging.names() if name.startswith(ROUTE)]
         schema = rows.drop(ROUTE).schema
-        fields = {name: self._fields_after(name, save_mode, schema, label) for name in routes}
-        accepted = [name for name in routes if fields[name] is not None]
-        for name in accepted:
+        checked = _for_each(routes, lambda name: self._fields_after(name, save_mode, schema, label))
+        fields = {name: own for name, own in zip(routes, checked, strict=True) if own is not None}
+
+        def publish(name: str) -> None:
             (staging / f"{ROUTE}={name}").move_to(self._home(name) / folder)
             self._publish(name, _mode(save_mode), folder, fields[name], label)
-        return accepted
+
+        _for_each(list(fields), publish)
+        return list(fields)
 
     def exists(self, index: str) -> bool:
         return bool(self._table(index) or self.history(index))
@@ -347,6 +352,14 @@ def writer_of_document() -> Column:
     return F.substring_index(F.substring_index("_metadata.file_name", "-", 2), "-", -1).cast("int")
 
 
+def _for_each(indexes: Sequence[str], step: Callable[[str], Any]) -> list:
+    """A few calls to storage for each index. With many indexes, they wait side by side."""
+    if len(indexes) <= INDEXES_AT_ONCE:
+        return [step(index) for index in indexes]
+    with ThreadPoolExecutor(INDEXES_AT_ONCE) as pool:
+        return [job.result() for job in [pool.submit(copy_context().run, step, index) for index in indexes]]
+
+
 def _in_effect(history: Sequence[Load]) -> list[Load]:
     """Replay a history. A rewrite counts only if the loads that it read are still in their places."""
     loads: list[Load] = []

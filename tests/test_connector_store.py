@@ -31,6 +31,12 @@ def test_keys_and_times_are_left_to_the_connector(spark, tmp_path):
     assert report["records"] == 4
 
 
+def test_keys_can_reach_the_connector_as_a_param(spark, tmp_path):
+    store, index = ConnectorStore(spark, "csv", keys_param="nullValue"), tmp_path / "docs"
+    load(store, spark.sql("SELECT 1 AS owner, CAST(NULL AS string) AS shown"), str(index), partition_by=["owner"])
+    assert [part.read_text() for part in index.glob("part-*")] == ["1,owner\n"]
+
+
 @pytest.mark.parametrize(
     ("settings", "n_partitions"), [({}, 7), ({"partition_by": ["id"]}, 7), ({"num_partitions": 2}, 2)]
 )
