@@ -18,6 +18,7 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,8 @@ LEVELS_PER_BIT, ZERO_LEVEL = 4, 255
 # A bucket is the order of the longest seen context times this, plus the binary logarithm of its count.
 BUCKETS_PER_ORDER = 64
 EM_STEPS, PRIOR_COUNT = 200, 0.5
+# A block is scored a few whole documents at a time, which keeps the working arrays small.
+_TOKENS_AT_ONCE = 1 << 14
 _REQUESTS = "shard long, block long, role int, key_gaps binary, counts binary"
 _ANSWERS = "block long, shard long, trained binary, counted binary, n_trained long, n_counted long"
 
@@ -100,28 +103,14 @@ def score_texts(
     totals = _Totals(*(counted + removed).tolist(), distinct[1])
 
     def score(block: pa.Table, own_answers: pa.Table) -> pa.Table:
-        def log_probabilities(counts: list[np.ndarray], totals: _Totals) -> np.ndarray:
-            buckets, estimates = _estimates(offsets, counts, totals)
-            return run_sums(np.log10(sum(weights[buckets, n] * one for n, one in enumerate(estimates))), offsets)
-
         offsets, keys = _ngrams(block, model.order)
-        counts, n_documents = _counts(keys, own_answers), len(offsets) - 1
-        base = (counts[0] + 1) / (totals.n_tokens + totals.n_distinct + 1)
-        scores = left_out = log_probabilities(counts, totals)
-        if is_trained := block["role"][0].as_py() != UNSEEN:
-            left_out = log_probabilities(*_without_own(offsets, keys, counts, totals))
-        return pa.table(
-            {
-                "id": block["ids"][0].values,
-                "trains": np.full(n_documents, is_trained),
-                "n_tokens": np.diff(offsets),
-                "n_known": run_sums((counts[0] > 0).astype(np.int64), offsets),
-                "train_tokens": np.full(n_documents, totals.n_tokens),
-                "base_score": run_sums(np.log10(base), offsets),
-                "score": scores,
-                "left_out_score": left_out,
-            }
-        )
+        counts, is_trained = _counts(keys, own_answers), block["role"][0].as_py() != UNSEEN
+        firsts = np.unique(offsets[:-1] // _TOKENS_AT_ONCE, return_index=True)[1]
+        parts = []
+        for first, stop in pairwise([*firsts, len(offsets) - 1]):
+            some = ([one[offsets[first] : offsets[stop]] for one in by_order] for by_order in (keys, counts))
+            parts.append(_scores(offsets[first : stop + 1] - offsets[first], *some, is_trained, totals, weights))
+        return pa.concat_tables(parts).add_column(0, "id", block["ids"][0].values).combine_chunks()
 
     fields = "id long, trains boolean, n_tokens long, n_known long, train_tokens long"
     fields += ", base_score double, score double, left_out_score double"
@@ -282,6 +271,32 @@ def _counts(keys: list[np.ndarray], answers: pa.Table) -> list[np.ndarray]:
     return [_joined(own)[np.unique(ngrams, return_inverse=True)[1]] for own, ngrams in zip(parts, keys, strict=True)]
 
 
+def _scores(
+    offsets: np.ndarray,
+    keys: list[np.ndarray],
+    counts: list[np.ndarray],
+    is_trained: bool,
+    totals: _Totals,
+    weights: np.ndarray,
+) -> pa.Table:
+    def log_probabilities(counts: list[np.ndarray], totals: _Totals) -> np.ndarray:
+        buckets, estimates = _estimates(offsets, counts, totals)
+        return run_sums(np.log10(sum(weights[buckets, n] * one for n, one in enumerate(estimates))), offsets)
+
+    base, scores = (counts[0] + 1) / (totals.n_tokens + totals.n_distinct + 1), log_probabilities(counts, totals)
+    return pa.table(
+        {
+            "trains": np.full(len(scores), is_trained),
+            "n_tokens": np.diff(offsets),
+            "n_known": run_sums((counts[0] > 0).astype(np.int64), offsets),
+            "train_tokens": np.full(len(scores), totals.n_tokens),
+            "base_score": run_sums(np.log10(base), offsets),
+            "score": scores,
+            "left_out_score": log_probabilities(*_without_own(offsets, keys, counts, totals)) if is_trained else scores,
+        }
+    )
+
+
 def _without_own(
     offsets: np.ndarray, keys: list[np.ndarray], counts: list[np.ndarray], totals: _Totals
 ) -> tuple[list[np.ndarray], _Totals]:
