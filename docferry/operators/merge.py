@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.documents import drop_reserved, fingerprint
 from docferry.functions.schemas import field
+from docferry.operators.joins import fits_broadcast
 from docferry.operators.load import load
 from docferry.operators.stage import StageResult
 from docferry.sources.files import FileStore
@@ -45,6 +46,25 @@ class ChangeFeed:
     def is_live(self) -> Column:
         return field(self.operation) != DELETE
 
+    def setting(self, name: str) -> Column:
+        """The ``value`` that a change gives a field and the change that it is ``set_by``, or null if it gives none.
+
+        A write or a delete sets every field, and an update those that it has a value for.
+        """
+        value = field(name) if name == self.operation else F.when(self.is_live(), field(name))
+        setting = F.struct(F.struct(*map(field, self.order)).alias("set_by"), value.alias("value"))
+        return F.when((field(self.operation) != UPDATE) | value.isNotNull(), setting)
+
+    def field_settings(self, changes: DataFrame) -> DataFrame:
+        """Each write, update and delete as its key and the ``setting`` of its operation and of every field."""
+        settings = [self.setting(name).alias(name) for name in (self.operation, *self.fields)]
+        return changes.where(field(self.operation).isin(WRITE, UPDATE, DELETE)).select(field(self.key), *settings)
+
+    def snapshot_writes(self, documents: DataFrame, changes: DataFrame) -> DataFrame:
+        """``documents`` as writes of the same types as ``changes``. They have no version, so any change beats them."""
+        unversioned = {name: F.lit(None).cast(changes.schema[name].dataType) for name in self.order}
+        return documents.withColumns(unversioned | {self.operation: F.lit(WRITE)})
+
 
 Merge = Callable[[DataFrame, DataFrame, ChangeFeed], DataFrame]
 
@@ -61,6 +81,11 @@ def latest_by_key(
     )
 
 
+def last_setting(setting: Column) -> Column:
+    """The aggregate that picks a field's latest ``ChangeFeed.setting``. It may be applied in steps, and to repeats."""
+    return F.max_by(setting, setting["set_by"])
+
+
 def upsert(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> DataFrame:
     """The documents after each id's winning write or delete; any change beats what is stored.
 
@@ -79,25 +104,19 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
     Nothing is replayed step by step. A field's final value comes from the last change that sets it:
     a write or a delete always does, and an update does when it has a value for the field. Stored
     fields that the feed does not carry outlive updates, but not a write or a delete.
+
+    If the changed ids are few enough to broadcast, only their documents are shuffled; otherwise all are.
     """
     operation = field(feed.operation)
     order = F.struct(*map(field, feed.order))
-
-    def last_set(name: str) -> Column:
-        value = F.struct(F.when(feed.is_live(), field(name)).alias("value"))
-        return F.max_by(value, F.when((operation != UPDATE) | field(name).isNotNull(), order))
-
     outcome = F.struct(
         F.max_by(feed.is_live(), order).alias("is_live"),
-        F.struct(*[last_set(name).alias(name) for name in feed.fields]).alias("fields"),
+        F.struct(*[last_setting(feed.setting(name)).alias(name) for name in feed.fields]).alias("fields"),
         F.max(field(feed.version)).alias("version"),
         F.bool_or(operation != UPDATE).alias("is_replaced"),
     )
-    folded = (
-        changes.where(operation.isin(WRITE, UPDATE, DELETE))
-        .groupBy(field(feed.key))
-        .agg(outcome.alias("_change"))
-    )
+    relevant = changes.where(operation.isin(WRITE, UPDATE, DELETE))
+    folded = relevant.groupBy(field(feed.key)).agg(outcome.alias("_change"))
     new_fields = [name for name in (*feed.fields, feed.version) if name not in stored.columns]
     stored = stored.withColumns(dict.fromkeys(new_fields, F.lit(None)))
     change = F.col("_change")
@@ -110,11 +129,19 @@ def apply_changes(stored: DataFrame, changes: DataFrame, feed: ChangeFeed) -> Da
         setting = change["fields"][name]
         return F.when(setting.isNull(), field(name)).otherwise(setting["value"])
 
-    merged = stored.join(folded, feed.key, "full").where(change.isNull() | change["is_live"])
+    merged = _full_join(stored, folded, feed.key).where(change.isNull() | change["is_live"])
     values = [final(name).alias(name) for name in stored.columns if name != feed.key]
     return merged.select(field(feed.key), *values)
 
 
+def _full_join(stored: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    ids = changed.select(field(key))
+    if not fits_broadcast(ids):
+        return stored.join(changed, key, "full")
+    touched, untouched = (stored.join(F.broadcast(ids), key, how) for how in ("semi", "anti"))
+    return touched.join(changed, key, "full").unionByName(untouched, allowMissingColumns=True)
+
+
 def merge_into(store: FileStore, index: str, changes: DataFrame, feed: ChangeFeed, merge: Merge = upsert) -> None:
     """Rewrite an index by ``upsert`` or ``apply_changes``. A failure loses nothing, and appends meanwhile stay."""
     store.rewrite(index, lambda stored: merge(stored, store.as_stored(changes), feed))

@@ -13,7 +13,7 @@ from docferry.operators.lookup import enrich, prepare_lookup
 from docferry.operators.merge import ChangeFeed, apply_changes, load_by_content, upsert
 from docferry.operators.retention import mark_expired
 from docferry.session import session_settings
-from tests.support import assert_same_rows, physical_plan, records, table_records
+from tests.support import assert_same_rows, physical_plan, records, shuffled_rows, table_records
 
 FEED = ChangeFeed(["colour", "size"])
 STORED = "doc_id long, colour string, size int"
@@ -68,6 +68,20 @@ def test_fields_that_only_one_side_has_survive_an_update(spark):
     )
 
 
+def test_a_small_feed_of_updates_does_not_shuffle_the_index_and_a_large_one_is_not_broadcast(spark, monkeypatch):
+    stored = [(doc_id or None, "red", 1) for doc_id in range(2_000)]
+    changes = [(1, 1, "update", 7, None, 2), (1, 2, "delete", 8, None, None), (1, 3, "update", 5_000, "blue", None)]
+    sides = spark.createDataFrame(stored, STORED), spark.createDataFrame(changes, CHANGES)
+    expected, merged = replay(stored, changes, {"update", "delete"}), apply_changes(*sides, FEED)
+    assert_same_rows(merged, expected)
+    assert max(shuffled_rows(merged)) <= len(changes)
+
+    monkeypatch.setattr("docferry.operators.merge.fits_broadcast", lambda rows: False)
+    merged = apply_changes(*sides, FEED)
+    assert "Broadcast" not in physical_plan(merged)
+    assert_same_rows(merged, expected)
+
+
 def test_a_failed_merge_loses_no_document(spark, store):
     load(store, spark.createDataFrame([(1, "red", 1)], STORED), "docs")
     feed = spark.createDataFrame([(1, 1, "index", 1, "blue", 2)], CHANGES)
