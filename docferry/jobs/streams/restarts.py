@@ -17,7 +17,7 @@ from docferry.operators.load import load
 from docferry.operators.merge import ChangeFeed
 from docferry.session import materialize, report_table, scratch_folder, session_settings
 from docferry.sources.files import FileStore
-from docferry.streaming.change_log import UpsertIndex
+from docferry.streaming.change_log import PatchedIndex, UpsertIndex
 from docferry.streaming.reports import counting_input
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP, state_partitions_for
 from docferry.streaming.sources import LandingFolder, Portions
@@ -33,9 +33,9 @@ def _deliveries(rows: DataFrame, arrival: str, cut: datetime = FIRST_STOP) -> li
     return [rows.where(is_early), rows.where(~is_early)]
 
 
-def _upsert_index(store: FileStore, feed: DataFrame) -> UpsertIndex:
+def _upsert_index(store: FileStore, feed: DataFrame, kind: type[UpsertIndex] = UpsertIndex) -> UpsertIndex:
     n_buckets = state_partitions_for(store.spark, partition_count(feed))
-    return UpsertIndex(store, "records", ChangeFeed(CHANGED_FIELDS), n_buckets=n_buckets)
+    return kind(store, "records", ChangeFeed(CHANGED_FIELDS), n_buckets=n_buckets)
 
 
 def stream_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +88,28 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.documents()
 
 
+def stream_partial_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep an index current from the whole feed, field-level updates included, and backfill it afterwards.
+
+    The stream starts first, and the snapshot of the source lands between its two runs. It fills in only the
+    fields that no change has set, and brings back no deleted document. Reading the index shuffles nothing.
+    """
+    store = open_store(spark, data_dir)
+    feed = store.read("doc_changes")
+    index = _upsert_index(store, feed, PatchedIndex)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
+
+    def catch_up(arrivals: DataFrame) -> None:
+        landing.deliver(arrivals)
+        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
+
+    before_stop, after_stop = _deliveries(feed, "arrived_ts")
+    catch_up(before_stop)
+    index.append(index.feed.snapshot_writes(store.read("source_rows"), feed))
+    catch_up(after_stop)
+    return index.documents()
+
+
 def stream_bucket_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the buckets of an index that a stream keeps current, after each of two runs, and count its documents.
 

@@ -18,12 +18,12 @@ from docferry.errors import IndexChangedError
 from docferry.functions.schemas import field, quoted, view_identifier
 from docferry.operators.joins import fits_broadcast
 from docferry.operators.load import load
-from docferry.operators.merge import ChangeFeed, latest_by_key, not_yet_stored
+from docferry.operators.merge import DELETE, ChangeFeed, last_setting, latest_by_key, not_yet_stored
 from docferry.operators.stage import StageResult
 from docferry.session import materialize
 from docferry.sources.buckets import Buckets, bucket_of_document
 from docferry.sources.files import APPEND, REWRITE, FileStore, Load, load_of_document
-from docferry.sources.store import OutputMode
+from docferry.sources.store import OutputMode, SaveMode
 from docferry.streaming.sinks import REVISION, label_prefix
 
 MAX_LOADS = 64
@@ -127,6 +127,10 @@ class BucketedIndex(KeyedIndex):
         settings = {"state_partitions": self.n_buckets} | settings
         return load(self._home, source, self.name, output_mode=output_mode, each_batch=step, **settings)
 
+    def append(self, rows: DataFrame) -> StageResult:
+        """Add a batch, such as a backfill, in the same buckets, so that reads still need no shuffle."""
+        return load(self._home, self.merge(rows), self.name, save_mode=SaveMode.APPEND)
+
     def documents(self) -> DataFrame:
         """Only the buckets that were touched since they were last compacted are merged."""
         loads = self.store.current(self.name)
@@ -217,7 +221,11 @@ class UpsertIndex:
 
     def follow(self, changes: DataFrame, **settings: Any) -> StageResult:
         """Start merging a stream of changes; ``settings`` are those of ``load``."""
-        return self._log.follow(self.feed.whole_document_changes(changes), **settings)
+        return self._log.follow(self._entries(changes), **settings)
+
+    def append(self, changes: DataFrame) -> StageResult:
+        """Merge a batch of changes between two runs of the stream, such as the ``snapshot_writes`` of a backfill."""
+        return self._log.append(self._entries(changes))
 
     def documents(self) -> DataFrame:
         return self._log.documents().where(self.feed.is_live()).drop(self.feed.operation)
@@ -226,6 +234,38 @@ class UpsertIndex:
         """Keep only each id's winning change, which may be the marker of a delete."""
         self._log.compact()
 
+    def _entries(self, changes: DataFrame) -> DataFrame:
+        return self.feed.whole_document_changes(changes)
+
+
+@dataclass(frozen=True)
+class PatchedIndex(UpsertIndex):
+    """An ``UpsertIndex`` that also takes updates, which set only the fields that they have values for.
+
+    Every field is stored with the version that set it, and has its own winner. So an update may arrive before
+    the write that it amends, or twice, or after a compaction, and no trigger has to read the stored document.
+    An update creates a document that is absent or deleted; the fields from before the delete stay gone.
+    """
+
+    @property
+    def _log(self) -> BucketedIndex:
+        return _FieldLog(self.store, self.name, [self.feed.key], max_loads=self.max_loads, n_buckets=self.n_buckets)
+
+    def documents(self) -> DataFrame:
+        """Each live document's key, the version and position of its latest change, and its fields."""
+        latest, values = field(self.feed.operation), [field(name)["value"].alias(name) for name in self.feed.fields]
+        order = [latest["set_by"][name].alias(name) for name in self.feed.order]
+        return self._log.documents().where(latest["value"] != DELETE).select(field(self.feed.key), *order, *values)
+
+    def _entries(self, changes: DataFrame) -> DataFrame:
+        return self.feed.field_settings(changes)
+
+
+class _FieldLog(BucketedIndex):
+    def merge(self, rows: DataFrame) -> DataFrame:
+        winners = [last_setting(field(name)).alias(name) for name in rows.columns if name not in self.keys]
+        return rows.groupBy(*map(field, self.keys)).agg(*winners)
+
 
 def load_once_per_id(
     store: FileStore, source: str | DataFrame, index: str, id_column: str, **settings: Any

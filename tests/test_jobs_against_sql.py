@@ -21,6 +21,7 @@ SPECIAL_WHEN_EMPTY = [
     "load_verify_job",
     "monthly_index_load",
     "option_passthrough",
+    "partial_update_load",
     "root_routing_load",
     "roundtrip_except",
     "stream_bucket_compaction",
@@ -28,6 +29,7 @@ SPECIAL_WHEN_EMPTY = [
     "stream_dedup_load",
     "stream_load_job",
     "stream_monthly_load",
+    "stream_partial_update",
     "stream_quarantine_load",
     "stream_session_load",
     "stream_update",
