@@ -6,30 +6,22 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
-from tokenizers import Tokenizer
 
 from docferry.functions.schemas import field
-from docferry.llm.arrays import binary_runs, offsets_of, ranges, split_words, text_slices
+from docferry.llm.arrays import binary_runs, offsets_of, ranges, text_slices
 from docferry.llm.columns import spare_name, text_of
+from docferry.llm.encoding import TextEncoder
 from docferry.llm.tables import save
 from docferry.operators.joins import share_of
 
 SLICE_BYTES, SLICE_ROWS = 4 << 20, 10_000
-# A worker forgets the words that it has tokenized once there are this many.
-REMEMBERED_WORDS = 2_000_000
-_WORDS_PER_CALL = 128
-# A control character that is put between words, to see where the ids of each end.
-_DIVIDER = "\x01"
-_PROBE = "It's  a\tProbe,\n\nin 2 lines. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -153,57 +145,3 @@ class BestFit:
 
 def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
-
-
-class TextEncoder:
-    """A tokenizer that, if it drops white space, is asked only once about each distinct word."""
-
-    def __init__(self, definition: str) -> None:
-        # Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._divider, whole, *words = self._encode([_DIVIDER, _PROBE, *_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the offsets of the texts in them."""
-        if not self._by_word:
-            encoded = self._encode(texts.to_pylist())
-            return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of([len(ids) for ids in encoded])
-        if len(self._known) > REMEMBERED_WORDS:
-            self._forget()
-        words = split_words(texts)
-        vocabulary = words.vocabulary.cast(pa.large_string())
-        # The small side is hashed and the large one looked up, which is much the cheaper way round.
-        places, entries = pc.index_in(self._known, vocabulary).fill_null(-1).to_numpy(), np.full(len(vocabulary), -1)
-        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._known) + np.arange(len(new))
-        self._learn(vocabulary.take(new))
-        starts, lengths = offsets_of(self._lengths)[entries][words.codes], self._lengths[entries][words.codes]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets]
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: pa.Array) -> None:
-        listed = words.to_pylist()
-        parts = (self._encode_words(listed[at : at + _WORDS_PER_CALL]) for at in range(0, len(listed), _WORDS_PER_CALL))
-        ids, lengths = map(np.concatenate, zip((self._ids, self._lengths), *parts, strict=True))
-        self._known, self._ids, self._lengths = pa.concat_arrays([self._known, words]), ids, lengths
-
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words and how many each has. One call is cheapest, unless a word mimics the divider."""
-        ids = np.array(self._encode(["".join(f"{word} {_DIVIDER} " for word in words)])[0], "<u4")
-        ends = np.flatnonzero(ids == self._divider[0]) if len(self._divider) == 1 else ()
-        if len(ends) == len(words):
-            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        each = self._encode(words)
-        return np.fromiter(chain.from_iterable(each), "<u4"), np.array([len(own) for own in each])
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
