@@ -60,8 +60,8 @@ def buckets_among(file_names: Iterable[str]) -> set[int]:
 
 
 def bucket_of_document() -> Column:
-    """For rows read from bucketed files, their bucket. A filter on it leaves the other files unopened."""
-    return F.substring_index(F.substring_index("_metadata.file_name", "_", -1), ".", 1).cast("int")
+    """For rows read from bucketed files, their bucket, or else null. A filter on it leaves other files unopened."""
+    return F.substring_index(F.substring_index("_metadata.file_name", "_", -1), ".", 1).try_cast("int")
 
 
 @contextmanager

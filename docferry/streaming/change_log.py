@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.errors import IndexChangedError
+from docferry.errors import IndexChangedError, IndexNotFoundError
 from docferry.functions.schemas import field, quoted, view_identifier
 from docferry.operators.joins import fits_broadcast
 from docferry.operators.load import load
@@ -28,6 +28,8 @@ from docferry.streaming.sinks import REVISION, label_prefix
 
 MAX_LOADS = 64
 N_BUCKETS = 16
+# What the label of a compaction begins with. Such a rewrite changes no document.
+COMPACTED = "merged-"
 
 
 @dataclass(frozen=True)
@@ -84,7 +86,7 @@ class MergedIndex(ABC):
     @property
     def _label(self) -> str:
         """Marks the loads that are known to hold one row for each of these keys."""
-        return f"merged-{zlib.crc32(repr(list(self.keys)).encode())}"
+        return f"{COMPACTED}{zlib.crc32(repr(list(self.keys)).encode())}"
 
     def _merge_changed(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Merge the rows whose key is among ``changes``. The others pass without a shuffle."""
@@ -127,15 +129,15 @@ class BucketedIndex(KeyedIndex):
         settings = {"state_partitions": self.n_buckets} | settings
         return load(self._home, source, self.name, output_mode=output_mode, each_batch=step, **settings)
 
-    def append(self, rows: DataFrame) -> StageResult:
-        """Add a batch, such as a backfill, in the same buckets, so that reads still need no shuffle."""
-        return load(self._home, self.merge(rows), self.name, save_mode=SaveMode.APPEND)
+    def append(self, rows: DataFrame, label: str | None = None) -> StageResult:
+        """Add a batch, such as a backfill, in the same buckets. One whose ``label`` was seen before is skipped."""
+        return load(self._home, self.merge(rows), self.name, save_mode=SaveMode.APPEND, label=label)
 
     def documents(self) -> DataFrame:
         """Only the buckets that were touched since they were last compacted are merged."""
         loads = self.store.current(self.name)
         if not self._home.is_bucketed(self.name, loads):
-            return super().documents()
+            return self.merge(self._unhidden(loads)).drop(REVISION) if self._layers(loads) else super().documents()
         rows, layers = self._home.read_loads(self.name, loads), self._layers(loads)
         if not layers:
             return self.merge(rows).drop(REVISION)
@@ -152,8 +154,10 @@ class BucketedIndex(KeyedIndex):
         before it. It absorbs the latest of these if it hides them whole, or if there are ``max_loads``.
         """
         loads = self.store.current(self.name)
+        if not loads:
+            raise IndexNotFoundError(f"no index {self.name} under {self.store.root}")
         if not self._home.is_bucketed(self.name, loads):
-            self._home.rewrite(self.name, self.merge, label=self._layer_label)
+            self._home.replace_loads(self.name, 0, loads, self.merge(self._unhidden(loads)), self._layer_label)
             return
         layers = self._layers(loads)
         first, touched = len(layers), self._touched(loads[len(layers) :])
@@ -184,10 +188,25 @@ class BucketedIndex(KeyedIndex):
         self, rows: DataFrame, loads: Sequence[Load], layers: Sequence[set[int]], buckets: Collection[int]
     ) -> DataFrame:
         """The rows of ``buckets``, each from its latest layer on. All other files stay unopened."""
-        latest = {bucket: place for place, own in enumerate(layers) for bucket in own}
+        latest = _latest_layers(layers)
         firsts = [latest.get(bucket, 0) if bucket in buckets else len(loads) for bucket in range(self.n_buckets)]
-        first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<int>"), bucket_of_document())
-        return rows.where(F.array_position(F.lit([load.folder for load in loads]), load_of_document()) > first)
+        return _from_loads_on(rows, loads, firsts)
+
+    def _unhidden(self, loads: Sequence[Load]) -> DataFrame:
+        """All rows that no later layer hides, whatever the layout of the layers and of the loads after them."""
+        latest = _latest_layers(self._layers(loads))
+        firsts = [latest.get(bucket, 0) for bucket in range(max(latest, default=0) + 1)]
+        return _from_loads_on(self.store.read_loads(self.name, loads), loads, firsts)
+
+
+def _latest_layers(layers: Sequence[set[int]]) -> dict[int, int]:
+    return {bucket: place for place, own in enumerate(layers) for bucket in own}
+
+
+def _from_loads_on(rows: DataFrame, loads: Sequence[Load], firsts: Sequence[int]) -> DataFrame:
+    """The rows of each bucket from the load at place ``firsts[bucket]`` on, and all rows outside these buckets."""
+    first = F.zeroifnull(F.get(F.from_json(F.lit(json.dumps(firsts)), "array<int>"), bucket_of_document()))
+    return rows.where(F.array_position(F.lit([load.folder for load in loads]), load_of_document()) > first)
 
 
 @dataclass(frozen=True)
@@ -199,6 +218,21 @@ class SummedIndex(MergedIndex):
         return rows.groupBy(*map(field, self.keys)).agg(*totals)
 
 
+@dataclass(frozen=True)
+class BucketedSums(SummedIndex, BucketedIndex):
+    """Running totals for any number of keys: the stream has no state, and a read has no shuffle.
+
+    Each batch is summed by key and stored in the buckets once, however often it is replayed. A total is null
+    until its key has had a value, and the null key is a key like any other.
+    """
+
+    def follow(self, source: str | DataFrame, output_mode: str = OutputMode.APPEND, **settings: Any) -> StageResult:
+        """Start adding up a stream of amounts; ``settings`` are those of ``load``."""
+        if OutputMode(output_mode) != OutputMode.APPEND:
+            raise ValueError(f"a stream in {output_mode} mode repeats its totals, which must not be added up again")
+        return super().follow(source, output_mode, **settings)
+
+
 @dataclass(frozen=True)
 class UpsertIndex:
     """An index kept current from a stream of whole-document writes and deletes.
@@ -214,10 +248,14 @@ class UpsertIndex:
     max_loads: int = MAX_LOADS
     n_buckets: int = N_BUCKETS
 
+    @property
+    def keys(self) -> list[str]:
+        return [self.feed.key]
+
     @property
     def _log(self) -> BucketedIndex:
         layout = {"max_loads": self.max_loads, "n_buckets": self.n_buckets}
-        return BucketedIndex(self.store, self.name, [self.feed.key], self.feed.order, **layout)
+        return BucketedIndex(self.store, self.name, self.keys, self.feed.order, **layout)
 
     def follow(self, changes: DataFrame, **settings: Any) -> StageResult:
         """Start merging a stream of changes; ``settings`` are those of ``load``."""
@@ -249,7 +287,7 @@ class PatchedIndex(UpsertIndex):
 
     @property
     def _log(self) -> BucketedIndex:
-        return _FieldLog(self.store, self.name, [self.feed.key], max_loads=self.max_loads, n_buckets=self.n_buckets)
+        return _FieldLog(self.store, self.name, self.keys, max_loads=self.max_loads, n_buckets=self.n_buckets)
 
     def documents(self) -> DataFrame:
         """Each live document's key, the version and position of its latest change, and its fields."""
