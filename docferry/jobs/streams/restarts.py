@@ -14,13 +14,15 @@ from docferry.jobs.workspace import CHANGED_FIELDS, catching_up, open_store, vie
 from docferry.operators.distribute import partition_count
 from docferry.operators.extract import extract
 from docferry.operators.load import load
-from docferry.operators.merge import ChangeFeed
+from docferry.operators.merge import DELETE, UPDATE, WRITE, ChangeFeed
 from docferry.session import materialize, report_table, scratch_folder, session_settings
 from docferry.sources.files import FileStore
-from docferry.streaming.change_log import PatchedIndex, UpsertIndex
+from docferry.streaming.change_log import BucketedSums, PatchedIndex, UpsertIndex
+from docferry.streaming.derived import DerivedTotals
 from docferry.streaming.reports import counting_input
 from docferry.streaming.sinks import UNTIL_CAUGHT_UP, state_partitions_for
 from docferry.streaming.sources import LandingFolder, Portions
+from docferry.streaming.versions import changes_between, version_of
 
 FIRST_STOP = datetime(2025, 4, 1, tzinfo=UTC)
 LATER_DELIVERY = datetime(2025, 6, 1, tzinfo=UTC)
@@ -129,6 +131,60 @@ def stream_bucket_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs[0].unionByName(runs[1]).groupBy("run_no", "tenant_id").agg(*totals)
 
 
+def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's changes by kind, from a stream without state, across a stop and a compaction.
+
+    A batch stores only its own share of the totals, in buckets by id, so reading them shuffles nothing.
+    """
+    store = open_store(spark, data_dir)
+    feed = store.read("doc_changes").select("doc_id", "op_type", "integer_datum", "arrived_ts")
+    totals = BucketedSums(store, "activity", ["doc_id"], n_buckets=state_partitions_for(spark, partition_count(feed)))
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
+    counts = [(F.col("op_type") == kind).cast("long").alias(f"n_{kind}") for kind in (WRITE, UPDATE, DELETE)]
+    for arrivals in _deliveries(feed, "arrived_ts", LATER_DELIVERY):
+        if store.exists(totals.name):
+            totals.compact()
+        landing.deliver(arrivals)
+        amounts = landing.stream().select("doc_id", *counts, F.col("integer_datum").alias("integer_sum"))
+        totals.follow(amounts, **catching_up(store, totals.name)).wait()
+    return totals.documents()
+
+
+def index_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that a stream's second run created, updated or deleted, for those who copy the index onwards.
+
+    These are net changes. Redelivered and outdated writes do not show, nor does a document that came and went.
+    """
+    store = open_store(spark, data_dir)
+    feed, versions = store.read("doc_changes"), []
+    index = _upsert_index(store, feed)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
+    for arrivals in _deliveries(feed, "arrived_ts", LATER_DELIVERY):
+        landing.deliver(arrivals)
+        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
+        versions.append(version_of(index))
+    old_values = [F.col("before")[name].alias(f"old_{name}") for name in ("doc_version", "tenant_id")]
+    return changes_between(index, *versions).select("key.doc_id", "change", *old_values, "after.*")
+
+
+def stream_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each tenant's number of live documents and their totals current, as a stream writes and deletes them.
+
+    After each run, only the documents that it changed are taken out of the totals and put in anew.
+    """
+    store = open_store(spark, data_dir)
+    feed = store.read("doc_changes")
+    index = _upsert_index(store, feed)
+    amounts = {"integer_sum": F.col("integer_datum"), "text_bytes": F.octet_length("string_datum")}
+    totals = DerivedTotals(index, "tenant-usage", {"tenant_id": F.col("tenant_id")}, amounts, n_buckets=1)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"), feed.schema)
+    for arrivals in _deliveries(feed, "arrived_ts", LATER_DELIVERY):
+        landing.deliver(arrivals)
+        index.follow(landing.stream(), **catching_up(store, index.name)).wait()
+        totals.refresh()
+    return totals.documents()
+
+
 def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed a month at a time, without its no-ops, and return the load's own report of each batch.
 

@@ -16,6 +16,7 @@ SPECIAL_WHEN_EMPTY = [
     "dataset_diff",
     "drift_range_audit",
     "incremental_load",
+    "index_change_capture",
     "index_export_job",
     "index_lineage",
     "load_verify_job",
@@ -31,7 +32,9 @@ SPECIAL_WHEN_EMPTY = [
     "stream_monthly_load",
     "stream_partial_update",
     "stream_quarantine_load",
+    "stream_running_totals",
     "stream_session_load",
+    "stream_summary_refresh",
     "stream_update",
     "stream_window_rollup",
     "stream_write_delete_match",
