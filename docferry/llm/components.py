@@ -15,18 +15,21 @@ from docferry.operators.joins import join_summary, summarise
 
 # Given the payloads of a tile, a function that tells which of ``others`` match member ``probe``.
 Matcher = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# So many links take 4 MB, and a task joins them in less time than it takes to start a pass of shuffles.
+LINKS_PER_TASK = 250_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links ``id, root`` to one row ``id, root`` for each node that is not its component's smallest.
 
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star.
     The number of passes grows with the logarithm of a component's size, not with its diameter. Both
-    steps are salted, so a node may have any share of the links.
+    steps are salted, so a node may have any share of the links. Once no more than ``links_per_task``
+    are left, a task finishes them without further shuffles, with the same result.
     """
     ordered = links.select(F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root"))
     links = save(ordered.where("id != root").distinct())
-    while True:
+    while links.count() > links_per_task:
         both_ways = links.union(links.select("root", "id")).toDF("node", "neighbour")
         nodes = summarise(both_ways, "node", "neighbour", least=F.min("neighbour"), degree=F.count("*"))
         if not nodes.where("least < node AND degree > 1").count():
@@ -40,6 +43,22 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.col("least").alias("root"),
         )
         links = save(small.distinct())
+    return save(links.coalesce(1).mapInArrow(_stars, "id long, root long"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hang each tree under the smallest that it is linked with and flatten it, until no link joins two trees."""
+    ends = [np.array([batch["id"], batch["root"]], np.int64) for batch in batches]
+    nodes, codes = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    roots, pairs = np.arange(len(nodes)), codes.reshape(2, -1)
+    while pairs.size:
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        pairs = roots[pairs]
+        pairs = pairs[:, pairs[0] != pairs[1]]
+    linked = nodes != nodes[roots]
+    yield pa.record_batch({"id": nodes[linked], "root": nodes[roots[linked]]})
 
 
 def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
@@ -60,7 +79,7 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matcher: Matcher
     links, split = settled.select("id", "root"), settled.where("blocks > 1")
     if split.isEmpty():
         return links
-    return links.union(_link_strays(split, payloads, matcher, block_weight))
+    return links.union(link_strays(split, payloads, matcher, block_weight))
 
 
 def seat_in_blocks(members: DataFrame) -> DataFrame:
@@ -70,7 +89,11 @@ def seat_in_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("leads", leads).withColumn("block", F.explode(blocks))
 
 
-def _link_strays(split: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def link_strays(split: DataFrame, payloads: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+    """Links from testing those outside each group's largest component against all of its members.
+
+    ``split`` has ``group, id, weight, blocks`` and the ``root`` that each member is known to be connected with.
+    """
     parts = split.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "root"))
     stray_blocks = F.ceil((F.sum("weight") - largest["weight"]) / block_weight)

@@ -1,9 +1,11 @@
 """Breaking up large clusters of suspects, such as the pages of one template, without losing a link.
 
-Each member is compared with a few anchors of its cluster, which settles true near copies. Its shingles are
-then ordered by how many anchors have them, so the template comes last. Two sets can only be similar enough
-if they share a shingle early in that order, with enough left behind it in both (Xiao et al., 2008). Pages
-that have only their template in common fail this test, and are never compared.
+Each member is compared with a few anchors of its cluster, the most central among them, which settles true near
+copies. If only a few strays are left, they are compared with all the others, and the cluster is done.
+
+Otherwise each member's shingles are ordered by how many anchors have them, so the template comes last. Two sets
+can only be similar enough if they share a shingle early in that order, with enough left behind it in both (Xiao
+et al., 2008). Pages that have only their template in common fail this test, and are never compared.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.arrays import offsets_of, ranges
-from docferry.llm.components import Matcher, connected_components, merge_matches, seat_in_blocks
+from docferry.llm.components import Matcher, connected_components, link_strays, merge_matches, seat_in_blocks
 from docferry.llm.odd_sketches import shingle_sets
 from docferry.llm.tables import save
 from docferry.operators.joins import join_summary, summarise
@@ -39,12 +41,14 @@ def break_up_crowds(
 ) -> tuple[list[DataFrame], DataFrame]:
     """Tables of links ``id, root``, and smaller groups within which all other links of the given groups lie.
 
-    ``members`` has ``id, group, weight`` and ``texts`` has ``id, payload``. A group of up to ``max_size``
-    stays as it is, and so does a larger one in which nearly all might really be similar.
+    ``members`` has ``id, group, weight, centrality`` and ``texts`` has ``id, payload``. A group of up to
+    ``max_size`` stays as it is, and so does a larger one in which nearly all might really be similar.
     """
     links, small, n_pairs = [], [], math.inf
     # Among pages of one template, the shortest is the most similar to all others.
-    anchors = [F.struct("weight", "id"), *(F.xxhash64("id", F.lit(number)) for number in range(N_RANDOM_ANCHORS))]
+    # Among edited copies, it is the one closest to their original.
+    anchors = [F.struct("weight", "id"), F.struct(-F.col("centrality"), "id")]
+    anchors += [F.xxhash64("id", F.lit(number)) for number in range(N_RANDOM_ANCHORS)]
     layout = {
         "size": F.count("*"),
         "blocks": F.ceil(F.sum("weight") / block_weight),
@@ -60,9 +64,16 @@ def break_up_crowds(
         seats = seat_in_blocks(placed.where("size IS NOT NULL").join(texts, "id"))
         probed = save(_probe(seats, matcher, shingle_words, min_percent))
         links.append(probed.select("id", "root"))
-        parts = connected_components(_possible_links(probed, min_percent))
+        strays = save(_count_strays(probed))
+        few, many = strays.where(F.col("strays") <= max_size), strays.where(F.col("strays") > max_size)
+        if not few.isEmpty():
+            nearly_settled = join_summary(probed.drop("prefix"), few, "group", "id")
+            links.append(link_strays(nearly_settled, texts, matcher, block_weight))
+        if many.isEmpty():
+            return links, save(reduce(DataFrame.unionByName, small))
+        parts = connected_components(_possible_links(join_summary(probed, many, "group", "id"), min_percent))
         regrouped = parts.union(parts.select("root", "root").distinct()).toDF("id", "group")
-        members = save(regrouped.join(members.select("id", "weight"), "id"))
+        members = save(regrouped.join(members.drop("group"), "id"))
 
 
 def _probe(seats: DataFrame, matcher: Matcher, shingle_words: int, min_percent: int) -> DataFrame:
@@ -78,13 +89,25 @@ def _probe(seats: DataFrame, matcher: Matcher, shingle_words: int, min_percent:
         sizes, of_anchors = np.diff(offsets), np.sort(shingles[: offsets[n_anchors]])
         holders = np.searchsorted(of_anchors, shingles, "right") - np.searchsorted(of_anchors, shingles)
         ordered = shingles[np.lexsort((holders, np.repeat(np.arange(len(sizes)), sizes)))].view(np.int64)
-        lengths = np.minimum(sizes * (100 - min_percent) // 100 + 1, sizes)
+        # No partner is smaller than the shortest anchor, so each link needs at least this many shingles in common.
+        needed = -(-min_percent * (sizes + sizes.min()) // (100 + min_percent))
+        lengths = np.minimum(np.minimum(sizes * (100 - min_percent) // 100, sizes - needed) + 1, sizes)
         early = ordered[ranges(offsets[:-1], lengths)]
         prefixes = pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), early)
-        return pa.table({"group": block["group"], "id": block["id"], "root": roots, "size": sizes, "prefix": prefixes})
+        carried = {name: block[name] for name in ("group", "id", "weight", "blocks")}
+        return pa.table({**carried, "root": roots, "size": sizes, "prefix": prefixes})
+
+    blocks = seats.select("group", "block", "id", "weight", "blocks", "leads", "payload").groupBy("group", "block")
+    schema = "group long, id long, weight long, blocks long, root long, size long, prefix array<long>"
+    return blocks.applyInArrow(probe, schema)
+
 
-    blocks = seats.select("group", "block", "id", "leads", "payload").groupBy("group", "block")
-    return blocks.applyInArrow(probe, "group long, id long, root long, size long, prefix array<long>")
+def _count_strays(probed: DataFrame) -> DataFrame:
+    """A summary of the groups that are still in several parts, with how many ``strays`` lie outside the largest."""
+    parts = probed.groupBy("group", "root").count()
+    groups = parts.groupBy("group").agg((F.sum("count") - F.max("count")).alias("strays"))
+    # Crowds are few, so each is simply copied for every salt.
+    return groups.where("strays > 0").withColumn("salts", F.lit(-1).cast("long"))
 
 
 def _possible_links(probed: DataFrame, min_percent: int) -> DataFrame:

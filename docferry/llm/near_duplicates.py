@@ -81,7 +81,10 @@ def group_near_duplicates(
     suspects = connected_components(_suspicions(buckets, originals, similarity))
 
     clusters = suspects.union(suspects.select("root", "root").distinct()).toDF("id", "group")
-    clusters = save(clusters.join(originals.select("id", F.col("n_shingles").alias("weight")), "id"))
+    weights = originals.select("id", F.col("n_shingles").alias("weight"))
+    # The fuller a document's buckets, the more similar it is to the others on average.
+    centralities = buckets.groupBy("id").agg(F.sum("size").alias("centrality"))
+    clusters = save(clusters.join(weights, "id").join(centralities, "id"))
     # The suspects grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
     full_texts = save(texts.join(clusters.hint("shuffle_hash"), "id", "semi").withColumnRenamed("text", "payload"))
     links = _confirmed_links(clusters, full_texts, similarity)

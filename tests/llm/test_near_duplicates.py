@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docferry.llm import near_duplicates, odd_sketches, queries
+from docferry.llm import crowds, near_duplicates, odd_sketches, queries
 from docferry.llm.components import connected_components
 from docferry.llm.near_duplicates import Similarity, group_near_duplicates
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_ascii, prose, with_clashing_columns, words
@@ -111,6 +111,21 @@ def test_breaking_up_pages_of_unequal_lengths_around_the_threshold_loses_no_link
     assert_same_rows(found, brute_force(dict(enumerate(texts))))
 
 
+def test_edited_copies_are_settled_through_their_original_without_listing_their_shingles(spark, monkeypatch):
+    """Each copy is linked with the original and hardly with another copy. Each offshoot is linked with its copy."""
+    original = numbered_words(0, 150).split()
+
+    def changed(own, places, mark):
+        return [f"{mark}-{place}" if place in places else word for place, word in enumerate(own)]
+
+    copies = [changed(original, random.Random(n).sample(range(10, 140, 5), 4), f"c{n}") for n in range(300)]
+    offshoots = [changed(copies[n], [4, 145], f"o{n}") for n in range(5)]
+    texts = [" ".join(own) for own in (*copies[:150], original, *copies[150:], *offshoots)]
+    monkeypatch.setattr(crowds, "_possible_links", lambda *_: pytest.fail("the shingles of a crowd were listed"))
+    found = group_near_duplicates(documents(spark, texts), similarity=Similarity(shingles_per_block=10_000))
+    assert_same_rows(found, [(number, 146, 0, number == 0) for number in range(len(texts))])
+
+
 def test_null_and_repeated_ids(spark):
     first, second = prose(1), prose(2)
     docs = documents(spark, [first, first, first, second, second, first], [None, 5, 5, 5, 7, 9])
@@ -143,3 +158,15 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     root = smallest_reachable(links)
     expected = [(node, root(node)) for node in {node for link in links for node in link} if root(node) != node]
     assert_same_rows(connected_components(spark.createDataFrame(links, "id long, root long")), expected)
+
+
+@pytest.mark.parametrize("links_per_task", [0, 280, 1_000])
+def test_components_are_the_same_wherever_the_shuffles_end(spark, links_per_task):
+    chance = random.Random(3)
+    chain = chance.sample(range(-100, 0), 100)
+    links = [*zip(chain, chain[1:], strict=False), *((900, leaf) for leaf in range(800, 899))]
+    links += [(chance.randrange(60), chance.randrange(60)) for _ in range(150)]
+    root = smallest_reachable(links)
+    expected = [(node, root(node)) for node in {node for link in links for node in link} if root(node) != node]
+    found = connected_components(spark.createDataFrame(links, "id long, root long"), links_per_task)
+    assert_same_rows(found, expected)
