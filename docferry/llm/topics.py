@@ -5,7 +5,7 @@ What the texts of a language have in common is taken out first, so that the topi
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.schemas import field
-from docferry.llm.arrays import hash_strings, split_words, text_slices
+from docferry.llm.arrays import binary_runs, bytes_of, hash_strings, offsets_of, split_words, text_slices
 from docferry.llm.columns import text_of, with_fields
+from docferry.llm.tables import save, with_rank
 
 N_DIMENSIONS = 512
 # Shorter words, in bytes, are mostly function words.
 MIN_TERM_BYTES = 5
-# The sampled texts that it takes for a topic, or for a language to get a baseline of its own.
+# The texts that it takes for a topic, or for a language to get a baseline of its own.
 MIN_TEXTS = 32
 SLICE_BYTES, SLICE_ROWS = 1 << 21, 2_048
 N_STARTS, N_STEPS = 4, 15
+# A saved vector is a run of these, one for each slot that is not zero. So many are unpacked at a time.
+TERM = np.dtype([("slot", "<u2"), ("weight", "<f4")])
+DENSE_ROWS = 128
 
 
 @dataclass(frozen=True)
@@ -36,41 +40,36 @@ class Topics:
 
     def distinctive(self, vectors: np.ndarray, languages: Sequence[str | None]) -> np.ndarray:
         """What is left across the baseline. The part along it grows with a text's length, whatever its subject."""
-        common = _unit(np.array([self.baselines.get(language, self.baselines[None]) for language in languages]))
-        return vectors - (vectors * common).sum(axis=1, keepdims=True) * common
+        names, codes = _numbered(languages)
+        common = _unit(np.array([self.baselines.get(name, self.baselines[None]) for name in names]))[codes]
+        common *= np.einsum("ij,ij->i", vectors, common)[:, None]
+        return np.subtract(vectors, common, out=common)
 
 
 def fit_topics(
-    docs: DataFrame,
-    id: str = "doc_id",
-    text: str = "text",
-    lang: str = "lang",
-    n_topics: int = 8,
-    max_examples: int = 4_096,
+    docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang", n_topics: int = 8
 ) -> Topics:
-    """Learn up to ``n_topics`` from a sample of at most ``max_examples`` whole texts, chosen by a hash of the id.
+    """Learn up to ``n_topics`` from all texts, each read whole. The ids only decide where the search starts.
+
+    The texts are read once, and their sparse vectors saved. Each step is a pass of the executors over all of those,
+    from which the driver gets one vector for each language or topic.
 
     A null text is an empty one, and other columns are ignored. A small or empty table gets fewer topics, at least one.
     """
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, SLICE_BYTES, SLICE_ROWS):
-            yield batch.drop_columns("text").append_column("terms", pa.array(list(term_vectors(batch["text"])[1])))
+            yield batch.drop_columns("text").append_column("terms", _sparse(term_vectors(batch["text"])[1]))
 
     texts = docs.select(F.xxhash64(field(id)), field(lang).cast("string"), text_of(text)).toDF("draw", "lang", "text")
-    last_draw = texts.orderBy("draw").limit(max_examples).agg(F.max("draw")).first()[0]
-    if last_draw is None:
+    vectors = texts.mapInArrow(vectorise, "draw long, lang string, terms binary")
+    vectors = save(vectors.withColumn("content", F.xxhash64("lang", "terms")))
+    n_texts = vectors.count()
+    if not n_texts:
         return Topics({None: np.zeros(N_DIMENSIONS)}, np.zeros((1, N_DIMENSIONS)))
-    drawn = texts.where(F.col("draw") <= last_draw).mapInArrow(vectorise, "draw long, lang string, terms array<float>")
-    sample = drawn.orderBy(drawn.columns).limit(max_examples).toArrow()
-
-    vectors = pc.list_flatten(sample["terms"]).to_numpy().reshape(-1, N_DIMENSIONS).astype(float)
-    languages = np.array(sample["lang"].to_pylist(), object)
-    own = {language: vectors[languages == language] for language in set(languages)}
-    baselines = {language: some.mean(axis=0) for language, some in own.items() if len(some) >= MIN_TEXTS}
-    topics = Topics(baselines | {None: vectors.mean(axis=0)}, np.empty(0))
-    count = max(1, min(n_topics, len(vectors) // MIN_TEXTS))
-    return replace(topics, centres=spherical_k_means(_unit(topics.distinctive(vectors, languages)), count))
+    topics = Topics(_baselines(vectors, n_texts), np.empty(0))
+    starts = _starts(vectors, topics, n_texts, max(1, min(n_topics, n_texts // MIN_TEXTS)))
+    return replace(topics, centres=_spherical_k_means(vectors, topics, starts))
 
 
 def with_topics(docs: DataFrame, topics: Topics, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -104,18 +103,127 @@ def term_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return n_words, _unit(np.sqrt(counts)).astype(np.float32)
 
 
-def spherical_k_means(points: np.ndarray, count: int) -> np.ndarray:
-    """The directions that unit ``points`` are closest to, from the best of a few starts that lie far apart."""
-    random, outcomes = np.random.default_rng(0), []
-    for _ in range(N_STARTS):
-        centres = points[random.integers(len(points), size=1)]
-        while len(centres) < count:
-            centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
-        for _ in range(N_STEPS):
-            centres = _unit(np.eye(count)[(points @ centres.T).argmax(axis=1)].T @ points)
-        outcomes.append(centres)
-    return max(outcomes, key=lambda centres: (points @ centres.T).max(axis=1).sum())
+def _baselines(vectors: DataFrame, n_texts: int) -> dict[str | None, np.ndarray]:
+    """The mean vector of all texts, under None, and of each language that has enough of them."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, codes = _numbered(batch["lang"].to_pylist())
+            rows, terms = _terms(batch)
+            cells = codes[rows] * N_DIMENSIONS + terms["slot"]
+            sums = np.bincount(cells, terms["weight"], len(names) * N_DIMENSIONS).reshape(len(names), -1)
+            own, slots = sums.nonzero()
+            languages = pa.array(names, pa.string()).take(own)
+            yield pa.record_batch({"lang": languages, "slot": slots, "part": sums[own, slots].astype(float)})
+
+    sizes = vectors.groupBy("lang").count().where(F.col("lang").isNotNull() & (F.col("count") >= MIN_TEXTS))
+    sizes = dict(sizes.collect()) | {None: n_texts}
+    parts = vectors.select("lang", "terms").mapInArrow(add_up, "lang string, slot long, part double")
+    own = F.when(F.col("lang").isin([name for name in sizes if name is not None]), F.col("lang"))
+    sums = {name: np.zeros(N_DIMENSIONS) for name in sizes}
+    for name, slot, total in parts.groupBy(own, "slot").agg(F.sum("part")).collect():
+        sums[name][slot] = total
+    sums[None] = sum(sums.values())
+    return {name: sums[name] / size for name, size in sizes.items()}
+
+
+def _starts(vectors: DataFrame, topics: Topics, n_texts: int, count: int) -> np.ndarray:
+    """``N_STARTS`` sets of ``count`` centres: a random text, then always the text farthest from those before it."""
+    ranks = np.random.default_rng(0).integers(n_texts, size=N_STARTS).tolist()
+    ranked = with_rank(vectors.select("draw"), ["draw"])
+    drawn = dict(ranked.where(F.col("rank").isin(ranks)).select("rank", "draw").collect())
+    firsts = [drawn[rank] for rank in ranks]
+    centres = _lowest(vectors.where(F.col("draw").isin(firsts)), topics, lambda draws, _: draws[:, None] != firsts)
+    while centres.shape[1] < count:
+        farthest = _lowest(vectors, topics, lambda _, points: _likeness(points, centres).max(axis=2))
+        centres = np.concatenate([centres, farthest], axis=1)
+    return centres
+
+
+def _lowest(vectors: DataFrame, topics: Topics, score: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each start, the point to which ``score(draws, points)`` gives the least. Ties go by hashes."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {}
+        for batch, points in _points(batches, topics):
+            draws, contents = batch["draw"].to_numpy(), batch["content"].to_numpy()
+            for start, scores in enumerate(score(draws, points).T.astype(float)):
+                tied = np.flatnonzero(scores == scores.min())
+                row = tied[np.lexsort((contents[tied], draws[tied]))[0]]
+                order = scores[row], draws[row], contents[row]
+                if start not in best or order < best[start][:3]:
+                    best[start] = *order, points[row].copy()
+        if best:
+            columns = list(best), *map(list, zip(*best.values(), strict=True))
+            yield pa.record_batch(list(columns), ["start", "score", "draw", "content", "point"])
+
+    found = vectors.mapInArrow(search, "start long, score double, draw long, content long, point array<double>")
+    lowest = dict(found.groupBy("start").agg(F.min_by("point", F.struct("score", "draw", "content"))).collect())
+    return np.array([[lowest[start]] for start in range(N_STARTS)])
+
+
+def _spherical_k_means(vectors: DataFrame, topics: Topics, centres: np.ndarray) -> np.ndarray:
+    """The directions that the texts are closest to, from the best of the starts. All starts share each pass."""
+    sums = _member_sums(vectors, topics, centres)
+    for _ in range(N_STEPS):
+        if np.allclose(_unit(sums), centres, rtol=0, atol=1e-12):
+            break
+        centres = _unit(sums)
+        sums = _member_sums(vectors, topics, centres)
+    closeness = (sums * centres).sum(axis=(1, 2))
+    return centres[np.isclose(closeness, closeness.max(), rtol=1e-12).argmax()]
+
+
+def _member_sums(vectors: DataFrame, topics: Topics, centres: np.ndarray) -> np.ndarray:
+    """For each centre of each start, the sum of the points that are nearest to it."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.size)
+        for _, points in _points(batches, topics):
+            members = np.eye(centres.shape[1])[_likeness(points, centres).argmax(axis=2)]
+            sums += (members.reshape(len(points), -1).T @ points).ravel()
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "part": sums[cells]})
+
+    parts = vectors.select("lang", "terms").mapInArrow(add_up, "cell long, part double")
+    totals, sums = parts.groupBy("cell").agg(F.sum("part").alias("total")).toArrow(), np.zeros(centres.size)
+    sums[totals["cell"].to_numpy()] = totals["total"].to_numpy()
+    return sums.reshape(centres.shape)
+
+
+def _points(batches: Iterator[pa.RecordBatch], topics: Topics) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Saved vectors a few at a time, with the direction of what is distinctive in each."""
+    for batch in batches:
+        for start in range(0, len(batch), DENSE_ROWS):
+            some = batch.slice(start, DENSE_ROWS)
+            rows, terms = _terms(some)
+            vectors = np.zeros((len(some), N_DIMENSIONS))
+            vectors.ravel()[rows * N_DIMENSIONS + terms["slot"]] = terms["weight"].astype(float)
+            yield some, _unit(topics.distinctive(vectors, some["lang"].to_pylist()))
+
+
+def _likeness(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By point, start and centre. It is rounded, so that the order in which sums were added breaks no tie."""
+    return np.round(points @ centres.reshape(-1, N_DIMENSIONS).T, 9).reshape(len(points), *centres.shape[:2])
+
+
+def _sparse(vectors: np.ndarray) -> pa.Array:
+    rows, slots = vectors.nonzero()
+    terms = np.empty(len(rows), TERM)
+    terms["slot"], terms["weight"] = slots, vectors[rows, slots]
+    return binary_runs(terms.view(np.uint8), offsets_of(np.count_nonzero(vectors, axis=1)) * TERM.itemsize)
+
+
+def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each saved term, and the terms."""
+    data, offsets = bytes_of(batch["terms"])
+    return np.repeat(np.arange(len(batch)), np.diff(offsets) // TERM.itemsize), data.view(TERM)
+
+
+def _numbered(languages: Sequence[str | None]) -> tuple[list[str | None], np.ndarray]:
+    places = {name: place for place, name in enumerate(dict.fromkeys(languages))}
+    return list(places), np.array([places[name] for name in languages], np.int64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
+    return vectors / np.maximum(np.sqrt(np.einsum("...i,...i->...", vectors, vectors)), 1e-6)[..., None]

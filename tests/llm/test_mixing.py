@@ -3,12 +3,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docferry.llm import mixing, queries
 from docferry.llm.mixing import Target
-from docferry.llm.topics import fit_topics, with_topics
+from docferry.llm.topics import fit_topics, term_vectors, with_topics
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns, words
 from tests.support import assert_same_rows, table_records
 
@@ -91,6 +92,25 @@ def test_learned_topics_follow_the_subjects_and_not_the_languages(spark):
     assert len(found) == len({topic for _, topic in found}) == 3
 
 
+def test_every_text_counts_towards_the_baselines_and_the_topics(spark):
+    def text(number: int) -> str:
+        return " ".join(random.Random(number).choices([f"subject{number % 3}-{n}" for n in range(20)], k=30))
+
+    texts = list(map(text, range(9_000)))
+    langs = ["rare" if number < 40 else "lone" if number < 43 else "common" for number in range(9_000)]
+    topics = fit_topics(documents(spark, texts, langs=langs).repartition(5), n_topics=3)
+
+    vectors = term_vectors(pa.array(texts))[1].astype(float)
+    means = {None: vectors.mean(axis=0), "rare": vectors[:40].mean(axis=0), "common": vectors[43:].mean(axis=0)}
+    assert topics.baselines.keys() == means.keys()
+    assert all(topics.baselines[lang] == pytest.approx(mean, abs=1e-12) for lang, mean in means.items())
+    points = topics.distinctive(vectors, langs)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    for subject in range(3):
+        total = points[subject::3].sum(axis=0)
+        assert np.abs(topics.centres - total / np.linalg.norm(total)).max(axis=1).min() < 1e-9
+
+
 def test_tempering_gives_every_value_its_own_weight(spark):
     sizes = [("a", 81), ("b", 16), ("c", 9), (None, 4), ("d", None)]
     cells = spark.createDataFrame(sizes, "source string, n_tokens int")
