@@ -53,6 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents drawn for a balanced mixture. Null sources and languages form a share of their own.
 
     A text weighs as much as its words and is drawn whole, whether empty or very long. Repeated rows share a draw.
+    The topics that are balanced are learned from all documents that reach this stage.
     """
     return draw_balanced_mixture(fill_cores(docs)).where("sampled").select(DOCUMENT_COLUMNS)
 

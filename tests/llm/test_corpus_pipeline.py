@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from docferry.llm import queries
 from docferry.llm.tables import save
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 from tests.support import records, table_records
@@ -53,3 +54,13 @@ def test_the_sample_corpus_ends_as_packed_sequences(spark, sample_dir):
     pieces = records(corpus_pipeline.run(spark, sample_dir))
     assert 0.3 < len({row["doc_id"] for row in pieces}) / len(table_records(sample_dir, "documents")) < 0.6
     assert all(len(row["ids"]) == 4 * row["length"] and row["offset"] + row["length"] <= 4096 for row in pieces)
+
+
+def test_mixing_learns_its_topics_from_all_documents(spark, monkeypatch):
+    """Each of the small languages has just enough texts for a baseline of its own, if every one is counted."""
+    learned, with_topics = [], queries.with_topics
+    monkeypatch.setattr(queries, "with_topics", lambda docs, found: learned.append(found) or with_topics(docs, found))
+    langs = [f"small{number // 32}" if number < 320 else "en" for number in range(6_000)]
+    docs = documents(spark, [f"subject{number % 8} common" for number in range(6_000)], langs=langs)
+    assert not corpus_pipeline.mix_sources(spark, docs, "").isEmpty()
+    assert [set(topics.baselines) for topics in learned] == [{None, *langs}]
