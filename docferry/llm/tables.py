Shuffle digests instead of texts when training toxicity_scores

Symptom: toxicity_scores shuffled every labelled text twice, to join its label and to merge equal texts.
Evidence: on 0.51 GB it wrote and read 481 MB of shuffle: 170 MB for the join, 168 MB for the merge and 141 MB of token counts.
Fix: join and vote on SHA-256 digests, then pick and label the saved texts with sieves of bounded size; above 134 million texts one shuffle join does that.
Effect: at 0.6 GB of input CPU 599 -> 580 s, shuffle 0.54 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.77 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 2576 -> 2617 s, shuffle 4.59 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 15.72 -> 17.63 GB, longest task 61 -> 60 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 426 -> 432 s, shuffle 0.39 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.53 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -29,7 +29,12 @@ def with_rank(saved: DataFrame, order: Sequence[str]) -> DataFrame:
     may lie in several ranges, so any share of them may be equal.
     """
     ranges = saved.withColumn("rank", F.monotonically_increasing_id()).repartitionByRange(*order, "rank")
-    numbered = save(ranges.sortWithinPartitions(*order, "rank").withColumn("rank", F.monotonically_increasing_id()))
+    return save_ranked(ranges.sortWithinPartitions(*order, "rank"))
+
+
+def save_ranked(rows: DataFrame) -> DataFrame:
+    """Save ``rows`` with a ``rank`` that numbers them from 0 as they lie, without gaps and without shuffling them."""
+    numbered = save(rows.withColumn("rank", F.monotonically_increasing_id()))
     task = F.shiftright("rank", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(task).count().collect())
     starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))

@@ -25,9 +25,10 @@ from docferry.functions.schemas import field
 from docferry.llm.arrays import text_slices
 from docferry.llm.columns import text_of, with_fields
 from docferry.llm.segments import ExtremeValues, Segments, fit_extreme_values, maximal_segments
-from docferry.llm.tables import save
+from docferry.llm.tables import save, save_ranked
 from docferry.llm.tokens import Tokens, find_tokens, tally_tokens
-from docferry.operators.joins import sift
+from docferry.operators.distribute import fill_cores
+from docferry.operators.joins import SIEVE_BITS, flag_sifted, sift
 
 SLICE_BYTES, SLICE_ROWS = 1 << 19, 4_096
 # Log-odds are summed as whole numbers of this many to the unit, so no sum depends on a text's neighbours.
@@ -111,11 +112,10 @@ def train_toxicity_model(
     """
     marks = labels.select(field(id).alias("id"), field(label).try_cast("double").alias("mark"))
     marks = save(marks.where("mark IN (0, 1)").groupBy("id").agg(F.avg("mark").alias("mark")))
-    # Labels grow with the corpus, so only a sieve of their ids is broadcast. It keeps the other texts from the shuffle.
+    # Labels grow with the corpus, so only a sieve of their ids is broadcast. It drops unlabelled texts at the scan.
     number = F.coalesce(F.col("id").cast("string").try_cast("long"), F.xxhash64("id"))
     texts = sift(docs.select(field(id).alias("id"), text_of(text).alias("text")), number, marks.select(number))
-    marked = texts.join(marks.hint("shuffle_hash"), "id")
-    examples = save(marked.groupBy("text").agg((F.avg("mark") >= 0.5).cast("int").alias("label")))
+    examples = save(_distinct_examples(fill_cores(texts), marks))
     lexicon = _fit_lexicon(save(count_tokens(examples)), priors)
     scanned = save(_scan_left_out(examples, lexicon))
 
@@ -194,6 +194,25 @@ def fit_logistic(levels: np.ndarray, n_toxic: np.ndarray, n_texts: np.ndarray) -
     return float(intercept), float(slope)
 
 
+def _distinct_examples(texts: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each marked ``text`` once, with the ``label`` that its copies vote for.
+
+    Digests stand in for the texts in the join and the vote. The texts stay where they were saved,
+    and sieves of their ranks pick one copy of each and tell its label.
+    """
+    texts = save_ranked(texts.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    marked = texts.select("id", "digest", "rank").join(marks.hint("shuffle_hash"), "id")
+    votes = marked.groupBy("digest").agg(F.min("rank").alias("rank"), (F.avg("mark") >= 0.5).alias("toxic"))
+    chosen = save(votes.drop("digest"))
+    # A sieve has a fixed size, and is exact only while every rank has a bit of its own.
+    if texts.count() <= SIEVE_BITS:
+        picked = sift(texts, F.col("rank"), chosen.select("rank"))
+        picked = flag_sifted(picked, F.col("rank"), chosen.where("toxic").select("rank"), "toxic")
+    else:
+        picked = texts.join(chosen.hint("shuffle_hash"), "rank")
+    return picked.select("text", F.col("toxic").cast("int").alias("label"))
+
+
 def _fit_lexicon(counts: DataFrame, priors: Priors) -> Lexicon:
     n_toxic, n_clean = (total or 0 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     cost = round(priors.token_cost * SCALE)

@@ -34,7 +34,16 @@ def sift(rows: DataFrame, number: Column, wanted: DataFrame) -> DataFrame:
     The wanted numbers, null among them, are folded into a bitmap of a fixed size, which is broadcast.
     Another number passes only if it equals one of them modulo ``SIEVE_BITS``.
     """
+    return _join_sieve(rows, number, wanted, "semi")
 
+
+def flag_sifted(rows: DataFrame, number: Column, wanted: DataFrame, flag: str) -> DataFrame:
+    """All ``rows``, with a column ``flag`` that says whether ``sift`` would let them pass."""
+    joined = _join_sieve(rows, number, wanted, "left")
+    return joined.withColumn(flag, F.col("_bits").isNotNull()).drop("_word", "_bits")
+
+
+def _join_sieve(rows: DataFrame, number: Column, wanted: DataFrame, how: str) -> DataFrame:
     def word_and_bit(value: Column) -> tuple[Column, Column]:
         slot = F.pmod(F.coalesce(value.cast("long"), F.lit(-1)), F.lit(SIEVE_BITS))
         return F.shiftright(slot, 6), (slot % 64).cast("int")
@@ -43,7 +52,7 @@ def sift(rows: DataFrame, number: Column, wanted: DataFrame) -> DataFrame:
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
     sieve = wanted.toDF("number").groupBy(word.alias("_word")).agg(bits.alias("_bits"))
     word, bit = word_and_bit(number)
-    return rows.join(F.broadcast(sieve), (word == sieve["_word"]) & (F.bit_get(sieve["_bits"], bit) == 1), "semi")
+    return rows.join(F.broadcast(sieve), (word == sieve["_word"]) & (F.bit_get(sieve["_bits"], bit) == 1), how)
 
 
 def largest_crowds(tally: DataFrame, copies: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -12,15 +13,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from docferry.llm import tables, toxicity
 from docferry.llm.arrays import offsets_of
 from docferry.llm.queries import toxicity_scores
 from docferry.llm.segments import ExtremeValues, fit_extreme_values, maximal_segments
 from docferry.llm.tables import save
 from docferry.llm.tokens import find_tokens
 from docferry.llm.toxicity import CLEAN, SCALE, TOXIC, UNSEEN, Priors, score_toxicity, train_toxicity_model
+from docferry.operators import joins
+from docferry.operators.distribute import SCAN_PARALLELISM
+from docferry.session import materialize, session_settings
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import physical_plan, records, table_records
+from tests.support import assert_same_rows, physical_plan, records, table_records
 
 INSULTS = ["grobwit", "zurkface", "blägg", "vexpig"]
 TIRADE = "Grobwit and ZURKFACE, you blägg"
@@ -153,6 +159,49 @@ def test_copies_and_unusable_labels_teach_nothing(spark, model):
     assert (again.chance, again.intercept, again.slope) == (model.chance, model.intercept, model.slope)
 
 
+def resize_sieves(monkeypatch, bits: int) -> None:
+    for module in (joins, toxicity):
+        monkeypatch.setattr(module, "SIEVE_BITS", bits)
+
+
+@pytest.mark.parametrize(("sieve_bits", "n_shuffles"), [(joins.SIEVE_BITS, 0), (len(TEXTS), 0), (len(TEXTS) - 1, 1)])
+def test_texts_are_shuffled_only_if_they_outnumber_a_sieve(spark, model, monkeypatch, capsys, sieve_bits, n_shuffles):
+    docs = save(documents(spark, TEXTS))
+    resize_sieves(monkeypatch, sieve_bits)
+    monkeypatch.setattr(tables, "materialize", lambda rows: rows.explain("formatted") or materialize(rows))
+    with session_settings(spark, {SCAN_PARALLELISM: "3"}):
+        again = train_toxicity_model(docs, labels_of(spark, LABELS))
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and sum("text#" in columns for columns in shuffled) == n_shuffles
+    assert np.array_equal(again.lexicon.weights, model.lexicon.weights)
+    assert (again.chance, again.intercept, again.slope) == (model.chance, model.intercept, model.slope)
+
+
+@pytest.mark.parametrize("sieve_bits", [joins.SIEVE_BITS, 4])
+@pytest.mark.parametrize("id", ["doc_id", "concat('page-', doc_id)"])
+def test_equal_texts_are_one_example_with_the_label_of_their_vote(spark, monkeypatch, id, sieve_bits):
+    ids_by_text = {
+        "a tie": [1, 2],
+        "outvoted by a repeated row": [3, 3, 4],
+        "shares an id with another text": [4],
+        "labelled three times": [5],
+        None: [6],
+        "": [7],
+        "A tie": [8],
+        "has no usable label": [None, 9, 10, 11, 1 + joins.SIEVE_BITS],
+    }
+    marks = [(1, 1), (2, 0), (3, 0), (4, 1), (5, 0), (5, 0), (5, 1), (6, 1), (7, 0), (8, 0), (9, None), (10, 7)]
+    texts, ids = zip(*((text, one) for text, own in ids_by_text.items() for one in own), strict=True)
+    given = documents(spark, texts, ids), labels_of(spark, [*marks, (None, 1), (99, 1)])
+    examples, count_tokens = [], toxicity.count_tokens
+    resize_sieves(monkeypatch, sieve_bits)
+    monkeypatch.setattr(toxicity, "count_tokens", lambda rows: examples.extend(records(rows)) or count_tokens(rows))
+    train_toxicity_model(*(rows.withColumn("doc_id", F.expr(id)) for rows in given))
+    toxic = ["a tie", "shares an id with another text", ""]
+    clean = ["outvoted by a repeated row", "labelled three times", "A tie"]
+    assert_same_rows(examples, [*((text, TOXIC) for text in toxic), *((text, CLEAN) for text in clean)])
+
+
 def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     texts = [*TEXTS, *(f"{prose(500)} {TIRADE} {number}" for number in range(40))]
     labels = labels_of(spark, [*LABELS, *((number, 1) for number in range(300, 340))])
